@@ -4,7 +4,7 @@ Publishing, validation and storage all work from these declarations, so a new ki
 only a new ``EventType``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from policylake import codes
 from policylake.functions.insurance import LOSS_RATIO_TYPE, is_lapse_risk, loss_ratio
 
-# An expression over one event, which is given as a struct column. It is evaluated for bad events
-# too, whose fields can be null or have 38 digits, so arithmetic must use the try_ functions.
-EventExpression = Callable[[Column], Column]
+# The payload fields of one event, by name.
+Event = Mapping[str, Column]
+# It is evaluated for bad events too, whose fields can be null or have 38 digits, so its arithmetic
+# must use the try_ functions.
+EventExpression = Callable[[Event], Column]
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,11 @@ class EventType:
         """The payload fields followed by the derived columns."""
         return [column.name for column in (*self.fields, *self.derived)]
 
+    @property
+    def stored_schema(self) -> str:
+        """Those columns with the types in which they are stored."""
+        return ", ".join(f"{c.name} {c.stored_as}" for c in (*self.fields, *self.derived))
+
 
 def must_be_positive(field: str) -> Rule:
     return Rule(f"{field} must be positive", lambda event: event[field] <= 0)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often ``body`` uses it.
 
-    It also keeps a wide expression out of whole-stage code generation, where it would become one
-    method too large for the JVM to compile and run several times slower.
+    Spark interprets such an expression instead of compiling it, so keep it off busy paths.
     """
     return F.transform(F.array(value), body)[0]

@@ -1,80 +1,108 @@
-"""Reading an event type's fields from a JSON payload, as text and in their declared order."""
+"""Reading the fields of an event type from a JSON payload.
+
+Nearly all payloads hold plain strings and integers, and one typed ``from_json`` reads them. The
+rest are read again token by token, which is slower but can say what is wrong with each field.
+
+Either way gives a *reading*: a struct of the string fields' ``texts`` and the integer fields'
+``numbers``, both in declared order, and of ``problems``. Each problem names a ``field`` and calls
+it 'missing', 'null' or 'wrong_type'.
+"""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from policylake.events import EventType, Field
+from policylake.events import Event, EventType, Field
+from policylake.functions import strict_json
 from policylake.functions.binding import let
-from policylake.functions.strict_json import integer_digits, parse_object, string_value
 
-_SPACE = r"[ \t\r\n]*+"
-_COLON = f"{_SPACE}:{_SPACE}"
-_PLAIN_VALUE = {"string": r'"([^"\\\x00-\x1f]*+)"', "bigint": r"(-?(?:0|[1-9][0-9]{0,17}+))"}
-# Neither can occur in a plain value.
-_SEPARATOR, _NULL_MARK = "\x01", '"'
+_TOKEN_READERS = {"string": strict_json.string_value, "bigint": strict_json.integer_digits}
+
 
+def parse_fields(sealed: Column, kind: EventType) -> Column:
+    """The event type's members of a sealed payload, for ``plain_reading``."""
+    # A typed member cannot tell null from absent, so those that may be null stay tokens.
+    members = [f"{f.name} {'variant' if f.nullable else f.sent_as}" for f in kind.fields]
+    return strict_json.parse_sealed(sealed, ", ".join(members))
 
-def read_plain(payload: Column, kind: EventType) -> Column:
-    """The fields' values if the payload is written the usual way, else null.
 
-    That is: just the declared keys in their order, with plain integers and no escapes. One pattern
-    both checks and reads such a payload, at a fraction of the cost of ``inspect_fields``.
-    """
-    members, outputs, group = [], [], 1
+def plain_reading(parsed: Column, payload: Column, kind: EventType) -> Column:
+    """The reading of a payload in which every field is beyond doubt; null for any other."""
+    sure = strict_json.is_intact(parsed, payload)
+    values, required_texts = {"string": [], "bigint": []}, []
     for field in kind.fields:
-        value = f'"{_COLON}{_PLAIN_VALUE[field.sent_as]}'
+        value = member = parsed[field.name]
         if field.nullable:
-            value = f"(?:{value}|({_NULL_MARK}){_COLON}null)"
-        members.append(f'{_SPACE}"{re.escape(field.name)}{value}{_SPACE}')
-        outputs.append(f"${group}${group + 1}" if field.nullable else f"${group}")
-        group += 2 if field.nullable else 1
-    pattern = rf"\A{_SPACE}\{{{','.join(members)}\}}{_SPACE}\z"
-
-    def values(joined: Column) -> Column:
-        parts = F.split(joined, _SEPARATOR)
-        return F.when(joined != payload, F.transform(parts, lambda v: F.when(v != _NULL_MARK, v)))
-
-    joined = F.regexp_replace(payload, pattern, _SEPARATOR.join(outputs))
-    return F.when(F.is_valid_utf8(payload), let(joined, values))
+            value = F.when(~F.is_variant_null(member), _TOKEN_READERS[field.sent_as](member))
+            sure &= F.is_variant_null(member) | value.isNotNull()
+        elif field.sent_as == "string":
+            required_texts.append(member)
+        else:
+            sure &= member.isNotNull()
+        values[field.sent_as].append(value)
+    reading = _reading(
+        F.array(*values["string"]),
+        F.array(*(number.cast(strict_json.WHOLE_NUMBER) for number in values["bigint"])),
+        F.expr("CAST(array() AS ARRAY<STRUCT<field STRING, problem STRING>>)"),
+    )
+    return F.when(sure & strict_json.are_surely_strings(*required_texts), reading)
 
 
-def inspect_fields(payload: Column, topic: Column, event_types: Sequence[EventType]) -> Column:
-    """An array of ``field``, ``value`` and ``problem`` for each field of the topic's event type.
+def token_reading(payload: Column, topic: Column, event_types: Sequence[EventType]) -> Column:
+    """The reading of any one JSON object, which is empty for an unknown topic; else null."""
 
-    ``problem`` is 'missing', 'null', 'wrong_type' or null. The array is empty for an unknown topic
-    and null if the payload is not one JSON object.
-    """
+    def declaration(field: Field) -> str:
+        is_text = field.sent_as == "string"
+        return f"('{field.name}' AS name, {is_text} AS is_text, {field.nullable} AS nullable)"
 
-    def describe(field: Field) -> str:
-        return (
-            f"named_struct('name', '{field.name}', 'sent_as', '{field.sent_as}',"
-            f" 'nullable', {field.nullable})"
+    by_topic = ", ".join(
+        f"'{kind.topic}', array({', '.join(map(declaration, kind.fields))})" for kind in event_types
+    )
+    fields = F.coalesce(F.try_element_at(F.expr(f"map({by_topic})"), topic), F.array())
+
+    def gather(members: Column) -> Column:
+        return _reading(
+            F.filter(members, lambda member: member["is_text"])["value"],
+            F.filter(members, lambda member: ~member["is_text"])["value"].cast(
+                f"array<{strict_json.WHOLE_NUMBER}>"
+            ),
+            F.filter(members["fault"], lambda fault: fault["problem"].isNotNull()),
         )
 
-    declared = ", ".join(
-        f"'{kind.topic}', array({', '.join(map(describe, kind.fields))})" for kind in event_types
-    )
-    fields = F.coalesce(F.try_element_at(F.expr(f"map({declared})"), topic), F.array())
+    def read(tokens: Column) -> Column:
+        members = F.transform(fields, lambda field: _member(tokens[field["name"]], field))
+        return F.when(tokens.isNotNull(), let(members, gather))
+
+    return let(strict_json.parse_object(payload), read)
 
-    def findings(members: Column) -> Column:
-        each = F.transform(fields, lambda field: _inspect(members[field["name"]], field))
-        return F.when(members.isNotNull(), each)
 
-    return let(parse_object(payload), findings)
+def event_of(reading: Column, kind: EventType) -> Event:
+    """The fields of a reading by name."""
+    event = {}
+    for part, sent_as in (("texts", "string"), ("numbers", "bigint")):
+        names = [field.name for field in kind.fields if field.sent_as == sent_as]
+        event |= {name: F.get(reading[part], index) for index, name in enumerate(names)}
+    return event
 
 
-def _inspect(token: Column, field: Column) -> Column:
-    def finding(value: Column) -> Column:
+def _member(token: Column, field: Column) -> Column:
+    def judged(value: Column) -> Column:
         problem = (
             F.when(value.isNotNull(), None)
             .when(token.isNull(), "missing")
             .when(~F.is_variant_null(token), "wrong_type")
             .when(~field["nullable"], "null")
         )
-        return F.struct(field["name"].alias("field"), value.alias("value"), problem.alias("problem"))
+        return F.struct(
+            field["is_text"].alias("is_text"),
+            value.alias("value"),
+            F.struct(field["name"].alias("field"), problem.alias("problem")).alias("fault"),
+        )
+
+    text, digits = strict_json.string_value(token), strict_json.integer_digits(token)
+    return let(F.when(field["is_text"], text).otherwise(digits), judged)
+
 
-    wants_text = field["sent_as"] == "string"
-    return let(F.when(wants_text, string_value(token)).otherwise(integer_digits(token)), finding)
+def _reading(texts: Column, numbers: Column, problems: Column) -> Column:
+    return F.struct(texts.alias("texts"), numbers.alias("numbers"), problems.alias("problems"))

@@ -1,7 +1,9 @@
 """Reading and writing JSON to the letter of the standard.
 
-``from_json`` is forgiving: it ignores trailing text, turns numbers into strings and cannot tell an
-absent key from null. Values are therefore read as VARIANT *tokens*, which keep their JSON type.
+Spark's parsers are forgiving. Both ignore text after the first value, so the readers here add the
+text's own hash at its end, as a seal, and require the parser to reach it. ``from_json`` also turns
+numbers into strings and cannot tell an absent key from null, so values whose JSON type matters are
+read as VARIANT *tokens*.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -13,18 +15,48 @@ from policylake.functions.binding import let
 WHOLE_NUMBER = "decimal(38,0)"
 _LARGEST_WHOLE_NUMBER = "9" * 38
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unreadable",
+}
+# How ``from_json`` spells an array, object, boolean or number when it is asked for a string.
+_NOT_A_STRING = r'[\[{"]|(?:true|false|-?[.0-9]++(?:[eE][-+]?[0-9]++)?)\n'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key count. Spark offers this only as a session setting."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_object(text: Column) -> Column:
-    """A map from key to token if the text is exactly one JSON object in UTF-8, else null.
+def seal_object(text: Column) -> Column:
+    """The text with its hash as a last member; null unless it is UTF-8 and ends like an object."""
+    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    # Cutting bytes saves counting the characters.
+    opened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
+    sealed = F.concat(opened, F.lit(',"_seal":'), F.xxhash64(text), F.lit("}"))
+    return F.when(closed.endswith("}") & F.is_valid_utf8(text), sealed)
 
-    The text is parsed as the first element of an array whose second element is the text's hash.
-    Anything that trails the object either breaks the array or takes the place of the hash.
-    """
+
+def parse_sealed(sealed: Column, schema: str) -> Column:
+    """A struct of the members in ``schema``, which counts only if it ``is_intact``."""
+    return F.from_json(sealed, f"{schema}, _seal bigint, _unreadable string", _STANDARD_JSON)
+
+
+def is_intact(parsed: Column, text: Column) -> Column:
+    """Whether the parser reached the text's seal and met no member of a wrong type on its way."""
+    reached = parsed.isNotNull() & (parsed["_seal"] == F.xxhash64(text))
+    return reached & parsed["_unreadable"].isNull()
+
+
+def are_surely_strings(*members: Column) -> Column:
+    """Whether members that were parsed as text are all there and cannot have been anything else."""
+    lines = F.concat(*(part for member in members for part in (member, F.lit("\n"))))
+    return lines.rlike(rf"\A(?:(?!{_NOT_A_STRING})[^\n]*+\n){{{len(members)}}}\z")
+
+
+def parse_object(text: Column) -> Column:
+    """A map from key to token if the text is exactly one JSON object in UTF-8, else null."""
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 

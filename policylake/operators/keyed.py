@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Events are ordered by their own time, never by arrival. The id settles ties repeatably.
 EVENT_ORDER = ("event_timestamp", "event_id")
 
+# This many 64-bit hashes take about 130 MB as a broadcast table.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def _ordered(order: Sequence[str], columns: Sequence[str], where: Column | None = None) -> Column:
     row = F.struct(*dict.fromkeys([*order, *columns]))
@@ -42,12 +45,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return picked.select(*(name if name in key else f"picked.{name}" for name in rows.columns))
 
 
-def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, which has one row per key, whose key ``history`` lacks.
+def stored_keys_near(
+    batch: DataFrame, batch_rows: int, history: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Keys of ``history``, among them all that it shares with ``batch``, for an anti-join.
 
-    A plain anti-join would shuffle the whole history for every batch. Asking first which of the
-    batch's keys it holds lets Spark broadcast those keys when they are below its size threshold,
-    so that history is only scanned. A larger batch falls back to a shuffle of the key columns.
+    Joining to all of them would shuffle the whole history for every micro-batch. So a batch that
+    is small enough has its keys' hashes broadcast, and history is only scanned.
     """
-    seen = history.select(*key).join(batch.select(*key), list(key), "left_semi")
-    return batch.join(seen, list(key), "left_anti")
+    keys = history.select(*key)
+    if batch_rows > MAX_BROADCAST_HASHES:
+        return keys
+    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("key_hash")))
+    return keys.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")

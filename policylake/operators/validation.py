@@ -17,10 +17,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.events import EVENT_TYPES, EventType, Field, Rule
-from policylake.functions.binding import let
-from policylake.functions.payloads import inspect_fields, read_plain
-from policylake.functions.strict_json import WHOLE_NUMBER, allow_repeated_keys
+from policylake.events import EVENT_TYPES, Event, EventType, Field, Rule
+from policylake.functions import payloads
+from policylake.functions.strict_json import allow_repeated_keys, seal_object
 
 JSON_PARSE_ERROR = "json_parse_error"
 
@@ -28,15 +27,13 @@ JSON_PARSE_ERROR = "json_parse_error"
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 _FULL_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Made by a generator, because Catalyst would push a filter on a projected stage down to the scan
-# and parse the payload again for everything that the stage depends on.
-_VERDICT = f"""inline_outer(array(CASE
+_VERDICT = f"""CASE
     WHEN field_errors IS NULL THEN ('{JSON_PARSE_ERROR}' AS stage, string(NULL) AS detail)
     WHEN NOT topic_known THEN ('unknown_topic' AS stage, topic AS detail)
     WHEN field_errors > 0 THEN ('schema_validation' AS stage, field_errors || ' error(s)' AS detail)
     WHEN rule_errors != '' THEN ('business_validation' AS stage, rule_errors AS detail)
     WHEN unfit_columns != '' THEN ('storage_validation' AS stage, unfit_columns AS detail)
-    END))"""
+    END"""
 
 
 def on_topic(*event_types: EventType) -> Column:
@@ -53,17 +50,13 @@ def check_messages(
     valid messages of its topic.
     """
     carried, names = messages.columns, [kind.name for kind in event_types]
-    read = _with_fields(messages, tuple(event_types)).selectExpr(
+    examined = _with_reading(messages, tuple(event_types)).select(
         *carried,
-        "coalesce(plain, inspected.value) AS field_values",
-        "CASE WHEN plain IS NOT NULL THEN 0"
-        " ELSE array_size(array_compact(inspected.problem)) END AS field_errors",
-    )
-    examined = read.select(
-        *carried,
-        "field_errors",
         on_topic(*event_types).alias("topic_known"),
-        *map(_examined_message, event_types),
+        # A lambda keeps this wide projection out of whole-stage code generation, where it would
+        # become one method too large for the JVM to compile.
+        F.expr("aggregate(reading.problems, 0, (errors, problem) -> errors + 1) AS field_errors"),
+        *map(_message_findings, event_types),
     )
     findings = examined.selectExpr(
         "*",
@@ -72,7 +65,7 @@ def check_messages(
             for finding in ("rule_errors", "unfit_columns")
         ),
     )
-    return findings.selectExpr(*carried, *names, _VERDICT).selectExpr(
+    return findings.select(*carried, *names, _as_columns(F.expr(_VERDICT))).selectExpr(
         *carried, "stage", "detail", *(f"IF(stage IS NULL, {n}.event, NULL) AS {n}" for n in names)
     )
 
@@ -90,10 +83,9 @@ def field_problems(
 ) -> DataFrame:
     """One row per message and ``field`` that fails the schema stage, with its ``problem``."""
     return (
-        _with_fields(messages.where(on_topic(*event_types)), tuple(event_types))
-        .select(*messages.columns, F.inline_outer("inspected"))
+        _with_reading(messages.where(on_topic(*event_types)), tuple(event_types))
+        .select(*messages.columns, F.inline_outer("reading.problems"))
         .where("problem IS NOT NULL")
-        .drop("value")
     )
 
 
@@ -103,7 +95,8 @@ def check_events(events: DataFrame, kind: EventType) -> DataFrame:
     Adds ``rule_errors`` and ``unfit_columns``, each null when its check passes, ``passed``, and
     ``event``: a struct of the enriched event in its stored types.
     """
-    return events.select("*", _examined_row(kind)).selectExpr(
+    examined = events.withColumn("findings", _row_findings(kind))
+    return examined.select(*events.columns, _as_columns(F.col("findings"))).selectExpr(
         *events.columns,
         "nullif(rule_errors, '') AS rule_errors",
         "nullif(unfit_columns, '') AS unfit_columns",
@@ -115,69 +108,75 @@ def check_events(events: DataFrame, kind: EventType) -> DataFrame:
 def enrich(events: DataFrame, kind: EventType) -> DataFrame:
     """Add the event type's derived columns to stored events that lack them."""
     lacking = [column for column in kind.derived if column.name not in events.columns]
-    event = F.struct(*kind.field_names)
+    event = _own_columns(kind)
     return events.withColumns({c.name: c.value(event).try_cast(c.stored_as) for c in lacking})
 
 
-def _with_fields(messages: DataFrame, event_types: tuple[EventType, ...]) -> DataFrame:
-    """Add ``plain`` and, for the payloads that this cannot read, ``inspected``."""
+def _as_columns(findings: Column) -> Column:
+    """A struct's fields as columns, through a generator.
+
+    Catalyst would push a filter on projected fields down to the scan, and there work the whole
+    struct out again for each field that the filter mentions.
+    """
+    return F.inline_outer(F.array(findings))
+
+
+def _with_reading(messages: DataFrame, event_types: tuple[EventType, ...]) -> DataFrame:
     allow_repeated_keys(messages.sparkSession)
-    plain, inspected = _readings(event_types)
-    return messages.withColumn("plain", plain).withColumn("inspected", inspected)
+    for columns in _reading_steps(event_types):
+        messages = messages.withColumns(columns)
+    return messages
 
 
 @cache
-def _readings(event_types: tuple[EventType, ...]) -> tuple[Column, Column]:
+def _reading_steps(event_types: tuple[EventType, ...]) -> list[dict[str, Column]]:
+    """Sets of columns, each made from the ones before, that end with the payload's ``reading``."""
     payload = F.col("msg_value").cast("string")
-    plain = [F.when(on_topic(kind), read_plain(payload, kind)) for kind in event_types]
-    inspected = inspect_fields(payload, F.col("topic"), event_types)
-    return F.coalesce(*plain), F.when(F.col("plain").isNull(), inspected)
+    parsed, readings = {}, []
+    for kind in event_types:
+        name = f"parsed_{kind.name}"
+        parsed[name] = F.when(on_topic(kind), payloads.parse_fields(F.col("sealed"), kind))
+        readings.append(payloads.plain_reading(F.col(name), payload, kind))
+    readings.append(payloads.token_reading(payload, F.col("topic"), event_types))
+    return [{"sealed": seal_object(payload)}, parsed, {"reading": F.coalesce(*readings)}]
+
+
+def _own_columns(kind: EventType) -> Event:
+    return {name: F.col(name) for name in kind.field_names}
 
 
 @cache
-def _examined_message(kind: EventType) -> Column:
-    types = {"string": "string", "bigint": WHOLE_NUMBER}
-    members = ", ".join(
-        f"CAST(field_values[{index}] AS {types[field.sent_as]}) AS {field.name}"
-        for index, field in enumerate(kind.fields)
-    )
-    well_formed = on_topic(kind) & (F.col("field_errors") == 0)
-    return F.when(well_formed, _examine(kind, F.expr(f"struct({members})"))).alias(kind.name)
+def _message_findings(kind: EventType) -> Column:
+    event = payloads.event_of(F.col("reading"), kind)
+    return F.when(on_topic(kind), _findings(kind, event)).alias(kind.name)
 
 
 @cache
-def _examined_row(kind: EventType) -> Column:
-    return F.inline_outer(F.array(_examine(kind, F.struct(*kind.field_names))))
+def _row_findings(kind: EventType) -> Column:
+    return _findings(kind, _own_columns(kind))
 
 
-def _examine(kind: EventType, sent_event: Column) -> Column:
+def _findings(kind: EventType, sent: Event) -> Column:
     """A struct of ``rule_errors`` and ``unfit_columns``, empty if none, and the stored ``event``."""
+    stored = {field.name: _stored_value(sent[field.name], field) for field in kind.fields}
+    lost = {
+        field.name: sent[field.name].isNotNull() & stored[field.name].isNull()
+        for field in kind.fields
+        if field.stored_as != "string"
+    }
+    for column in kind.derived:
+        stored[column.name] = column.value(sent).try_cast(column.stored_as)
+        lost[column.name] = stored[column.name].isNull()
+    complaints = [_complaint(rule, sent) for rule in kind.rules]
+    unfit = [F.when(is_lost, name) for name, is_lost in lost.items()]
+    return F.struct(
+        F.concat_ws("; ", *complaints).alias("rule_errors"),
+        F.concat_ws(", ", *unfit).alias("unfit_columns"),
+        F.struct(*(value.alias(name) for name, value in stored.items())).alias("event"),
+    )
+
 
-    def findings(sent: Column, stored: Column) -> Column:
-        lost = {
-            field.name: sent[field.name].isNotNull() & stored[field.name].isNull()
-            for field in kind.fields
-            if field.stored_as != "string"
-        } | {column.name: stored[column.name].isNull() for column in kind.derived}
-        unfit = [F.when(is_lost, name) for name, is_lost in lost.items()]
-        complaints = [_complaint(rule, sent) for rule in kind.rules]
-        return F.struct(
-            F.concat_ws("; ", *complaints).alias("rule_errors"),
-            F.concat_ws(", ", *unfit).alias("unfit_columns"),
-            stored.alias("event"),
-        )
-
-    def convert(sent: Column) -> Column:
-        stored = F.struct(
-            *(_stored_value(sent[field.name], field).alias(field.name) for field in kind.fields),
-            *(c.value(sent).try_cast(c.stored_as).alias(c.name) for c in kind.derived),
-        )
-        return let(stored, lambda event: findings(sent, event))
-
-    return let(sent_event, convert)
-
-
-def _complaint(rule: Rule, event: Column) -> Column:
+def _complaint(rule: Rule, event: Event) -> Column:
     message = F.lit(rule.message)
     if rule.quoting:
         message = F.concat(message, event[rule.quoting])

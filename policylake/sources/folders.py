@@ -1,6 +1,5 @@
 """Folders on the cluster's file system, and the shared place for intermediate tables."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,10 +14,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a path or glob pattern."""
+def _matches(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return file_system.globStatus(location) or ()
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or glob pattern."""
+    return len(_matches(spark, pattern)) > 0
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -46,7 +53,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _own_temporary_folder().name
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.utc import utc_date
 from policylake.sources import schemas
-from policylake.sources.tables import AppendTable
+from policylake.sources.tables import AppendTable, with_empty_names_restored
 
 KAFKA_PREFIX = "kafka://"
 
@@ -37,13 +37,13 @@ def read_messages(
         }
         return from_kafka_records(reader.format("kafka").options(**subscription | options).load())
     files = reader.schema(schemas.MESSAGES).options(**options).parquet(source)
-    return _with_topic_restored(files).drop("sent_date")
+    return with_empty_names_restored(files, ["topic"]).drop("sent_date")
 
 
 def on_all_cores(messages: DataFrame) -> DataFrame:
-    """Spread a table that has fewer splits than there are cores; decoding outweighs the shuffle."""
+    """Spread a small table evenly, as its few splits can be uneven and decoding is costly."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() <= cores else messages
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() <= cores else messages
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -103,17 +103,12 @@ class MessageArchive:
         )
 
     def read(self) -> DataFrame:
-        return _with_topic_restored(self._table.read())
+        return self._table.read()
 
     def add(self, messages: DataFrame) -> None:
-        """Archive the messages that are new. A copy has the same day, so only those are searched."""
+        """Archive the new messages. A copy has the same day, so only these days are searched."""
         dated = messages.withColumn("sent_date", utc_date("sent_at"))
         days = dated.agg(F.collect_set(F.col("sent_date").cast("string"))).first()[0]
         if days:
-            same_days = self._table.read(within=f"topic=*/sent_date={{{','.join(days)}}}")
-            self._table.append_new(dated.distinct(), _with_topic_restored(same_days))
-
-
-def _with_topic_restored(messages: DataFrame) -> DataFrame:
-    """Spark reads the folder of an empty topic name back as null."""
-    return messages.withColumn("topic", F.coalesce("topic", F.lit("")))
+            same_days = f"topic=*/sent_date={{{','.join(days)}}}"
+            self._table.append_new(dated, first_by=["sent_at"], within=same_days)

@@ -1,8 +1,6 @@
 """The fixed schemas of all tables. Nothing is ever inferred from files."""
 
-from collections.abc import Iterable
-
-from policylake.events import Derived, EventType, Field
+from policylake.events import EventType
 
 MESSAGES = (
     "topic string, msg_partition int, msg_offset bigint,"
@@ -22,10 +20,6 @@ STORED_DEAD_LETTERS = (
 )
 
 
-def _stored(columns: Iterable[Field | Derived]) -> str:
-    return ", ".join(f"{column.name} {column.stored_as}" for column in columns)
-
-
 def outbox(kind: EventType) -> str:
     """Events as a sender hands them over: in the payload's types, and not yet checked."""
     return "outbox_seq bigint, " + ", ".join(f"{f.name} {f.sent_as}" for f in kind.fields)
@@ -33,12 +27,13 @@ def outbox(kind: EventType) -> str:
 
 def raw_events(kind: EventType) -> str:
     """The columns of an event history that the reports rely on."""
-    return f"id bigint, {_stored(kind.fields)}, ingested_at timestamp"
+    fields = ", ".join(f"{field.name} {field.stored_as}" for field in kind.fields)
+    return f"id bigint, {fields}, ingested_at timestamp"
 
 
 def stored_events(kind: EventType) -> str:
-    """An event history as this library writes it: enriched, traceable and split by month."""
+    """An event history as this library writes it: enriched, traceable and laid out by time."""
     return (
-        f"id bigint, {_stored((*kind.fields, *kind.derived))}, ingested_at timestamp,"
-        " source_partition int, source_offset bigint, event_month date"
+        f"id bigint, {kind.stored_schema}, ingested_at timestamp,"
+        " source_partition int, source_offset bigint, event_month date, event_year int"
     )

@@ -1,4 +1,9 @@
-"""The event store: append-only raw tables, the dead letters and the product list."""
+"""The event store: append-only raw tables, the dead letters and the product list.
+
+A raw table has a folder per year of event time. Inside it, files are clustered by month and sorted
+by time, so a time range skips other years by name and other months by their statistics. A folder
+per month would make every micro-batch write dozens of tiny files, as events come years late.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -9,12 +14,11 @@ from pyspark.sql import functions as F
 
 from policylake.concurrency import side_by_side
 from policylake.events import EVENT_TYPES, EventType
-from policylake.functions.utc import utc_month
-from policylake.operators.keyed import first_per_key
+from policylake.functions.utc import utc_date, utc_month
 from policylake.operators.validation import enrich
 from policylake.sources import schemas
 from policylake.sources.dataset import Dataset
-from policylake.sources.tables import AppendTable
+from policylake.sources.tables import AppendTable, empty_table
 
 # Of several valid events with one id in a batch, the first in this order is stored.
 SOURCE_POSITION = ("source_partition", "source_offset")
@@ -53,17 +57,21 @@ class EventStore(Dataset):
     def events_between(
         self, kind: EventType, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
-        """The events from ``since`` up to, but not including, ``until``, from those months only."""
+        """The events from ``since`` up to, but not including, ``until``."""
         events = self.events(kind)
-        time, month = F.col("event_timestamp"), F.col("event_month")
+        time, month, year = map(F.col, ("event_timestamp", "event_month", "event_year"))
         if since is not None:
-            first_month = since.astimezone(UTC).date().replace(day=1)
-            events = events.where((time >= since) & (month >= first_month))
+            first = since.astimezone(UTC).date().replace(day=1)
+            events = events.where((time >= since) & (month >= first) & (year >= first.year))
         if until is not None:
-            last_day = (until.astimezone(UTC) - timedelta.resolution).date()
-            events = events.where((time < until) & (month <= last_day))
+            last = (until.astimezone(UTC) - timedelta.resolution).date()
+            events = events.where((time < until) & (month <= last) & (year <= last.year))
         return events
 
+    def events_added(self, kind: EventType, ingested_at: datetime) -> DataFrame:
+        """The events that one batch stored."""
+        return self.events(kind).where(F.col("ingested_at") == ingested_at)
+
     def products(self) -> DataFrame:
         return self._products.read()
 
@@ -71,15 +79,15 @@ class EventStore(Dataset):
         return self._letters.read()
 
     def import_history(self, source: Dataset) -> None:
-        """Take over another system's raw tables, enriched, with their row ids and times."""
+        """Take over raw tables, enriched, with their row ids and ingestion times.
+
+        Importing another store is also the way to merge its many small files into large ones.
+        """
 
         def copy(kind: EventType) -> None:
-            added = {
-                "source_partition": F.lit(None).cast("int"),
-                "source_offset": F.lit(None).cast("bigint"),
-                "event_month": utc_month(),
-            }
-            self._table(kind).append_new(enrich(source.events(kind), kind).withColumns(added))
+            positions = empty_table(self.spark, "source_partition int, source_offset bigint")
+            events = source.events(kind).unionByName(positions, allowMissingColumns=True)
+            self._table(kind).append_new(_with_calendar(enrich(events, kind)))
 
         side_by_side(self.spark, (partial(copy, kind) for kind in self.event_types))
 
@@ -91,9 +99,8 @@ class EventStore(Dataset):
         precedence: Sequence[str] = SOURCE_POSITION,
     ) -> None:
         """Append valid events, which carry their source position, unless their id is stored."""
-        added = {"ingested_at": F.lit(ingested_at), "event_month": utc_month()}
-        winners = first_per_key(events, ["event_id"], precedence)
-        self._table(kind).append_new(winners.withColumns(added))
+        stamped = events.withColumn("ingested_at", F.lit(ingested_at))
+        self._table(kind).append_new(_with_calendar(stamped), first_by=precedence)
 
     def add_dead_letters(self, rejects: DataFrame) -> None:
         """Append one letter for each checked and rejected message that has none yet."""
@@ -103,17 +110,15 @@ class EventStore(Dataset):
             "msg_offset",
             "stage",
             "detail",
+            "stage || ': ' || coalesce(detail, 'not one JSON object in UTF-8') AS reason",
             "make_valid_utf8(CAST(msg_value AS STRING)) AS raw",
-        ).distinct()
-        added = {
-            "reason": F.expr("stage || ': ' || coalesce(detail, 'not one JSON object in UTF-8')"),
-            "rejected_at": F.current_timestamp(),
-        }
-        self._letters.append_new(letters.withColumns(added))
+            "current_timestamp() AS rejected_at",
+        )
+        self._letters.append_new(letters, first_by=["rejected_at"])
 
-    def add_products(self, products: DataFrame) -> None:
-        """Append products, one row per code, unless their code is listed."""
-        self._products.append_new(products)
+    def add_products(self, products: DataFrame, first_by: Sequence[str] | None = None) -> None:
+        """Append the products whose code is not listed; of repeated codes, the first."""
+        self._products.append_new(products, first_by)
 
     def _table(self, kind: EventType) -> AppendTable:
         return AppendTable(
@@ -121,7 +126,12 @@ class EventStore(Dataset):
             self.path(kind.table),
             schemas.stored_events(kind),
             key=["event_id"],
-            folders=["event_month"],
+            folders=["event_year"],
+            cluster_by=["event_month"],
             sort_by=["event_timestamp"],
             serial="id",
         )
+
+
+def _with_calendar(events: DataFrame) -> DataFrame:
+    return events.withColumns({"event_month": utc_month(), "event_year": F.year(utc_date())})

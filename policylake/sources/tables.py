@@ -12,14 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.operators.keyed import last_per_key, unseen
-from policylake.sources.folders import make_folder, matching_paths
+from policylake.operators.keyed import first_per_key, last_per_key, stored_keys_near
+from policylake.sources.folders import exists, make_folder, matching_paths
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
+def with_empty_names_restored(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Spark reads the folder of an empty string back as null. These columns are never null."""
+    texts = [name for name, spark_type in rows.dtypes if name in folders and spark_type == "string"]
+    return rows.fillna("", texts) if texts else rows
+
+
 def _appender(rows: DataFrame) -> DataFrameWriter:
     # Under the default attempt id, the commit would also publish the files that a crashed writer
     # left pending, and so repeat the very rows that this write is making up for.
@@ -35,7 +41,8 @@ def _appender(rows: DataFrame) -> DataFrameWriter:
 class AppendTable:
     """A table whose rows never change and that holds each key once.
 
-    Rows go into ``folders`` by those columns and are sorted by ``sort_by`` within each file.
+    Rows go into ``folders`` by those columns. Within a folder, rows that agree on ``cluster_by``
+    share files, and each file is sorted by ``sort_by``, so that its statistics let readers skip it.
     Rows that lack the ``serial`` column are numbered, with gaps, above all stored ones.
     """
 
@@ -44,6 +51,7 @@ class AppendTable:
     schema: str
     key: Sequence[str]
     folders: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     serial: str | None = None
 
@@ -52,25 +60,35 @@ class AppendTable:
 
     def read(self, within: str = "") -> DataFrame:
         """The rows stored by now, or only those in the folders that match the glob ``within``."""
-        pattern = f"{self.path}/{within}"
-        if not matching_paths(self.spark, pattern):
+        if not self._exists(within):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return with_empty_names_restored(reader.parquet(f"{self.path}/{within}"), self.folders)
 
-    def append_new(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
-        """Append those of ``rows``, one per key, that the table lacks.
+    def append_new(
+        self, rows: DataFrame, first_by: Sequence[str] | None = None, within: str = ""
+    ) -> None:
+        """Append the rows whose key the table lacks.
 
-        ``stored`` narrows the search to the part of the table in which their keys can be.
+        Where ``rows`` can repeat a key, ``first_by`` is the order in which the first one wins.
+        ``within`` narrows the search to the folders in which these keys can be.
         """
-        stored = self.read() if stored is None else stored
-        # Rebalancing gives each folder whole files, and splits a folder too large for one task.
-        new = unseen(rows, stored, self.key).hint("rebalance", *self.folders)
+        stored = self.read(within)
+        new = rows if first_by is None else first_per_key(rows, self.key, first_by)
+        if self._exists(within):
+            seen = stored_keys_near(rows, rows.count(), stored, self.key)
+            new = new.join(seen, list(self.key), "left_anti")
+        # Rebalancing makes files of a good size, and splits a group too large for one task.
+        new = new.hint("rebalance", *self.folders, *self.cluster_by)
         if self.sort_by:
             new = new.sortWithinPartitions(*self.folders, *self.sort_by)
         if self.serial and self.serial not in rows.columns:
             new = new.withColumn(self.serial, self._next_serials(stored))
         _appender(new.select(*stored.columns)).partitionBy(*self.folders).parquet(self.path)
 
+    def _exists(self, within: str) -> bool:
+        return exists(self.spark, f"{self.path}/{within}")
+
     def _next_serials(self, stored: DataFrame) -> Column:
         highest = F.coalesce(stored.agg(F.max(self.serial)).scalar(), F.lit(0))
         return highest + 1 + F.monotonically_increasing_id()
@@ -117,7 +135,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> None:
         """Write ``rows``, and remove the keys of ``replacing`` that are not among them."""
-        if matching_paths(self.spark, f"{self.path}/version={version}/_SUCCESS"):
+        if exists(self.spark, f"{self.path}/version={version}/_SUCCESS"):
             return
         changes = rows.withColumn("live", F.lit(True))
         if replacing is not None:

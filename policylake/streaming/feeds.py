@@ -1,6 +1,5 @@
 """Stored tables played back as streams, to build up a streaming job's tables from history."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +25,11 @@ def stream_table(spark: SparkSession, path: str, schema: str, batches: int = BAT
     """
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
-    if files < max(batches, 2):
+    if files < batches:
         files, path = _file_count(table, batches), work_folder(spark, "feed")
         table.repartition(files).write.parquet(path)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files // batches).parquet(path)
 
 
 def event_stream(data: Dataset, kind: EventType) -> DataFrame:
