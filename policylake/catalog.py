@@ -19,8 +19,9 @@ def jobs() -> dict[str, Job]:
     """Every ``run_<name>(spark, data_dir)`` function of the library, by name."""
     found = {}
     for package in map(import_module, _JOB_PACKAGES):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+        for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = import_module(listed.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
                 if name.startswith("run_"):
                     found[name.removeprefix("run_")] = function
     return dict(sorted(found.items()))

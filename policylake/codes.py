@@ -24,6 +24,7 @@ LAPSE_WARNING = "LAPSE_WARNING"
 PREMIUM_CODES = (PREMIUM_DUE, PREMIUM_PAID, PREMIUM_OVERDUE, PREMIUM_GRACE_PERIOD, LAPSE_WARNING)
 
 SALES_CHANNELS = ("AGENT", "BANCASSURANCE", "DIRECT", "DIGITAL")
+PAYMENT_METHODS = ("AUTO_DEBIT", "CREDIT_CARD", "BANK_TRANSFER")
 
 FRAUD_SUSPECTED = "FRAUD_SUSPECTED"
 REJECTION_REASONS = ("PRE_EXISTING_CONDITION", "POLICY_LAPSED", FRAUD_SUSPECTED, "INCOMPLETE_DOCS")

@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time, so that small ones do not idle the cluster."""
+"""Running independent Spark actions at once, so that small ones do not idle the cluster."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

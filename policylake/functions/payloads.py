@@ -30,14 +30,14 @@ def parse_fields(sealed: Column, kind: EventType) -> Column:
 def plain_reading(parsed: Column, payload: Column, kind: EventType) -> Column:
     """The reading of a payload in which every field is beyond doubt; null for any other."""
     sure = strict_json.is_intact(parsed, payload)
-    values, required_texts = {"string": [], "bigint": []}, []
+    values = {"string": [], "bigint": []}
     for field in kind.fields:
         value = member = parsed[field.name]
         if field.nullable:
             value = F.when(~F.is_variant_null(member), _TOKEN_READERS[field.sent_as](member))
             sure &= F.is_variant_null(member) | value.isNotNull()
         elif field.sent_as == "string":
-            required_texts.append(member)
+            sure &= strict_json.is_surely_string(member)
         else:
             sure &= member.isNotNull()
         values[field.sent_as].append(value)
@@ -46,7 +46,7 @@ def plain_reading(parsed: Column, payload: Column, kind: EventType) -> Column:
         F.array(*(number.cast(strict_json.WHOLE_NUMBER) for number in values["bigint"])),
         F.expr("CAST(array() AS ARRAY<STRUCT<field STRING, problem STRING>>)"),
     )
-    return F.when(sure & strict_json.are_surely_strings(*required_texts), reading)
+    return F.when(sure, reading)
 
 
 def token_reading(payload: Column, topic: Column, event_types: Sequence[EventType]) -> Column:

@@ -21,7 +21,7 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "_unreadable",
 }
 # How ``from_json`` spells an array, object, boolean or number when it is asked for a string.
-_NOT_A_STRING = r'[\[{"]|(?:true|false|-?[.0-9]++(?:[eE][-+]?[0-9]++)?)\n'
+_NOT_A_STRING = r'\A(?:[\[{"]|(?:true|false|-?[.0-9]++(?:[eE][-+]?[0-9]++)?)\z)'
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -49,10 +49,10 @@ def is_intact(parsed: Column, text: Column) -> Column:
     return reached & parsed["_unreadable"].isNull()
 
 
-def are_surely_strings(*members: Column) -> Column:
-    """Whether members that were parsed as text are all there and cannot have been anything else."""
-    lines = F.concat(*(part for member in members for part in (member, F.lit("\n"))))
-    return lines.rlike(rf"\A(?:(?!{_NOT_A_STRING})[^\n]*+\n){{{len(members)}}}\z")
+def is_surely_string(member: Column) -> Column:
+    """Whether a member that was parsed as text cannot have been of another JSON type."""
+    starts_with_capital = (member >= "A") & (member < "[")
+    return starts_with_capital | ~member.rlike(_NOT_A_STRING)
 
 
 def parse_object(text: Column) -> Column:

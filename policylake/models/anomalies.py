@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from policylake import codes
 from policylake.functions.insurance import is_type
 from policylake.models.claim_decisions import submissions_with_policy
+from policylake.models.training import named
 from policylake.operators.ordered import running_count, scan
 from policylake.operators.skew import HotKeys
 from policylake.sources.dataset import Dataset
@@ -48,13 +49,14 @@ def claim_traits(claims: DataFrame, policies: DataFrame, premiums: DataFrame) ->
         "claim_type",
         "claim_amount",
         "event_timestamp AS submitted_at",
-        *(f"{sql} AS {name}" for name, sql in _TRAITS.items()),
+        *named(_TRAITS),
     )
 
 
 def _deviations(traits: DataFrame) -> DataFrame:
     """Each trait less its mean over the claims of the same type."""
-    usual = staged(traits.groupBy("claim_type").agg(*(F.avg(t).alias(f"usual_{t}") for t in _TRAITS)))
+    means = [F.avg(trait).alias(f"usual_{trait}") for trait in _TRAITS]
+    usual = staged(traits.groupBy("claim_type").agg(*means))
     return (
         traits.join(usual, "claim_type")
         .withColumns({t: F.expr(f"coalesce({t} - usual_{t}, 0)") for t in _TRAITS})
@@ -91,7 +93,7 @@ def claim_anomaly_scores(claims: DataFrame, policies: DataFrame, premiums: DataF
         )
         .drop(*_TRAITS)
     )
-    sortable = scored.selectExpr("*", "0 AS everyone", "-anomaly_score AS negated")
+    sortable = staged(scored).selectExpr("*", "0 AS everyone", "-anomaly_score AS negated")
     ranked = scan(sortable, ["everyone"], ["negated", "claim_id"], anomaly_rank=running_count())
     return ranked.drop("everyone", "negated")
 

@@ -40,7 +40,7 @@ def _closed_before(cut_off: date) -> Column:
 
 
 def submissions_with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each claim's submission and ``decision``, with its policy's ``state`` and age at that time."""
+    """Each claim's submission and ``decision``, with its policy's ``state`` and age then."""
     columns = ("policy_number", "customer_id", "claim_type", "claim_amount")
     terms = ("event_type", "customer_id", "coverage_amount", "policy_start_date")
     joined = as_of_join(staged(_submitted(claims, *columns)), policies, "policy_number", terms)
@@ -62,7 +62,7 @@ def claim_rejection_prediction(
             "event_timestamp",
             "decision",
             f"decision.event_type = '{codes.CLAIM_REJECTED}' AS label",
-            *(f"{sql} AS {name}" for name, sql in _REJECTION_FEATURES.items()),
+            *training.named(_REJECTION_FEATURES),
         )
     )
     decided = cases.where(_closed_before(cut_off))
@@ -75,7 +75,9 @@ def claim_rejection_prediction(
     return scores
 
 
-def claim_duration_prediction(claims: DataFrame, folder: str, cut_off: date = MID_YEAR) -> DataFrame:
+def claim_duration_prediction(
+    claims: DataFrame, folder: str, cut_off: date = MID_YEAR
+) -> DataFrame:
     """Predict the days to a decision for the claims submitted from ``cut_off`` on.
 
     The model is linear in the logarithm of the days. So it aims at the typical claim of a type and
@@ -88,13 +90,14 @@ def claim_duration_prediction(claims: DataFrame, folder: str, cut_off: date = MI
     )
     decided = cases.where(_closed_before(cut_off))
     examples = decided.where("actual_days >= 0").withColumn("label", F.log1p("actual_days"))
-    regression = LinearRegression(regParam=0.001, tol=1e-5, solver="l-bfgs", weightCol="weight")
+    regression = LinearRegression(regParam=0.001, solver="normal", weightCol="weight")
     training.fit_and_save(examples, ["claim_type", "log_amount"], regression, folder)
     predictions = training.score(cases.where(~before(cut_off)), folder).selectExpr(
         "claim_id", "actual_days", "expm1(least(greatest(prediction, 0), 21)) AS predicted_days"
     )
-    median = distribution(decided.selectExpr("0 AS everyone", "actual_days"), ["everyone"], "actual_days")
-    quality = predictions.withColumn("median", median.agg(percentile("actual_days", 50)).scalar())
+    durations = decided.selectExpr("0 AS everyone", "actual_days AS days")
+    median = distribution(durations, ["everyone"], "days").agg(percentile("days", 50))
+    quality = predictions.withColumn("median", median.scalar())
     training.report_quality(
         quality.selectExpr(
             "count(actual_days) AS cases",

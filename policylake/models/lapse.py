@@ -30,8 +30,8 @@ _FEATURES = {
     "bills_ahead": "log1p(bills_ahead)",
     "no_bill_ahead": "int(bills_ahead = 0)",
     "lapsed_before": "int(earlier_lapses > 0)",
-    "payment_method": "payment_method",
     "channel": "latest.channel",
+    **{method.lower(): method.lower() for method in codes.PAYMENT_METHODS},
 }
 
 
@@ -57,35 +57,37 @@ def policy_snapshots(policies: DataFrame, premiums: DataFrame, days: Sequence[da
         )
         .where(is_active("latest.event_type"))
     )
-    is_bill, is_payment = (f"event_type = '{c}'" for c in (codes.PREMIUM_DUE, codes.PREMIUM_PAID))
-    recent = f"due_date >= date_sub(day, {_UNPAID_DAYS})"
-    habits = (
-        per_day(premiums.where(before(max(days))))
-        .where(known)
-        .groupBy("policy_number", "day")
-        .agg(
-            F.expr(f"count_if({is_bill}) AS bills"),
-            F.expr(f"count_if({is_payment}) AS payments"),
-            F.expr(f"count_if({is_payment} AND days_overdue > 0) AS late_payments"),
-            F.expr(f"count_if(NOT {is_payment} AND days_overdue > 0) AS reminders"),
-            F.expr("max(days_overdue) AS worst_days_overdue"),
-            F.expr(f"sum(int({is_bill}) - int({is_payment})) FILTER (WHERE {recent}) AS open_bills"),
-            F.expr(f"max(days_overdue) FILTER (WHERE {recent}) AS recent_days_overdue"),
-            F.expr("max(due_date) AS last_due_date"),
-            F.expr("max(amount) AS instalment"),
-            latest_event("payment_method")["payment_method"].alias("payment_method"),
-        )
-    )
+    habits = _payment_habits(per_day(premiums.where(before(max(days)))).where(known))
     # The instalment's share of the yearly premium gives the billing rhythm, and that gives the
     # number of bills that fall due early enough to end in a lapse within the horizon.
     rhythm = "least(greatest(365 * try_divide(instalment, latest.annual_premium), 28), 365)"
     reach = f"datediff(add_months(day, {HORIZON_MONTHS}), last_due_date) - {_UNPAID_DAYS}"
+    bills_ahead = F.expr(f"least(greatest(coalesce(floor(({reach}) / {rhythm}), 1), 0), 6)")
     return (
         active.join(habits, ["policy_number", "day"], "left")
-        .selectExpr("*", f"least(greatest(coalesce(floor(({reach}) / {rhythm}), 1), 0), 6) bills_ahead")
-        .selectExpr(
-            "policy_number", "day", "lapsed", *(f"{sql} AS {name}" for name, sql in _FEATURES.items())
-        )
+        .withColumn("bills_ahead", bills_ahead)
+        .selectExpr("policy_number", "day", "lapsed", *training.named(_FEATURES))
+    )
+
+
+def _payment_habits(premiums: DataFrame) -> DataFrame:
+    bill, payment = is_type(codes.PREMIUM_DUE), is_type(codes.PREMIUM_PAID)
+    overdue = F.col("days_overdue") > 0
+    recent = F.col("due_date") >= F.date_sub("day", _UNPAID_DAYS)
+    return premiums.groupBy("policy_number", "day").agg(
+        F.count_if(bill).alias("bills"),
+        F.count_if(payment).alias("payments"),
+        F.count_if(payment & overdue).alias("late_payments"),
+        F.count_if(~payment & overdue).alias("reminders"),
+        F.max("days_overdue").alias("worst_days_overdue"),
+        (F.count_if(recent & bill) - F.count_if(recent & payment)).alias("open_bills"),
+        F.max(F.when(recent, F.col("days_overdue"))).alias("recent_days_overdue"),
+        F.max("due_date").alias("last_due_date"),
+        F.max("amount").alias("instalment"),
+        *(
+            F.avg((F.col("payment_method") == method).cast("int")).alias(method.lower())
+            for method in codes.PAYMENT_METHODS
+        ),
     )
 
 

@@ -53,7 +53,7 @@ def with_fitted_rate(
     cells = staged(cells)
     totals = cells.select(*factors, count, exposure).take(_MAX_CELLS + 1)
     if len(totals) > _MAX_CELLS:
-        raise ValueError(f"{factors} make more than {_MAX_CELLS} cells; these are no rating factors")
+        raise ValueError(f"{factors} make over {_MAX_CELLS} cells, too many for rating factors")
     levels = [sorted({cell[name] for cell in totals}) for name in factors]
     places = [{level: place for place, level in enumerate(names)} for names in levels]
     tables = np.zeros((2, *map(len, levels)))

@@ -4,7 +4,7 @@ A model's folder holds the fitted pipeline in ``model`` and its held-out quality
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 _log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 1 << 13
+_HASHED_FEATURES = 512
 _SCORE_BINS = 10_000
 
 
+def named(features: Mapping[str, str]) -> list[str]:
+    """Select expressions for features that are given as name and SQL."""
+    return [f"{sql} AS {name}" for name, sql in features.items()]
+
+
 def classifier(penalty: float) -> LogisticRegression:
-    return LogisticRegression(regParam=penalty, tol=1e-5, weightCol="weight")
+    return LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight")
 
 
 def fit_and_save(
@@ -46,7 +51,7 @@ def score(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def classification_quality(scores: DataFrame, outcome: str, probability: str) -> DataFrame:
-    """One row on the cases with a known outcome: calibration, Brier score and area under the ROC."""
+    """One row on the cases with a known outcome: calibration, Brier score and ROC area."""
     bins = (
         scores.where(F.col(outcome).isNotNull())
         .groupBy(F.floor(F.col(probability) * _SCORE_BINS).alias("bin"))

@@ -1,6 +1,6 @@
 """The milestones of policies and claims that many reports start from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylake import codes
@@ -30,7 +30,24 @@ def closing_states(policies: DataFrame, period: Column, *columns: str) -> DataFr
     This leaves a policy no more rows than there are periods, so a window over it stays small.
     """
     events = _narrowed(policies, "policy_number", ("event_type", *columns))
-    return last_per_key(events.withColumn("period", period), ["policy_number", "period"], EVENT_ORDER)
+    dated = events.withColumn("period", period)
+    return last_per_key(dated, ["policy_number", "period"], EVENT_ORDER)
+
+
+def book_movements(policies: DataFrame, step: Column, steps: int, *columns: str) -> DataFrame:
+    """Each active state with ``sign`` 1 at the ``step`` it enters the book and -1 when it leaves.
+
+    Steps number days or months from 0 to ``steps - 1``; earlier events count at step 0. Summing
+    these movements gives the book at every step without repeating a policy for each of them.
+    """
+    closing = closing_states(policies.where(step < steps), F.greatest(step, F.lit(0)), *columns)
+    superseded = F.lead("period").over(Window.partitionBy("policy_number").orderBy("period"))
+    return (
+        closing.withColumn("superseded", superseded)
+        .where(is_active())
+        .selectExpr(*columns, "stack(2, period, 1, superseded, -1) AS (step, sign)")
+        .where("step IS NOT NULL")
+    )
 
 
 def issues(policies: DataFrame, *columns: str) -> DataFrame:
@@ -40,16 +57,16 @@ def issues(policies: DataFrame, *columns: str) -> DataFrame:
 
 
 def first_spells(policies: DataFrame, *columns: str) -> DataFrame:
-    """Each issued policy's ``issued_at``, its ``columns`` then, and its first ``ended_at`` since."""
+    """Each issued policy's ``issued_at``, its ``columns`` then, and the first ``ended_at``."""
     issued = issues(policies, *columns).withColumnRenamed("event_timestamp", "issued_at")
     issue_times = (
         policies.where(is_type(codes.POLICY_ISSUED))
         .groupBy("policy_number")
         .agg(F.min("event_timestamp").alias("issued_at"))
     )
-    endings = policies.where(is_type(*codes.POLICY_ENDINGS))
+    endings = policies.where(~is_active()).select("policy_number", *EVENT_ORDER)
     first_endings = (
-        salted_join(endings.select("policy_number", "event_timestamp"), issue_times, ["policy_number"])
+        salted_join(endings, issue_times, ["policy_number"])
         .where("event_timestamp >= issued_at")
         .groupBy("policy_number")
         .agg(F.min("event_timestamp").alias("ended_at"))

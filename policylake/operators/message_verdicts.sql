@@ -2,7 +2,7 @@
 -- message of each event id.
 known_topics(topic) AS (VALUES ('policy_events'), ('claim_events'), ('premium_events')),
 payloads AS (
-    SELECT topic, msg_partition, msg_offset, msg_value, sent_at,
+    SELECT topic, msg_partition, msg_offset, msg_key, msg_value, sent_at,
            try(decode(msg_value)) AS payload, count(*) AS deliveries
     FROM topic_messages
     GROUP BY ALL

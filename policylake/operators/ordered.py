@@ -120,7 +120,9 @@ def scan_slices(rows: DataFrame, layout: HotKeys, **measures: Measure) -> DataFr
     )
 
 
-def as_of_join(events: DataFrame, history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def as_of_join(
+    events: DataFrame, history: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
     """Give each event the ``state`` that its key had at that moment.
 
     ``state`` is a struct of ``columns`` from the latest history event at or before the event, or

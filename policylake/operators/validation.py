@@ -157,7 +157,7 @@ def _row_findings(kind: EventType) -> Column:
 
 
 def _findings(kind: EventType, sent: Event) -> Column:
-    """A struct of ``rule_errors`` and ``unfit_columns``, empty if none, and the stored ``event``."""
+    """A struct of ``rule_errors`` and ``unfit_columns``, empty if none, and the ``event``."""
     stored = {field.name: _stored_value(sent[field.name], field) for field in kind.fields}
     lost = {
         field.name: sent[field.name].isNotNull() & stored[field.name].isNull()

@@ -30,6 +30,10 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    @property
+    def days(self) -> int:
+        return (self.end - self.start).days
+
     @property
     def months(self) -> int:
         """How many calendar months the period touches."""

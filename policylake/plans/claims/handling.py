@@ -51,17 +51,52 @@ def claim_lifecycle(claims: DataFrame) -> DataFrame:
     )
 
 
+def claim_payment_exceptions(claims: DataFrame) -> DataFrame:
+    """Paid claims whose payments the latest decision does not back, with the amount in question.
+
+    ``finding`` is the first that applies of 'never_decided', 'rejected', 'overpaid' and
+    'paid_before_approval'.
+    """
+    payment, approval = is_type(codes.CLAIM_PAID), is_type(codes.CLAIM_APPROVED)
+    decision = latest_event("event_type", "approved_amount", where=is_type(*codes.CLAIM_DECISIONS))
+    accounts = (
+        claims.where(is_type(codes.CLAIM_PAID, *codes.CLAIM_DECISIONS))
+        .groupBy("claim_id")
+        .agg(
+            decision.alias("decision"),
+            F.sum(F.when(payment, F.col("approved_amount"))).alias("paid"),
+            F.min(F.when(payment, F.col("event_timestamp"))).alias("first_paid_at"),
+            F.min(F.when(approval, F.col("event_timestamp"))).alias("first_approved_at"),
+        )
+        .where("paid IS NOT NULL")
+    )
+    stands_approved = F.col("decision.event_type") == codes.CLAIM_APPROVED
+    approved = F.when(stands_approved, F.col("decision.approved_amount")).otherwise(0)
+    finding = (
+        F.when(F.col("decision").isNull(), "never_decided")
+        .when(~stands_approved, "rejected")
+        .when(F.col("paid") > approved, "overpaid")
+        .when(F.col("first_paid_at") < F.col("first_approved_at"), "paid_before_approval")
+    )
+    return accounts.select(
+        "claim_id",
+        finding.alias("finding"),
+        approved.alias("approved"),
+        "paid",
+        F.greatest(F.col("paid") - approved, F.lit(0)).alias("unbacked"),
+        "first_paid_at",
+    ).where("finding IS NOT NULL")
+
+
 def open_claim_backlog(claims: DataFrame, period: Period = LAST_THREE_YEARS) -> DataFrame:
     """Undecided claims per day and type, from the days on which each opens, ages and closes."""
-    days = (period.end - period.start).days
     start = F.lit(period.start)
+    decided = F.datediff(utc_date("decision.event_timestamp"), start)
     spans = claim_milestones(claims, "claim_type", "claim_amount").select(
         "submission.claim_type",
         "submission.claim_amount",
         F.datediff(utc_date("submission.event_timestamp"), start).alias("opens"),
-        F.coalesce(F.datediff(utc_date("decision.event_timestamp"), start), F.lit(days)).alias(
-            "closes"
-        ),
+        F.coalesce(decided, F.lit(period.days)).alias("closes"),
     )
     changes = spans.where("opens < closes").selectExpr(
         "claim_type",
@@ -72,7 +107,7 @@ def open_claim_backlog(claims: DataFrame, period: Period = LAST_THREE_YEARS) ->
     )
     figures = ["open_claims", "open_amount", "over_30_days"]
     return (
-        levels_from_changes(changes, ["claim_type"], figures, days)
+        levels_from_changes(changes, ["claim_type"], figures, period.days)
         .where("open_claims > 0")
         .select(F.date_add(start, F.col("step")).alias("report_date"), "claim_type", *figures)
     )
@@ -122,6 +157,11 @@ def run_claim_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_lifecycle(Dataset(spark, data_dir).claims())
 
 
+def run_claim_payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that were paid without, before or beyond an approval."""
+    return claim_payment_exceptions(Dataset(spark, data_dir).claims())
+
+
 def run_open_claim_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily backlog of undecided claims by type."""
     return open_claim_backlog(Dataset(spark, data_dir).claims())

@@ -20,15 +20,14 @@ def claim_development_triangle(claims: DataFrame, period: Period = LAST_THREE_YE
     quarters = range((Period(first_quarter, period.end).months + 2) // 3)
     paid = F.when(is_type(codes.CLAIM_PAID), F.col("approved_amount")).otherwise(0)
     events = claims.where(is_type(codes.CLAIM_SUBMITTED, codes.CLAIM_PAID) & before(period.end))
+    submission = earliest_event("claim_type", "quarter", where=is_type(codes.CLAIM_SUBMITTED))
     # Each claim carries what was paid by the end of every quarter, which saves joining payments
     # back to their submissions.
     per_claim = (
         events.withColumns({"paid": paid, "quarter": F.floor(month_number(first_quarter) / 3)})
         .groupBy("claim_id")
         .agg(
-            earliest_event("claim_type", "quarter", where=is_type(codes.CLAIM_SUBMITTED)).alias(
-                "submission"
-            ),
+            submission.alias("submission"),
             *(F.expr(f"sum(IF(quarter <= {q}, paid, 0)) AS paid_by_{q}") for q in quarters),
         )
         .selectExpr("*", "submission.*")
@@ -42,7 +41,8 @@ def claim_development_triangle(claims: DataFrame, period: Period = LAST_THREE_YE
         )
         .withColumn("paid_by", F.expr(f"slice(paid_by, int(quarter) + 1, {len(quarters)})"))
     )
-    return origins.selectExpr("*", "posexplode(paid_by) AS (development, cumulative_paid)").selectExpr(
+    cells = origins.selectExpr("*", "posexplode(paid_by) AS (development, cumulative_paid)")
+    return cells.selectExpr(
         "claim_type",
         "origin_quarter",
         "development",
@@ -56,13 +56,12 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
     """Develop each origin's payments to date by the growth that older origins have shown."""
     by_origin = Window.partitionBy("claim_type", "origin_quarter").orderBy("development")
     cells = triangle.withColumn("next_paid", F.lead("cumulative_paid").over(by_origin))
+    developed = F.col("next_paid").isNotNull()
+    growth = F.try_divide(F.sum("next_paid"), F.sum(F.when(developed, F.col("cumulative_paid"))))
     steps = cells.groupBy("claim_type", "development").agg(
-        F.expr(
-            "coalesce(try_divide(sum(next_paid), sum(IF(next_paid IS NULL, 0, cumulative_paid))), 1)"
-            " AS factor"
-        ),
+        F.coalesce(growth, F.lit(1.0)).alias("factor"),
         # The one origin, if any, that has reached this development and no more.
-        F.expr("max(IF(next_paid IS NULL, struct(origin_quarter, cumulative_paid), NULL)) AS latest"),
+        F.max(F.when(~developed, F.struct("origin_quarter", "cumulative_paid"))).alias("latest"),
     )
     from_here_on = Window.partitionBy("claim_type").orderBy(F.desc("development"))
     return (

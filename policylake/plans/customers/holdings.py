@@ -1,4 +1,6 @@
-"""What customers hold: their tiers over time and the products they combine."""
+"""What customers hold: their tiers, the products they combine and their share of the cover."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +8,11 @@ from pyspark.sql import functions as F
 from policylake.functions.insurance import customer_tier, is_active
 from policylake.functions.utc import before
 from policylake.operators.keyed import latest_event
-from policylake.operators.lifecycles import active_policies
+from policylake.operators.lifecycles import active_policies, with_product_type
+from policylake.operators.percentiles import distribution
 from policylake.periods import LAST_YEAR, Period
 from policylake.sources.dataset import Dataset
+from policylake.sources.folders import staged
 
 
 def tier_migration(policies: DataFrame, period: Period = LAST_YEAR) -> DataFrame:
@@ -32,7 +36,8 @@ def tier_migration(policies: DataFrame, period: Period = LAST_YEAR) -> DataFrame
     def tier(premium: str) -> Column:
         return F.when(F.isnull(premium), "NONE").otherwise(customer_tier(F.col(premium)))
 
-    return premiums.groupBy(tier("opening").alias("from_tier"), tier("closing").alias("to_tier")).agg(
+    move = tier("opening").alias("from_tier"), tier("closing").alias("to_tier")
+    return premiums.groupBy(*move).agg(
         F.count("*").alias("customers"),
         F.expr("sum(coalesce(closing, 0) - coalesce(opening, 0)) AS premium_change"),
     )
@@ -60,9 +65,8 @@ def product_cross_holdings(policies: DataFrame) -> DataFrame:
     )
     holders = F.max(F.expr("IF(product_a = product_b, holders_both, NULL)"))
     return (
-        pairs.withColumns(
-            {f"holders_{side}": holders.over(Window.partitionBy(f"product_{side}")) for side in "ab"}
-        )
+        pairs.withColumn("holders_a", holders.over(Window.partitionBy("product_a")))
+        .withColumn("holders_b", holders.over(Window.partitionBy("product_b")))
         .where("product_a != product_b")
         .withColumn("everyone", baskets.agg(F.sum("customers")).scalar())
         .selectExpr(
@@ -76,6 +80,41 @@ def product_cross_holdings(policies: DataFrame) -> DataFrame:
     )
 
 
+def cover_concentration(
+    policies: DataFrame, products: DataFrame, top_percents: Sequence[int] = (1, 5, 20)
+) -> DataFrame:
+    """The share of each product type's active cover that its largest customers hold.
+
+    The top ``top_pct`` percent of the customers is rounded up to a whole number of them.
+    """
+    active = active_policies(policies, "customer_id", "product_code", "coverage_amount")
+    holdings = staged(
+        with_product_type(active, products)
+        .groupBy("product_type", "customer_id")
+        .agg(F.sum("coverage_amount").alias("cover"))
+        .drop("customer_id")
+    )
+    places_left = "(population * top_pct + 99) div 100 - (population - at_or_below)"
+    return (
+        distribution(holdings, ["product_type"], "cover")
+        .withColumn("top_pct", F.explode(F.lit(list(top_percents))))
+        .withColumn("in_top", F.expr(f"greatest(least({places_left}, frequency), 0)"))
+        .groupBy("product_type", "top_pct")
+        .agg(
+            F.expr("sum(in_top) AS customers"),
+            F.expr("min(IF(in_top > 0, cover, NULL)) AS smallest_cover"),
+            F.expr("sum(in_top * cover) AS total_cover"),
+            F.expr("try_divide(sum(in_top * cover), sum(frequency * cover)) AS share"),
+        )
+    )
+
+
+def run_cover_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the cover rests on the few largest customers, for reinsurance."""
+    data = Dataset(spark, data_dir)
+    return cover_concentration(data.policies(), data.products())
+
+
 def run_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between tiers over a year."""
     return tier_migration(Dataset(spark, data_dir).policies())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake import codes
+from policylake.events import CLAIM, POLICY, PREMIUM, EventType
 from policylake.functions.insurance import (
     customer_tier,
     is_lapse_risk,
@@ -17,10 +18,34 @@ from policylake.functions.insurance import (
 from policylake.functions.rounding import percentage, rounded_quotient
 from policylake.functions.utc import start_of, utc_date, utc_month
 from policylake.operators.lifecycles import active_policies, current_policies, with_product_type
+from policylake.sources.dataset import Dataset, over_event_types
 
 POLICY_TERMS = ("customer_id", "product_code", "channel", "coverage_amount", "annual_premium")
 HOLDING = ("customer_id", "coverage_amount", "annual_premium")
 
+# For each event type: the name of its money total, the event that counts and the amount it adds.
+_MONEY = {
+    POLICY: ("issued_premium", codes.POLICY_ISSUED, "annual_premium"),
+    CLAIM: ("claims_paid", codes.CLAIM_PAID, "approved_amount"),
+    PREMIUM: ("collected_amount", codes.PREMIUM_PAID, "amount"),
+}
+MONEY_TOTALS = tuple(total for total, _, _ in _MONEY.values())
+
+
+def money_entries(history: Dataset) -> DataFrame:
+    """Every event's times, the ``total`` of its table and the ``amount``, if any, that it adds."""
+
+    def entries(kind: EventType) -> DataFrame:
+        total, code, amount = _MONEY[kind]
+        return history.events(kind).select(
+            "event_timestamp",
+            "ingested_at",
+            F.lit(total).alias("total"),
+            F.when(is_type(code), F.col(amount)).alias("amount"),
+        )
+
+    return over_event_types(entries)
+
 
 def daily_new_policies(policies: DataFrame, products: DataFrame) -> DataFrame:
     """Issues of listed products by day, product and channel. ``policies`` may be a stream."""
@@ -101,7 +126,7 @@ def monthly_claim_analysis(claims: DataFrame) -> DataFrame:
 
 
 def premium_collection_rate(premiums: DataFrame) -> DataFrame:
-    """Bills, payments and arrears by month. Payments of earlier bills can lift the rate over 100."""
+    """Bills, payments and arrears by month. Paying earlier bills can lift the rate over 100."""
     due, paid = F.count_if(is_type(codes.PREMIUM_DUE)), F.count_if(is_type(codes.PREMIUM_PAID))
     return premiums.groupBy(start_of(utc_month()).alias("report_month")).agg(
         due.alias("total_due"),

@@ -1,52 +1,39 @@
-"""A dashboard's filters over the stored policy history."""
+"""A dashboard's filters over the stored history."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake import codes
-from policylake.events import POLICY
+from policylake.events import POLICY, EventType
 from policylake.plans.ingestion.ingest import new_store
 from policylake.sources.dataset import Dataset
 from policylake.sources.store import EventStore
 
 
-def search_policy_events(
+def search_events(
     store: EventStore,
+    kind: EventType,
     since: datetime | None = None,
     until: datetime | None = None,
-    event_types: Sequence[str] | None = None,
-    product_codes: Sequence[str] | None = None,
-    product_types: Sequence[str] | None = None,
-    channels: Sequence[str] | None = None,
-    customer_ids: Sequence[str] | None = None,
+    product_type: Collection[str] | None = None,
+    **wanted: Collection | None,
 ) -> DataFrame:
-    """The events that pass every filter given. Only the months of the time range are read."""
-    events = store.events_between(POLICY, since, until)
-    wanted = {
-        "event_type": event_types,
-        "product_code": product_codes,
-        "channel": channels,
-        "customer_id": customer_ids,
-    }
+    """The events that pass every filter given. Files outside the time range are skipped.
+
+    ``wanted`` lists the allowed values of any columns, such as ``channel=["AGENT"]`` for policies
+    or ``is_lapse_risk=[True]`` for premiums. ``product_type`` applies to policies only.
+    """
+    events = store.events_between(kind, since, until)
     for column, values in wanted.items():
         if values is not None:
             events = events.where(F.col(column).isin(list(values)))
-    if product_types is not None:
-        products = store.products().where(F.col("product_type").isin(list(product_types)))
+    if product_type is not None:
+        products = store.products().where(F.col("product_type").isin(list(product_type)))
         events = events.join(products, "product_code", "left_semi")
-    return events.select(
-        "event_id",
-        "event_type",
-        "event_timestamp",
-        "policy_number",
-        "customer_id",
-        "product_code",
-        "channel",
-        "annual_premium",
-    )
+    return events.select(*kind.column_names)
 
 
 def run_dashboard_event_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +41,22 @@ def run_dashboard_event_search(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = new_store(spark, [POLICY], history=data)
     store.add_products(data.products())
-    return search_policy_events(
+    found = search_events(
         store,
+        POLICY,
         since=datetime(2024, 5, 15, tzinfo=UTC),
         until=datetime(2024, 8, 10, tzinfo=UTC),
-        event_types=[codes.POLICY_ISSUED, codes.POLICY_RENEWED],
-        product_types=["HEALTH"],
-        channels=["AGENT", "DIGITAL"],
+        event_type=[codes.POLICY_ISSUED, codes.POLICY_RENEWED],
+        product_type=["HEALTH"],
+        channel=["AGENT", "DIGITAL"],
+    )
+    return found.select(
+        "event_id",
+        "event_type",
+        "event_timestamp",
+        "policy_number",
+        "customer_id",
+        "product_code",
+        "channel",
+        "annual_premium",
     )

@@ -11,7 +11,7 @@ from policylake.functions.insurance import is_type
 from policylake.functions.utc import utc_month
 from policylake.operators.validation import on_topic
 from policylake.sources.dataset import Dataset
-from policylake.sources.folders import staged
+from policylake.sources.folders import work_folder
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -20,22 +20,25 @@ _KLL_SIZE = 4096
 # With this many counters a key's count is off by at most 0.05% of all rows.
 _KEY_COUNTERS = 4096
 
+_SUMMARY_SCHEMA = "month date, events bigint, customers binary, policies binary"
 
-def monthly_activity_summaries(events: DataFrame) -> DataFrame:
-    """One row per month, with HyperLogLog sketches of its customers and policies."""
+
+def write_activity_summaries(events: DataFrame, folder: str) -> None:
+    """Write one row per month, with HyperLogLog sketches of its customers and policies."""
     # Ids are hashed first, as the sketch would skip an empty string.
-    return events.groupBy(utc_month().alias("month")).agg(
+    events.groupBy(utc_month().alias("month")).agg(
         F.count("*").alias("events"),
         F.hll_sketch_agg(F.xxhash64("customer_id"), _HLL_LOG_REGISTERS).alias("customers"),
         F.hll_sketch_agg(F.xxhash64("policy_number"), _HLL_LOG_REGISTERS).alias("policies"),
-    )
+    ).write.parquet(folder)
 
 
-def approx_active_customers(summaries: DataFrame) -> DataFrame:
-    """Distinct customers and policies per month, per year and overall, from monthly summaries."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers and policies per month, per year and overall, from stored summaries."""
+    summaries = spark.read.schema(_SUMMARY_SCHEMA).parquet(folder)
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        summaries.withColumn("period", F.explode(periods))
+        summaries.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period")
         .agg(
             F.sum("events").alias("events"),
@@ -59,10 +62,9 @@ def approx_claim_quantiles(
     sketches = values.groupBy("claim_type", "measure").agg(
         F.count("*").alias("n"), F.expr(f"kll_sketch_agg_bigint(value, {_KLL_SIZE}) AS sketch")
     )
-    quantiles = ", ".join(f"{p}, kll_sketch_get_quantile_bigint(sketch, {p / 100}D)" for p in percents)
-    return sketches.selectExpr("*", f"explode(map({quantiles})) AS (pct, approx_value)").select(
-        "claim_type", "measure", "pct", "n", "approx_value"
-    )
+    quantiles = [f"{p}, kll_sketch_get_quantile_bigint(sketch, {p / 100}D)" for p in percents]
+    listed = sketches.selectExpr("*", f"explode(map({', '.join(quantiles)})) AS (pct, value)")
+    return listed.selectExpr("claim_type", "measure", "pct", "n", "value AS approx_value")
 
 
 def approx_hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
@@ -90,8 +92,9 @@ def approx_hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 def run_approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and policies per month, per year and overall."""
-    summaries = monthly_activity_summaries(Dataset(spark, data_dir).all_events())
-    return approx_active_customers(staged(summaries))
+    folder = work_folder(spark, "activity")
+    write_activity_summaries(Dataset(spark, data_dir).all_events(), folder)
+    return approx_active_customers(spark, folder)
 
 
 def run_approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from policylake.concurrency import side_by_side
 from policylake.events import PREMIUM, EventType
@@ -31,7 +30,7 @@ def backfill(outbox: DataFrame, kind: EventType, store: EventStore) -> DataFrame
             partial(quarantine_table(store, kind).append_new, checked.where("NOT passed")),
         ]
         side_by_side(store.spark, writes)
-    return store.events(kind).where(F.col("ingested_at") == now)
+    return store.events_added(kind, now)
 
 
 def run_backfill_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

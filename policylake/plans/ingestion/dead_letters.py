@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from policylake.events import EventType, Field
 from policylake.functions.binding import let
-from policylake.functions.strict_json import compact_json, parse_object, string_value
+from policylake.functions.strict_json import (
+    allow_repeated_keys,
+    compact_json,
+    parse_object,
+    string_value,
+)
 from policylake.functions.text import tidy_code
 from policylake.operators.validation import JSON_PARSE_ERROR, on_topic
 from policylake.plans.ingestion.ingest import check_for_store, ingest_messages, new_store
@@ -37,14 +42,18 @@ def letter_messages(letters: DataFrame) -> DataFrame:
 
 
 def route_dead_letters(messages: DataFrame, store: EventStore, destination: str) -> None:
-    """Store a letter for each rejected message and publish the letters; events are left alone."""
-    with cached(check_for_store(on_all_cores(messages), store).where("stage IS NOT NULL")) as rejects:
+    """Store a letter for each rejected message and publish all letters; events are left alone.
+
+    A folder takes each letter once. To send each to Kafka once, use ``start_letter_topic``.
+    """
+    checked = check_for_store(on_all_cores(messages), store)
+    with cached(checked.where("stage IS NOT NULL")) as rejects:
         store.add_dead_letters(rejects)
     write_messages(letter_messages(store.dead_letters()), destination)
 
 
 def dead_letter_summary(letters: DataFrame) -> DataFrame:
-    """Letters by topic, stage and detail. Parse errors are worded freely, so they form one group."""
+    """Letters by topic, stage and detail. Parse errors, being freely worded, form one group."""
     parts = letters.withColumn("parts", F.split("reason", ": ", 2))
     return parts.groupBy(
         "original_topic",
@@ -59,6 +68,39 @@ def dead_letter_summary(letters: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_resolution(letters: DataFrame, history: Dataset) -> DataFrame:
+    """Letters and their events by topic, stage and what has become of the event since.
+
+    ``resolution`` is 'stored', 'missing', or 'unidentified' if the payload gives no event id.
+    """
+    allow_repeated_keys(letters.sparkSession)
+    event_id = let(parse_object(F.col("raw"))["event_id"], string_value)
+    per_event = letters.groupBy(
+        "original_topic",
+        F.substring_index("reason", ": ", 1).alias("stage"),
+        event_id.alias("event_id"),
+    ).agg(F.count("*").alias("letters"), F.min("rejected_at").alias("first_rejected_at"))
+    stored = over_event_types(
+        lambda kind: history.events(kind).select(
+            F.lit(kind.topic).alias("original_topic"), "event_id", "ingested_at"
+        )
+    )
+    resolution = (
+        F.when(F.col("event_id").isNull(), "unidentified")
+        .when(F.col("ingested_at").isNull(), "missing")
+        .otherwise("stored")
+    )
+    return (
+        per_event.join(stored, ["original_topic", "event_id"], "left")
+        .groupBy("original_topic", "stage", resolution.alias("resolution"))
+        .agg(
+            F.sum("letters").alias("letters"),
+            F.count("event_id").alias("events"),
+            F.min("first_rejected_at").alias("first_rejected_at"),
+        )
+    )
+
+
 def tidy_channel_and_dates(field: Field, text: Column) -> Column:
     """The repair for the commonest slips: a padded or lower-case channel, and slashes in dates."""
     if field.name == "channel":
@@ -88,6 +130,7 @@ def repaired_letters(
     Corrected values are appended to the object. The last value of a key counts, so they take
     effect while the sender's own text stays visible in a letter that fails again.
     """
+    allow_repeated_keys(letters.sparkSession)
     messages = letters.selectExpr(
         "original_topic AS topic",
         f"{REPLAY_PARTITION} AS msg_partition",
@@ -122,12 +165,12 @@ def replay(letters: DataFrame, store: EventStore, repair: Repair | None = None)
     messages = repaired_letters(letters, store.event_types, repair)
     receipt = ingest_messages(messages.drop("repaired"), store)
     reported = ("event_type", "event_timestamp", "policy_number", "customer_id")
-    recovered = over_event_types(
-        lambda kind: store.events(kind)
-        .where(F.col("ingested_at") == receipt.ingested_at)
-        .selectExpr("source_offset AS msg_offset", "event_id", *reported),
-        store.event_types,
-    )
+
+    def added(kind: EventType) -> DataFrame:
+        events = store.events_added(kind, receipt.ingested_at)
+        return events.selectExpr("source_offset AS msg_offset", "event_id", *reported)
+
+    recovered = over_event_types(added, store.event_types)
     return recovered.join(messages, "msg_offset").selectExpr(
         "topic AS original_topic", "event_id", "msg_offset AS letter_id", *reported, "repaired"
     )
@@ -147,6 +190,12 @@ def run_dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letter_summary(Dataset(spark, data_dir).dead_letters())
 
 
+def run_dead_letter_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rejected events senders have put right since, and how many are still missing."""
+    data = Dataset(spark, data_dir)
+    return dead_letter_resolution(data.dead_letters(), data)
+
+
 def run_dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the dead letters and recover the events that the history still lacks."""
     data = Dataset(spark, data_dir)

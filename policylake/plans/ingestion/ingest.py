@@ -1,5 +1,6 @@
 """Ingestion: validate and enrich messages, store each event once and keep every reject."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -19,6 +20,13 @@ from policylake.sources.messages import on_all_cores, read_messages
 from policylake.sources.schemas import MESSAGE_ID
 from policylake.sources.store import SOURCE_POSITION, EventStore
 
+_log = logging.getLogger(__name__)
+
+_OUTCOME = """CASE
+    WHEN source_offset IS NULL THEN 'already_stored'
+    WHEN source_partition = msg_partition AND source_offset = msg_offset THEN 'stored'
+    ELSE 'duplicate' END"""
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -40,16 +48,17 @@ def write_checked(
     errors, *valid = checked.selectExpr("count(stage)", *(f"count({n})" for n in names)).first()
     now = datetime.now(UTC)
 
-    def add_events(kind: EventType) -> None:
+    def add_events(kind: EventType, count: int) -> None:
         events = checked.where(f"{kind.name} IS NOT NULL").selectExpr(
             f"{kind.name}.*", "msg_partition AS source_partition", "msg_offset AS source_offset"
         )
-        store.add_events(kind, events, now, precedence)
+        store.add_events(kind, events, now, precedence, count)
 
-    writes = [partial(add_events, kind) for kind, count in zip(store.event_types, valid) if count]
+    writes = [partial(add_events, kind, n) for kind, n in zip(store.event_types, valid) if n]
     if errors:
-        writes.append(partial(store.add_dead_letters, checked.where("stage IS NOT NULL")))
+        writes.append(partial(store.add_dead_letters, checked.where("stage IS NOT NULL"), errors))
     side_by_side(store.spark, writes)
+    _log.info("batch written to %s: processed=%d errors=%d", store.root, sum(valid), errors)
     return Receipt(now, sum(valid), errors)
 
 
@@ -74,36 +83,38 @@ def ingest(
     event_types: Sequence[EventType] = EVENT_TYPES,
 ) -> Receipt:
     """Ingest all that ``source`` holds now. Running it again adds nothing."""
-    messages = read_messages(spark, source, [kind.topic for kind in event_types])
-    return ingest_messages(messages, EventStore(spark, store_root, event_types))
+    store = EventStore(spark, store_root, event_types)
+    return ingest_messages(read_messages(spark, source, store.topics), store)
 
 
-def ingest_with_outcomes(messages: DataFrame, store: EventStore) -> DataFrame:
-    """Ingest, and tell from the written tables what became of each message.
+def ingest_with_outcomes(
+    spark: SparkSession,
+    source: str,
+    store_root: str,
+    event_types: Sequence[EventType] = EVENT_TYPES,
+) -> DataFrame:
+    """Like ``ingest``, and tell from the written tables what became of each message.
 
     ``outcome`` is 'rejected', 'already_stored' (before this run), 'stored' or 'duplicate' (another
     message of this run brought the event first).
     """
-    event_id = of_valid_event(lambda kind, event: event["event_id"], store.event_types)
-    with cached(check_for_store(on_all_cores(messages), store)) as checked:
+    store = EventStore(spark, store_root, event_types)
+    messages = on_all_cores(read_messages(spark, source, store.topics))
+    event_id = of_valid_event(lambda kind, event: event["event_id"], event_types)
+    with cached(check_for_store(messages, store)) as checked:
         receipt = write_checked(checked, store)
         judged = staged(checked.select(*MESSAGE_ID, "stage", event_id.alias("event_id")).distinct())
-    added = over_event_types(
-        lambda kind: store.events(kind)
-        .where(F.col("ingested_at") == receipt.ingested_at)
-        .select(F.lit(kind.topic).alias("topic"), "event_id", *SOURCE_POSITION),
-        store.event_types,
-    )
-    valid = salted_join(judged.where("stage IS NULL"), added, ["topic", "event_id"], "left")
-    return valid.unionByName(judged.where("stage IS NOT NULL"), allowMissingColumns=True).selectExpr(
-        *MESSAGE_ID,
-        """CASE WHEN stage IS NOT NULL THEN 'rejected'
-                WHEN source_offset IS NULL THEN 'already_stored'
-                WHEN source_partition = msg_partition AND source_offset = msg_offset THEN 'stored'
-                ELSE 'duplicate' END AS outcome""",
-        "stage",
-        "event_id",
-    )
+
+    def added(kind: EventType) -> DataFrame:
+        events = store.events_added(kind, receipt.ingested_at)
+        return events.select(F.lit(kind.topic).alias("topic"), "event_id", *SOURCE_POSITION)
+
+    def report(rows: DataFrame, outcome: str) -> DataFrame:
+        return rows.selectExpr(*MESSAGE_ID, f"{outcome} AS outcome", "stage", "event_id")
+
+    winners = over_event_types(added, event_types)
+    valid = salted_join(judged.where("stage IS NULL"), winners, ["topic", "event_id"], "left")
+    return report(valid, _OUTCOME).union(report(judged.where("stage IS NOT NULL"), "'rejected'"))
 
 
 def new_store(
@@ -128,7 +139,7 @@ def ingest_topic(data: Dataset, kind: EventType) -> DataFrame:
 def run_ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every topic on top of the stored history, and give each message's outcome."""
     data = Dataset(spark, data_dir)
-    return ingest_with_outcomes(data.messages(), new_store(spark, history=data))
+    return ingest_with_outcomes(spark, data.messages_path, new_store(spark, history=data).root)
 
 
 def run_ingest_policy_events(spark: SparkSession, data_dir: str) -> DataFrame:

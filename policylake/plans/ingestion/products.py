@@ -2,28 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policylake.operators.keyed import first_per_key
 from policylake.plans.ingestion.ingest import new_store
+from policylake.sources import schemas
 from policylake.sources.dataset import Dataset
 from policylake.sources.store import EventStore
 
+# The code, name and type of the products that a new store can start with.
+STANDARD_PRODUCTS = (
+    ("LIFE-TERM-20", "定期壽險20年", "LIFE"),
+    ("LIFE-WHOLE", "終身壽險", "LIFE"),
+    ("CI-MAJOR", "重大疾病險", "HEALTH"),
+    ("HOSP-DAILY", "住院日額險", "HEALTH"),
+    ("ANNUITY-DFR", "利率變動型年金", "ANNUITY"),
+)
+
+
+def standard_products(spark: SparkSession) -> DataFrame:
+    on_sale = [(*product, True) for product in STANDARD_PRODUCTS]
+    return spark.createDataFrame(on_sale, schemas.PRODUCTS).coalesce(1)
+
 
 def load_product_feed(store: EventStore, feed: DataFrame) -> None:
     """List each new code as its first feed row gives it, on sale unless that says otherwise."""
-    first_rows = first_per_key(feed, ["product_code"], ["feed_seq"])
-    store.add_products(first_rows.fillna({"is_active": True}))
+    store.add_products(feed.fillna({"is_active": True}), first_by=["feed_seq"])
 
 
-def set_up_store(store: EventStore, source: Dataset) -> None:
-    """Create the tables and load the source's product list, then its feed. Safe to repeat."""
+def set_up_store(store: EventStore, products: DataFrame, feed: DataFrame | None = None) -> None:
+    """Create the tables and load a product list, then its feed. Safe to repeat."""
     store.create()
-    store.add_products(source.products())
-    load_product_feed(store, source.product_feed())
+    store.add_products(products)
+    if feed is not None:
+        load_product_feed(store, feed)
 
 
 def run_init_store_and_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store twice over, as each deployment would, and give its product list."""
     data, store = Dataset(spark, data_dir), new_store(spark)
-    set_up_store(store, data)
-    set_up_store(store, data)
+    for _ in range(2):
+        set_up_store(store, data.products(), data.product_feed())
     return store.products()

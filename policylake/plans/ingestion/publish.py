@@ -3,16 +3,15 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylake import codes
 from policylake.concurrency import side_by_side
-from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM, EventType
-from policylake.functions.insurance import is_type
+from policylake.events import EVENT_TYPES, EventType
 from policylake.functions.strict_json import compact_json
 from policylake.functions.utc import start_of, utc_month
 from policylake.operators.validation import check_events
+from policylake.plans.dashboards.reports import MONEY_TOTALS, money_entries
 from policylake.plans.ingestion.ingest import ingest_messages, new_store
 from policylake.sources import schemas
 from policylake.sources.dataset import Dataset, over_event_types
@@ -78,25 +77,15 @@ def screen_outboxes(spark: SparkSession, outbox_root: str, target_root: str) ->
 
 def monthly_totals(store: Dataset, added_at: datetime) -> DataFrame:
     """Events and money per month, and how many of the events were stored at ``added_at``."""
-    money = {
-        POLICY: ("issued_premium", codes.POLICY_ISSUED, "annual_premium"),
-        CLAIM: ("claims_paid", codes.CLAIM_PAID, "approved_amount"),
-        PREMIUM: ("collected_amount", codes.PREMIUM_PAID, "amount"),
-    }
-
-    def amounts(kind: EventType) -> list[Column]:
-        return [
-            (F.when(is_type(code), F.col(amount)) if owner is kind else F.lit(None)).alias(total)
-            for owner, (total, code, amount) in money.items()
-        ]
-
-    events = over_event_types(
-        lambda kind: store.events(kind).select("event_timestamp", "ingested_at", *amounts(kind))
-    )
-    return events.groupBy(start_of(utc_month()).alias("report_month")).agg(
-        F.count("*").alias("events"),
-        F.count_if(F.col("ingested_at") == added_at).alias("added_events"),
-        *(F.sum(total).alias(total) for total, _, _ in money.values()),
+    amounts = {name: F.when(F.col("total") == name, F.col("amount")) for name in MONEY_TOTALS}
+    return (
+        money_entries(store)
+        .groupBy(start_of(utc_month()).alias("report_month"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.col("ingested_at") == added_at).alias("added_events"),
+            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+        )
     )
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from policylake.events import CLAIM, POLICY, EventType
 from policylake.functions.insurance import is_type
-from policylake.functions.utc import before, millis_between, utc_month
+from policylake.functions.utc import before, millis_between, utc_date, utc_month
+from policylake.operators.keyed import EVENT_ORDER
 from policylake.operators.ordered import overall, scan
 from policylake.operators.percentiles import distribution, percentile
+from policylake.plans.dashboards.reports import money_entries
 from policylake.sources.dataset import Dataset, over_event_types
 
 # Times before this are usually seconds that were sent as milliseconds.
@@ -46,10 +48,32 @@ def ingestion_delay_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def report_restatements(history: Dataset, closing_days: int = 5) -> DataFrame:
+    """Monthly money totals that events have changed since the books were closed.
+
+    A month is closed ``closing_days`` after its end. ``change_ratio`` is the change over the amount
+    reported then, and null if that was 0.
+    """
+    closed_on = F.date_add(F.add_months(utc_month(), 1), closing_days)
+    entries = money_entries(history).where("amount IS NOT NULL")
+    return (
+        entries.withColumn("late", utc_date("ingested_at") >= closed_on)
+        .groupBy(utc_month().alias("report_month"), "total")
+        .agg(
+            F.expr("sum(IF(late, 0, amount)) AS amount_at_close"),
+            F.sum("amount").alias("amount_now"),
+            F.count_if("late").alias("late_events"),
+            F.max("ingested_at").alias("last_changed_at"),
+        )
+        .where("late_events > 0")
+        .selectExpr("*", "try_divide(amount_now, amount_at_close) - 1 AS change_ratio")
+    )
+
+
 def orphan_references(
     policies: DataFrame, claims: DataFrame, premiums: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Policies that claims or premiums name, and products that policies name, but that are unknown."""
+    """Unknown policies that claims or premiums name, and unlisted products that policies name."""
 
     def mentions(events: DataFrame, source: str, key: str) -> DataFrame:
         return events.selectExpr(
@@ -65,7 +89,7 @@ def orphan_references(
                 F.min("event_timestamp").alias("first_event_at"),
                 F.max("event_timestamp").alias("last_event_at"),
             )
-            .join(known.toDF("known_key").distinct(), F.expr("missing_key = known_key"), "left_anti")
+            .join(known.toDF("known").distinct(), F.expr("missing_key = known"), "left_anti")
         )
 
     named_policies = mentions(claims, "claim", "policy_number").union(
@@ -85,7 +109,9 @@ def audit_events(events: DataFrame, kind: EventType) -> DataFrame:
             F.lit(kind.name).alias("source"), "event_id", F.explode(found).alias("finding")
         ).where("finding IS NOT NULL")
 
-    fact = [name for name in kind.field_names if name != "event_id"]
+    # With the time leading, the sort can tell most rows apart without comparing their text.
+    others = [name for name in kind.field_names if name not in EVENT_ORDER]
+    fact = ["event_timestamp", *others]
     compared = scan(events, fact, ["event_id"], first_id=overall(F.min, F.col("event_id")))
     return report(
         compared,
@@ -104,6 +130,11 @@ def run_ingestion_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return ingestion_delay_profile(Dataset(spark, data_dir).all_events())
 
 
+def run_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much late events have changed each month's money totals since it was closed."""
+    return report_restatements(Dataset(spark, data_dir))
+
+
 def run_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown policies on claims or premiums, and unlisted products on policies."""
     data = Dataset(spark, data_dir)

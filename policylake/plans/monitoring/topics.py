@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policylake.operators.ordered import previous, scan_slices
-from policylake.operators.skew import HotKeys
-from policylake.operators.validation import check_messages
+from policylake.operators.ordered import previous, scan
+from policylake.operators.validation import check_messages, of_valid_event
 from policylake.sources.dataset import Dataset
+from policylake.sources.folders import staged
 from policylake.sources.messages import on_all_cores
 from policylake.sources.schemas import MESSAGE_ID
 
@@ -28,19 +28,31 @@ def ingest_counters(messages: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of absent offsets between two messages, with the send times on either side."""
-    neighbours = scan_slices(
-        messages.select(*MESSAGE_ID, "sent_at").distinct(),
-        HotKeys.of(messages, PARTITION, ["msg_offset"]),
-        below=previous(F.struct("msg_offset", "sent_at")),
+    """Each run of absent offsets between two messages, with the send times on either side.
+
+    Partitions are not sorted. Each message marks the border below and the border above its offset,
+    and only the borders with a message on just one side need to be put in order.
+    """
+    marks = messages.selectExpr(
+        *PARTITION,
+        "stack(2, msg_offset - 1, NULL, sent_at, msg_offset, sent_at, NULL)"
+        " AS (border, sent_before, sent_after)",
+    )
+    edges = (
+        marks.groupBy(*PARTITION, "border")
+        .agg(*(F.max(side).alias(side) for side in ("sent_before", "sent_after")))
+        .where("sent_before IS NULL OR sent_after IS NULL")
+    )
+    paired = scan(
+        staged(edges), PARTITION, ["border"], below=previous(F.struct("border", "sent_before"))
     )
-    return neighbours.where("msg_offset > below.msg_offset + 1").selectExpr(
+    return paired.where("below.sent_before IS NOT NULL").selectExpr(
         *PARTITION,
-        "below.msg_offset + 1 AS gap_start",
-        "msg_offset - 1 AS gap_end",
-        "msg_offset - 1 - below.msg_offset AS missing_offsets",
-        "below.sent_at AS sent_before",
-        "sent_at AS sent_after",
+        "below.border + 1 AS gap_start",
+        "border AS gap_end",
+        "border - below.border AS missing_offsets",
+        "below.sent_before",
+        "sent_after",
     )
 
 
@@ -70,6 +82,27 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
 
 
+def message_key_audit(messages: DataFrame) -> DataFrame:
+    """Customers whose valid deliveries on a topic lack their key or lie in several partitions.
+
+    A topic keeps order only within a partition, so these customers' events can overtake each other.
+    """
+    customer = of_valid_event(lambda kind, event: event["customer_id"])
+    return (
+        check_messages(on_all_cores(messages))
+        .where("stage IS NULL")
+        .withColumn("customer_id", customer)
+        .groupBy("topic", "customer_id")
+        .agg(
+            F.expr("count(*) AS deliveries"),
+            F.expr("count_if(msg_key IS NULL) AS unkeyed"),
+            F.expr("count_if(msg_key != binary(customer_id)) AS miskeyed"),
+            F.expr("count(DISTINCT msg_partition) AS partitions"),
+        )
+        .where("unkeyed > 0 OR miskeyed > 0 OR partitions > 1")
+    )
+
+
 def run_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed and error counters and the resume position, per partition."""
     return ingest_counters(Dataset(spark, data_dir).messages())
@@ -83,3 +116,8 @@ def run_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly keying by customer loads the partitions, and which key is to blame."""
     return partition_load(Dataset(spark, data_dir).messages())
+
+
+def run_message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose messages are keyed or partitioned so that their order is not assured."""
+    return message_key_audit(Dataset(spark, data_dir).messages())

@@ -18,7 +18,7 @@ _TREND_DAYS = 28
 
 
 def new_business_cube(policies: DataFrame, products: DataFrame) -> DataFrame:
-    """Issues by every subset of month, product type and channel; ``grouped_by`` names the subset."""
+    """Issues by every subset of month, product type and channel, as named in ``grouped_by``."""
     issued = with_product_type(policies.where(is_type(codes.POLICY_ISSUED)), products)
     in_subset = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in _CUBE_DIMENSIONS)
     cube = (
@@ -68,15 +68,11 @@ def new_business_trend(
 
 
 def agent_leaderboard(policies: DataFrame, places: int = 10) -> DataFrame:
-    """Each quarter's best agents by premium at issue, with how many of those policies have ended."""
+    """Each quarter's best agents by premium at issue, with how many of their policies ended."""
+    issue = earliest_event("agent_id", "annual_premium", where=is_type(codes.POLICY_ISSUED))
     sold = (
         policies.groupBy("policy_number")
-        .agg(
-            earliest_event("agent_id", "annual_premium", where=is_type(codes.POLICY_ISSUED)).alias(
-                "issue"
-            ),
-            latest_event("event_type")["event_type"].alias("status"),
-        )
+        .agg(issue.alias("issue"), latest_event("event_type")["event_type"].alias("status"))
         .select("issue.*", "status")
         .where("agent_id IS NOT NULL")
     )
@@ -90,7 +86,7 @@ def agent_leaderboard(policies: DataFrame, places: int = 10) -> DataFrame:
     return (
         agents.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("report_quarter", "place", "agent_id", "policies", "total_premium", "ended_policies")
+        .select("report_quarter", "place", *agents.drop("report_quarter").columns)
     )
 
 

@@ -61,18 +61,17 @@ def policy_survival_curve(policies: DataFrame, as_of: date = YEAR_END) -> DataFr
         .groupBy("channel", F.datediff(last_day, utc_date("issued_at")).alias("duration_days"))
         .agg(F.count("ended_at").alias("ended"), F.count("*").alias("policies"))
     )
-    by_channel = Window.partitionBy("channel")
-    at_risk = F.sum("policies").over(by_channel.orderBy(F.desc("duration_days")))
-    log_survival = F.sum(F.expr("log1p(-ended / at_risk)")).over(by_channel.orderBy("duration_days"))
+    longest_first = Window.partitionBy("channel").orderBy(F.desc("duration_days"))
+    shortest_first = Window.partitionBy("channel").orderBy("duration_days")
     return (
-        durations.withColumn("at_risk", at_risk)
+        durations.withColumn("at_risk", F.sum("policies").over(longest_first))
         .where("ended > 0")
-        .withColumn("survival", F.when(F.expr("ended = at_risk"), 0.0).otherwise(F.exp(log_survival)))
+        .withColumn("survival", F.product(F.expr("1 - ended / at_risk")).over(shortest_first))
         .drop("policies")
     )
 
 
-def _monthly_moves(policies: DataFrame, observed: Period) -> DataFrame:
+def _spells(policies: DataFrame, observed: Period) -> DataFrame:
     """Per ``state`` and ``next_state``, null for the latest: the spells and the months stayed."""
     # Month starts are numbered from 0, and an event first shows at the one that follows it.
     first_seen = F.greatest(month_number(observed.start) + 1, F.lit(0))
@@ -88,41 +87,37 @@ def _monthly_moves(policies: DataFrame, observed: Period) -> DataFrame:
     )
 
 
-def status_projection(
-    policies: DataFrame, observed: Period = LAST_YEAR, months: int = 36
-) -> DataFrame:
-    """Expected policies per state in the months ahead, by a Markov chain fitted to a period."""
+def _markov_chain(spells: DataFrame) -> DataFrame:
+    """One row: the ``policies`` now in each state, and the matrix of monthly ``chances``."""
+    state, next_state = F.col("state"), F.col("next_state")
 
-    def per_state(item: str) -> str:
-        return f"array({', '.join(item.format(state=state) for state in _STATES)})"
+    def total(figure: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(figure))), F.lit(0.0))
 
-    def moves_from(origin: str) -> str:
-        moved = "IF(next_state = '{state}', spells, 0) + IF(state = '{state}', stays, 0)"
-        return per_state(f"coalesce(sum({moved}) FILTER (WHERE state = '{origin}'), 0D)")
+    def chance(origin: str, target: str) -> Column:
+        stays = total("stays", state == origin)
+        moves = total("spells", (state == origin) & (next_state == target))
+        all_moves = total("spells", (state == origin) & next_state.isNotNull()) + stays
+        share = F.try_divide(moves + stays if origin == target else moves, all_moves)
+        return F.coalesce(share, F.lit(float(origin == target)))
 
-    latest = "coalesce(sum(spells) FILTER (WHERE state = '{state}' AND next_state IS NULL), 0D)"
-    chain = _monthly_moves(policies, observed).selectExpr(
-        f"{per_state(latest)} AS policies", f"array({', '.join(map(moves_from, _STATES))}) AS moves"
-    )
+    now = [total("spells", (state == name) & next_state.isNull()) for name in _STATES]
+    chances = [F.array(*(chance(origin, target) for target in _STATES)) for origin in _STATES]
+    return spells.agg(F.array(*now).alias("policies"), F.array(*chances).alias("chances"))
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def chances_from(moves: Column, origin: Column) -> Column:
-        return F.transform(
-            moves,
-            lambda n, target: F.coalesce(F.try_divide(n, total(moves)), (origin == target).cast("double")),
-        )
+def status_projection(
+    policies: DataFrame, observed: Period = LAST_YEAR, months: int = 36
+) -> DataFrame:
+    """Expected policies per state in the months ahead, by a Markov chain fitted to a period."""
+    states, chances = range(len(_STATES)), F.col("chances")
 
     def one_month_on(counts: Column, month: Column) -> Column:
-        return F.transform(
-            counts,
-            lambda _, target: total(F.zip_with(counts, "chances", lambda n, row: n * row[target])),
-        )
+        return F.array(*(sum(counts[i] * chances[i][j] for i in states) for j in states))
 
     projected = F.aggregate(F.expr("sequence(1, months_ahead)"), "policies", one_month_on)
     return (
-        chain.withColumn("chances", F.transform("moves", chances_from))
+        _markov_chain(_spells(policies, observed))
         .selectExpr("*", f"explode(sequence(1, {months})) AS months_ahead")
         .select("months_ahead", F.explode(F.map_from_arrays(F.lit(list(_STATES)), projected)))
         .toDF("months_ahead", "state", "expected_policies")

@@ -10,7 +10,7 @@ from policylake.functions.rounding import percentage
 from policylake.functions.utc import MICROS_PER_DAY, before, micros_between, month_number
 from policylake.operators.keyed import EVENT_ORDER, latest_event
 from policylake.operators.levels import levels_from_changes
-from policylake.operators.lifecycles import closing_states, current_policies, with_product_type
+from policylake.operators.lifecycles import book_movements, current_policies, with_product_type
 from policylake.operators.ordered import (
     following,
     overall,
@@ -113,21 +113,11 @@ def policy_status_transitions(policies: DataFrame) -> DataFrame:
 def month_end_portfolio(
     policies: DataFrame, products: DataFrame, period: Period = LAST_THREE_YEARS
 ) -> DataFrame:
-    """The active policies, their customers, cover and premium at each month end, by product type.
-
-    Policies are not repeated for every month they last. Each state enters the book in one month
-    and leaves it in another, and the book is the running sum of those changes.
-    """
-    month = F.greatest(month_number(period.start), F.lit(0))
-    closing = closing_states(policies.where(before(period.end)), month, *_VERSIONED)
-    superseded = F.lead("period", 1, period.months).over(
-        Window.partitionBy("policy_number").orderBy("period")
-    )
-    spells = closing.withColumn("superseded", superseded).where(is_active())
+    """Active policies, their customers, cover and premium at each month end, by product type."""
+    terms = ("customer_id", "product_code", "coverage_amount", "annual_premium")
+    movements = book_movements(policies, month_number(period.start), period.months, *terms)
     per_customer = (
-        with_product_type(spells, products, "left")
-        .selectExpr("*", "stack(2, period, 1, superseded, -1) AS (step, sign)")
-        .where(F.col("step") < period.months)
+        with_product_type(movements, products, "left")
         .groupBy("product_type", "customer_id", "step")
         .agg(
             F.expr("sum(sign) AS policies"),

@@ -1,6 +1,6 @@
 """Premium collections in the months ahead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake import codes
@@ -34,12 +34,16 @@ def collection_forecast(
         *((F.sum(name) / months).alias(f"mean_{name}") for name in series),
         *((F.sum(from_middle * F.col(name)) / spread).alias(f"slope_{name}") for name in series),
     )
-    ahead = lines.selectExpr("*", f"explode(sequence({months}, {months + months_ahead - 1})) AS month")
-    values = {name: F.col(f"mean_{name}") + F.col(f"slope_{name}") * from_middle for name in series}
-    return ahead.select(
+    ahead = F.explode(F.lit(list(range(months, months + months_ahead))))
+
+    def forecast(name: str) -> Column:
+        on_line = F.col(f"mean_{name}") + F.col(f"slope_{name}") * from_middle
+        return F.greatest(on_line, F.lit(0.0)).alias(f"forecast_{name}")
+
+    return lines.withColumn("month", ahead).select(
         "payment_method",
         F.add_months(F.lit(month_start(observed.start)), F.col("month")).alias("forecast_month"),
-        *(F.greatest(value, F.lit(0.0)).alias(f"forecast_{name}") for name, value in values.items()),
+        *map(forecast, series),
     )
 
 

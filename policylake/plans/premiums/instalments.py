@@ -105,6 +105,26 @@ def late_payment_streaks(premiums: DataFrame, min_length: int = 2) -> DataFrame:
     )
 
 
+def arrears_roll_rates(premiums: DataFrame) -> DataFrame:
+    """How often an instalment that was so late is followed by one in each band of lateness."""
+    band = F.expr(
+        """CASE WHEN worst_days_overdue <= 0 THEN 'on_time'
+                WHEN worst_days_overdue < 30 THEN 'late_1_29'
+                WHEN worst_days_overdue < 60 THEN 'late_30_59'
+                ELSE 'late_60_plus' END"""
+    )
+    next_band = F.lead(band).over(Window.partitionBy("policy_number").orderBy("due_date"))
+    rolls = (
+        instalment_lateness(premiums)
+        .select(band.alias("from_band"), next_band.alias("to_band"))
+        .where("to_band IS NOT NULL")
+        .groupBy("from_band", "to_band")
+        .agg(F.count("*").alias("instalments"))
+    )
+    from_band = F.sum("instalments").over(Window.partitionBy("from_band"))
+    return rolls.withColumn("roll_rate", F.col("instalments") / from_band)
+
+
 def run_instalment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was billed and what was paid for every premium instalment."""
     return instalment_reconciliation(Dataset(spark, data_dir).premiums())
@@ -118,3 +138,8 @@ def run_arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_late_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive overdue instalments on a policy."""
     return late_payment_streaks(Dataset(spark, data_dir).premiums())
+
+
+def run_arrears_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether late payers catch up or fall further behind from one instalment to the next."""
+    return arrears_roll_rates(Dataset(spark, data_dir).premiums())

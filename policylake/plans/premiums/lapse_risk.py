@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylake import codes
@@ -44,44 +44,46 @@ def lapse_after_risk_flag(
     lapse either follows the first flag of its own span or is close to the last flag before that
     span. The first and last flag and lapse of each span decide both.
     """
-    flags = premiums.where(F.col("days_overdue") >= min(thresholds)).selectExpr(
-        "policy_number", "event_timestamp", "days_overdue", "false AS is_lapse"
+    each_threshold = F.explode(F.lit(list(thresholds))).alias("threshold_days")
+    mark = ("policy_number", each_threshold, time_bucket(within_days).alias("span"))
+    time = F.unix_micros("event_timestamp")
+    flags = (
+        premiums.where(F.col("days_overdue") >= min(thresholds))
+        .select(*mark, time.alias("flag"), "days_overdue")
+        .where("days_overdue >= threshold_days")
     )
-    lapses = policies.where(is_type(codes.POLICY_LAPSED)).selectExpr(
-        "policy_number", "event_timestamp", "NULL", "true"
-    )
-    marks = {"lapse": "is_lapse"} | {f"flag_{t}": f"days_overdue >= {t}" for t in thresholds}
+    lapses = policies.where(is_type(codes.POLICY_LAPSED)).select(*mark, time.alias("lapse"))
     spans = (
-        flags.union(lapses)
-        .groupBy("policy_number", time_bucket(within_days).alias("span"))
+        flags.unionByName(lapses, allowMissingColumns=True)
+        .groupBy("policy_number", "threshold_days", "span")
         .agg(
-            *(
-                F.expr(f"{pick}(IF({test}, unix_micros(event_timestamp), NULL)) AS {end}_{mark}")
-                for mark, test in marks.items()
-                for end, pick in (("first", "min"), ("last", "max"))
-            )
+            F.min("flag").alias("first_flag"),
+            F.max("flag").alias("last_flag"),
+            F.min("lapse").alias("first_lapse"),
+            F.max("lapse").alias("last_lapse"),
         )
     )
-    judged = spans.selectExpr(
-        "*",
-        *(
-            f"""first_flag_{t} < last_lapse OR first_lapse - {within_days * MICROS_PER_DAY}
-                <= lag(last_flag_{t}) OVER (PARTITION BY policy_number ORDER BY span) AS caught_{t}"""
-            for t in thresholds
-        ),
-    )
-    per_policy = judged.groupBy("policy_number").agg(
-        *(F.expr(f"count(first_{mark}) > 0 AS has_{mark}") for mark in marks),
-        *(F.expr(f"bool_or(caught_{t}) AS caught_{t}") for t in thresholds),
-    )
-    rows = ", ".join(
-        f"""({t} AS threshold_days, count_if(has_flag_{t}) AS flagged_policies,
-             count_if(has_lapse) AS lapsed_policies, count_if(caught_{t}) AS caught_policies)"""
-        for t in thresholds
+    in_order = Window.partitionBy("policy_number", "threshold_days").orderBy("span")
+    reach = F.lag("last_flag").over(in_order) + within_days * MICROS_PER_DAY
+    foretold = (F.col("first_flag") < F.col("last_lapse")) | (F.col("first_lapse") <= reach)
+    per_policy = (
+        spans.withColumn("foretold", foretold)
+        .groupBy("policy_number", "threshold_days")
+        .agg(
+            F.min("first_flag").alias("flag"),
+            F.min("first_lapse").alias("lapse"),
+            F.bool_or("foretold").alias("caught"),
+        )
     )
+    even_if_never_reached = premiums.sparkSession.range(1).select(each_threshold)
     return (
-        per_policy.selectExpr(f"array({rows}) AS counts")
-        .selectExpr("inline(counts)")
+        per_policy.unionByName(even_if_never_reached, allowMissingColumns=True)
+        .groupBy("threshold_days")
+        .agg(
+            F.count("flag").alias("flagged_policies"),
+            F.count("lapse").alias("lapsed_policies"),
+            F.count_if("caught").alias("caught_policies"),
+        )
         .withColumn("hit_rate", F.try_divide("caught_policies", "flagged_policies"))
         .withColumn("catch_rate", F.try_divide("caught_policies", "lapsed_policies"))
     )

@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs on. Every job also accepts any other session."""
+"""Session settings. The command line runs on these, but every job accepts any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Every micro-batch runs the same generated classes, which are more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +27,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for a block, unless the session has its own value for any of them."""
+    if any(spark.conf.get(name, None) is not None for name in settings):
+        settings = {}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

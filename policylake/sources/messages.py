@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.functions.utc import utc_date
+from policylake.session import unless_configured
 from policylake.sources import schemas
 from policylake.sources.tables import AppendTable, with_empty_names_restored
 
 KAFKA_PREFIX = "kafka://"
 
+# Archiving a small batch costs time per folder rather than per byte, so it pays to spread it.
+_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def read_messages(
     spark: SparkSession,
@@ -103,7 +107,12 @@ class MessageArchive:
         )
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        spark = self._table.spark
+        # By default, listing the archive would take a task for every day of every topic.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with unless_configured(spark, listing):
+            return self._table.read()
 
     def add(self, messages: DataFrame) -> None:
         """Archive the new messages. A copy has the same day, so only these days are searched."""
@@ -111,4 +120,5 @@ class MessageArchive:
         days = dated.agg(F.collect_set(F.col("sent_date").cast("string"))).first()[0]
         if days:
             same_days = f"topic=*/sent_date={{{','.join(days)}}}"
-            self._table.append_new(dated, first_by=["sent_at"], within=same_days)
+            with unless_configured(messages.sparkSession, _SMALL_WRITE_TASKS):
+                self._table.append_new(dated, first_by=["sent_at"], within=same_days)

@@ -2,9 +2,10 @@
 
 from policylake.events import EventType
 
+# The topic comes last, where Spark puts it when it is the name of a folder.
 MESSAGES = (
-    "topic string, msg_partition int, msg_offset bigint,"
-    " msg_key binary, msg_value binary, sent_at timestamp"
+    "msg_partition int, msg_offset bigint, msg_key binary, msg_value binary, sent_at timestamp,"
+    " topic string"
 )
 # These columns identify a message. Rows that agree on them are deliveries of the same one.
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")

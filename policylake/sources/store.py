@@ -35,6 +35,7 @@ class EventStore(Dataset):
     ) -> None:
         super().__init__(spark, root)
         self.event_types = tuple(event_types)
+        self.topics = [kind.topic for kind in event_types]
         self._products = AppendTable(
             spark, self.path("dim_product"), schemas.PRODUCTS, key=["product_code"]
         )
@@ -78,11 +79,15 @@ class EventStore(Dataset):
     def dead_letters(self) -> DataFrame:
         return self._letters.read()
 
-    def import_history(self, source: Dataset) -> None:
-        """Take over raw tables, enriched, with their row ids and ingestion times.
+    def follow_events(self, kind: EventType) -> DataFrame:
+        """A stream of the events stored by now and from now on."""
+        return self._table(kind).follow()
+
+    def follow_dead_letters(self) -> DataFrame:
+        return self._letters.follow()
 
-        Importing another store is also the way to merge its many small files into large ones.
-        """
+    def import_history(self, source: Dataset) -> None:
+        """Take over raw tables, enriched, with their row ids and ingestion times."""
 
         def copy(kind: EventType) -> None:
             positions = empty_table(self.spark, "source_partition int, source_offset bigint")
@@ -91,18 +96,27 @@ class EventStore(Dataset):
 
         side_by_side(self.spark, (partial(copy, kind) for kind in self.event_types))
 
+    def copy_to(self, root: str) -> "EventStore":
+        """Copy all tables into another store, which merges the small files that streams leave."""
+        target = EventStore(self.spark, root, self.event_types)
+        target.import_history(self)
+        target._products.append_new(self.products())
+        target._letters.append_new(self.dead_letters())
+        return target
+
     def add_events(
         self,
         kind: EventType,
         events: DataFrame,
         ingested_at: datetime,
         precedence: Sequence[str] = SOURCE_POSITION,
+        row_count: int | None = None,
     ) -> None:
         """Append valid events, which carry their source position, unless their id is stored."""
         stamped = events.withColumn("ingested_at", F.lit(ingested_at))
-        self._table(kind).append_new(_with_calendar(stamped), first_by=precedence)
+        self._table(kind).append_new(_with_calendar(stamped), precedence, row_count=row_count)
 
-    def add_dead_letters(self, rejects: DataFrame) -> None:
+    def add_dead_letters(self, rejects: DataFrame, row_count: int | None = None) -> None:
         """Append one letter for each checked and rejected message that has none yet."""
         letters = rejects.selectExpr(
             "topic AS original_topic",
@@ -114,7 +128,7 @@ class EventStore(Dataset):
             "make_valid_utf8(CAST(msg_value AS STRING)) AS raw",
             "current_timestamp() AS rejected_at",
         )
-        self._letters.append_new(letters, first_by=["rejected_at"])
+        self._letters.append_new(letters, first_by=["rejected_at"], row_count=row_count)
 
     def add_products(self, products: DataFrame, first_by: Sequence[str] | None = None) -> None:
         """Append the products whose code is not listed; of repeated codes, the first."""

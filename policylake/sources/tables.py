@@ -65,22 +65,33 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return with_empty_names_restored(reader.parquet(f"{self.path}/{within}"), self.folders)
 
+    def follow(self) -> DataFrame:
+        """A stream of the rows stored by now and from now on."""
+        self.create()
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
     def append_new(
-        self, rows: DataFrame, first_by: Sequence[str] | None = None, within: str = ""
+        self,
+        rows: DataFrame,
+        first_by: Sequence[str] | None = None,
+        within: str = "",
+        row_count: int | None = None,
     ) -> None:
         """Append the rows whose key the table lacks.
 
         Where ``rows`` can repeat a key, ``first_by`` is the order in which the first one wins.
-        ``within`` narrows the search to the folders in which these keys can be.
+        ``within`` narrows the search to the folders in which these keys can be. ``row_count``
+        saves counting the rows again.
         """
         stored = self.read(within)
         new = rows if first_by is None else first_per_key(rows, self.key, first_by)
         if self._exists(within):
-            seen = stored_keys_near(rows, rows.count(), stored, self.key)
+            row_count = rows.count() if row_count is None else row_count
+            seen = stored_keys_near(rows, row_count, stored, self.key)
             new = new.join(seen, list(self.key), "left_anti")
-        # Rebalancing makes files of a good size, and splits a group too large for one task.
-        new = new.hint("rebalance", *self.folders, *self.cluster_by)
-        if self.sort_by:
+        if self.folders:
+            # Rebalancing makes files of a good size, and splits a group too large for one task.
+            new = new.hint("rebalance", *self.folders, *self.cluster_by)
             new = new.sortWithinPartitions(*self.folders, *self.sort_by)
         if self.serial and self.serial not in rows.columns:
             new = new.withColumn(self.serial, self._next_serials(stored))

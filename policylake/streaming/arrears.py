@@ -13,7 +13,7 @@ from policylake.sources.dataset import Dataset
 from policylake.sources.folders import work_folder
 from policylake.streaming.feeds import event_stream
 from policylake.streaming.maintained import MaintainedTable
-from policylake.streaming.runtime import stream_writer
+from policylake.streaming.runtime import start_stream
 
 # A payment belongs to a bill from this many days before it to this many days after it.
 PAID_EARLY_DAYS, PAID_LATE_DAYS = 10, 60
@@ -62,7 +62,8 @@ def start_due_paid_matches(
 ) -> StreamingQuery:
     """Append each match to a Parquet table, exactly once, when its second side arrives."""
     matches = due_paid_matches(premiums.where("due_date IS NOT NULL"))
-    return stream_writer(matches, progress, interval).format("parquet").start(table)
+    writer = matches.writeStream.format("parquet").option("path", table)
+    return start_stream(premiums.sparkSession, writer, progress, interval)
 
 
 def merge_episodes(pieces: DataFrame) -> DataFrame:

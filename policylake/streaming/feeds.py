@@ -18,8 +18,10 @@ def _file_count(rows: DataFrame, batches: int) -> int:
     return batches * max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, batches: int = BATCHES) -> DataFrame:
-    """A whole Parquet table as a stream of several batches, in no particular order.
+def in_batches(
+    spark: SparkSession, path: str, schema: str, batches: int = BATCHES
+) -> tuple[str, int]:
+    """Where to stream a whole Parquet table from, and how many of its files make one batch.
 
     The table is read where it lies, unless it has too few files and must be split first.
     """
@@ -28,8 +30,14 @@ def stream_table(spark: SparkSession, path: str, schema: str, batches: int = BAT
     if files < batches:
         files, path = _file_count(table, batches), work_folder(spark, "feed")
         table.repartition(files).write.parquet(path)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files // batches).parquet(path)
+    return path, files // batches
+
+
+def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A whole Parquet table as a stream of several batches, in no particular order."""
+    folder, files_per_batch = in_batches(spark, path, schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def event_stream(data: Dataset, kind: EventType) -> DataFrame:
@@ -40,7 +48,9 @@ def message_stream(data: Dataset) -> DataFrame:
     return stream_table(data.spark, data.messages_path, schemas.MESSAGES)
 
 
-def deliveries(rows: DataFrame, order: Sequence[str], batches: int = BATCHES) -> Iterator[DataFrame]:
+def deliveries(
+    rows: DataFrame, order: Sequence[str], batches: int = BATCHES
+) -> Iterator[DataFrame]:
     """Deliver ``rows`` to one stream in ``order``, yielding that stream after each delivery."""
     spark = rows.sparkSession
     folder, files = work_folder(spark, "feed"), _file_count(rows, batches)

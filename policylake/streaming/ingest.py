@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from policylake.events import PREMIUM
 from policylake.operators.validation import on_topic
 from policylake.plans.dashboards.views import expose_view
+from policylake.plans.ingestion.dead_letters import letter_messages
 from policylake.plans.ingestion.ingest import check_for_store, new_store, write_checked
 from policylake.sources.dataset import Dataset, over_event_types
 from policylake.sources.folders import work_folder
-from policylake.sources.messages import read_messages
+from policylake.sources.messages import read_messages, write_messages
+from policylake.sources.schemas import MESSAGES
 from policylake.sources.store import EventStore
-from policylake.streaming.feeds import deliveries, message_stream
+from policylake.streaming.feeds import deliveries, in_batches
 from policylake.streaming.runtime import start_batches
 
 
@@ -48,11 +50,21 @@ def ingest_continuously(
 ) -> StreamingQuery:
     """Follow a folder of messages, or Kafka, from the saved progress or else from its start."""
     store = EventStore(spark, store_root)
-    topics = [kind.topic for kind in store.event_types]
-    messages = read_messages(spark, source, topics, streaming=True, **source_options)
+    messages = read_messages(spark, source, store.topics, streaming=True, **source_options)
     return start_ingest(messages, store, progress, interval)
 
 
+def start_letter_topic(
+    store: EventStore, destination: str, progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Publish each dead letter once it is stored. A broker's outage never holds up ingestion."""
+
+    def publish(letters: DataFrame, number: int) -> None:
+        write_messages(letter_messages(letters), destination)
+
+    return start_batches(store.follow_dead_letters(), publish, progress, interval)
+
+
 def store_contents(store: EventStore) -> DataFrame:
     """One row for each stored event and each dead letter."""
     events = over_event_types(
@@ -75,9 +87,10 @@ def store_contents(store: EventStore) -> DataFrame:
 
 def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all topics into an empty store, and list what it holds at the end."""
-    store = new_store(spark)
-    messages = message_stream(Dataset(spark, data_dir))
-    start_ingest(messages, store, work_folder(spark, "progress")).awaitTermination()
+    store, progress = new_store(spark), work_folder(spark, "progress")
+    source, files = in_batches(spark, Dataset(spark, data_dir).messages_path, MESSAGES)
+    query = ingest_continuously(spark, source, store.root, progress, maxFilesPerTrigger=files)
+    query.awaitTermination()
     return store_contents(store)
 
 

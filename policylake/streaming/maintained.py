@@ -35,10 +35,17 @@ class MaintainedTable:
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start from the saved progress, if there is any."""
+
+        def write(batch: DataFrame, number: int) -> None:
+            # This saves the stream's state even if ``apply`` finds its work done already, and it
+            # tells the optimiser whether the batch is small enough to broadcast.
+            batch.count()
+            self.apply(batch, number)
+
         # Coalescing hides an aggregate's sort order, with which Spark 4.1 cannot cache a batch.
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         changes = self.changes(*streams).coalesce(partitions)
-        return start_batches(changes, self.apply, f"{self.folder}/progress", interval)
+        return start_batches(changes, write, f"{self.folder}/progress", interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -33,9 +33,9 @@ class FailingStore(EventStore):
         self._fail_after_first_write()
         super().add_events(*arguments)
 
-    def add_dead_letters(self, rejects: DataFrame) -> None:
+    def add_dead_letters(self, *arguments) -> None:
         self._fail_after_first_write()
-        super().add_dead_letters(rejects)
+        super().add_dead_letters(*arguments)
 
     def _fail_after_first_write(self) -> None:
         if next(self._writes):

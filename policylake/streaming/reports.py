@@ -89,7 +89,8 @@ class CustomerOverview(MaintainedTable):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        held_before = self._ledger.read(before=number, matching=batch.select("policy_number").dropna())
+        changed_policies = batch.select("policy_number").dropna()
+        held_before = self._ledger.read(before=number, matching=changed_policies)
         entries = batch.where(F.isnull("policy_number") | is_active()).drop("event_type")
         self._ledger.upsert(entries, number, replacing=held_before)
 

@@ -7,15 +7,29 @@ Without one it works through the input that is there and then ends.
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from policylake.session import unless_configured
 from policylake.sources.folders import cached
 
+# No event is ever too late, so state is never evicted and must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
-def stream_writer(stream: DataFrame, progress: str, interval: str | None) -> DataStreamWriter:
+
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start from the progress saved in a folder. A stream keeps the settings it starts with."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+    with unless_configured(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def start_batches(
@@ -32,13 +46,10 @@ def start_batches(
 
     def write_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            # This saves the stream's state even if ``write`` finds its work done already, and it
-            # tells the optimiser whether the batch is small enough to broadcast.
-            batch.count()
             write(batch, number)
 
-    writer = stream_writer(stream, progress, interval).outputMode("update")
-    return writer.foreachBatch(write_cached).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_cached)
+    return start_stream(stream.sparkSession, writer, progress, interval)
 
 
 def shut_down(query: StreamingQuery) -> None:
