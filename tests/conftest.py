@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from policylake.operators.skew import MIN_SLICE_ROWS
-from policylake.session import build_session
+from policylake.session import build_session, unless_configured
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +14,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The tables are so small that the JVM's optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
             # Far from UTC and with clock changes, to show that no result depends on the zone.
@@ -54,10 +55,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: hot keys cut up, and joins shuffled."""
-    settings = {MIN_SLICE_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with unless_configured(spark, AS_IF_LARGE):
+        yield

@@ -16,6 +16,8 @@ _DAYS += ["2025-01-01", "2025-01-01", "2025-07-01"]
 _AMOUNTS = [-5, 0, 1, 95, 100, 1_000, 10_000, 49_999, 50_000, 160_000, 200_000, 320_000, 2**40]
 _REASONS = [None, "", " ", "FRAUD_SUSPECTED", " fraud_suspected ", "fraud_ſuspected", 'a\n"b"\x1f']
 _CODES = ["TERM", "WHOLE", "CARE", "WARD", "term", "UNLISTED"]
+_OTHER_JSON_VALUES = [None, True, "12", 12.0, 12.5, [], 2**70]
+_MAY_BE_NULL = ("rejection_reason", "payment_date")
 
 
 class _Maker:
@@ -81,7 +83,8 @@ class _Maker:
     def history(self, make, size: int) -> list[dict]:
         events = [make() for _ in range(size)]
         twins = self.random.sample(events, 10) + [events[0]] * (size // 10)
-        return events + [twin | {name: make()[name] for name in ("id", "event_id")} for twin in twins]
+        identity = ("id", "event_id")
+        return events + [twin | {name: make()[name] for name in identity} for twin in twins]
 
     def resent(self, make, stored: list[dict], size: int) -> list[dict]:
         """New events, stored ones, and both again with equal or other content."""
@@ -94,14 +97,15 @@ class _Maker:
     def spelling(self, event: dict) -> bytes | None:
         sent, plain = as_sent(event), payload(event)
         field = self.pick(list(sent))
+        broken = [None, b"", b"{}", b"[1]", plain + b" x", plain[:-1], plain + b"\xe9\xf0\x9f"]
         spellings = [
             json.dumps(sent, sort_keys=True, indent=1).encode(),
             json.dumps({"a.b": [{"x": 1}], "": None, **sent}).encode(),
-            json.dumps(sent | {field: self.pick([None, True, "12", 12.0, 12.5, [], 2**70])}).encode(),
+            json.dumps(sent | {field: self.pick(_OTHER_JSON_VALUES)}).encode(),
             json.dumps({name: value for name, value in sent.items() if name != field}).encode(),
             b'{"event_id":7,' + plain[1:],
             plain.replace(b"2024-", b"2024/"),
-            self.pick([None, b"", b"{}", b"[1]", plain + b" x", plain[:-1], plain + b"\xe9\xf0\x9f"]),
+            self.pick(broken),
         ]
         return self.pick([plain] * 7 + spellings)
 
@@ -111,13 +115,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     pick = maker.pick
     tables = {"topic_messages": [], "dead_letter_events": []}
     offset = 0
-    for name, make in (("policy", maker.policy), ("claim", maker.claim), ("premium", maker.premium)):
+    makers = {"policy": maker.policy, "claim": maker.claim, "premium": maker.premium}
+    for name, make in makers.items():
         topic = f"{name}_events"
         stored = tables[f"raw_{topic}"] = maker.history(make, 400)
         complete = [
             as_sent(event)
             for event in maker.resent(make, stored, 60)
-            if all(v is not None or k in ("rejection_reason", "payment_date") for k, v in event.items())
+            if all(v is not None or k in _MAY_BE_NULL for k, v in event.items())
         ]
         tables[f"{name}_outbox"] = [row | {"outbox_seq": 3 * n} for n, row in enumerate(complete)]
         for event in maker.resent(make, stored, 90):
@@ -128,7 +133,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 msg_partition=pick([0, 0, 0, 1, 2]),
                 msg_offset=offset,
                 msg_key=pick([None, b"", b"\xff", b"\x7f", event["customer_id"].encode()]),
-                sent_at=at(pick(["2025-06-30T18:00", "2025-07-01"])) - timedelta(0, 0, pick([0, 1])),
+                sent_at=at(pick(["2025-06-30T18:00", "2025-07-01"]))
+                - timedelta(microseconds=pick([0, 1])),
             )
             tables["topic_messages"] += [sent] * pick([1, 1, 1, 2, 9])
             letter = {
@@ -142,8 +148,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for number in range(30):
         commission = {
             **{name: maker.policy()[name] for name in ("event_type", "event_timestamp")},
-            **{"event_id": f"m{number % 20}", "policy_number": "P1", "customer_id": "C1"},
-            **{"agent_id": "A1", "premium_amount": 100, "commission_amount": pick([0, 7, 100, 101])},
+            "event_id": f"m{number % 20}",
+            "policy_number": "P1",
+            "customer_id": "C1",
+            "agent_id": "A1",
+            "premium_amount": 100,
+            "commission_amount": pick([0, 7, 100, 101]),
             "memo": pick([None, "", "null"]),
         }
         tables["topic_messages"].append(message("commission_events", maker.spelling(commission)))

@@ -44,9 +44,9 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows that ``<name>.sql`` gives on the tables."""
-    actual, expected = _in_utc(result.toArrow()), sql_result(name, data_dir)
+    actual, expected = _in_utc(result), sql_result(name, data_dir)
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
         assert all(map(_same, got, wanted)), f"{got}\nis not\n{wanted}"

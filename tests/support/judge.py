@@ -1,0 +1,41 @@
+"""A slow, plain-Python reading of payloads, to check the Spark expressions against."""
+
+import json
+import re
+from decimal import Decimal
+
+from policylake.events import EventType, Field
+
+
+def _refuse(constant: str):
+    raise ValueError(constant)
+
+
+def json_object(value: bytes | None) -> dict | None:
+    """The one standard JSON object that the bytes spell in UTF-8, if they do."""
+    try:
+        parsed = json.loads((value or b"").decode(), parse_float=Decimal, parse_constant=_refuse)
+    except ValueError:
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def _is_of_type(value, field: Field) -> bool:
+    if field.sent_as == "string":
+        return isinstance(value, str)
+    if isinstance(value, str):
+        return re.fullmatch(r"[+-]?[0-9]+", value) is not None
+    return isinstance(value, int | Decimal) and value == int(value)
+
+
+def problems(members: dict, kind: EventType) -> dict[str, str]:
+    found = {}
+    for field in kind.fields:
+        if field.name not in members:
+            found[field.name] = "missing"
+        elif members[field.name] is None:
+            if not field.nullable:
+                found[field.name] = "null"
+        elif not _is_of_type(members[field.name], field):
+            found[field.name] = "wrong_type"
+    return found

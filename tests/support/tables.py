@@ -9,8 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from policylake.events import EVENT_TYPES
+from policylake.operators.skew import MIN_SLICE_ROWS
 from policylake.sources import schemas
 
+# Settings under which small tables take the paths of large ones: hot keys cut up, joins shuffled.
+AS_IF_LARGE = {MIN_SLICE_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 TABLES = {
     "topic_messages": schemas.MESSAGES,

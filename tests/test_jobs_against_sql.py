@@ -1,29 +1,45 @@
-"""Every job that SQL can state gives the same result as that SQL."""
+"""Every job that SQL can state gives the same result as that SQL, and no job needs any rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from policylake.catalog import jobs, sql_statements
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import AS_IF_LARGE
 
 JOBS = jobs()
 STATED = list(sql_statements())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' results. Several run at once, as a small job leaves most cores idle."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        for setting, value in (AS_IF_LARGE if tables == "awkward" else {}).items():
+            session.conf.set(setting, value)
+        return JOBS[name](session, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_cut_up(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_job_matches_its_sql(results, folders, tables, name):
+    assert_matches_sql(results[tables, name].result(), name, folders[tables])
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_give_no_rows(results, tables, name):
+    assert len(results[tables, name].result()) == 0
