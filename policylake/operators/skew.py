@@ -87,12 +87,14 @@ class HotKeys:
         return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(-1)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join on the key, with each hot key of ``rows`` salted over many tasks."""
+        """Inner, left or semi join, with each hot key of ``rows`` salted over many tasks."""
         if not self:
             return rows.join(other, list(self.key), how)
         salts = max(self._cuts_per_key().values()) + 1
-        # Taken from the row's content, so that a task run again sends each row the same way.
-        own_salt = F.when(self.is_hot(), F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+        # Not random, so that a task run again sends each row the same way. The task's own number
+        # parts exact copies.
+        own_hash = F.hash(*rows.columns, F.spark_partition_id())
+        own_salt = F.when(self.is_hot(), F.pmod(own_hash, salts)).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(self.is_hot(), salts - 1).otherwise(0))
         return (
             rows.withColumn("salt", own_salt)

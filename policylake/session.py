@@ -39,5 +39,5 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     try:
         yield
     finally:
-        for name in settings:
+        for name in reversed(list(settings)):
             spark.conf.unset(name)

@@ -103,6 +103,7 @@ class MessageArchive:
             f"{schemas.MESSAGES}, sent_date date",
             key=schemas.MESSAGE_ID,
             folders=["topic", "sent_date"],
+            cluster_by=["topic", "sent_date"],
             sort_by=["msg_partition", "msg_offset"],
         )
 

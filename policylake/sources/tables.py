@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.operators.keyed import first_per_key, last_per_key, stored_keys_near
+from policylake.operators.skew import salted_join
 from policylake.sources.folders import exists, make_folder, matching_paths
 
 
@@ -41,8 +42,8 @@ def _appender(rows: DataFrame) -> DataFrameWriter:
 class AppendTable:
     """A table whose rows never change and that holds each key once.
 
-    Rows go into ``folders`` by those columns. Within a folder, rows that agree on ``cluster_by``
-    share files, and each file is sorted by ``sort_by``, so that its statistics let readers skip it.
+    Rows go into ``folders`` by those columns. Rows that agree on ``cluster_by`` are brought into
+    the same files, and each file is sorted by ``sort_by``, so that statistics let readers skip it.
     Rows that lack the ``serial`` column are numbered, with gaps, above all stored ones.
     """
 
@@ -89,9 +90,10 @@ class AppendTable:
             row_count = rows.count() if row_count is None else row_count
             seen = stored_keys_near(rows, row_count, stored, self.key)
             new = new.join(seen, list(self.key), "left_anti")
-        if self.folders:
+        if self.cluster_by:
             # Rebalancing makes files of a good size, and splits a group too large for one task.
-            new = new.hint("rebalance", *self.folders, *self.cluster_by)
+            new = new.hint("rebalance", *self.cluster_by)
+        if self.sort_by:
             new = new.sortWithinPartitions(*self.folders, *self.sort_by)
         if self.serial and self.serial not in rows.columns:
             new = new.withColumn(self.serial, self._next_serials(stored))
@@ -132,7 +134,7 @@ class UpsertTable:
         """
         log = self._log(before)
         if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi").select(*log.columns)
+            log = self._having(log, matching).select(*log.columns)
         return self._merged(log).where("live").drop("live", "version")
 
     def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
@@ -158,6 +160,12 @@ class UpsertTable:
             changes = self._merged(whole.unionByName(changes)).drop("version")
         _appender(changes).parquet(f"{self.path}/version={version}")
 
+    def _having(self, log: DataFrame, wanted: DataFrame) -> DataFrame:
+        if len(wanted.columns) == len(self.key):
+            return log.join(wanted, wanted.columns, "left_semi")
+        # Any number of rows can share a part of the key.
+        return salted_join(log, wanted, wanted.columns, "left_semi")
+
     def _log(self, before: int | None) -> DataFrame:
         versions = [v for v in self.versions() if before is None or v < before]
         snapshot = max((v for v in versions if v % self.snapshot_every == 0), default=0)
