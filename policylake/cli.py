@@ -6,12 +6,14 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from policylake import catalog
 from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM
+from policylake.periods import Period
 from policylake.plans.dashboards.views import answer_sql
 from policylake.plans.ingestion import backfill, dead_letters, ingest, products, publish
 from policylake.session import build_session
@@ -41,9 +43,21 @@ def _jobs() -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(spark: SparkSession, job: str, tables: str, output: str | None) -> None:
+def _run(
+    spark: SparkSession,
+    job: str,
+    tables: str,
+    output: str | None,
+    period: list[date] | None,
+    **others: object,
+) -> None:
     """Run one job on a folder of tables or a store."""
-    _deliver(catalog.jobs()[job](spark, tables), output)
+    function = catalog.jobs()[job]
+    options = others | {"period": Period(*period) if period else None}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{job} takes no {' or '.join(sorted(unknown))}")
+    _deliver(function(spark, tables, **given), output)
 
 
 def _sql(spark: SparkSession, store: str, statement: str, output: str | None) -> None:
@@ -169,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
         "table": {"choices": _MAINTAINED},
         "progress": {"help": "a folder that only this stream uses, to resume from"},
         "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
+        "--period": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST_DAY", "DAY_AFTER")},
+        "--cut-off": {"type": date.fromisoformat, "help": "the first day that is not yet known"},
+        "--model-dir": {"help": "a new folder for a fitted model and its report"},
         "--history": {"help": "a folder of tables to start from"},
         "--repair": {"action": "store_true", "help": "mend channels and dates first"},
         "--interval": {"help": "keep running, with a batch every so often, such as '30 seconds'"},
@@ -183,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **details.get(argument, {}))
 
     add(_jobs)
-    add(_run, "job", "tables", "--output")
+    add(_run, "job", "tables", "--output", "--period", "--cut-off", "--model-dir")
     add(_sql, "store", "statement", "--output")
     add(_init, "store", "--history")
     add(_compact, "store", "new_store")

@@ -109,13 +109,17 @@ def claim_duration_prediction(
     return predictions
 
 
-def run_claim_rejection_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of rejection for each claim submitted since mid-year."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, "rejection-model")
-    return claim_rejection_prediction(data.claims(), data.policies(), folder)
+def run_claim_rejection_prediction(
+    spark: SparkSession, data_dir: str, cut_off: date = MID_YEAR, model_dir: str | None = None
+) -> DataFrame:
+    """The chance of rejection for each claim submitted since a cut-off."""
+    data, folder = Dataset(spark, data_dir), model_dir or work_folder(spark, "rejection-model")
+    return claim_rejection_prediction(data.claims(), data.policies(), folder, cut_off)
 
 
-def run_claim_duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected days to a decision for each claim submitted since mid-year."""
-    claims = Dataset(spark, data_dir).claims()
-    return claim_duration_prediction(claims, work_folder(spark, "duration-model"))
+def run_claim_duration_prediction(
+    spark: SparkSession, data_dir: str, cut_off: date = MID_YEAR, model_dir: str | None = None
+) -> DataFrame:
+    """The expected days to a decision for each claim submitted since a cut-off."""
+    data, folder = Dataset(spark, data_dir), model_dir or work_folder(spark, "duration-model")
+    return claim_duration_prediction(data.claims(), folder, cut_off)

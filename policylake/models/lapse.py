@@ -107,7 +107,9 @@ def lapse_prediction(
     return scores
 
 
-def run_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each policy active at mid-year lapses by year end."""
-    data = Dataset(spark, data_dir)
-    return lapse_prediction(data.policies(), data.premiums(), work_folder(spark, "lapse-model"))
+def run_lapse_prediction(
+    spark: SparkSession, data_dir: str, cut_off: date = MID_YEAR, model_dir: str | None = None
+) -> DataFrame:
+    """The chance that each policy active at a cut-off lapses within six months."""
+    data, folder = Dataset(spark, data_dir), model_dir or work_folder(spark, "lapse-model")
+    return lapse_prediction(data.policies(), data.premiums(), folder, cut_off)

@@ -50,8 +50,10 @@ def customer_segments(overview: DataFrame, folder: str, segments: int = 5) -> Da
     return assigned.select("customer_id", "segment")
 
 
-def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_segments(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each customer with an active policy, in one of five segments."""
     data = Dataset(spark, data_dir)
     overview = customer_360(data.policies(), data.claims(), data.premiums())
-    return customer_segments(overview, work_folder(spark, "segments"))
+    return customer_segments(overview, model_dir or work_folder(spark, "segments"))

@@ -162,9 +162,11 @@ def run_claim_payment_exceptions(spark: SparkSession, data_dir: str) -> DataFram
     return claim_payment_exceptions(Dataset(spark, data_dir).claims())
 
 
-def run_open_claim_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_open_claim_backlog(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """The daily backlog of undecided claims by type."""
-    return open_claim_backlog(Dataset(spark, data_dir).claims())
+    return open_claim_backlog(Dataset(spark, data_dir).claims(), period)
 
 
 def run_rejection_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,10 @@ def run_product_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_loss_ratio(data.policies(), data.claims(), data.premiums())
 
 
-def run_claim_frequency_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_claim_frequency_rating(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """Yearly claim frequency as a product-type factor times a channel factor, for pricing."""
     data = Dataset(spark, data_dir)
-    cells = rating_cells(data.policies(), data.claims(), data.products())
+    cells = rating_cells(data.policies(), data.claims(), data.products(), period)
     return with_fitted_rate(cells, _RATING_FACTORS, "claims", "exposure_years", "fitted_frequency")

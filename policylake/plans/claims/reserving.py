@@ -78,11 +78,15 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
     )
 
 
-def run_claim_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_claim_development_triangle(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """Claim payments by quarter of submission and quarters elapsed."""
-    return claim_development_triangle(Dataset(spark, data_dir).claims())
+    return claim_development_triangle(Dataset(spark, data_dir).claims(), period)
 
 
-def run_claim_reserve_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_claim_reserve_estimate(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """What is still to be paid on submitted claims, by the chain-ladder method."""
-    return chain_ladder(claim_development_triangle(Dataset(spark, data_dir).claims()))
+    return chain_ladder(claim_development_triangle(Dataset(spark, data_dir).claims(), period))

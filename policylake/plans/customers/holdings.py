@@ -115,9 +115,9 @@ def run_cover_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return cover_concentration(data.policies(), data.products())
 
 
-def run_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tier_migration(spark: SparkSession, data_dir: str, period: Period = LAST_YEAR) -> DataFrame:
     """How customers moved between tiers over a year."""
-    return tier_migration(Dataset(spark, data_dir).policies())
+    return tier_migration(Dataset(spark, data_dir).policies(), period)
 
 
 def run_product_cross_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,23 @@ PARTITION = ("topic", "msg_partition")
 
 def ingest_counters(messages: DataFrame) -> DataFrame:
     """Valid, invalid and repeated deliveries per partition, and the offset to resume from."""
-    return (
+    # One bit per offset counts the distinct ones exactly, with a row for every 64 in the shuffle.
+    blocks = (
         check_messages(on_all_cores(messages))
-        .groupBy(*PARTITION)
+        .groupBy(*PARTITION, F.shiftright("msg_offset", 6))
         .agg(
             F.expr("count_if(stage IS NULL) AS processed"),
             F.expr("count(stage) AS errors"),
-            F.expr("count(*) - count(DISTINCT msg_offset) AS redelivered"),
-            F.expr("max(msg_offset) + 1 AS next_offset"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(msg_offset & 63)))) AS offsets"),
+            F.expr("max(msg_offset) AS last_offset"),
         )
     )
+    return blocks.groupBy(*PARTITION).agg(
+        F.sum("processed").alias("processed"),
+        F.sum("errors").alias("errors"),
+        F.expr("sum(processed + errors - offsets) AS redelivered"),
+        F.expr("max(last_offset) + 1 AS next_offset"),
+    )
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

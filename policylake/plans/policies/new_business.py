@@ -96,10 +96,12 @@ def run_new_business_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_business_cube(data.policies(), data.products())
 
 
-def run_new_business_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_new_business_trend(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """Daily new premium per product type with moving and year-to-date totals."""
     data = Dataset(spark, data_dir)
-    return new_business_trend(data.policies(), data.products())
+    return new_business_trend(data.policies(), data.products(), period)
 
 
 def run_agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _STATES = ("ACTIVE", *codes.POLICY_ENDINGS)
 
 
 def persistency_cohorts(
-    policies: DataFrame, as_of: date = YEAR_END, horizons: Sequence[int] = PERSISTENCY_MONTHS
+    policies: DataFrame, cut_off: date = YEAR_END, horizons: Sequence[int] = PERSISTENCY_MONTHS
 ) -> DataFrame:
     """The share of each issue month's policies and premium still active some months on."""
     monthly = policies.groupBy("policy_number", utc_month().alias("month")).agg(
@@ -39,7 +39,7 @@ def persistency_cohorts(
     checked = (
         issued.withColumn("months_after", F.explode(F.lit(list(horizons))))
         .withColumn("check_day", F.add_months("cohort_month", "months_after"))
-        .where(F.col("check_day") <= as_of)
+        .where(F.col("check_day") <= cut_off)
         .selectExpr("*", "array_max(filter(states, s -> s.month < check_day)).active AS persists")
     )
     return checked.groupBy("cohort_month", "months_after").agg(
@@ -53,11 +53,11 @@ def persistency_cohorts(
     )
 
 
-def policy_survival_curve(policies: DataFrame, as_of: date = YEAR_END) -> DataFrame:
+def policy_survival_curve(policies: DataFrame, cut_off: date = YEAR_END) -> DataFrame:
     """The Kaplan-Meier estimate, per sales channel, of a policy lasting beyond so many days."""
-    last_day = F.coalesce(utc_date("ended_at"), F.lit(as_of))
+    last_day = F.coalesce(utc_date("ended_at"), F.lit(cut_off))
     durations = (
-        first_spells(policies.where(before(as_of)), "channel")
+        first_spells(policies.where(before(cut_off)), "channel")
         .groupBy("channel", F.datediff(last_day, utc_date("issued_at")).alias("duration_days"))
         .agg(F.count("ended_at").alias("ended"), F.count("*").alias("policies"))
     )
@@ -124,16 +124,22 @@ def status_projection(
     )
 
 
-def run_persistency_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_persistency_cohorts(
+    spark: SparkSession, data_dir: str, cut_off: date = YEAR_END
+) -> DataFrame:
     """What share of each issue month's business is still active after 3, 6, 13 and 25 months."""
-    return persistency_cohorts(Dataset(spark, data_dir).policies())
+    return persistency_cohorts(Dataset(spark, data_dir).policies(), cut_off)
 
 
-def run_policy_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_policy_survival_curve(
+    spark: SparkSession, data_dir: str, cut_off: date = YEAR_END
+) -> DataFrame:
     """How long policies last in each channel, allowing for those still running."""
-    return policy_survival_curve(Dataset(spark, data_dir).policies())
+    return policy_survival_curve(Dataset(spark, data_dir).policies(), cut_off)
 
 
-def run_status_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_status_projection(
+    spark: SparkSession, data_dir: str, period: Period = LAST_YEAR
+) -> DataFrame:
     """How today's policies will divide into active and ended over the next 36 months."""
-    return status_projection(Dataset(spark, data_dir).policies())
+    return status_projection(Dataset(spark, data_dir).policies(), period)

@@ -142,9 +142,11 @@ def run_policy_status_distribution(spark: SparkSession, data_dir: str) -> DataFr
     return policy_status_distribution(Dataset(spark, data_dir).policies())
 
 
-def run_active_policies_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policies active at mid-year, and where late events have changed that answer."""
-    return active_policies_as_of(Dataset(spark, data_dir).policies())
+def run_active_policies_as_of(
+    spark: SparkSession, data_dir: str, cut_off: date = MID_YEAR
+) -> DataFrame:
+    """The policies active at a past date, and where late events have changed that answer."""
+    return active_policies_as_of(Dataset(spark, data_dir).policies(), cut_off)
 
 
 def run_policy_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,9 @@ def run_policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFra
     return policy_status_transitions(Dataset(spark, data_dir).policies())
 
 
-def run_month_end_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_month_end_portfolio(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """The book of active policies at every month end, by product type."""
     data = Dataset(spark, data_dir)
-    return month_end_portfolio(data.policies(), data.products())
+    return month_end_portfolio(data.policies(), data.products(), period)

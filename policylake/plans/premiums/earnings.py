@@ -37,7 +37,9 @@ def earned_premium(
     )
 
 
-def run_earned_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_earned_premium(
+    spark: SparkSession, data_dir: str, period: Period = LAST_THREE_YEARS
+) -> DataFrame:
     """Premium earned day by day while policies are in force, by month and product type."""
     data = Dataset(spark, data_dir)
-    return earned_premium(data.policies(), data.products())
+    return earned_premium(data.policies(), data.products(), period)

@@ -47,6 +47,8 @@ def collection_forecast(
     )
 
 
-def run_collection_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_collection_forecast(
+    spark: SparkSession, data_dir: str, period: Period = LAST_TWO_YEARS
+) -> DataFrame:
     """The next six months of premium collections per payment method."""
-    return collection_forecast(Dataset(spark, data_dir).premiums())
+    return collection_forecast(Dataset(spark, data_dir).premiums(), period)

@@ -130,9 +130,9 @@ def run_instalment_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return instalment_reconciliation(Dataset(spark, data_dir).premiums())
 
 
-def run_arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's unpaid premiums at year end, by age."""
-    return arrears_aging(Dataset(spark, data_dir).premiums())
+def run_arrears_aging(spark: SparkSession, data_dir: str, cut_off: date = YEAR_END) -> DataFrame:
+    """Each customer's unpaid premiums at a cut-off, by age."""
+    return arrears_aging(Dataset(spark, data_dir).premiums(), cut_off)
 
 
 def run_late_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

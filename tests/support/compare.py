@@ -16,12 +16,15 @@ def _in_utc(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(columns))
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    """Rows in an order that does not depend on their floating-point values."""
-    rows = [tuple(row.values()) for row in table.to_pylist()]
+def _in_order(rows: list[tuple]) -> list[tuple]:
+    """An order that does not depend on floating-point values."""
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return _in_order([tuple(row.values()) for row in table.to_pylist()])
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return _tuples(_in_utc(result.toArrow()))
 
@@ -44,10 +47,14 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    for got, wanted in zip(_in_order(actual), _in_order(expected)):
+        assert all(map(_same, got, wanted)), f"{got}\nis not\n{wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+
+
 def assert_matches_sql(result: pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows that ``<name>.sql`` gives on the tables."""
     actual, expected = _in_utc(result), sql_result(name, data_dir)
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
-    for got, wanted in zip(_tuples(actual), _tuples(expected)):
-        assert all(map(_same, got, wanted)), f"{got}\nis not\n{wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+    assert_same_rows(_tuples(actual), _tuples(expected))

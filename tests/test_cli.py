@@ -32,6 +32,14 @@ def test_every_job_is_listed_with_its_purpose(command):
     assert listed.keys() == jobs().keys()
 
 
+def test_a_job_takes_only_its_own_options(command, tmp_path):
+    tables = write_tables(tmp_path, raw_policy_events=[policy(time="2030-01-15")])
+    shown = command("run", "month_end_portfolio", tables, "--period", "2030-01-01", "2030-03-01")
+    assert "2030-02-01" in shown and "2030-03-01" not in shown
+    with pytest.raises(SystemExit, match="takes no cut_off"):
+        command("run", "customer_360", tables, "--cut-off", "2030-01-01")
+
+
 def test_from_outbox_to_report_in_batches(spark, command, outboxes, tmp_path):
     topics, store, output = (tmp_path / name for name in ("topics", "store", "output"))
     command("init", store)
