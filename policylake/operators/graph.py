@@ -7,61 +7,71 @@ Every pass is written to the shared work folder, which cuts the lineage and outl
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.skew import HotKeys, salted_join
 from policylake.sources.folders import staged, work_folder
 
+# From this many links on, shuffling them costs more than writing one more small table.
+_MANY_LINKS = 1_000_000
+
 
 def components(memberships: DataFrame) -> DataFrame:
-    """``member`` and ``root``, the smallest member it can reach. Roots themselves get no row.
+    """Each ``member`` that has a neighbour, with a ``leader`` shared by all whom it can reach.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a number of
-    passes that is logarithmic, not linear, in the length of a chain.
+    Each pass merges every node into one of its neighbours, chosen by a fresh hash (Bögeholz et al.,
+    2020). Even a long chain loses a fixed share of its nodes per pass, and a finished component
+    drops out at once, so all passes together cost little more than the first.
     """
-    anchors = (
-        memberships.groupBy("hub")
-        .agg(F.min("member").alias("low"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    edges = staged(
-        salted_join(memberships, anchors, ["hub"])
-        .where("member != low")
-        .selectExpr("member AS high", "low", "true AS moved")
-        .distinct()
-    )
-    while True:
-        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
-        if not moved:
-            return edges.selectExpr("high AS member", "low AS root")
-        lifted = _large_star(edges, HotKeys.of(edges, ["low"], row_count=size))
-        edges = staged(_small_star(lifted, HotKeys.of(edges, ["high"], row_count=size)))
-
-
-def _large_star(edges: DataFrame, hot_lows: HotKeys) -> DataFrame:
-    """Move the low end of each edge on to its own smallest neighbour."""
-    onward = edges.groupBy("high").agg(F.min("low").alias("lower")).withColumnRenamed("high", "low")
-    return hot_lows.join(edges, onward, "left").selectExpr(
-        "high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"
-    )
+    anchors = _shared_hubs(memberships, F.min("member").alias("other"))
+    edges = _staged_edges(salted_join(memberships, anchors, ["hub"]))
+    passes = []
+    while size := edges.count():
+        passes.append(staged(_leaders(edges, seed=len(passes))))
+        merged = edges
+        for end in ("member", "other"):
+            nodes = HotKeys.of(edges, [end], row_count=size)
+            merged = _replaced_by_leader(merged, nodes, passes[-1])
+        edges = _staged_edges(merged)
+
+    leaders = passes.pop() if passes else edges.toDF("member", "leader")
+    for earlier in reversed(passes):
+        leaders = _replaced_by_leader(earlier, HotKeys.of(earlier, ["leader"]), leaders)
+    return leaders
+
+
+def _shared_hubs(memberships: DataFrame, *aggregates: Column) -> DataFrame:
+    sized = memberships.groupBy("hub").agg(F.count("*").alias("members"), *aggregates)
+    return sized.where("members > 1").drop("members")
 
 
-def _small_star(edges: DataFrame, hot_highs: HotKeys) -> DataFrame:
-    """Attach each node and all of its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _staged_edges(pairs: DataFrame) -> DataFrame:
+    ends = "least(member, other) AS member", "greatest(member, other) AS other"
+    return staged(pairs.where("member != other").selectExpr(*ends).distinct())
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
+
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("number"), F.col(end).alias("node"))
+
+    both_ends = F.explode(F.array("member", "other"))
     return (
-        hot_highs.join(edges, smallest)
-        .selectExpr(
-            "IF(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "moved OR low != lowest AS moved",
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+        edges.select(both_ends.alias("node"), F.least(lot("member"), lot("other")).alias("lot"))
+        .groupBy(F.col("node").alias("member"))
+        .agg(F.min("lot")["node"].alias("leader"))
     )
 
 
+def _replaced_by_leader(rows: DataFrame, nodes: HotKeys, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in one column by their leaders, where they have one."""
+    (column,) = nodes.key
+    joined = nodes.join(rows, leaders.selectExpr(f"member AS {column}", "leader AS new"), "left")
+    return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+
+
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """``member``, ``hops`` and ``origin`` for all who can reach a member listed in ``origins``.
 
@@ -69,8 +79,7 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     origins the smallest is named.
     """
     spark = memberships.sparkSession
-    shared_hubs = memberships.groupBy("hub").count().where("count > 1").select("hub")
-    links = staged(salted_join(memberships, shared_hubs, ["hub"]))
+    links = staged(salted_join(memberships, _shared_hubs(memberships), ["hub"]))
     size = links.count()
     hot_members = HotKeys.of(links, ["member"], row_count=size)
     hot_hubs = HotKeys.of(links, ["hub"], row_count=size)
@@ -87,6 +96,9 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
             return reader.parquet(folder).select("member", F.col("hops").cast("int"), "origin")
         nearest = F.min("origin").alias("origin")
         hubs = hot_members.join(links, frontier).groupBy("hub").agg(nearest)
+        if size >= _MANY_LINKS:
+            # Spark then knows their size, and only scans the links if it can broadcast the hubs.
+            hubs = staged(hubs)
         neighbours = hot_hubs.join(links, hubs).groupBy("member").agg(nearest)
         # Links run both ways, so a neighbour that is not new lies in one of the last two rings.
         reached = neighbours.join(reader.parquet(*rings[-2:]), "member", "left_anti")

@@ -21,15 +21,18 @@ def linked_customer_groups(events: DataFrame) -> DataFrame:
     # Crediting each policy to just one of its customers lets the group's policies be summed.
     credits = memberships.groupBy("hub").agg(F.min("member").alias("member"))
     customers = staged(
-        credits.selectExpr("member", "1 AS policies", "member AS root")
-        .union(components(memberships).selectExpr("member", "0", "root"))
+        credits.selectExpr("member", "1 AS policies", "string(NULL) AS leader")
+        .union(components(memberships).selectExpr("member", "0", "leader"))
         .groupBy(F.col("member").alias("customer_id"))
-        .agg(F.min("root").alias("group_id"), F.sum("policies").alias("policies"))
+        .agg(F.max("leader").alias("leader"), F.sum("policies").alias("policies"))
+        .withColumn("leader", F.coalesce("leader", "customer_id"))
     )
-    groups = customers.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.sum("policies").alias("group_policies")
+    groups = customers.groupBy("leader").agg(
+        F.min("customer_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("policies").alias("group_policies"),
     )
-    return salted_join(customers, groups, ["group_id"]).select(
+    return salted_join(customers, groups, ["leader"]).select(
         "customer_id", "group_id", "group_size", "group_policies"
     )
 

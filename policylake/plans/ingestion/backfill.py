@@ -21,6 +21,7 @@ def backfill(outbox: DataFrame, kind: EventType, store: EventStore) -> DataFrame
     Rows that break a rule or cannot be stored go to the store's quarantine table.
     """
     now = datetime.now(UTC)
+    store.create()
     with cached(check_events(outbox, kind)) as checked:
         events = checked.where("passed").selectExpr(
             "event.*", f"{BACKFILL_PARTITION} AS source_partition", "outbox_seq AS source_offset"

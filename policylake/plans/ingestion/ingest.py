@@ -47,6 +47,7 @@ def write_checked(
     names = [kind.name for kind in store.event_types]
     errors, *valid = checked.selectExpr("count(stage)", *(f"count({n})" for n in names)).first()
     now = datetime.now(UTC)
+    store.create()
 
     def add_events(kind: EventType, count: int) -> None:
         events = checked.where(f"{kind.name} IS NOT NULL").selectExpr(

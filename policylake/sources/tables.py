@@ -16,6 +16,8 @@ from policylake.operators.keyed import first_per_key, last_per_key, stored_keys_
 from policylake.operators.skew import salted_join
 from policylake.sources.folders import exists, make_folder, matching_paths
 
+_NOT_HIDDEN = "[^_.]*"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
@@ -61,7 +63,7 @@ class AppendTable:
 
     def read(self, within: str = "") -> DataFrame:
         """The rows stored by now, or only those in the folders that match the glob ``within``."""
-        if not self._exists(within):
+        if not self._is_written(within):
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return with_empty_names_restored(reader.parquet(f"{self.path}/{within}"), self.folders)
@@ -86,7 +88,7 @@ class AppendTable:
         """
         stored = self.read(within)
         new = rows if first_by is None else first_per_key(rows, self.key, first_by)
-        if self._exists(within):
+        if self._is_written(within):
             row_count = rows.count() if row_count is None else row_count
             seen = stored_keys_near(rows, row_count, stored, self.key)
             new = new.join(seen, list(self.key), "left_anti")
@@ -99,8 +101,8 @@ class AppendTable:
             new = new.withColumn(self.serial, self._next_serials(stored))
         _appender(new.select(*stored.columns)).partitionBy(*self.folders).parquet(self.path)
 
-    def _exists(self, within: str) -> bool:
-        return exists(self.spark, f"{self.path}/{within}")
+    def _is_written(self, within: str) -> bool:
+        return exists(self.spark, f"{self.path}/{within or _NOT_HIDDEN}")
 
     def _next_serials(self, stored: DataFrame) -> Column:
         highest = F.coalesce(stored.agg(F.max(self.serial)).scalar(), F.lit(0))

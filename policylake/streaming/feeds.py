@@ -1,5 +1,6 @@
 """Stored tables played back as streams, to build up a streaming job's tables from history."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,12 @@ def in_batches(
     The table is read where it lies, unless it has too few files and must be split first.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        files, path = _file_count(table, batches), work_folder(spark, "feed")
-        table.repartition(files).write.parquet(path)
-    return path, files // batches
+    if len(table.inputFiles()) < batches:
+        path = work_folder(spark, "feed")
+        rows_per_file = math.ceil(table.count() / _file_count(table, batches))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return path, math.ceil(len(table.inputFiles()) / batches)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

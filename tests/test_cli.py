@@ -52,12 +52,14 @@ def test_from_outbox_to_report_in_batches(spark, command, outboxes, tmp_path):
 
 
 def test_from_outbox_to_report_in_streams(spark, command, outboxes, tmp_path):
-    topics, store, letters, status = (tmp_path / n for n in ("topics", "store", "letters", "status"))
+    topics, store = tmp_path / "topics", tmp_path / "store"
+    letters, status = tmp_path / "letters", tmp_path / "status"
     command("publish", outboxes, topics)
     command("archive", topics, tmp_path / "archive", tmp_path / "archiving")
     command("stream", tmp_path / "archive", store, tmp_path / "ingesting", "--batch-size", 5)
     command("announce", store, letters, tmp_path / "announcing")
     command("maintain", "policy_status", store, status)
+    assert "P1" in command("sql", store, "SELECT * FROM v_policy_status_snapshot")
     assert b"unknown channel: direct" in read_messages(spark, str(letters)).first().msg_value
     assert rows_of(PolicyStatuses(spark, str(status)).read().select("policy_number")) == [("P1",)]
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -10,6 +11,8 @@ from policylake.plans.customers.links import run_fraud_link_distance, run_linked
 from tests.support.compare import rows_of
 from tests.support.tables import claim, policy, premium, read_rows, write_tables
 
+FRAUD = {"event_type": "CLAIM_REJECTED", "rejection_reason": "FRAUD_SUSPECTED"}
+
 
 class Links:
     def __init__(self, folder: str) -> None:
@@ -33,21 +36,21 @@ class Links:
 def chain_dir(tmp_path) -> str:
     """Thirteen customers in a row, in random order, with a suspect at either end, and a loner."""
     names = random.Random(2).sample([f"C{number}" for number in range(13)], 13)
-    fraud = {"event_type": "CLAIM_REJECTED", "rejection_reason": "FRAUD_SUSPECTED"}
     return write_tables(
         tmp_path,
         raw_policy_events=[policy(policy_number=n, customer_id=n) for n in [*names, "loner"]],
         raw_premium_events=[
-            premium(policy_number=owner, customer_id=payer) for owner, payer in zip(names, names[1:])
+            premium(policy_number=owner, customer_id=payer) for owner, payer in pairwise(names)
         ],
-        raw_claim_events=[claim(**fraud, policy_number=n, customer_id=n) for n in names[::12]],
+        raw_claim_events=[claim(**FRAUD, policy_number=n, customer_id=n) for n in names[::12]],
     )
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "chain_dir"])
-def folder(request) -> str:
+def folder(request, monkeypatch) -> str:
     if request.param == "awkward_dir":
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("policylake.operators.graph._MANY_LINKS", 0)
     return request.getfixturevalue(request.param)
 
 
@@ -60,10 +63,17 @@ def test_groups(spark, folder):
     assert sorted(rows_of(run_linked_customer_groups(spark, folder))) == sorted(expected)
 
 
+def test_a_chain_of_a_thousand_customers_is_one_group(spark, tmp_path):
+    names = [f"C{number:04}" for number in range(1000)]
+    events = [premium(policy_number=a, customer_id=c) for a, b in pairwise(names) for c in (a, b)]
+    groups = run_linked_customer_groups(spark, write_tables(tmp_path, raw_premium_events=events))
+    assert rows_of(groups) == [(name, "C0000", 1000, 999) for name in names]
+
+
 def test_distances_to_suspects(spark, folder):
     links, paths = Links(folder), defaultdict(list)
     for event in read_rows(folder, CLAIM.table):
-        if (event["event_type"], event["rejection_reason"]) == ("CLAIM_REJECTED", "FRAUD_SUSPECTED"):
+        if FRAUD.items() <= event.items():
             for customer, hops in links.hops_from(event["customer_id"]).items():
                 paths[customer].append((hops, event["customer_id"]))
     expected = [(customer, *min(ways)) for customer, ways in paths.items()]

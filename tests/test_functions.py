@@ -21,7 +21,7 @@ def pairs_table(spark, pairs):
 
 def test_loss_ratio_rounds_the_binary_value_as_python_does(spark):
     chance = random.Random(3)
-    near_ties = [((2 * n + 1) * scale, 20_000 * scale) for n in range(-50, 5000) for scale in (1, 7)]
+    near_ties = [((2 * n + 1) * k, 20_000 * k) for n in range(-50, 5000) for k in (1, 7)]
     others = [(chance.randrange(10**7), chance.randrange(1, 10**6)) for _ in range(5000)]
     edges = [(5, 0), (5, -1), (999_999, 10_000), (1_999_999, 20_000), (2**63 - 1, 1), (-100, 1)]
     table = pairs_table(spark, near_ties + others + edges)

@@ -54,10 +54,11 @@ def test_scan_equals_a_plain_window(skewed):
     assert rows_of(ordered.scan(skewed, ["key"], ["time", "id"], **measures)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     other = spark.sql("VALUES ('hot', 1), ('hot', 2), ('7', 3), (NULL, 4) AS other(key, value)")
-    assert rows_of(salted_join(skewed, other, ["key"], how)) == rows_of(skewed.join(other, "key", how))
+    salted = salted_join(skewed, other, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
 def test_percentiles_are_exact(skewed):

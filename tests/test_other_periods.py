@@ -31,7 +31,7 @@ def defaults(name: str) -> dict:
 @pytest.fixture(scope="module")
 def later_dir(awkward_dir, tmp_path_factory) -> str:
     tables = {
-        table: [{name: moved(v) for name, v in row.items()} for row in read_rows(awkward_dir, table)]
+        table: [{k: moved(v) for k, v in row.items()} for row in read_rows(awkward_dir, table)]
         for table in ("dim_product", *(kind.table for kind in EVENT_TYPES))
     }
     return write_tables(tmp_path_factory.mktemp("later"), **tables)

@@ -83,7 +83,7 @@ def test_kafka_gets_each_keys_records_from_one_task_in_outbox_order(spark, tmp_p
     data = Dataset(spark, write_tables(tmp_path, claim_outbox=outbox))
     records = to_kafka_records(encode_events(data.outbox(CLAIM).repartition(4), CLAIM))
     assert records.columns == ["topic", "partition", "key", "value"]
-    sent = [r for r in records.selectExpr("*", "spark_partition_id() task").collect() if r.key == b"C1"]
+    sent = records.selectExpr("*", "spark_partition_id() AS task").where("key = 'C1'").collect()
     assert [json.loads(record.value)["claim_amount"] for record in sent] == list(range(1, 60, 3))
     assert len({record.task for record in sent}) == 1
 
@@ -93,4 +93,5 @@ def test_kafka_records_get_the_schema_of_message_files(spark, empty_dir):
         """SELECT binary('k') AS key, binary('v') AS value, 't' AS topic, 1 AS partition,
                   2L AS offset, now() AS timestamp, 0 AS timestampType"""
     )
-    assert dict(from_kafka_records(records).dtypes) == dict(Dataset(spark, empty_dir).messages().dtypes)
+    from_files = Dataset(spark, empty_dir).messages()
+    assert dict(from_kafka_records(records).dtypes) == dict(from_files.dtypes)

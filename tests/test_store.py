@@ -55,7 +55,8 @@ def test_ingesting_again_changes_nothing(spark, awkward_dir, filled):
 @pytest.mark.parametrize("kind", EVENT_TYPES, ids=lambda kind: kind.name)
 def test_history_stays_and_new_rows_get_their_own_ids(spark, awkward_dir, filled, kind):
     history, events = Dataset(spark, awkward_dir).events(kind), filled.events(kind)
-    assert rows_of(events.where("source_offset IS NULL").select(history.columns)) == rows_of(history)
+    imported = events.where("source_offset IS NULL").select(history.columns)
+    assert rows_of(imported) == rows_of(history)
     ids, event_ids, times = zip(*rows_of(events.select("id", "event_id", "ingested_at")))
     assert len(set(ids)) == len(set(event_ids)) == len(ids) > history.count()
     assert None not in ids + times
@@ -106,7 +107,8 @@ def test_files_that_a_crashed_writer_left_pending_are_never_published(store, del
 
 def test_bad_bytes_in_a_letter_are_replaced_as_unicode_recommends(store, deliver):
     # Made-up broken UTF-8: cut short, overlong, a surrogate and a code point beyond the last.
-    values = [b"a\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80z", b"\xf4\x90\x80\x80", b"\xf0\x9f\x98!\xff"]
+    values = [b"a\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80z", b"\xf4\x90\x80\x80"]
+    values += [b"\xf0\x9f\x98!\xff"]
     deliver(*(message(CLAIM.topic, value) for value in values))
     letters = store.dead_letters().orderBy("msg_offset").collect()
     assert [letter.raw for letter in letters] == [v.decode(errors="replace") for v in values]
@@ -156,7 +158,7 @@ def test_a_fourth_event_type_changes_nothing_for_the_others(spark, awkward_dir,
 
 def test_search_filters_are_optional_and_the_range_is_half_open(store, deliver):
     times = ["2023-12-31T23:59:59.999", "2024-01-01", "2024-12-31T23:59:59.999", "2025-01-01"]
-    events = [premium(time=time, event_id=time, days_overdue=15 * n) for n, time in enumerate(times)]
+    events = [premium(time=t, event_id=t, days_overdue=15 * n) for n, t in enumerate(times)]
     deliver(*(message(PREMIUM.topic, event) for event in events))
 
     def found(**filters) -> list[str]:

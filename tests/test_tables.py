@@ -22,7 +22,7 @@ def table(spark, tmp_path) -> UpsertTable:
 
 @pytest.fixture
 def values(spark):
-    return lambda rows: spark.sql(f"SELECT string(n) AS name, size FROM VALUES {rows} AS t(n, size)")
+    return lambda rows: spark.sql(f"SELECT string(n) AS name, size FROM VALUES {rows} t(n, size)")
 
 
 def test_upserts_replace_and_remove_rows_across_a_snapshot(table, values):

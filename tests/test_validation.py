@@ -67,7 +67,7 @@ CASES = {
     "huge number for text": ("claim", claim_with('"claim_id":1e999'), schema(1)),
     "text that looks like a number": ("policy", sent(policy(), event_id="5"), VALID),
     "integer spelt otherwise": ("premium", sent(premium(), amount="+12", days_overdue=True), VALID),
-    "whole-valued numbers": ("claim", claim_with('"claim_amount":12.0,"days_to_process":1e2'), VALID),
+    "whole numbers": ("claim", claim_with('"claim_amount":12.0,"days_to_process":1e2'), VALID),
     "fraction and padding": ("premium", sent(premium(), amount=12.5, days_overdue=" 1"), schema(2)),
     "all policy rules": (
         "policy",
@@ -169,7 +169,7 @@ def test_an_event_type_must_start_with_the_envelope():
 def mangled_messages(count: int) -> list[dict]:
     chance = random.Random(7)
     values = [None, True, 0, -3, 2.0, 2.5, 10**25, "", "1", "true", "[1]", "é\n", [], {"a": None}]
-    scraps = [b"", b'"', b"\\", b",", b":", b"{", b"}", b"[", b"]", b" ", b"\n", b"0", b".", b"\xff"]
+    scraps = [b"", *(bytes([byte]) for byte in b'"\\,:{}[] \n0.\xff')]
     rows = []
     for _ in range(count):
         kind, make = chance.choice(list(zip(EVENT_TYPES, (policy, claim, premium))))
