@@ -22,11 +22,13 @@ from policylake.sources.messages import KAFKA_PREFIX, MessageArchive, read_messa
 from policylake.sources.store import EventStore
 from policylake.streaming import reports
 from policylake.streaming.archive import start_archive
-from policylake.streaming.arrears import ArrearsEpisodes
+from policylake.streaming.arrears import ArrearsEpisodes, start_due_paid_matches
 from policylake.streaming.claim_alerts import OverdueClaimAlerts
 from policylake.streaming.ingest import ingest_continuously, start_letter_topic
+from policylake.streaming.monitor import RejectRates
 from policylake.streaming.runtime import shut_down
 
+_TOPICS = [kind.topic for kind in EVENT_TYPES]
 # The tables that can follow a store, each with the event types that it reads.
 _MAINTAINED = {
     "policy_status": (reports.PolicyStatuses, [POLICY]),
@@ -129,7 +131,7 @@ def _archive(
     spark: SparkSession, source: str, archive: str, progress: str, interval: str | None
 ) -> None:
     """Stream every message, unparsed, into folders by topic and day."""
-    messages = read_messages(spark, source, [kind.topic for kind in EVENT_TYPES], streaming=True)
+    messages = read_messages(spark, source, _TOPICS, streaming=True)
     _await(start_archive(messages, MessageArchive(spark, archive), progress, interval))
 
 
@@ -151,6 +153,27 @@ def _maintain(
     _await(table_type(spark, folder).start(*inputs, interval=interval))
 
 
+def _show(spark: SparkSession, table: str, folder: str, output: str | None) -> None:
+    """Give the current rows of a maintained report."""
+    table_type, _ = _MAINTAINED[table]
+    _deliver(table_type(spark, folder).read(), output)
+
+
+def _match(
+    spark: SparkSession, store: str, matches: str, progress: str, interval: str | None
+) -> None:
+    """Follow a store's premiums, and append each bill with its payments to a Parquet table."""
+    premiums = EventStore(spark, store).follow_events(PREMIUM)
+    _await(start_due_paid_matches(premiums, matches, progress, interval))
+
+
+def _watch(spark: SparkSession, source: str, folder: str) -> None:
+    """Bring the topics' reject rates up to date, and show the latest windows that raise alerts."""
+    rates = RejectRates(spark, folder)
+    _await(rates.start(read_messages(spark, source, _TOPICS, streaming=True)))
+    _deliver(rates.read().where("alert").orderBy("window_start", ascending=False), None)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -213,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_archive, "source", "archive", "progress", "--interval")
     add(_announce, "store", "destination", "progress", "--interval")
     add(_maintain, "table", "store", "folder", "--interval")
+    add(_show, "table", "folder", "--output")
+    add(_match, "store", "matches", "progress", "--interval")
+    add(_watch, "source", "folder")
     return parser
 
 

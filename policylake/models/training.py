@@ -62,6 +62,7 @@ def classification_quality(scores: DataFrame, outcome: str, probability: str) ->
             F.expr(f"sum(pow({probability} - int({outcome}), 2)) AS squared_error"),
         )
     )
+    # The area is the share of hit-and-miss pairs in which the hit scores higher; ties count half.
     ordered_pairs = """aggregate(
         sort_array(collect_list(struct(bin, hits, misses))), (0D AS pairs, 0D AS lower),
         (seen, b) -> (seen.pairs + b.hits * (seen.lower + b.misses / 2) AS pairs,

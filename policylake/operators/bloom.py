@@ -4,6 +4,8 @@ Each key sets two bits in each of the four 64-bit words of one block (Putze et a
 keys to a block this takes 2.5 bytes per key and wrongly passes about one absent key in 700.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,32 +16,39 @@ _WORDS = range(4)
 FILTER_SCHEMA = "block bigint, blocks bigint, " + ", ".join(f"word_{i} bigint" for i in _WORDS)
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.expr(f"pmod(xxhash64({key}), {blocks})")
+def blocks_for(keys: int) -> int:
+    return keys // KEYS_PER_BLOCK + 1
+
+
+def block_of(key: Sequence[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*key), blocks)
 
 
-def _bits(key: str, word: int) -> str:
-    """SQL for the key's bits in one word. A shift reads only the low six bits of its distance."""
+def block_may_hold(key: Sequence[str]) -> Column:
+    """For a row joined to its block: whether all of its key's bits are set."""
+    return F.expr(" AND ".join(f"(({_bits(key, word)}) & ~word_{word}) = 0" for word in _WORDS))
+
+
+def _bits(key: Sequence[str], word: int) -> str:
+    """SQL for the key's two bits in one word, each chosen by six bits of a second hash."""
+    second_hash = f"xxhash64({', '.join(key)}, 'bits')"
     return " | ".join(
-        f"shiftleft(1L, int(shiftright(xxhash64({key}, 'bits'), {12 * word + skip}) & 63))"
-        for skip in (0, 6)
+        f"shiftleft(1L, int(shiftright({second_hash}, {12 * word + skip}) & 63))" for skip in (0, 6)
     )
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of a key column, one row per block in use."""
-    blocks = rows.count() // KEYS_PER_BLOCK + 1
-    return rows.groupBy(_block(key, blocks).alias("block")).agg(
+def build_filter(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """The filter of the rows' keys, one row per block in use."""
+    blocks = blocks_for(rows.count() if row_count is None else row_count)
+    return rows.groupBy(block_of(key, blocks).alias("block")).agg(
         F.lit(blocks).cast("bigint").alias("blocks"),
         *(F.expr(f"bit_or({_bits(key, word)}) AS word_{word}") for word in _WORDS),
     )
 
 
-def screen(rows: DataFrame, key: str, bloom_filter: DataFrame, flag: str) -> DataFrame:
+def screen(rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, flag: str) -> DataFrame:
     """Add the column ``flag``, which is false only for keys that are surely not in the filter."""
     any_block = bloom_filter.select("blocks").first()
-    located = rows.withColumn("block", _block(key, any_block["blocks"] if any_block else 1))
-    all_set = " AND ".join(f"(({_bits(key, word)}) & ~word_{word}) = 0" for word in _WORDS)
-    return salted_join(located, bloom_filter, ["block"], "left").selectExpr(
-        *rows.columns, f"coalesce({all_set}, false) AS {flag}"
-    )
+    located = rows.withColumn("block", block_of(key, any_block["blocks"] if any_block else 1))
+    passed = F.coalesce(block_may_hold(key), F.lit(False)).alias(flag)
+    return salted_join(located, bloom_filter, ["block"], "left").select(*rows.columns, passed)

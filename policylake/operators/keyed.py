@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Events are ordered by their own time, never by arrival. The id settles ties repeatably.
 EVENT_ORDER = ("event_timestamp", "event_id")
 
-# This many 64-bit hashes take about 130 MB as a broadcast table.
-MAX_BROADCAST_HASHES = 2_000_000
-
 
 def _ordered(order: Sequence[str], columns: Sequence[str], where: Column | None = None) -> Column:
     row = F.struct(*dict.fromkeys([*order, *columns]))
@@ -43,18 +40,3 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     others = [name for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(F.max(_ordered(order, others)).alias("picked"))
     return picked.select(*(name if name in key else f"picked.{name}" for name in rows.columns))
-
-
-def stored_keys_near(
-    batch: DataFrame, batch_rows: int, history: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Keys of ``history``, among them all that it shares with ``batch``, for an anti-join.
-
-    Joining to all of them would shuffle the whole history for every micro-batch. So a batch that
-    is small enough has its keys' hashes broadcast, and history is only scanned.
-    """
-    keys = history.select(*key)
-    if batch_rows > MAX_BROADCAST_HASHES:
-        return keys
-    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("key_hash")))
-    return keys.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")

@@ -17,7 +17,12 @@ from policylake.operators.skew import HotKeys
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, split into the steps that let it run slice by slice."""
+    """A window function, split into the steps that let it run slice by slice.
+
+    ``within`` is the function over one slice. ``summarise`` aggregates a slice, given the rows'
+    position. ``carry`` turns the summaries, in a window over a key's slices, into what each slice
+    must know of the others. ``merge`` combines a row's value from its own slice with that.
+    """
 
     within: Callable[[WindowSpec], Column]
     summarise: Callable[[Column], Column]

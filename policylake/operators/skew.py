@@ -44,7 +44,7 @@ class HotKeys:
         row_count: int | None = None,
     ) -> "HotKeys":
         """Probe ``rows``, which should be cheap to read, such as a table under a filter."""
-        none = cls(tuple(key), tuple(order))
+        uncut = cls(tuple(key), tuple(order))
         conf = rows.sparkSession.conf
         row_count = rows.count() if row_count is None else row_count
         slices = min(
@@ -53,10 +53,12 @@ class HotKeys:
             MAX_SLICES,
         )
         if slices < 2:
-            return none
+            return uncut
+        # Draw ``step`` probes per slice and sort them. Every ``step``-th probe becomes a cut if its
+        # key also holds the ``step`` probes before it, and so more than a slice's worth of rows.
         step = min(_PROBES_PER_SLICE, row_count // slices)
         cuts = (
-            rows.select(none._position().alias("position"))
+            rows.select(uncut._position().alias("position"))
             .sample(slices * step / row_count, seed=0)
             .selectExpr("sort_array(collect_list(position)) AS probes")
             .selectExpr(
@@ -65,7 +67,7 @@ class HotKeys:
             )
         )
         found = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-        return cls(none.key, none.order, found, cuts.schema["cuts"].dataType)
+        return cls(uncut.key, uncut.order, found, cuts.schema["cuts"].dataType)
 
     def __bool__(self) -> bool:
         return self.cuts != "[]"
@@ -76,6 +78,7 @@ class HotKeys:
 
     def slice_number(self) -> Column:
         """A number that rises along ``order`` within a hot key; -1 for every other key."""
+        # One literal, folded to a constant, is far cheaper to plan than a branch for every cut.
         cuts = F.from_json(F.lit(self.cuts), self.cuts_type, _EXACT_TIMES)
         position = self._position()
         strides = [1 << bit for bit in reversed(range(self._cuts_per_key().total().bit_length()))]

@@ -50,7 +50,7 @@ def rating_cells(
     )
     submitted = claims.where(is_type(codes.CLAIM_SUBMITTED) & period.holds())
     claimed = salted_join(
-        submitted.select("policy_number", "event_timestamp", "id"), exposed, ["policy_number"]
+        submitted.select("policy_number", "event_timestamp"), exposed, ["policy_number"]
     ).where("event_timestamp >= issued_at AND event_timestamp < ended_at")
     # Microseconds add up exactly, in any order, but only as decimals without overflowing.
     micros = micros_between("issued_at", "ended_at").cast("decimal(19,0)")

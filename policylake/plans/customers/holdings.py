@@ -56,7 +56,8 @@ def product_cross_holdings(policies: DataFrame) -> DataFrame:
         .groupBy("basket")
         .agg(F.count("*").alias("customers"))
     )
-    # Each product is also paired with itself, which counts its holders.
+    # Each product is also paired with itself, which counts its holders. The outer explode adds no
+    # filter, so that counting everyone below can reuse the same shuffles.
     pairs = (
         baskets.selectExpr("*", "posexplode_outer(basket) AS (index, product_a)")
         .selectExpr("*", "explode(slice(basket, index + 1, size(basket))) AS product_b")

@@ -15,7 +15,7 @@ def write_seen_filters(history: Dataset, folder: str) -> None:
     """Write a Bloom filter of each raw table's event ids into a new folder."""
 
     def write(kind: EventType) -> None:
-        build_filter(history.events(kind), "event_id").write.parquet(f"{folder}/{kind.table}")
+        build_filter(history.events(kind), ["event_id"]).write.parquet(f"{folder}/{kind.table}")
 
     side_by_side(history.spark, (partial(write, kind) for kind in EVENT_TYPES))
 
@@ -23,7 +23,7 @@ def write_seen_filters(history: Dataset, folder: str) -> None:
 def screen_event_ids(events: DataFrame, kind: EventType, folder: str) -> DataFrame:
     """Add ``maybe_stored``, which is true for all stored ids and for about 0.15% of the others."""
     seen = events.sparkSession.read.schema(FILTER_SCHEMA).parquet(f"{folder}/{kind.table}")
-    return screen(events, "event_id", seen, "maybe_stored")
+    return screen(events, ["event_id"], seen, "maybe_stored")
 
 
 def run_approx_seen_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:

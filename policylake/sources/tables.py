@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.operators.keyed import first_per_key, last_per_key, stored_keys_near
+from policylake.operators.keyed import first_per_key, last_per_key
+from policylake.operators.overlap import stored_keys_near
 from policylake.operators.skew import salted_join
 from policylake.sources.folders import exists, make_folder, matching_paths
 

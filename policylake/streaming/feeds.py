@@ -12,11 +12,12 @@ from policylake.sources.dataset import Dataset
 from policylake.sources.folders import make_folder, matching_paths, move_folder, work_folder
 
 BATCHES = 3
-_MIN_FILES_PER_BATCH = 4
 
 
 def _file_count(rows: DataFrame, batches: int) -> int:
-    return batches * max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+    """Enough files for each batch to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return batches * max(rows.rdd.getNumPartitions() // batches, cores)
 
 
 def in_batches(

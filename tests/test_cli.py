@@ -6,9 +6,7 @@ from policylake.catalog import jobs
 from policylake.cli import main
 from policylake.sources.messages import read_messages
 from policylake.sources.store import EventStore
-from policylake.streaming.reports import PolicyStatuses
-from tests.support.compare import rows_of
-from tests.support.tables import as_sent, policy, write_tables
+from tests.support.tables import as_sent, message, policy, premium, write_rows, write_tables
 
 
 @pytest.fixture
@@ -61,7 +59,18 @@ def test_from_outbox_to_report_in_streams(spark, command, outboxes, tmp_path):
     command("maintain", "policy_status", store, status)
     assert "P1" in command("sql", store, "SELECT * FROM v_policy_status_snapshot")
     assert b"unknown channel: direct" in read_messages(spark, str(letters)).first().msg_value
-    assert rows_of(PolicyStatuses(spark, str(status)).read().select("policy_number")) == [("P1",)]
+    assert "P1" in command("show", "policy_status", status)
+
+
+def test_matching_payments_and_watching_rejects(spark, command, tmp_path):
+    events = [premium(), premium("PREMIUM_PAID"), *(premium(amount=0) for _ in range(3))]
+    topics, store, matches = tmp_path / "topics", tmp_path / "store", tmp_path / "matches"
+    messages = [message("premium_events", event) for event in events]
+    write_rows(topics / "first.parquet", "topic_messages", messages)
+    command("ingest", topics, store)
+    command("match", store, matches, tmp_path / "matching")
+    assert spark.read.parquet(str(matches)).count() == 1
+    assert "premium_events" in command("watch", topics, tmp_path / "rates")
 
 
 def test_screening_backfilling_and_copying(spark, command, outboxes, tmp_path):

@@ -74,7 +74,7 @@ def test_seen_event_filter_passes_all_stored_ids_and_few_others(spark, folder):
 
 def test_bloom_filter_size_and_error_rate(spark, tmp_path):
     keys, path = 200_000, tmp_path / "filter"
-    build_filter(spark.range(keys), "id").write.parquet(str(path))
+    build_filter(spark.range(keys), ["id"]).write.parquet(str(path))
     assert sum(file.stat().st_size for file in path.glob("*.parquet")) < 3 * keys
-    screened = screen(spark.range(2 * keys), "id", spark.read.parquet(str(path)), "passed")
+    screened = screen(spark.range(2 * keys), ["id"], spark.read.parquet(str(path)), "passed")
     assert keys <= screened.where("passed").count() < keys * 1.003

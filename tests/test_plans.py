@@ -8,7 +8,7 @@ import pytest
 
 from policylake.catalog import jobs
 from policylake.events import POLICY
-from policylake.operators.keyed import MAX_BROADCAST_HASHES, stored_keys_near
+from policylake.operators.overlap import stored_keys_near
 from policylake.operators.validation import check_messages, on_topic
 from policylake.sources.dataset import Dataset
 
@@ -72,14 +72,11 @@ def test_a_time_range_skips_other_years_and_months(spark, sample_dir):
     assert "GreaterThanOrEqual(event_month,2024-05-01)" in scan_details(found, "PushedFilters")
 
 
-def test_only_a_small_batch_is_broadcast_to_the_history(spark, sample_dir):
+@pytest.mark.parametrize(("rows", "broadcasts"), [(10**5, 1), (10**7, 1), (10**9, 0)])
+def test_only_a_batch_of_bounded_size_is_broadcast(spark, sample_dir, rows, broadcasts):
     data = Dataset(spark, sample_dir)
-    small, large = (
-        stored_keys_near(data.outbox(POLICY), rows, data.policies(), ["event_id"])
-        for rows in (MAX_BROADCAST_HASHES, MAX_BROADCAST_HASHES + 1)
-    )
-    assert "BroadcastHashJoin" in plan_of(small) and shuffles(small) == 0
-    assert "Broadcast" not in plan_of(large)
+    plan = plan_of(stored_keys_near(data.outbox(POLICY), rows, data.policies(), ["event_id"]))
+    assert plan.count("BroadcastHashJoin") == plan.count("Join") == broadcasts
 
 
 def test_the_leaderboard_is_cut_before_its_shuffle(spark, sample_dir):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM
-from policylake.operators import keyed
+from policylake.operators import overlap
 from policylake.plans.dashboards.search import search_events
 from policylake.plans.ingestion.backfill import backfill
 from policylake.plans.ingestion.commissions import COMMISSION
@@ -76,9 +76,9 @@ def test_a_new_store_reads_as_empty_and_is_seeded_once(spark, store):
     assert "loss_ratio" in store.claims().columns
 
 
-@pytest.mark.parametrize("broadcast_limit", [keyed.MAX_BROADCAST_HASHES, 0])
+@pytest.mark.parametrize("broadcast_limit", [100, 1, 0], ids=["hashes", "filter", "shuffle"])
 def test_the_first_valid_copy_wins_in_each_table(store, deliver, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(overlap, "MAX_BROADCAST_ROWS", broadcast_limit)
     receipt = deliver(
         message(PREMIUM.topic, premium(event_id="same", amount=3), msg_partition=1),
         message(PREMIUM.topic, premium(event_id="same", amount=0)),
