@@ -25,7 +25,7 @@ from policylake.streaming.archive import start_archive
 from policylake.streaming.arrears import ArrearsEpisodes, start_due_paid_matches
 from policylake.streaming.claim_alerts import OverdueClaimAlerts
 from policylake.streaming.ingest import ingest_continuously, start_letter_topic
-from policylake.streaming.monitor import RejectRates
+from policylake.streaming.monitor import IngestMonitor, RejectRates
 from policylake.streaming.runtime import shut_down
 
 _TOPICS = [kind.topic for kind in EVENT_TYPES]
@@ -120,11 +120,23 @@ def _stream(
     progress: str,
     interval: str | None,
     batch_size: int | None,
+    log: str | None,
 ) -> None:
     """Ingest a source as a stream, from the saved progress or else from its start."""
     limit = "maxOffsetsPerTrigger" if source.startswith(KAFKA_PREFIX) else "maxFilesPerTrigger"
     options = {limit: batch_size} if batch_size else {}
-    _await(ingest_continuously(spark, source, store, progress, interval, **options))
+    if log is None:
+        _await(ingest_continuously(spark, source, store, progress, interval, **options))
+        return
+    messages = read_messages(spark, source, _TOPICS, streaming=True, **options)
+    monitor = IngestMonitor(spark, log)
+    _await(monitor.start_ingest(messages, EventStore(spark, store), progress, interval))
+
+
+def _lag(spark: SparkSession, source: str, log: str, output: str | None) -> None:
+    """Give a logged stream's rows, errors, pace and lag behind its source, latest batch first."""
+    report = IngestMonitor(spark, log).report(read_messages(spark, source, _TOPICS))
+    _deliver(report.orderBy("batch_id", ascending=False), output)
 
 
 def _archive(
@@ -213,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
         "--repair": {"action": "store_true", "help": "mend channels and dates first"},
         "--interval": {"help": "keep running, with a batch every so often, such as '30 seconds'"},
         "--batch-size": {"type": int, "help": "most files, or Kafka messages, in one batch"},
+        "--log": {"help": "a folder in which to record each batch, for the lag command"},
     }
 
     def add(action: Callable[..., None], *arguments: str) -> None:
@@ -232,7 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, "outboxes", "store")
     add(_ingest, "source", "store")
     add(_replay, "store", "--repair")
-    add(_stream, "source", "store", "progress", "--interval", "--batch-size")
+    add(_stream, "source", "store", "progress", "--interval", "--batch-size", "--log")
+    add(_lag, "source", "log", "--output")
     add(_archive, "source", "archive", "progress", "--interval")
     add(_announce, "store", "destination", "progress", "--interval")
     add(_maintain, "table", "store", "folder", "--interval")

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 # Session setting: a key is never cut into slices that are smaller than this many rows.
 MIN_SLICE_ROWS = "spark.policylake.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 30_000
+_DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
 MAX_SLICES = 16_384

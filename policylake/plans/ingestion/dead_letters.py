@@ -17,7 +17,7 @@ from policylake.functions.text import tidy_code
 from policylake.operators.validation import JSON_PARSE_ERROR, on_topic
 from policylake.plans.ingestion.ingest import check_for_store, ingest_messages, new_store
 from policylake.sources.dataset import Dataset, over_event_types
-from policylake.sources.folders import cached, work_folder
+from policylake.sources.folders import cached, staged, work_folder
 from policylake.sources.messages import on_all_cores, write_messages
 from policylake.sources.store import REPLAY_PARTITION, EventStore
 
@@ -162,7 +162,7 @@ def replay(letters: DataFrame, store: EventStore, repair: Repair | None = None)
     """
     if "msg_partition" in letters.columns:
         letters = letters.where(F.col("msg_partition") != REPLAY_PARTITION)
-    messages = repaired_letters(letters, store.event_types, repair)
+    messages = staged(repaired_letters(on_all_cores(letters), store.event_types, repair))
     receipt = ingest_messages(messages.drop("repaired"), store)
     reported = ("event_type", "event_timestamp", "policy_number", "customer_id")
 

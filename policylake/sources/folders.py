@@ -8,6 +8,8 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policylake.session import is_local
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,10 +52,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave that unset. It gets a temporary folder for the process's life.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _own_temporary_folder().name
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ from policylake.sources import schemas
 from policylake.sources.tables import AppendTable, with_empty_names_restored
 
 KAFKA_PREFIX = "kafka://"
+KAFKA_FORMAT = "kafka"
 
 # Archiving a small batch costs time per folder rather than per byte, so it pays to spread it.
 _SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -39,7 +40,7 @@ def read_messages(
             "startingOffsets": "earliest",
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
-        return from_kafka_records(reader.format("kafka").options(**subscription | options).load())
+        return from_kafka_records(reader.load(format=KAFKA_FORMAT, **subscription | options))
     files = reader.schema(schemas.MESSAGES).options(**options).parquet(source)
     return with_empty_names_restored(files, ["topic"]).drop("sent_date")
 
@@ -81,7 +82,7 @@ def write_messages(messages: DataFrame, destination: str) -> None:
             "kafka.bootstrap.servers": destination.removeprefix(KAFKA_PREFIX),
             "kafka.compression.type": "zstd",
         }
-        to_kafka_records(messages).write.format("kafka").options(**producer).save()
+        to_kafka_records(messages).write.save(format=KAFKA_FORMAT, mode="append", **producer)
         return
     AppendTable(
         messages.sparkSession,

@@ -87,7 +87,7 @@ class EventStore(Dataset):
         return self._letters.follow()
 
     def import_history(self, source: Dataset) -> None:
-        """Take over raw tables, enriched, with their row ids and ingestion times."""
+        """Start from other raw tables, enriched, with their row ids and ingestion times."""
 
         def copy(kind: EventType) -> None:
             positions = empty_table(self.spark, "source_partition int, source_offset bigint")
@@ -97,7 +97,7 @@ class EventStore(Dataset):
         side_by_side(self.spark, (partial(copy, kind) for kind in self.event_types))
 
     def copy_to(self, root: str) -> "EventStore":
-        """Copy all tables into another store, which merges the small files that streams leave."""
+        """Copy events, products and letters into another store, which merges small files."""
         target = EventStore(self.spark, root, self.event_types)
         target.import_history(self)
         target._products.append_new(self.products())

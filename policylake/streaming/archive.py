@@ -37,6 +37,6 @@ def run_archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every message, unparsed, into folders by topic and day, and give the manifest."""
     archive = MessageArchive(spark, work_folder(spark, "archive"))
     progress = work_folder(spark, "progress")
-    for stream in deliveries(Dataset(spark, data_dir).messages(), ["sent_at", "msg_offset"]):
+    for stream in deliveries(Dataset(spark, data_dir).messages(), F.unix_seconds("sent_at")):
         start_archive(stream, archive, progress).awaitTermination()
     return archive_manifest(archive)

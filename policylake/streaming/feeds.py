@@ -1,9 +1,9 @@
 """Stored tables played back as streams, to build up a streaming job's tables from history."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.events import EventType
@@ -14,10 +14,10 @@ from policylake.sources.folders import make_folder, matching_paths, move_folder,
 BATCHES = 3
 
 
-def _file_count(rows: DataFrame, batches: int) -> int:
-    """Enough files for each batch to keep all cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return batches * max(rows.rdd.getNumPartitions() // batches, cores)
+def _split_writer(rows: DataFrame, row_count: int, batches: int) -> DataFrameWriter:
+    """Writes enough files for each batch to keep all cores busy, without a shuffle."""
+    files = batches * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.write.option("maxRecordsPerFile", math.ceil(row_count / files))
 
 
 def in_batches(
@@ -30,8 +30,7 @@ def in_batches(
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         path = work_folder(spark, "feed")
-        rows_per_file = math.ceil(table.count() / _file_count(table, batches))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        _split_writer(table, table.count(), batches).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return path, math.ceil(len(table.inputFiles()) / batches)
 
@@ -51,15 +50,15 @@ def message_stream(data: Dataset) -> DataFrame:
     return stream_table(data.spark, data.messages_path, schemas.MESSAGES)
 
 
-def deliveries(
-    rows: DataFrame, order: Sequence[str], batches: int = BATCHES
-) -> Iterator[DataFrame]:
-    """Deliver ``rows`` to one stream in ``order``, yielding that stream after each delivery."""
+def deliveries(rows: DataFrame, position: Column, batches: int = BATCHES) -> Iterator[DataFrame]:
+    """Deliver ``rows`` to one stream by rising ``position``, yielding it after each delivery."""
     spark = rows.sparkSession
-    folder, files = work_folder(spark, "feed"), _file_count(rows, batches)
-    delivery = F.expr(f"spark_partition_id() div {files // batches}")
-    in_order = rows.repartitionByRange(files, *order).withColumn("delivery", delivery)
-    in_order.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    shares = [number / batches for number in range(1, batches)]
+    row_count, bounds = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    delivery = sum(((position > bound).cast("int") for bound in bounds or ()), F.lit(0))
+    folder = work_folder(spark, "feed")
+    numbered = _split_writer(rows.withColumn("delivery", delivery), row_count, batches)
+    numbered.partitionBy("delivery").parquet(f"{folder}/waiting")
 
     make_folder(spark, f"{folder}/inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

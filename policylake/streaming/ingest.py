@@ -7,6 +7,7 @@ them. So there is no state to expire, and losing the saved progress only costs t
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from policylake.events import PREMIUM
@@ -100,7 +101,8 @@ def run_stream_late_events_fresh_views(spark: SparkSession, data_dir: str) -> Da
     store, progress = new_store(spark, [PREMIUM], history=data), work_folder(spark, "progress")
     expose_view(store, view)
     messages = data.messages().where(on_topic(PREMIUM))
-    for stream in deliveries(messages, ["msg_partition", "msg_offset"]):
+    partition_by_partition = F.expr("msg_partition * pow(2, 64) + msg_offset")
+    for stream in deliveries(messages, partition_by_partition):
         start_ingest(
             stream, store, progress, after_batch=lambda checked, number: expose_view(store, view)
         ).awaitTermination()

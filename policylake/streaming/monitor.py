@@ -123,6 +123,6 @@ def run_ingest_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame
     messages = Dataset(spark, data_dir).messages()
     store, progress = new_store(spark), work_folder(spark, "progress")
     monitor = IngestMonitor(spark, work_folder(spark, "monitor"))
-    for stream in deliveries(messages, ["msg_offset"]):
+    for stream in deliveries(messages, F.col("msg_offset")):
         monitor.start_ingest(stream, store, progress).awaitTermination()
     return monitor.report(messages)

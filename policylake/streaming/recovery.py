@@ -62,7 +62,7 @@ def topic_counts(store: EventStore) -> DataFrame:
 def run_stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest through an orderly shutdown and a half-written batch, and count what was stored."""
     store, progress = new_store(spark), work_folder(spark, "progress")
-    arrivals = deliveries(Dataset(spark, data_dir).messages(), ["msg_offset"], batches=3)
+    arrivals = deliveries(Dataset(spark, data_dir).messages(), F.col("msg_offset"), batches=3)
     start_ingest(next(arrivals), store, progress).awaitTermination()
     try:
         start_ingest(next(arrivals), FailingStore(store), progress).awaitTermination()

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from policylake.session import unless_configured
+from policylake.session import is_local, unless_configured
 from policylake.sources.folders import cached
 
 # No event is ever too late, so state is never evicted and must not live on the heap.
@@ -30,7 +30,10 @@ def start_stream(
 ) -> StreamingQuery:
     """Start from the progress saved in a folder. A stream keeps the settings it starts with."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with unless_configured(spark, STATE_ON_DISK):
+    # Each partition commits its state in every batch, and 200 of them are too many for one machine.
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    sizing = cores if is_local(spark) else {}
+    with unless_configured(spark, STATE_ON_DISK), unless_configured(spark, sizing):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

@@ -62,12 +62,13 @@ def test_from_outbox_to_report_in_streams(spark, command, outboxes, tmp_path):
     assert "P1" in command("show", "policy_status", status)
 
 
-def test_matching_payments_and_watching_rejects(spark, command, tmp_path):
+def test_matching_payments_and_watching_lag_and_rejects(spark, command, tmp_path):
     events = [premium(), premium("PREMIUM_PAID"), *(premium(amount=0) for _ in range(3))]
     topics, store, matches = tmp_path / "topics", tmp_path / "store", tmp_path / "matches"
     messages = [message("premium_events", event) for event in events]
     write_rows(topics / "first.parquet", "topic_messages", messages)
-    command("ingest", topics, store)
+    command("stream", topics, store, tmp_path / "ingesting", "--log", tmp_path / "log")
+    assert "premium_events" in command("lag", topics, tmp_path / "log")
     command("match", store, matches, tmp_path / "matching")
     assert spark.read.parquet(str(matches)).count() == 1
     assert "premium_events" in command("watch", topics, tmp_path / "rates")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM
@@ -62,6 +63,12 @@ def test_history_stays_and_new_rows_get_their_own_ids(spark, awkward_dir, filled
     assert None not in ids + times
 
 
+def test_every_file_is_sorted_by_time(filled):
+    for file in Path(filled.path(PREMIUM.table)).glob("event_year=*/*.parquet"):
+        times = pq.read_table(file)["event_timestamp"].to_pylist()
+        assert times == sorted(times)
+
+
 def test_a_copy_holds_the_same_rows_in_fewer_files(filled, tmp_path):
     copy = filled.copy_to(tmp_path / "copy")
     assert contents(copy) == contents(filled)

@@ -14,7 +14,7 @@ from policylake.plans.ingestion.publish import publish
 from policylake.sources.dataset import Dataset
 from policylake.sources.messages import MessageArchive
 from policylake.sources.store import EventStore
-from policylake.streaming import arrears, monitor, recovery, reports
+from policylake.streaming import arrears, feeds, monitor, recovery, reports
 from policylake.streaming.archive import start_archive
 from policylake.streaming.claim_alerts import OverdueClaimAlerts
 from policylake.streaming.ingest import ingest_continuously, run_stream_ingest, start_ingest
@@ -128,6 +128,26 @@ def test_streamed_store_holds_one_copy_of_each_event_and_letter(spark, request,
     assert sorted(row[:2] for row in stored) == sorted({row[:2] for row in possible})
 
 
+def test_a_single_file_is_played_back_whole_in_several_batches(spark, awkward_dir, tmp_path):
+    data, sizes = Dataset(spark, awkward_dir), []
+    stream = feeds.event_stream(data, POLICY)
+    query = start_batches(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path))
+    query.awaitTermination()
+    assert len(sizes) == feeds.BATCHES and sum(sizes) == data.policies().count()
+
+
+def test_deliveries_come_whole_and_in_order(spark, awkward_dir, tmp_path):
+    messages, batches = Dataset(spark, awkward_dir).messages(), []
+
+    def note(batch, number):
+        batches.append(sorted(row.msg_offset for row in batch.collect()))
+
+    for stream in feeds.deliveries(messages, messages.msg_offset):
+        start_batches(stream, note, str(tmp_path)).awaitTermination()
+    assert len(batches) == feeds.BATCHES
+    assert sum(batches, []) == sorted(row.msg_offset for row in messages.collect())
+
+
 def test_only_the_half_written_batch_is_read_again(spark, tmp_path):
     inbox, store = Inbox(spark, tmp_path, MESSAGES), EventStore(spark, tmp_path / "store")
     finished = []
