@@ -1,6 +1,6 @@
 """Ranking claims by how unusual they are, for fraud investigators."""
 
-from itertools import combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from policylake.functions.insurance import is_type
 from policylake.models.claim_decisions import submissions_with_policy
 from policylake.models.training import named
 from policylake.operators.ordered import running_count, scan
-from policylake.operators.skew import HotKeys
+from policylake.operators.skew import HotKeys, broadcast_if_small
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import staged
 
@@ -27,6 +27,8 @@ _TRAITS = {
 }
 # Added to each trait's variance, so that a constant or very rare trait cannot swamp the others.
 _VARIANCE_FLOOR = 0.01
+# Scores are ranked in bands of this width, of which the highest has no upper end.
+_BAND_WIDTH, _BANDS = 0.1, 100
 
 
 def claim_traits(claims: DataFrame, policies: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def _deviations(traits: DataFrame) -> DataFrame:
     means = [F.avg(trait).alias(f"usual_{trait}") for trait in _TRAITS]
     usual = staged(traits.groupBy("claim_type").agg(*means))
     return (
-        traits.join(usual, "claim_type")
+        traits.join(broadcast_if_small(usual), "claim_type")
         .withColumns({t: F.expr(f"coalesce({t} - usual_{t}, 0)") for t in _TRAITS})
         .select(*traits.columns)
     )
@@ -72,6 +74,17 @@ def _precision_matrix(deviations: DataFrame) -> np.ndarray:
     return np.linalg.inv(upper + np.triu(upper, 1).T + _VARIANCE_FLOOR * np.eye(len(_TRAITS)))
 
 
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Number claims from the highest score down: within their band, after all higher bands."""
+    band = F.greatest(_BANDS - 1 - F.floor(F.col("anomaly_score") / _BAND_WIDTH), F.lit(0))
+    banded = scored.withColumns({"band": band.cast("int"), "negated": -F.col("anomaly_score")})
+    sizes = dict(banded.groupBy("band").count().take(_BANDS))
+    ahead = F.lit(list(accumulate((sizes.get(number, 0) for number in range(_BANDS)), initial=0)))
+    placed = scan(banded, ["band"], ["negated", "claim_id"], place=running_count())
+    rank = ahead[F.col("band")] + F.col("place")
+    return placed.select(*scored.columns, rank.alias("anomaly_rank"))
+
+
 def claim_anomaly_scores(claims: DataFrame, policies: DataFrame, premiums: DataFrame) -> DataFrame:
     """Every submitted claim, ranked by its Mahalanobis distance from the usual claim of its type.
 
@@ -93,9 +106,7 @@ def claim_anomaly_scores(claims: DataFrame, policies: DataFrame, premiums: DataF
         )
         .drop(*_TRAITS)
     )
-    sortable = staged(scored).selectExpr("*", "0 AS everyone", "-anomaly_score AS negated")
-    ranked = scan(sortable, ["everyone"], ["negated", "claim_id"], anomaly_rank=running_count())
-    return ranked.drop("everyone", "negated")
+    return _ranked(staged(scored))
 
 
 def run_claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

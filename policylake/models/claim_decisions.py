@@ -12,7 +12,6 @@ from policylake.functions.utc import before, utc_date
 from policylake.models import training
 from policylake.operators.lifecycles import claim_milestones
 from policylake.operators.ordered import as_of_join
-from policylake.operators.percentiles import distribution, percentile
 from policylake.periods import MID_YEAR
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import staged, work_folder
@@ -95,8 +94,7 @@ def claim_duration_prediction(
     predictions = training.score(cases.where(~before(cut_off)), folder).selectExpr(
         "claim_id", "actual_days", "expm1(least(greatest(prediction, 0), 21)) AS predicted_days"
     )
-    durations = decided.selectExpr("0 AS everyone", "actual_days AS days")
-    median = distribution(durations, ["everyone"], "days").agg(percentile("days", 50))
+    median = decided.agg(F.percentile_approx("actual_days", 0.5))
     quality = predictions.withColumn("median", median.scalar())
     training.report_quality(
         quality.selectExpr(

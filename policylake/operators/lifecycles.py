@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from policylake import codes
 from policylake.functions.insurance import is_active, is_type
 from policylake.operators.keyed import EVENT_ORDER, earliest_event, first_per_key, last_per_key
-from policylake.operators.skew import salted_join
+from policylake.operators.skew import broadcast_if_small, salted_join
 
 
 def _narrowed(events: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
@@ -95,5 +95,6 @@ def claim_milestones(claims: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_product_type(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``product_type``, on sale or not. Spark broadcasts the list while its files are small."""
-    return rows.join(products.select("product_code", "product_type"), "product_code", how)
+    """Add ``product_type``, whether or not the product is still on sale."""
+    types = broadcast_if_small(products.select("product_code", "product_type"))
+    return rows.join(types, "product_code", how)

@@ -18,6 +18,7 @@ _DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
 MAX_SLICES = 16_384
+MAX_LOOKUP_ROWS = 100_000
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -112,6 +113,11 @@ class HotKeys:
         return Counter(cut["key_hash"] for cut in json.loads(self.cuts))
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow lookup table for broadcast, unless counting it shows that it is too large."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_LOOKUP_ROWS else lookup
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

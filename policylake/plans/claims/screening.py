@@ -12,7 +12,7 @@ from policylake.operators.keyed import EVENT_ORDER
 from policylake.operators.lifecycles import submissions
 from policylake.operators.ordered import as_of_join, overall, running_count, scan
 from policylake.operators.percentiles import distribution, percentile
-from policylake.operators.skew import salted_join
+from policylake.operators.skew import broadcast_if_small, salted_join
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import staged
 
@@ -105,7 +105,7 @@ def claim_amount_outliers(claims: DataFrame, spreads: int = 3) -> DataFrame:
         .withColumn("fence", F.expr(f"q3 + {spreads}BD * (1BD * q3 - q1)"))
     )
     return (
-        salted_join(submitted, quartiles, ["claim_type"])
+        submitted.join(broadcast_if_small(staged(quartiles)), "claim_type")
         .where("claim_amount > fence")
         .selectExpr(
             "claim_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from policylake import codes
 from policylake.events import POLICY, EventType
+from policylake.operators.skew import broadcast_if_small
 from policylake.plans.ingestion.ingest import new_store
 from policylake.sources.dataset import Dataset
 from policylake.sources.store import EventStore
@@ -32,7 +33,7 @@ def search_events(
             events = events.where(F.col(column).isin(list(values)))
     if product_type is not None:
         products = store.products().where(F.col("product_type").isin(list(product_type)))
-        events = events.join(products, "product_code", "left_semi")
+        events = events.join(broadcast_if_small(products), "product_code", "left_semi")
     return events.select(*kind.column_names)
 
 

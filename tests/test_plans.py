@@ -79,6 +79,13 @@ def test_only_a_batch_of_bounded_size_is_broadcast(spark, sample_dir, rows, broa
     assert plan.count("BroadcastHashJoin") == plan.count("Join") == broadcasts
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(1000, 1), (3, 0)])
+def test_products_are_broadcast_while_few(spark, sample_dir, monkeypatch, limit, broadcasts):
+    monkeypatch.setattr("policylake.operators.skew.MAX_LOOKUP_ROWS", limit)
+    plan = plan_of(jobs()["daily_new_policies"](spark, sample_dir))
+    assert plan.count("BroadcastHashJoin") == broadcasts
+
+
 def test_the_leaderboard_is_cut_before_its_shuffle(spark, sample_dir):
     plan = plan_of(jobs()["agent_leaderboard"](spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

@@ -9,7 +9,7 @@ import pytest
 from policylake.events import CLAIM, ENVELOPE, EVENT_TYPES, EventType, Field
 from policylake.operators.validation import check_messages, field_problems
 from policylake.sources.dataset import Dataset
-from tests.support import judge
+from tests.support import plain_json
 from tests.support.tables import as_sent, claim, message, payload, policy, premium, write_tables
 
 NOT_JSON = ("json_parse_error", None)
@@ -195,8 +195,8 @@ def test_mangled_payloads_are_read_as_plain_python_reads_them(spark, tmp_path):
 
     stages = set()
     for row in check_messages(messages).toArrow().to_pylist():
-        kind, members = kinds[row["topic"]], judge.json_object(row["msg_value"])
-        problems = {} if members is None else judge.problems(members, kind)
+        kind, members = kinds[row["topic"]], plain_json.json_object(row["msg_value"])
+        problems = {} if members is None else plain_json.problems(members, kind)
         verdict = row["stage"], row["detail"]
         stages.add(row["stage"])
         assert reported.get(row["msg_offset"], {}) == problems, row
