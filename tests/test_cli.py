@@ -1,5 +1,7 @@
 """The commands, chained as an operator would run them."""
 
+from pathlib import Path
+
 import pytest
 
 from policylake.catalog import jobs
@@ -30,6 +32,11 @@ def test_every_job_is_listed_with_its_purpose(command):
     assert listed.keys() == jobs().keys()
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_takes_only_its_own_options(command, tmp_path):
     tables = write_tables(tmp_path, raw_policy_events=[policy(time="2030-01-15")])
     shown = command("run", "month_end_portfolio", tables, "--period", "2030-01-01", "2030-03-01")
