@@ -15,6 +15,8 @@ from policylake.sources.folders import staged, work_folder
 
 # From this many links on, shuffling them costs more than writing one more small table.
 _MANY_LINKS = 1_000_000
+# The last passes have only a handful of edges, and should not write a file for every partition.
+_MIN_EDGES_PER_TASK = 5_000
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -25,15 +27,17 @@ def components(memberships: DataFrame) -> DataFrame:
     drops out at once, so all passes together cost little more than the first.
     """
     anchors = _shared_hubs(memberships, F.min("member").alias("other"))
-    edges = _staged_edges(salted_join(memberships, anchors, ["hub"]))
+    edges = staged(_edges(salted_join(memberships, anchors, ["hub"])))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passes = []
     while size := edges.count():
-        passes.append(staged(_leaders(edges, seed=len(passes))))
+        tasks = min(size // _MIN_EDGES_PER_TASK + 1, partitions)
+        passes.append(staged(_leaders(edges, seed=len(passes)).coalesce(tasks)))
         merged = edges
         for end in ("member", "other"):
             nodes = HotKeys.of(edges, [end], row_count=size)
             merged = _replaced_by_leader(merged, nodes, passes[-1])
-        edges = _staged_edges(merged)
+        edges = staged(_edges(merged).coalesce(tasks))
 
     leaders = passes.pop() if passes else edges.toDF("member", "leader")
     for earlier in reversed(passes):
@@ -46,9 +50,9 @@ def _shared_hubs(memberships: DataFrame, *aggregates: Column) -> DataFrame:
     return sized.where("members > 1").drop("members")
 
 
-def _staged_edges(pairs: DataFrame) -> DataFrame:
+def _edges(pairs: DataFrame) -> DataFrame:
     ends = "least(member, other) AS member", "greatest(member, other) AS other"
-    return staged(pairs.where("member != other").selectExpr(*ends).distinct())
+    return pairs.where("member != other").selectExpr(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
