@@ -6,7 +6,8 @@ A bounded random probe of the rows decides only how work is laid out. Results ne
 import json
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,12 @@ class HotKeys:
     """The keys that hold more than a task's share of a table, and where to cut each of them.
 
     ``cuts`` is a sorted JSON array of about ``MAX_SLICES`` positions at most. A position is a
-    key's hash followed by values of the ``order`` columns.
+    key's hash followed by values of the ``order`` columns. A hash depends on the type of its
+    value, so keys are always hashed as ``key_types``.
     """
 
     key: tuple[str, ...]
+    key_types: tuple[str, ...]
     order: tuple[str, ...] = ()
     cuts: str = "[]"
     cuts_type: ArrayType | None = None
@@ -45,7 +48,7 @@ class HotKeys:
         row_count: int | None = None,
     ) -> "HotKeys":
         """Probe ``rows``, which should be cheap to read, such as a table under a filter."""
-        uncut = cls(tuple(key), tuple(order))
+        uncut = cls(tuple(key), _common_types(key, rows), tuple(order))
         conf = rows.sparkSession.conf
         row_count = rows.count() if row_count is None else row_count
         slices = min(
@@ -68,14 +71,14 @@ class HotKeys:
             )
         )
         found = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-        return cls(uncut.key, uncut.order, found, cuts.schema["cuts"].dataType)
+        return replace(uncut, cuts=found, cuts_type=cuts.schema["cuts"].dataType)
 
     def __bool__(self) -> bool:
         return self.cuts != "[]"
 
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in self._cuts_per_key())
-        return F.expr(f"xxhash64({', '.join(self.key)}) IN ({hashes})")
+        return F.expr(f"{self._key_hash()} IN ({hashes})")
 
     def slice_number(self) -> Column:
         """A number that rises along ``order`` within a hot key; -1 for every other key."""
@@ -91,9 +94,13 @@ class HotKeys:
         return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(-1)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner, left or semi join, with each hot key of ``rows`` salted over many tasks."""
+        """Inner, left, semi or anti join, with each hot key of ``rows`` salted over many tasks."""
         if not self:
             return rows.join(other, list(self.key), how)
+        compared_as = _common_types(self.key, rows, other)
+        if compared_as != self.key_types:
+            widened = (F.col(name).cast(kind) for name, kind in zip(self.key, compared_as))
+            return HotKeys.of(rows.select(*widened), self.key).join(rows, other, how)
         salts = max(self._cuts_per_key().values()) + 1
         # Not random, so that a task run again sends each row the same way. The task's own number
         # parts exact copies.
@@ -106,13 +113,22 @@ class HotKeys:
             .drop("salt")
         )
 
+    def _key_hash(self) -> str:
+        values = (f"CAST(`{name}` AS {kind})" for name, kind in zip(self.key, self.key_types))
+        return f"xxhash64({', '.join(values)})"
+
     def _position(self) -> Column:
-        return F.struct(F.xxhash64(*self.key).alias("key_hash"), *self.order)
+        return F.struct(F.expr(self._key_hash()).alias("key_hash"), *self.order)
 
     def _cuts_per_key(self) -> Counter:
         return Counter(cut["key_hash"] for cut in json.loads(self.cuts))
 
 
+def _common_types(key: Sequence[str], *tables: DataFrame) -> tuple[str, ...]:
+    keys = reduce(lambda left, right: left.union(right), (rows.select(*key) for rows in tables))
+    return tuple(kind for _, kind in keys.dtypes)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a narrow lookup table for broadcast, unless counting it shows that it is too large."""
     return F.broadcast(lookup) if lookup.count() <= MAX_LOOKUP_ROWS else lookup
@@ -127,3 +143,16 @@ def salted_join(
     which is the usual case in this library.
     """
     return HotKeys.of(rows, key).join(rows, other, how)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_LOOKUP_ROWS,
+) -> DataFrame:
+    """Broadcast ``lookup`` if counting shows at most ``max_rows`` rows; else join it salted."""
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
