@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.skew import HotKeys, salted_join
-from policylake.sources.folders import staged, work_folder
+from policylake.sources.folders import release, staged, work_folder
 
 # From this many links on, shuffling them costs more than writing one more small table.
 _MANY_LINKS = 1_000_000
@@ -20,14 +20,20 @@ _MIN_EDGES_PER_TASK = 5_000
 
 
 def components(memberships: DataFrame) -> DataFrame:
-    """Each ``member`` that has a neighbour, with a ``leader`` shared by all whom it can reach.
+    """Each ``member`` that has a neighbour, with a ``leader`` shared by all whom it can reach."""
+    anchors = _shared_hubs(memberships, F.min("member").alias("other"))
+    return pair_components(salted_join(memberships, anchors, ["hub"]))
+
 
-    Each pass merges every node into one of its neighbours, chosen by a fresh hash (Bögeholz et al.,
-    2020). Even a long chain loses a fixed share of its nodes per pass, and a finished component
-    drops out at once, so all passes together cost little more than the first.
+def pair_components(pairs: DataFrame) -> DataFrame:
+    """Like ``components``, for neighbours listed as pairs of ``member`` and ``other``.
+
+    Each pass merges every node into one of its neighbours: by turns the smallest, which folds a
+    star at once, and one chosen by a fresh hash (Bögeholz et al., 2020), which costs even a long
+    chain a fixed share of its nodes. A finished component drops out, so all passes together cost
+    little more than the first.
     """
-    anchors = _shared_hubs(memberships, F.min("member").alias("other"))
-    edges = staged(_edges(salted_join(memberships, anchors, ["hub"])))
+    edges = staged(_edges(pairs))
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passes = []
     while size := edges.count():
@@ -37,7 +43,8 @@ def components(memberships: DataFrame) -> DataFrame:
         for end in ("member", "other"):
             nodes = HotKeys.of(edges, [end], row_count=size)
             merged = _replaced_by_leader(merged, nodes, passes[-1])
-        edges = staged(_edges(merged).coalesce(tasks))
+        spent, edges = edges, staged(_edges(merged).coalesce(tasks))
+        release(spent)
 
     leaders = passes.pop() if passes else edges.toDF("member", "leader")
     for earlier in reversed(passes):
@@ -56,10 +63,11 @@ def _edges(pairs: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, the one with the lowest lot among itself and its neighbours."""
 
     def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("number"), F.col(end).alias("node"))
+        number = F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)
+        return F.struct(number.alias("number"), F.col(end).alias("node"))
 
     both_ends = F.explode(F.array("member", "other"))
     return (

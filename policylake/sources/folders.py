@@ -2,14 +2,20 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake.session import is_local
 
+# The folders that this process has named itself, which are the only ones that it ever deletes.
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,13 +48,25 @@ def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot move {path} to {new_path}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @cache
 def _own_temporary_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="policylake-", ignore_cleanup_errors=True)
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all executors can reach.
 
     Only a local session may leave that unset. It gets a temporary folder for the process's life.
     """
@@ -57,7 +75,28 @@ def work_folder(spark: SparkSession, label: str) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _own_temporary_folder().name
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    for made in _open_scopes.get():
+        made.append(path)
+    return path
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that a block takes when it ends. Save its results elsewhere."""
+    made: list[str] = []
+    token = _open_scopes.set((*_open_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _open_scopes.reset(token)
+        for path in made:
+            _delete_own_folder(spark, path)
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -68,7 +107,15 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` returned, once nothing will read them again."""
+    for table in tables:
+        _delete_own_folder(table.sparkSession, _staged_folders.pop(table))
 
 
 @contextmanager
