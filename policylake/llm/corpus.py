@@ -67,3 +67,11 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def columns_of(rows: DataFrame) -> list[Column]:
     """All columns by name, whatever characters the names hold."""
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows to fit a model on, the same ones each time, chosen by ``doc_id``."""
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 12) / 2**52
+    # Thinning first keeps each task from offering ``limit`` rows of its own.
+    thinned = rows.where(lot * rows.select("doc_id").count() < 1.2 * limit)
+    return thinned.orderBy(lot).limit(limit)
