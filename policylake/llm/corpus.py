@@ -17,7 +17,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the blank and the characters from U+0009 to U+000D.
+WORD = r"\S+"
 
 # Up to so many ids are sent to the texts, in about 100 MB. Beyond that the texts are shuffled.
 MAX_BROADCAST_IDS = 2_000_000
