@@ -41,43 +41,55 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``background`` is the abuse per word that chance hits give a clean text."""
+
     lexicon: Lexicon
+    background: float = 0.0
     coefficients: tuple[float, ...] = _PRIOR_COEFFICIENTS
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        prose = Prose(texts)
-        amounts = np.log1p([prose.abuse(self.lexicon), np.diff(prose.words.offsets) / 100])
-        return np.column_stack([np.ones(len(texts)), *amounts])
-
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _logistic(self.features(texts) @ self.coefficients)
+        features = _features(*_amounts(texts, self.lexicon), self.background)
+        return _logistic(features @ self.coefficients)
+
+
+def _amounts(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    prose = Prose(texts)
+    return prose.abuse(lexicon), np.diff(prose.words.offsets)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: Training = Training()) -> ToxicityModel:
+def _features(abuse: np.ndarray, words: np.ndarray, background: float) -> np.ndarray:
+    beyond_chance = np.log1p(abuse) - np.log1p(background * words)
+    return np.column_stack([np.ones(len(words)), beyond_chance, np.log1p(words / 100)])
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, bounds: Training = Training()
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks, ``max_examples`` at most.
 
     Null labels are ignored, and a text that is labelled more than once is one example, toxic if any
     label says so. Without both kinds of example the lexicon is empty and nothing scores as toxic.
     """
     chosen = bounded_sample(labels.select("doc_id", "toxic").dropna(), bounds.max_examples)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     examples = staged(
         valid_texts(docs)
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.max(F.col("toxic") > 0).alias("toxic"))
         .withColumn("spare", F.xxhash64("text") % 4 == 0)
-        .coalesce(tasks)
     )
     # A lexicon knows its own examples too well, so the curve is fitted on texts it has not seen.
-    trial = ToxicityModel(_learnt_lexicon(examples.where("NOT spare"), bounds))
-    measure = partial(_measure, trial)
-    spare = map_batches(examples.where("spare"), measure, "toxic boolean, features array<double>")
-    rows = sorted(spare.collect())
-    coefficients = _fitted_curve([row.features for row in rows], [row.toxic for row in rows])
+    trial = partial(_measure, _learnt_lexicon(examples.where("NOT spare"), bounds))
+    spare = map_batches(examples.where("spare"), trial, "toxic boolean, abuse double, words long")
+    toxic, abuse, words = np.array(sorted(spare.collect()), float).reshape(-1, 3).T
     lexicon = _learnt_lexicon(examples, bounds)
     release(examples)
-    return ToxicityModel(lexicon, coefficients) if lexicon.terms else ToxicityModel(lexicon)
+    if not lexicon.terms:
+        return ToxicityModel(lexicon)
+    background = float((abuse @ (1 - toxic) + 1) / (words @ (1 - toxic) + 10_000))
+    return ToxicityModel(
+        lexicon, background, _fitted_curve(_features(abuse, words, background), toxic)
+    )
 
 
 def _learnt_lexicon(examples: DataFrame, bounds: Training) -> Lexicon:
@@ -91,9 +103,8 @@ def _learnt_lexicon(examples: DataFrame, bounds: Training) -> Lexicon:
     )
     weights = _term_weights(examples, counts, base_rate, bounds.max_terms)
     terms = tuple(weights)
-    neighbours = staged(
-        map_batches(counts, partial(_near, terms), f"{counts.schema.toDDL()}, edits long, term long")
-    )
+    schema = f"{counts.schema.toDDL()}, edits long, term long"
+    neighbours = staged(map_batches(counts, partial(_near, terms), schema))
     innocent = F.expr(f"uses - toxic_uses >= greatest({_MIN_INNOCENT_USES}, toxic_uses)")
     common = neighbours.where(innocent).orderBy(F.desc("uses"), "word")
     words = frozenset(row.word for row in common.limit(bounds.max_innocent_words).collect())
@@ -128,12 +139,14 @@ def _term_weights(
     # Near copies of one toxic text make all its rare words look abusive. Only a text's few
     # strongest words are needed to explain its label.
     strongest = [F.desc("evidence"), "word"]
+    own_text = Window.partitionBy("task", "text_no").orderBy(strongest)
     rows = (
         map_batches(examples.where("toxic"), _list_words, "text_no long, word string")
         .withColumn("task", F.spark_partition_id())
         .join(candidates, "word")
-        .withColumn("n", F.row_number().over(Window.partitionBy("task", "text_no").orderBy(strongest)))
-        .where(F.col("n") <= _TERMS_PER_DOCUMENT)
+        .withColumn("place", F.row_number().over(own_text))
+        .withColumn("best", F.first("weight").over(own_text))
+        .where(f"place <= {_TERMS_PER_DOCUMENT} AND 2 * weight >= best")
         .select("word", "evidence", "weight")
         .distinct()
         .orderBy(strongest)
@@ -146,10 +159,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _fitted_curve(features: list[list[float]], toxic: list[bool]) -> tuple[float, ...]:
+def _fitted_curve(table: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, drawn towards the prior coefficients."""
     prior = np.array(_PRIOR_COEFFICIENTS)
-    table, coefficients = np.reshape(features, (-1, len(prior))), prior.copy()
+    coefficients = prior.copy()
     for _ in range(100):
         predicted = _logistic(table @ coefficients)
         slope = table.T @ (predicted - toxic) + _PRIOR_PRECISION * (coefficients - prior)
@@ -190,10 +203,10 @@ def _near(terms: tuple[str, ...], batches: Batches) -> Batches:
         yield batch.append_column("edits", edits).append_column("term", term).filter(edits > 0)
 
 
-def _measure(model: ToxicityModel, batches: Batches) -> Batches:
+def _measure(lexicon: Lexicon, batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        features = model.features(batch["text"]).tolist()
-        yield pa.record_batch({"toxic": batch["toxic"], "features": features})
+        abuse, words = _amounts(batch["text"], lexicon)
+        yield pa.record_batch({"toxic": batch["toxic"], "abuse": abuse, "words": words})
 
 
 def _score(model: ToxicityModel, batches: Batches) -> Batches:
