@@ -5,10 +5,10 @@ WITH split AS (
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id,
-           unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS eight
-    FROM split
+    SELECT doc_id, start, list(word) OVER next_eight AS eight
+    FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM split)
+    WINDOW next_eight AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY len(eight) = 8
 ), twins AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1
 ), repeated AS (
