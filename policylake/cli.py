@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -12,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from policylake import catalog
-from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM
+from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM, EventType
 from policylake.periods import Period
 from policylake.plans.dashboards.views import answer_sql
 from policylake.plans.ingestion import backfill, dead_letters, ingest, products, publish
+from policylake.plans.ingestion.compaction import compact_store
 from policylake.session import build_session
 from policylake.sources.dataset import Dataset
+from policylake.sources.folders import work_scope
+from policylake.sources.journal import TARGET_FILE_BYTES
 from policylake.sources.messages import KAFKA_PREFIX, MessageArchive, read_messages
 from policylake.sources.store import EventStore
 from policylake.streaming import reports
 from policylake.streaming.archive import start_archive
-from policylake.streaming.arrears import ArrearsEpisodes, start_due_paid_matches
+from policylake.streaming.arrears import ArrearsEpisodes, DuePaidMatches
 from policylake.streaming.claim_alerts import OverdueClaimAlerts
-from policylake.streaming.ingest import ingest_continuously, start_letter_topic
+from policylake.streaming.ingest import Retry, start_letter_topic
 from policylake.streaming.monitor import IngestMonitor, RejectRates
 from policylake.streaming.runtime import shut_down
+from policylake.streaming.service import serve
 
 _TOPICS = [kind.topic for kind in EVENT_TYPES]
 # The tables that can follow a store, each with the event types that it reads.
@@ -36,6 +41,7 @@ _MAINTAINED = {
     "customer_360": (reports.CustomerOverview, EVENT_TYPES),
     "overdue_claim_alerts": (OverdueClaimAlerts, [CLAIM]),
     "arrears_episodes": (ArrearsEpisodes, [PREMIUM]),
+    "due_paid_matches": (DuePaidMatches, [PREMIUM]),
 }
 
 
@@ -53,13 +59,14 @@ def _run(
     period: list[date] | None,
     **others: object,
 ) -> None:
-    """Run one job on a folder of tables or a store."""
+    """Run one job on a folder of tables or a store. Its work folders go when it ends."""
     function = catalog.jobs()[job]
     options = others | {"period": Period(*period) if period else None}
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := given.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"{job} takes no {' or '.join(sorted(unknown))}")
-    _deliver(function(spark, tables, **given), output)
+    with work_scope(spark):
+        _deliver(function(spark, tables, **given), output)
 
 
 def _sql(spark: SparkSession, store: str, statement: str, output: str | None) -> None:
@@ -78,9 +85,18 @@ def _init(spark: SparkSession, store: str, history: str | None) -> None:
         target.import_history(source)
 
 
-def _compact(spark: SparkSession, store: str, new_store: str) -> None:
+def _compact(
+    spark: SparkSession, store: str, target_bytes: int, event_type: list[EventType]
+) -> None:
+    """Merge a store's small files while it stays in use, and list the folders that this frees."""
+    target = EventStore(spark, store, event_type)
+    _deliver(compact_store(target, target_bytes), None)
+    print(*target.replaced_folders(), sep="\n")
+
+
+def _copy(spark: SparkSession, store: str, new_store: str, event_type: list[EventType]) -> None:
     """Copy a store into a new one with few, large files. The old one is left as it is."""
-    EventStore(spark, store).copy_to(new_store)
+    EventStore(spark, store, event_type).copy_to(new_store)
 
 
 def _screen(spark: SparkSession, outboxes: str, target: str) -> None:
@@ -100,15 +116,16 @@ def _backfill(spark: SparkSession, outboxes: str, store: str) -> None:
         print(f"{kind.table}: {backfill.backfill(source.outbox(kind), kind, target).count()} added")
 
 
-def _ingest(spark: SparkSession, source: str, store: str) -> None:
-    """Ingest all messages that a source holds now."""
-    receipt = ingest.ingest(spark, source, store)
+def _ingest(spark: SparkSession, source: str, store: str, event_type: list[EventType]) -> None:
+    """Ingest all messages that a source holds now, into a store that is set up if need be."""
+    products.set_up_store(EventStore(spark, store, event_type))
+    receipt = ingest.ingest(spark, source, store, event_type)
     print(f"processed={receipt.processed} errors={receipt.errors}")
 
 
-def _replay(spark: SparkSession, store: str, repair: bool) -> None:
+def _replay(spark: SparkSession, store: str, repair: bool, event_type: list[EventType]) -> None:
     """Ingest a store's dead letters again, and show the events that this recovers."""
-    target = EventStore(spark, store)
+    target = EventStore(spark, store, event_type)
     mend = dead_letters.tidy_channel_and_dates if repair else None
     _deliver(dead_letters.replay(target.dead_letters(), target, mend), None)
 
@@ -121,16 +138,16 @@ def _stream(
     interval: str | None,
     batch_size: int | None,
     log: str | None,
+    attempts: int | None,
+    event_type: list[EventType],
 ) -> None:
-    """Ingest a source as a stream, from the saved progress or else from its start."""
+    """Set up a store with its views where absent, and ingest a source as a stream."""
     limit = "maxOffsetsPerTrigger" if source.startswith(KAFKA_PREFIX) else "maxFilesPerTrigger"
     options = {limit: batch_size} if batch_size else {}
-    if log is None:
-        _await(ingest_continuously(spark, source, store, progress, interval, **options))
-        return
-    messages = read_messages(spark, source, _TOPICS, streaming=True, **options)
-    monitor = IngestMonitor(spark, log)
-    _await(monitor.start_ingest(messages, EventStore(spark, store), progress, interval))
+    if log:
+        options["after_batch"] = IngestMonitor(spark, log).record
+    target = EventStore(spark, store, event_type)
+    _await(serve(source, target, progress, interval, retry=Retry(attempts), **options))
 
 
 def _lag(spark: SparkSession, source: str, log: str, output: str | None) -> None:
@@ -140,10 +157,15 @@ def _lag(spark: SparkSession, source: str, log: str, output: str | None) -> None
 
 
 def _archive(
-    spark: SparkSession, source: str, archive: str, progress: str, interval: str | None
+    spark: SparkSession,
+    source: str,
+    archive: str,
+    progress: str,
+    interval: str | None,
+    topics: Sequence[str],
 ) -> None:
     """Stream every message, unparsed, into folders by topic and day."""
-    messages = read_messages(spark, source, _TOPICS, streaming=True)
+    messages = read_messages(spark, source, topics, streaming=True)
     _await(start_archive(messages, MessageArchive(spark, archive), progress, interval))
 
 
@@ -171,14 +193,6 @@ def _show(spark: SparkSession, table: str, folder: str, output: str | None) -> N
     _deliver(table_type(spark, folder).read(), output)
 
 
-def _match(
-    spark: SparkSession, store: str, matches: str, progress: str, interval: str | None
-) -> None:
-    """Follow a store's premiums, and append each bill with its payments to a Parquet table."""
-    premiums = EventStore(spark, store).follow_events(PREMIUM)
-    _await(start_due_paid_matches(premiums, matches, progress, interval))
-
-
 def _watch(spark: SparkSession, source: str, folder: str) -> None:
     """Bring the topics' reject rates up to date, and show the latest windows that raise alerts."""
     rates = RejectRates(spark, folder)
@@ -226,6 +240,17 @@ def _parser() -> argparse.ArgumentParser:
         "--interval": {"help": "keep running, with a batch every so often, such as '30 seconds'"},
         "--batch-size": {"type": int, "help": "most files, or Kafka messages, in one batch"},
         "--log": {"help": "a folder in which to record each batch, for the lag command"},
+        "--attempts": {"type": int, "help": "give up a batch after so many; by default, never"},
+        "--topics": {"nargs": "+", "default": (), "help": "Kafka topics to read; by default, all"},
+        "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size of a file"},
+        "--training-half-years": {"type": int, "help": "how many a lapse model learns from"},
+        "--event-type": {
+            "action": "append",
+            "default": list(EVENT_TYPES),
+            "type": pkgutil.resolve_name,
+            "metavar": "MODULE:NAME",
+            "help": "a declared type to take beside the three built-in ones",
+        },
     }
 
     def add(action: Callable[..., None], *arguments: str) -> None:
@@ -236,22 +261,24 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **details.get(argument, {}))
 
     add(_jobs)
-    add(_run, "job", "tables", "--output", "--period", "--cut-off", "--model-dir")
+    job_options = "--period", "--cut-off", "--model-dir", "--training-half-years"
+    add(_run, "job", "tables", "--output", *job_options)
     add(_sql, "store", "statement", "--output")
     add(_init, "store", "--history")
-    add(_compact, "store", "new_store")
+    add(_compact, "store", "--target-bytes", "--event-type")
+    add(_copy, "store", "new_store", "--event-type")
     add(_screen, "outboxes", "target")
     add(_publish, "outboxes", "destination")
     add(_backfill, "outboxes", "store")
-    add(_ingest, "source", "store")
-    add(_replay, "store", "--repair")
-    add(_stream, "source", "store", "progress", "--interval", "--batch-size", "--log")
+    add(_ingest, "source", "store", "--event-type")
+    add(_replay, "store", "--repair", "--event-type")
+    stream_options = "--interval", "--batch-size", "--log", "--attempts", "--event-type"
+    add(_stream, "source", "store", "progress", *stream_options)
     add(_lag, "source", "log", "--output")
-    add(_archive, "source", "archive", "progress", "--interval")
+    add(_archive, "source", "archive", "progress", "--interval", "--topics")
     add(_announce, "store", "destination", "progress", "--interval")
     add(_maintain, "table", "store", "folder", "--interval")
     add(_show, "table", "folder", "--output")
-    add(_match, "store", "matches", "progress", "--interval")
     add(_watch, "source", "folder")
     return parser
 

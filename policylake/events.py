@@ -57,6 +57,7 @@ class EventType:
     """A kind of event, sent on ``<name>_events`` and kept in ``raw_<name>_events``.
 
     ``fields`` must start with ``ENVELOPE`` and, to be published, include ``customer_id``.
+    ``main_amount`` names the field that control totals add up.
     """
 
     name: str
@@ -65,6 +66,7 @@ class EventType:
     derived: tuple[Derived, ...] = ()
     listed_codes: tuple[str, ...] = ()
     partitions: int = 4
+    main_amount: str | None = None
 
     def __post_init__(self) -> None:
         if self.fields[: len(ENVELOPE)] != ENVELOPE:
@@ -133,6 +135,7 @@ POLICY = EventType(
     ),
     listed_codes=codes.POLICY_CODES,
     partitions=6,
+    main_amount="annual_premium",
 )
 
 CLAIM = EventType(
@@ -166,6 +169,7 @@ CLAIM = EventType(
         ),
     ),
     listed_codes=codes.CLAIM_CODES,
+    main_amount="claim_amount",
 )
 
 PREMIUM = EventType(
@@ -189,6 +193,7 @@ PREMIUM = EventType(
         Derived("is_lapse_risk", "boolean", lambda event: is_lapse_risk(event["days_overdue"])),
     ),
     listed_codes=codes.PREMIUM_CODES,
+    main_amount="amount",
 )
 
 EVENT_TYPES = (POLICY, CLAIM, PREMIUM)

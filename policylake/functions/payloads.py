@@ -14,15 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from policylake.events import Event, EventType, Field
-from policylake.functions import strict_json
+from policylake.functions import json_tokens, strict_json
 from policylake.functions.binding import let
 
-_TOKEN_READERS = {"string": strict_json.string_value, "bigint": strict_json.integer_digits}
-
 
 def parse_fields(sealed: Column, kind: EventType) -> Column:
     """The event type's members of a sealed payload, for ``plain_reading``."""
-    # A typed member cannot tell null from absent, so those that may be null stay tokens.
+    # A typed member cannot tell null from absent, so those that may be null are variants.
     members = [f"{f.name} {'variant' if f.nullable else f.sent_as}" for f in kind.fields]
     return strict_json.parse_sealed(sealed, ", ".join(members))
 
@@ -34,7 +32,8 @@ def plain_reading(parsed: Column, payload: Column, kind: EventType) -> Column:
     for field in kind.fields:
         value = member = parsed[field.name]
         if field.nullable:
-            value = F.when(~F.is_variant_null(member), _TOKEN_READERS[field.sent_as](member))
+            is_plain = F.schema_of_variant(member) == field.sent_as.upper()
+            value = F.when(~F.is_variant_null(member) & is_plain, member.cast(field.sent_as))
             sure &= F.is_variant_null(member) | value.isNotNull()
         elif field.sent_as == "string":
             sure &= strict_json.is_surely_string(member)
@@ -43,7 +42,7 @@ def plain_reading(parsed: Column, payload: Column, kind: EventType) -> Column:
         values[field.sent_as].append(value)
     reading = _reading(
         F.array(*values["string"]),
-        F.array(*(number.cast(strict_json.WHOLE_NUMBER) for number in values["bigint"])),
+        F.array(*(number.cast(json_tokens.WHOLE_NUMBER) for number in values["bigint"])),
         F.expr("CAST(array() AS ARRAY<STRUCT<field STRING, problem STRING>>)"),
     )
     return F.when(sure, reading)
@@ -64,17 +63,18 @@ def token_reading(payload: Column, topic: Column, event_types: Sequence[EventTyp
     def gather(members: Column) -> Column:
         return _reading(
             F.filter(members, lambda member: member["is_text"])["value"],
-            F.filter(members, lambda member: ~member["is_text"])["value"].cast(
-                f"array<{strict_json.WHOLE_NUMBER}>"
+            let(
+                F.filter(members, lambda member: ~member["is_text"])["value"],
+                json_tokens.whole_numbers,
             ),
             F.filter(members["fault"], lambda fault: fault["problem"].isNotNull()),
         )
 
-    def read(tokens: Column) -> Column:
-        members = F.transform(fields, lambda field: _member(tokens[field["name"]], field))
-        return F.when(tokens.isNotNull(), let(members, gather))
+    def read(parsed: Column) -> Column:
+        tokens = F.transform(fields, lambda field: json_tokens.member(parsed, field["name"]))
+        return F.when(parsed.isNotNull(), let(F.zip_with(tokens, fields, _member), gather))
 
-    return let(strict_json.parse_object(payload), read)
+    return let(json_tokens.parse_object(payload), read)
 
 
 def event_of(reading: Column, kind: EventType) -> Event:
@@ -91,7 +91,7 @@ def _member(token: Column, field: Column) -> Column:
         problem = (
             F.when(value.isNotNull(), None)
             .when(token.isNull(), "missing")
-            .when(~F.is_variant_null(token), "wrong_type")
+            .when(token != "null", "wrong_type")
             .when(~field["nullable"], "null")
         )
         return F.struct(
@@ -100,7 +100,7 @@ def _member(token: Column, field: Column) -> Column:
             F.struct(field["name"].alias("field"), problem.alias("problem")).alias("fault"),
         )
 
-    text, digits = strict_json.string_value(token), strict_json.integer_digits(token)
+    text, digits = json_tokens.string_value(token), json_tokens.integer_value(token)
     return let(F.when(field["is_text"], text).otherwise(digits), judged)
 
 

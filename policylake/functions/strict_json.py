@@ -1,19 +1,15 @@
 """Reading and writing JSON to the letter of the standard.
 
-Spark's parsers are forgiving. Both ignore text after the first value, so the readers here add the
-text's own hash at its end, as a seal, and require the parser to reach it. ``from_json`` also turns
-numbers into strings and cannot tell an absent key from null, so values whose JSON type matters are
-read as VARIANT *tokens*.
+Spark's ``from_json`` is fast but forgiving. It ignores text after the first value, so the reader
+here adds the text's own hash at its end, as a seal, and requires the parser to reach it. What it
+cannot vouch for is left to ``json_tokens``.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from policylake.functions.binding import let
-
-# Wide enough for rules to judge integers that are far too large to store.
-WHOLE_NUMBER = "decimal(38,0)"
-_LARGEST_WHOLE_NUMBER = "9" * 38
+from policylake.functions.json_tokens import has_half_character
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -24,18 +20,13 @@ _STANDARD_JSON = {
 _NOT_A_STRING = r'\A(?:[\[{"]|(?:true|false|-?[.0-9]++(?:[eE][-+]?[0-9]++)?)\z)'
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count. Spark offers this only as a session setting."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def seal_object(text: Column) -> Column:
-    """The text with its hash as a last member; null unless it is UTF-8 and ends like an object."""
+    """The text with its hash as a last member; null unless it is Unicode and ends like an object."""
     closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
     # Cutting bytes saves counting the characters.
     opened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
     sealed = F.concat(opened, F.lit(',"_seal":'), F.xxhash64(text), F.lit("}"))
-    return F.when(closed.endswith("}") & F.is_valid_utf8(text), sealed)
+    return F.when(closed.endswith("}") & F.is_valid_utf8(text) & ~has_half_character(text), sealed)
 
 
 def parse_sealed(sealed: Column, schema: str) -> Column:
@@ -55,54 +46,6 @@ def is_surely_string(member: Column) -> Column:
     return starts_with_capital | ~member.rlike(_NOT_A_STRING)
 
 
-def parse_object(text: Column) -> Column:
-    """A map from key to token if the text is exactly one JSON object in UTF-8, else null."""
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def members(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
-
-    return F.when(F.is_valid_utf8(text), let(sealed, members))
-
-
-def string_value(token: Column) -> Column:
-    """The token's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(token) == "STRING", token.cast("string"))
-
-
-def integer_digits(token: Column) -> Column:
-    """The digits of a whole number, a string of digits or a boolean; null for any other token.
-
-    Numbers beyond ``WHOLE_NUMBER`` become its largest value of their sign. Those written with an
-    exponent are read as doubles.
-    """
-    text, number = token.cast("string"), token.cast("double")
-    clamped = F.when(number < 0, f"-{_LARGEST_WHOLE_NUMBER}").otherwise(_LARGEST_WHOLE_NUMBER)
-    digits = F.coalesce(token.try_cast(WHOLE_NUMBER).cast("string"), clamped)
-
-    def read(spark_type: Column) -> Column:
-        is_whole = (
-            F.when(spark_type == "STRING", text.rlike(r"\A[+-]?[0-9]+\z"))
-            .when(spark_type == "DOUBLE", number == F.rint(number))
-            .otherwise(spark_type.rlike(r"\A(BOOLEAN|DECIMAL\([0-9]+,0\))"))
-        )
-        return F.when(spark_type == "BIGINT", text).when(is_whole, digits)
-
-    return let(F.schema_of_variant(token), read)
-
-
-def json_type(token: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    names = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',"
-        " 'ARRAY', 'array', 'OBJECT', 'object')"
-    )
-    family = F.substring_index(F.schema_of_variant(token), "<", 1)
-    return F.coalesce(F.try_element_at(names, family), F.lit("number"))
-
-
 def compact_json(record: Column) -> Column:
     """A struct as JSON without white space, with nulls written out and lower-case hex escapes."""
     # Only control characters get a hex escape, so a letter can only be its last digit. The pairs

@@ -27,3 +27,10 @@ def distribution(rows: DataFrame, key: Sequence[str], value: str, *extras: Colum
 def percentile(value: str, percent: int) -> Column:
     """Aggregate over a ``distribution``: the value at position ceil(n * percent / 100)."""
     return F.expr(f"min(IF(at_or_below * 100 >= population * {percent}, {value}, NULL))")
+
+
+def quantile_band(rows: DataFrame, position: Column, bands: int) -> Column:
+    """A number below ``bands`` that rises with ``position`` and parts the rows about evenly."""
+    shares = [number / bands for number in range(1, bands)]
+    (bounds,) = rows.agg(F.percentile_approx(position, shares, 100)).first()
+    return sum(((position > bound).cast("int") for bound in bounds or ()), F.lit(0))

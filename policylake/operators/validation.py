@@ -4,7 +4,8 @@ A message is turned away at the first of five stages that finds a fault:
 
 1. ``json_parse_error``: the value is not exactly one JSON object in UTF-8.
 2. ``unknown_topic``: no event type is declared for the topic.
-3. ``schema_validation``: a field is absent, null or of the wrong JSON type.
+3. ``schema_validation``: a field is absent, null or of the wrong JSON type. A string with half a
+   surrogate pair is no text, and counts as the wrong type.
 4. ``business_validation``: a rule of the event type is broken.
 5. ``storage_validation``: a value does not fit its column, such as 30 February.
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from policylake.events import EVENT_TYPES, Event, EventType, Field, Rule
 from policylake.functions import payloads
-from policylake.functions.strict_json import allow_repeated_keys, seal_object
+from policylake.functions.strict_json import seal_object
 
 JSON_PARSE_ERROR = "json_parse_error"
 
@@ -122,7 +123,6 @@ def _as_columns(findings: Column) -> Column:
 
 
 def _with_reading(messages: DataFrame, event_types: tuple[EventType, ...]) -> DataFrame:
-    allow_repeated_keys(messages.sparkSession)
     for columns in _reading_steps(event_types):
         messages = messages.withColumns(columns)
     return messages

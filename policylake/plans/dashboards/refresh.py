@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.events import CLAIM
 from policylake.functions.utc import before
 from policylake.plans.dashboards.reports import claim_figures, claim_tallies
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import cached, work_folder
+from policylake.sources.store import EventStore
 from policylake.sources.tables import UpsertTable
 
 FIRST_LOAD_UNTIL = date(2024, 10, 1)
@@ -23,9 +25,10 @@ _SUMS = (
     "ratios",
     "ratio_points",
 )
+_COUNTERS = (*_SUMS, *(f"open_{name}" for name in _SUMS), "claims_before")
 _SCHEMA = (
-    f"report_month timestamp, claim_type string, {', '.join(f'{name} bigint' for name in _SUMS)},"
-    " ingested_until timestamp, first_refresh int, last_refresh int"
+    f"report_month timestamp, claim_type string, {', '.join(f'{n} bigint' for n in _COUNTERS)},"
+    " open_micros bigint, last_refresh int"
 )
 
 
@@ -35,39 +38,45 @@ class StoredClaimAnalysis:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = UpsertTable(spark, path, _SCHEMA, _GROUP)
 
-    def refresh(self, claims: DataFrame) -> None:
-        """Merge in the rows ingested since the last refresh, whichever months they belong to.
+    def refresh(self, claims: DataFrame, clock: str = "ingested_at") -> None:
+        """Merge in the rows that came since the last refresh, whichever months they belong to.
 
-        Run it between ingestion batches: it takes a batch that it has seen in part as done.
+        Rows must appear in the order of ``clock``. Those with its latest value may be only a part
+        of their batch, so their share of each sum stays open and is counted again next time.
         """
         number = self._last_refresh() + 1
-        if number:
-            merged_until = self._table.read().selectExpr("max(unix_micros(ingested_until))").first()
-            if merged_until[0] is not None:
-                claims = claims.where(f"ingested_at > timestamp_micros({merged_until[0]})")
-        with cached(claim_tallies(claims).withColumn("first_refresh", F.lit(number))) as new:
-            touched = self._table.read(matching=new.select(*_GROUP)).drop("last_refresh")
+        (opened,) = self._table.read().agg(F.max("open_micros")).first()
+        if opened is not None:
+            claims = claims.where(f"{clock} >= timestamp_micros({opened})")
+        micros = F.expr(f"unix_micros({clock})")
+        (latest,) = claims.agg(F.max(micros)).first()
+        with cached(claim_tallies(claims.withColumn("open", micros == latest), "open")) as new:
+            settled = self._table.read(matching=new.select(*_GROUP)).selectExpr(
+                *_GROUP,
+                *(f"{name} - open_{name} AS {name}" for name in _SUMS),
+                "total_claims AS claims_before",
+            )
             merged = (
-                touched.unionByName(new)
+                new.selectExpr("*", *(f"IF(open, {name}, 0) AS open_{name}" for name in _SUMS))
+                .unionByName(settled, allowMissingColumns=True)
                 .groupBy(*_GROUP)
                 .agg(
-                    *(F.sum(name).alias(name) for name in _SUMS),
-                    F.max("ingested_until").alias("ingested_until"),
-                    F.min("first_refresh").alias("first_refresh"),
+                    *(F.sum(name).alias(name) for name in _COUNTERS),
+                    F.lit(latest).cast("long").alias("open_micros"),
                     F.lit(number).alias("last_refresh"),
                 )
             )
             self._table.upsert(merged, number)
 
+    def refresh_from(self, store: EventStore) -> None:
+        """Refresh by a store's batch numbers, which keep their order under any number of writers."""
+        self.refresh(store.table(CLAIM).added(), clock="timestamp_micros(batch)")
+
     def read(self) -> DataFrame:
         """The report, with what the last refresh did to each row."""
-        last = self._last_refresh()
-        action = (
-            F.when(F.col("first_refresh") == last, "inserted")
-            .when(F.col("last_refresh") == last, "updated")
-            .otherwise("kept")
-        )
-        tallies = self._table.read().withColumn("refresh_action", action)
+        untouched = f"last_refresh < {self._last_refresh()} OR total_claims = claims_before"
+        action = F.when(F.expr(untouched), "kept").when(F.isnull("claims_before"), "inserted")
+        tallies = self._table.read().withColumn("refresh_action", action.otherwise("updated"))
         return claim_figures(tallies, "refresh_action")
 
     def _last_refresh(self) -> int:

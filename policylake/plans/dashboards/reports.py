@@ -80,12 +80,12 @@ def policy_status_snapshot(policies: DataFrame) -> DataFrame:
     return policy_statuses(policies).drop("last_event_id")
 
 
-def claim_tallies(claims: DataFrame) -> DataFrame:
+def claim_tallies(claims: DataFrame, *also_by: str) -> DataFrame:
     """The sums behind the monthly claim report. Tallies of separate loads can be added up."""
     points = loss_ratio_points(F.col("approved_amount"), F.col("claim_amount"))
     return (
         claims.withColumn("points", points)
-        .groupBy(start_of(utc_month()).alias("report_month"), "claim_type")
+        .groupBy(start_of(utc_month()).alias("report_month"), "claim_type", *also_by)
         .agg(
             F.count("*").alias("total_claims"),
             F.count_if(is_type(codes.CLAIM_APPROVED)).alias("approved_claims"),
@@ -94,7 +94,6 @@ def claim_tallies(claims: DataFrame) -> DataFrame:
             F.sum("days_to_process").alias("process_days"),
             F.expr("count_if(points > 0) AS ratios"),
             F.expr("sum(IF(points > 0, points, 0)) AS ratio_points"),
-            F.max("ingested_at").alias("ingested_until"),
         )
     )
 

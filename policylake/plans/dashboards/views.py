@@ -1,7 +1,7 @@
 """The tables and standing reports as named SQL views, for dashboards and ad-hoc questions.
 
 A view stores nothing, but it reads the files that existed when it was exposed. Expose it again
-after a write to see the new rows.
+after a write to see the new rows, or use a store's views in ``lasting``, which stay current.
 """
 
 from collections.abc import Callable

@@ -30,8 +30,8 @@ def backfill(outbox: DataFrame, kind: EventType, store: EventStore) -> DataFrame
             partial(store.add_events, kind, events, now),
             partial(quarantine_table(store, kind).append_new, checked.where("NOT passed")),
         ]
-        side_by_side(store.spark, writes)
-    return store.events_added(kind, now)
+        batch, _ = side_by_side(store.spark, writes)
+    return store.events_added(kind, batch)
 
 
 def run_backfill_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

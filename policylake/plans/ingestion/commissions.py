@@ -7,6 +7,8 @@ from policylake.events import ENVELOPE, Derived, EventType, Field, Rule, must_be
 from policylake.plans.ingestion.ingest import ingest_topic
 from policylake.sources.dataset import Dataset
 
+COMMISSION_BOOKED = "COMMISSION_BOOKED"
+
 COMMISSION = EventType(
     name="commission",
     fields=(
@@ -32,6 +34,7 @@ COMMISSION = EventType(
             lambda event: F.try_subtract(event["premium_amount"], event["commission_amount"]),
         ),
     ),
+    main_amount="commission_amount",
 )
 
 

@@ -11,7 +11,8 @@ named AS (
 SELECT original_topic, split_part(reason, ': ', 1) AS stage,
        CASE WHEN named.event_id IS NULL THEN 'unidentified'
             WHEN stored.event_id IS NULL THEN 'missing'
-            ELSE 'stored' END AS resolution,
+            WHEN ingested_at > rejected_at THEN 'stored_since'
+            ELSE 'stored_before' END AS resolution,
        count(*) AS letters, count(DISTINCT named.event_id) AS events,
        min(rejected_at) AS first_rejected_at
 FROM dead_letter_events

@@ -1,23 +1,23 @@
 """Rejected messages: announcing them, triaging them and giving them another chance."""
 
+import hashlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.concurrency import side_by_side
 from policylake.events import EventType, Field
 from policylake.functions.binding import let
-from policylake.functions.strict_json import (
-    allow_repeated_keys,
-    compact_json,
-    parse_object,
-    string_value,
-)
+from policylake.functions.json_tokens import member, parse_object, string_value
+from policylake.functions.strict_json import compact_json
 from policylake.functions.text import tidy_code
+from policylake.operators.skew import salted_join
 from policylake.operators.validation import JSON_PARSE_ERROR, on_topic
-from policylake.plans.ingestion.ingest import check_for_store, ingest_messages, new_store
+from policylake.plans.ingestion.ingest import check_for_store, new_store, write_checked
 from policylake.sources.dataset import Dataset, over_event_types
-from policylake.sources.folders import cached, staged, work_folder
+from policylake.sources.folders import cached, matching_paths, staged, work_folder, write_file
 from policylake.sources.messages import on_all_cores, write_messages
 from policylake.sources.store import REPLAY_PARTITION, EventStore
 
@@ -42,14 +42,19 @@ def letter_messages(letters: DataFrame) -> DataFrame:
 
 
 def route_dead_letters(messages: DataFrame, store: EventStore, destination: str) -> None:
-    """Store a letter for each rejected message and publish all letters; events are left alone.
+    """Store a letter for each rejected message and publish the new letters; events are left alone.
 
-    A folder takes each letter once. To send each to Kafka once, use ``start_letter_topic``.
+    The store remembers the last batch of letters that each destination has been sent.
     """
     checked = check_for_store(on_all_cores(messages), store)
     with cached(checked.where("stage IS NOT NULL")) as rejects:
         store.add_dead_letters(rejects)
-    write_messages(letter_messages(store.dead_letters()), destination)
+    marks = f"{store.root}/announced/{hashlib.sha256(destination.encode()).hexdigest()}"
+    sent = [int(path.rpartition("/")[2]) for path in matching_paths(store.spark, f"{marks}/[0-9]*")]
+    first, last = max(sent, default=-1) + 1, store.letter_table.last_batch()
+    if first <= last:
+        write_messages(letter_messages(store.letter_table.added(first, last)), destination)
+        write_file(store.spark, f"{marks}/{last}", b"")
 
 
 def dead_letter_summary(letters: DataFrame) -> DataFrame:
@@ -71,15 +76,19 @@ def dead_letter_summary(letters: DataFrame) -> DataFrame:
 def dead_letter_resolution(letters: DataFrame, history: Dataset) -> DataFrame:
     """Letters and their events by topic, stage and what has become of the event since.
 
-    ``resolution`` is 'stored', 'missing', or 'unidentified' if the payload gives no event id.
+    ``resolution`` is 'stored_since' if the event was stored after the letter was written, and
+    'stored_before' if the letter is a faulty copy of an event that was there already. Else it is
+    'missing', or 'unidentified' if the payload gives no event id.
     """
-    allow_repeated_keys(letters.sparkSession)
-    event_id = let(parse_object(F.col("raw"))["event_id"], string_value)
-    per_event = letters.groupBy(
-        "original_topic",
-        F.substring_index("reason", ": ", 1).alias("stage"),
-        event_id.alias("event_id"),
-    ).agg(F.count("*").alias("letters"), F.min("rejected_at").alias("first_rejected_at"))
+    parsed = parse_object(F.col("raw"))
+    named = staged(
+        letters.select(
+            "original_topic",
+            F.substring_index("reason", ": ", 1).alias("stage"),
+            let(parsed, lambda found: string_value(member(found, "event_id"))).alias("event_id"),
+            "rejected_at",
+        )
+    )
     stored = over_event_types(
         lambda kind: history.events(kind).select(
             F.lit(kind.topic).alias("original_topic"), "event_id", "ingested_at"
@@ -88,15 +97,16 @@ def dead_letter_resolution(letters: DataFrame, history: Dataset) -> DataFrame:
     resolution = (
         F.when(F.col("event_id").isNull(), "unidentified")
         .when(F.col("ingested_at").isNull(), "missing")
-        .otherwise("stored")
+        .when(F.col("ingested_at") > F.col("rejected_at"), "stored_since")
+        .otherwise("stored_before")
     )
     return (
-        per_event.join(stored, ["original_topic", "event_id"], "left")
+        salted_join(named, stored, ["original_topic", "event_id"], "left")
         .groupBy("original_topic", "stage", resolution.alias("resolution"))
         .agg(
-            F.sum("letters").alias("letters"),
-            F.count("event_id").alias("events"),
-            F.min("first_rejected_at").alias("first_rejected_at"),
+            F.count("*").alias("letters"),
+            F.count_distinct("event_id").alias("events"),
+            F.min("rejected_at").alias("first_rejected_at"),
         )
     )
 
@@ -112,7 +122,7 @@ def _corrections(members: Column, kind: EventType, repair: Repair) -> Column:
     """The JSON members, each led by a comma, for the fields whose string the repair changes."""
 
     def correction(field: Field) -> Column:
-        text = string_value(members[field.name])
+        text = string_value(member(members, field.name))
         mended = repair(field, text)
         if mended is text:
             return F.lit(None).cast("string")
@@ -130,7 +140,6 @@ def repaired_letters(
     Corrected values are appended to the object. The last value of a key counts, so they take
     effect while the sender's own text stays visible in a letter that fails again.
     """
-    allow_repeated_keys(letters.sparkSession)
     messages = letters.selectExpr(
         "original_topic AS topic",
         f"{REPLAY_PARTITION} AS msg_partition",
@@ -158,16 +167,20 @@ def repaired_letters(
 def replay(letters: DataFrame, store: EventStore, repair: Repair | None = None) -> DataFrame:
     """Ingest letters again under today's rules, and return the events that this recovered.
 
-    Letters that still fail enter the store's dead letters with their new reason.
+    The letters stay as they are. The store's ``replay_outcomes`` give those that still fail their
+    new reason.
     """
-    if "msg_partition" in letters.columns:
-        letters = letters.where(F.col("msg_partition") != REPLAY_PARTITION)
     messages = staged(repaired_letters(on_all_cores(letters), store.event_types, repair))
-    receipt = ingest_messages(messages.drop("repaired"), store)
+    with cached(check_for_store(messages.drop("repaired"), store)) as checked:
+        writes = [
+            partial(write_checked, checked.where("stage IS NULL"), store),
+            partial(store.add_replay_outcomes, checked),
+        ]
+        receipt, _ = side_by_side(store.spark, writes)
     reported = ("event_type", "event_timestamp", "policy_number", "customer_id")
 
     def added(kind: EventType) -> DataFrame:
-        events = store.events_added(kind, receipt.ingested_at)
+        events = store.events_added(kind, receipt.batches.get(kind.name))
         return events.selectExpr("source_offset AS msg_offset", "event_id", *reported)
 
     recovered = over_event_types(added, store.event_types)

@@ -1,7 +1,7 @@
 """Ingestion: validate and enrich messages, store each event once and keep every reject."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -30,11 +30,15 @@ _OUTCOME = """CASE
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one batch held. Deliveries are counted before repeats are removed."""
+    """What one batch held. Deliveries are counted before repeats are removed.
+
+    ``batches`` holds, by event type, the table's batch with the events that were new.
+    """
 
     ingested_at: datetime
     processed: int
     errors: int
+    batches: Mapping[str, int | None]
 
 
 def write_checked(
@@ -49,18 +53,19 @@ def write_checked(
     now = datetime.now(UTC)
     store.create()
 
-    def add_events(kind: EventType, count: int) -> None:
+    def add_events(kind: EventType, count: int) -> int | None:
         events = checked.where(f"{kind.name} IS NOT NULL").selectExpr(
             f"{kind.name}.*", "msg_partition AS source_partition", "msg_offset AS source_offset"
         )
-        store.add_events(kind, events, now, precedence, count)
+        return store.add_events(kind, events, now, precedence, count)
 
-    writes = [partial(add_events, kind, n) for kind, n in zip(store.event_types, valid) if n]
+    present = {kind: count for kind, count in zip(store.event_types, valid) if count}
+    writes = [partial(add_events, *entry) for entry in present.items()]
     if errors:
         writes.append(partial(store.add_dead_letters, checked.where("stage IS NOT NULL"), errors))
-    side_by_side(store.spark, writes)
+    batches = {kind.name: batch for kind, batch in zip(present, side_by_side(store.spark, writes))}
     _log.info("batch written to %s: processed=%d errors=%d", store.root, sum(valid), errors)
-    return Receipt(now, sum(valid), errors)
+    return Receipt(now, sum(valid), errors, batches)
 
 
 def check_for_store(messages: DataFrame, store: EventStore) -> DataFrame:
@@ -107,7 +112,7 @@ def ingest_with_outcomes(
         judged = staged(checked.select(*MESSAGE_ID, "stage", event_id.alias("event_id")).distinct())
 
     def added(kind: EventType) -> DataFrame:
-        events = store.events_added(kind, receipt.ingested_at)
+        events = store.events_added(kind, receipt.batches.get(kind.name))
         return events.select(F.lit(kind.topic).alias("topic"), "event_id", *SOURCE_POSITION)
 
     def report(rows: DataFrame, outcome: str) -> DataFrame:

@@ -27,10 +27,18 @@ def load_product_feed(store: EventStore, feed: DataFrame) -> None:
     store.add_products(feed.fillna({"is_active": True}), first_by=["feed_seq"])
 
 
-def set_up_store(store: EventStore, products: DataFrame, feed: DataFrame | None = None) -> None:
-    """Create the tables and load a product list, then its feed. Safe to repeat."""
+def set_up_store(
+    store: EventStore, products: DataFrame | None = None, feed: DataFrame | None = None
+) -> None:
+    """Create the tables and load a product list, then its feed. Safe to repeat.
+
+    Without a list, a store that has no products yet gets the standard ones.
+    """
     store.create()
-    store.add_products(products)
+    if products is not None:
+        store.add_products(products)
+    elif store.products().isEmpty():
+        store.add_products(standard_products(store.spark))
     if feed is not None:
         load_product_feed(store, feed)
 

@@ -16,6 +16,7 @@ from policylake.plans.ingestion.ingest import ingest_messages, new_store
 from policylake.sources import schemas
 from policylake.sources.dataset import Dataset, over_event_types
 from policylake.sources.folders import work_folder
+from policylake.sources.journal import JournalTable
 from policylake.sources.messages import read_messages, write_messages
 from policylake.sources.store import EventStore
 from policylake.sources.tables import AppendTable
@@ -44,10 +45,11 @@ def publish(spark: SparkSession, outbox_root: str, destination: str) -> None:
     write_messages(messages, destination)
 
 
-def quarantine_table(target: Dataset, kind: EventType) -> AppendTable:
+def quarantine_table(target: Dataset, kind: EventType) -> JournalTable:
     """The table of whole outbox rows that failed their checks, with the findings."""
     schema = f"{schemas.outbox(kind)}, rule_errors string, unfit_columns string"
-    return AppendTable(target.spark, target.path(f"{kind.name}_quarantine"), schema, ["outbox_seq"])
+    path = target.path(f"{kind.name}_quarantine")
+    return JournalTable(target.spark, path, schema, ["outbox_seq"])
 
 
 def screen_outboxes(spark: SparkSession, outbox_root: str, target_root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from policylake.events import CLAIM, EVENT_TYPES, POLICY, PREMIUM, EventType
 from policylake.sources import schemas
+from policylake.sources.journal import JournalTable, is_journal
 
 # The columns that policy, claim and premium events have in common.
 _SHARED_COLUMNS = (
@@ -28,7 +29,7 @@ def over_event_types(
 
 
 class Dataset:
-    """The tables under one root folder, read under their fixed schemas."""
+    """The tables under one root folder, which may be a store's, read under their fixed schemas."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -77,4 +78,6 @@ class Dataset:
         return self._read("topic_messages", schemas.MESSAGES)
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        if is_journal(self.spark, self.path(table)):
+            return JournalTable(self.spark, self.path(table), schema).read()
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -18,7 +18,7 @@ _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,6 +36,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    return {status.getPath().toString(): status.getLen() for status in _matches(spark, pattern)}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):
@@ -49,17 +53,52 @@ def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+    """Write a small file."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location)) as stream:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
 
+class Draft:
+    """A new hidden folder for a ``with`` block, which deletes it unless it has been published."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark, self._name = spark, f".draft-{uuid.uuid4().hex}"
+        self._published = False
+        self.path = f"{parent}/{self._name}"
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        if not self._published:
+            self.delete()
+
+    def publish(self, target: str) -> bool:
+        """Rename the folder, which must hold something. False if ``target`` is taken first."""
+        if exists(self._spark, target):
+            return False
+        move_folder(self._spark, self.path, target)
+        # If the target has appeared meanwhile, the draft now lies inside it, still hidden.
+        self._published = not exists(self._spark, inside := f"{target}/{self._name}")
+        self.path = target if self._published else inside
+        return self._published
+
+    def delete(self) -> None:
+        _delete_own_folder(self._spark, self.path)
+
+
 @cache
 def _own_temporary_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="policylake-", ignore_cleanup_errors=True)

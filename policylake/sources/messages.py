@@ -16,6 +16,7 @@ from policylake.sources.tables import AppendTable, with_empty_names_restored
 KAFKA_PREFIX = "kafka://"
 KAFKA_FORMAT = "kafka"
 
+_MAX_NAMED_DAYS = 1_000
 # Archiving a small batch costs time per folder rather than per byte, so it pays to spread it.
 _SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
@@ -29,14 +30,14 @@ def read_messages(
 ) -> DataFrame:
     """Read a Parquet location, or ``kafka://<brokers>``, from its earliest message.
 
-    ``topics`` is the Kafka subscription; a Parquet location is read whole. ``options`` go to the
-    Spark source, for example ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
+    ``topics`` is the Kafka subscription, all topics unless given; a Parquet location is read whole.
+    ``options`` go to the Spark source, such as ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
     """
     reader = spark.readStream if streaming else spark.read
     if source.startswith(KAFKA_PREFIX):
         subscription = {
             "kafka.bootstrap.servers": source.removeprefix(KAFKA_PREFIX),
-            "subscribe": ",".join(topics),
+            **({"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}),
             "startingOffsets": "earliest",
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
@@ -91,6 +92,7 @@ def write_messages(messages: DataFrame, destination: str) -> None:
         key=schemas.MESSAGE_ID,
         folders=["topic"],
         sort_by=["msg_partition", "msg_offset"],
+        rising="msg_offset",
     ).append_new(messages)
 
 
@@ -117,10 +119,15 @@ class MessageArchive:
             return self._table.read()
 
     def add(self, messages: DataFrame) -> None:
-        """Archive the new messages. A copy has the same day, so only these days are searched."""
+        """Archive the new messages. A copy has the same day, so only these days are searched.
+
+        The days come from the senders' clocks, so a batch can have too many to name.
+        """
         dated = messages.withColumn("sent_date", utc_date("sent_at"))
-        days = dated.agg(F.collect_set(F.col("sent_date").cast("string"))).first()[0]
+        found = dated.selectExpr("string(sent_date)").distinct().take(_MAX_NAMED_DAYS)
+        days = [day for (day,) in found]
         if days:
-            same_days = f"topic=*/sent_date={{{','.join(days)}}}"
+            named = len(days) < _MAX_NAMED_DAYS
+            same_days = f"topic=*/sent_date={{{','.join(days)}}}" if named else ""
             with unless_configured(messages.sparkSession, _SMALL_WRITE_TASKS):
                 self._table.append_new(dated, first_by=["sent_at"], within=same_days)

@@ -19,6 +19,11 @@ DEAD_LETTERS = (
 STORED_DEAD_LETTERS = (
     f"{DEAD_LETTERS}, msg_partition int, msg_offset bigint, stage string, detail string"
 )
+REPLAY_OUTCOMES = (
+    "letter_id bigint, original_topic string, stage string, detail string, reason string,"
+    " raw string, replayed_at timestamp"
+)
+WRITE_FAILURES = "failed_at timestamp, batch bigint, attempt int, error string"
 
 
 def outbox(kind: EventType) -> str:

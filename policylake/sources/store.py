@@ -1,10 +1,13 @@
 """The event store: append-only raw tables, the dead letters and the product list.
 
-A raw table has a folder per year of event time. Inside it, files are clustered by month and sorted
-by time, so a time range skips other years by name and other months by their statistics. A folder
-per month would make every micro-batch write dozens of tiny files, as events come years late.
+Every table is a journal, so consumers, backfills, replays and compaction may all run at once.
+A raw table has a folder per year of event time, with files sorted by time, so a time range skips
+other years by name and other months by their statistics. A folder per month would make every
+micro-batch write dozens of tiny files, as events come years late.
 """
 
+import json
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -15,10 +18,13 @@ from pyspark.sql import functions as F
 from policylake.concurrency import side_by_side
 from policylake.events import EVENT_TYPES, EventType
 from policylake.functions.utc import utc_date, utc_month
+from policylake.operators.keyed import last_per_key
 from policylake.operators.validation import enrich
 from policylake.sources import schemas
 from policylake.sources.dataset import Dataset
-from policylake.sources.tables import AppendTable, empty_table
+from policylake.sources.folders import exists, write_file
+from policylake.sources.journal import TARGET_FILE_BYTES, JournalTable
+from policylake.sources.tables import empty_table
 
 # Of several valid events with one id in a batch, the first in this order is stored.
 SOURCE_POSITION = ("source_partition", "source_offset")
@@ -26,6 +32,14 @@ SOURCE_POSITION = ("source_partition", "source_offset")
 BACKFILL_PARTITION = -1
 REPLAY_PARTITION = -2
 
+_VERDICT = (
+    "topic AS original_topic",
+    "stage",
+    "detail",
+    "stage || ': ' || coalesce(detail, 'not one JSON object in UTF-8') AS reason",
+    "make_valid_utf8(CAST(msg_value AS STRING)) AS raw",
+)
+
 
 class EventStore(Dataset):
     """A dataset that this library writes. Tables read as empty until their first write."""
@@ -36,24 +50,48 @@ class EventStore(Dataset):
         super().__init__(spark, root)
         self.event_types = tuple(event_types)
         self.topics = [kind.topic for kind in event_types]
-        self._products = AppendTable(
+        self._products = JournalTable(
             spark, self.path("dim_product"), schemas.PRODUCTS, key=["product_code"]
         )
-        self._letters = AppendTable(
+        self.letter_table = JournalTable(
             spark,
             self.path("dead_letter_events"),
             schemas.STORED_DEAD_LETTERS,
             key=["original_topic", "msg_partition", "msg_offset"],
             serial="letter_id",
         )
+        self._replays = JournalTable(spark, self.path("replay_outcomes"), schemas.REPLAY_OUTCOMES)
+
+    def table(self, kind: EventType) -> JournalTable:
+        return JournalTable(
+            self.spark,
+            self.path(kind.table),
+            schemas.stored_events(kind),
+            key=["event_id"],
+            folder_by="event_year",
+            sort_by=["event_timestamp"],
+            serial="id",
+        )
+
+    def report_tables(self) -> dict[str, JournalTable]:
+        """The raw tables and the product list, by name."""
+        raw = {kind.table: self.table(kind) for kind in (*EVENT_TYPES, *self.event_types)}
+        return raw | {"dim_product": self._products}
 
     def create(self) -> None:
         """Create the tables that are absent."""
-        for table in (*map(self._table, self.event_types), self._products, self._letters):
+        for table in (*map(self.table, self.event_types), self._products, self.letter_table):
             table.create()
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge small files. The old ones stay on disk; ``replaced_folders`` names them."""
+        side_by_side(self.spark, (partial(table.compact, target_bytes) for table in self._tables()))
+
+    def replaced_folders(self) -> list[str]:
+        return [folder for table in self._tables() for folder in table.replaced_folders()]
+
     def events(self, kind: EventType) -> DataFrame:
-        return self._table(kind).read()
+        return self.table(kind).read()
 
     def events_between(
         self, kind: EventType, since: datetime | None = None, until: datetime | None = None
@@ -69,39 +107,52 @@ class EventStore(Dataset):
             events = events.where((time < until) & (month <= last) & (year <= last.year))
         return events
 
-    def events_added(self, kind: EventType, ingested_at: datetime) -> DataFrame:
-        """The events that one batch stored."""
-        return self.events(kind).where(F.col("ingested_at") == ingested_at)
+    def events_added(self, kind: EventType, batch: int | None) -> DataFrame:
+        """The events that one batch stored, from its own files."""
+        first, last = (0, -1) if batch is None else (batch, batch)
+        return self.table(kind).added(first, last).drop("batch")
 
     def products(self) -> DataFrame:
         return self._products.read()
 
     def dead_letters(self) -> DataFrame:
-        return self._letters.read()
+        return self.letter_table.read()
+
+    def replay_outcomes(self) -> DataFrame:
+        """Each replayed letter as its latest replay judged it. A valid one has no ``stage``."""
+        return last_per_key(self._replays.read(), ["original_topic", "letter_id"], ["replayed_at"])
+
+    def write_failures(self) -> DataFrame:
+        """Each failed attempt to write a batch."""
+        if not exists(self.spark, folder := f"{self.root}/write_failures"):
+            return empty_table(self.spark, schemas.WRITE_FAILURES)
+        return self.spark.read.schema(schemas.WRITE_FAILURES).json(folder)
 
     def follow_events(self, kind: EventType) -> DataFrame:
         """A stream of the events stored by now and from now on."""
-        return self._table(kind).follow()
+        return self.table(kind).follow()
 
     def follow_dead_letters(self) -> DataFrame:
-        return self._letters.follow()
+        return self.letter_table.follow()
 
-    def import_history(self, source: Dataset) -> None:
-        """Start from other raw tables, enriched, with their row ids and ingestion times."""
+    def import_events(self, kind: EventType, events: DataFrame) -> None:
+        """Take in rows of another raw table, enriched, with their row ids and ingestion times."""
+        positions = empty_table(self.spark, "source_partition int, source_offset bigint")
+        placed = events.unionByName(positions, allowMissingColumns=True)
+        self.table(kind).append_new(_with_calendar(enrich(placed, kind)))
 
-        def copy(kind: EventType) -> None:
-            positions = empty_table(self.spark, "source_partition int, source_offset bigint")
-            events = source.events(kind).unionByName(positions, allowMissingColumns=True)
-            self._table(kind).append_new(_with_calendar(enrich(events, kind)))
-
-        side_by_side(self.spark, (partial(copy, kind) for kind in self.event_types))
+    def import_history(self, source: Dataset) -> None:
+        """Start from other raw tables."""
+        imports = (partial(self.import_events, k, source.events(k)) for k in self.event_types)
+        side_by_side(self.spark, imports)
 
     def copy_to(self, root: str) -> "EventStore":
-        """Copy events, products and letters into another store, which merges small files."""
+        """Copy events, products and letters into another store, as one batch each."""
         target = EventStore(self.spark, root, self.event_types)
         target.import_history(self)
         target._products.append_new(self.products())
-        target._letters.append_new(self.dead_letters())
+        target.letter_table.append_new(self.dead_letters())
+        target._replays.append_new(self.replay_outcomes())
         return target
 
     def add_events(
@@ -111,40 +162,38 @@ class EventStore(Dataset):
         ingested_at: datetime,
         precedence: Sequence[str] = SOURCE_POSITION,
         row_count: int | None = None,
-    ) -> None:
-        """Append valid events, which carry their source position, unless their id is stored."""
+    ) -> int | None:
+        """Append valid events, which carry their source position, unless their id is stored.
+
+        Gives the number of the batch that holds the new ones, for ``events_added``.
+        """
         stamped = events.withColumn("ingested_at", F.lit(ingested_at))
-        self._table(kind).append_new(_with_calendar(stamped), precedence, row_count=row_count)
+        return self.table(kind).append_new(_with_calendar(stamped), precedence, row_count)
 
     def add_dead_letters(self, rejects: DataFrame, row_count: int | None = None) -> None:
         """Append one letter for each checked and rejected message that has none yet."""
         letters = rejects.selectExpr(
-            "topic AS original_topic",
-            "msg_partition",
-            "msg_offset",
-            "stage",
-            "detail",
-            "stage || ': ' || coalesce(detail, 'not one JSON object in UTF-8') AS reason",
-            "make_valid_utf8(CAST(msg_value AS STRING)) AS raw",
-            "current_timestamp() AS rejected_at",
+            *_VERDICT, "msg_partition", "msg_offset", "current_timestamp() AS rejected_at"
         )
-        self._letters.append_new(letters, first_by=["rejected_at"], row_count=row_count)
+        self.letter_table.append_new(letters, ["rejected_at"], row_count)
+
+    def add_replay_outcomes(self, checked: DataFrame) -> None:
+        """Record the verdicts on replayed letters, whose offsets are their letter ids."""
+        self._replays.append_new(
+            checked.selectExpr(*_VERDICT, "msg_offset AS letter_id", "now() AS replayed_at")
+        )
+
+    def add_write_failure(self, batch: int, attempt: int, error: Exception) -> None:
+        now = datetime.now(UTC).isoformat()
+        line = json.dumps({"failed_at": now, "batch": batch, "attempt": attempt, "error": str(error)})
+        write_file(self.spark, f"{self.root}/write_failures/{uuid.uuid4().hex}.json", line.encode())
 
     def add_products(self, products: DataFrame, first_by: Sequence[str] | None = None) -> None:
         """Append the products whose code is not listed; of repeated codes, the first."""
         self._products.append_new(products, first_by)
 
-    def _table(self, kind: EventType) -> AppendTable:
-        return AppendTable(
-            self.spark,
-            self.path(kind.table),
-            schemas.stored_events(kind),
-            key=["event_id"],
-            folders=["event_year"],
-            cluster_by=["event_month"],
-            sort_by=["event_timestamp"],
-            serial="id",
-        )
+    def _tables(self) -> list[JournalTable]:
+        return [*self.report_tables().values(), self.letter_table, self._replays]
 
 
 def _with_calendar(events: DataFrame) -> DataFrame:

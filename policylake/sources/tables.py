@@ -1,23 +1,22 @@
-"""The two ways in which jobs write Parquet: append once per key, and upsert.
+"""Parquet tables with one writer each: plain ones that take each key once, and upsert tables.
 
-Neither rewrites or removes a file, so a job that fails is simply run again. Parquet has no
-transactions: each table must have one writer at a time.
+Neither changes a file that is in use, so a job that fails is simply run again.
 """
 
-import re
 import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.operators.keyed import first_per_key, last_per_key
-from policylake.operators.overlap import stored_keys_near
+from policylake.operators.overlap import MAX_BROADCAST_ROWS, stored_keys_near
 from policylake.operators.skew import salted_join
-from policylake.sources.folders import exists, make_folder, matching_paths
+from policylake.sources.folders import Draft, exists, matching_paths
 
 _NOT_HIDDEN = "[^_.]*"
+_BUCKETS = 4_096
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -43,11 +42,11 @@ def _appender(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table whose rows never change and that holds each key once.
+    """A plain folder, for any Parquet reader, whose rows never change and hold each key once.
 
     Rows go into ``folders`` by those columns. Rows that agree on ``cluster_by`` are brought into
     the same files, and each file is sorted by ``sort_by``, so that statistics let readers skip it.
-    Rows that lack the ``serial`` column are numbered, with gaps, above all stored ones.
+    Stored keys are searched only within the new rows' range of the key column ``rising``.
     """
 
     spark: SparkSession
@@ -57,10 +56,7 @@ class AppendTable:
     folders: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    serial: str | None = None
-
-    def create(self) -> None:
-        make_folder(self.spark, self.path)
+    rising: str | None = None
 
     def read(self, within: str = "") -> DataFrame:
         """The rows stored by now, or only those in the folders that match the glob ``within``."""
@@ -69,28 +65,20 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return with_empty_names_restored(reader.parquet(f"{self.path}/{within}"), self.folders)
 
-    def follow(self) -> DataFrame:
-        """A stream of the rows stored by now and from now on."""
-        self.create()
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
     def append_new(
-        self,
-        rows: DataFrame,
-        first_by: Sequence[str] | None = None,
-        within: str = "",
-        row_count: int | None = None,
+        self, rows: DataFrame, first_by: Sequence[str] | None = None, within: str = ""
     ) -> None:
         """Append the rows whose key the table lacks.
 
         Where ``rows`` can repeat a key, ``first_by`` is the order in which the first one wins.
-        ``within`` narrows the search to the folders in which these keys can be. ``row_count``
-        saves counting the rows again.
+        ``within`` narrows the search to the folders in which these keys can be.
         """
         stored = self.read(within)
         new = rows if first_by is None else first_per_key(rows, self.key, first_by)
         if self._is_written(within):
-            row_count = rows.count() if row_count is None else row_count
+            place = F.col(self.rising) if self.rising else F.lit(0)
+            row_count, first, last = rows.agg(F.count("*"), F.min(place), F.max(place)).first()
+            stored = stored.where(place.between(first, last))
             seen = stored_keys_near(rows, row_count, stored, self.key)
             new = new.join(seen, list(self.key), "left_anti")
         if self.cluster_by:
@@ -98,84 +86,110 @@ class AppendTable:
             new = new.hint("rebalance", *self.cluster_by)
         if self.sort_by:
             new = new.sortWithinPartitions(*self.folders, *self.sort_by)
-        if self.serial and self.serial not in rows.columns:
-            new = new.withColumn(self.serial, self._next_serials(stored))
         _appender(new.select(*stored.columns)).partitionBy(*self.folders).parquet(self.path)
 
     def _is_written(self, within: str) -> bool:
         return exists(self.spark, f"{self.path}/{within or _NOT_HIDDEN}")
 
-    def _next_serials(self, stored: DataFrame) -> Column:
-        highest = F.coalesce(stored.agg(F.max(self.serial)).scalar(), F.lit(0))
-        return highest + 1 + F.monotonically_increasing_id()
-
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one current row per key, written as numbered versions of changed rows.
 
-    A version counts once its write has completed, and writing it again does nothing, which is what
-    a micro-batch needs. Every ``snapshot_every``-th version holds the whole table, so readers never
-    merge more versions than that, and older ones may be expired.
+    A version appears whole, and writing it again does nothing, which is what a micro-batch needs.
+    Every ``snapshot_every``-th version takes in those since the last such, every
+    ``snapshot_every``-th of these does the same, and so on. So readers merge few versions, and a
+    row is rewritten only a few times. These large versions, and the first, are laid out by a hash
+    of ``bucket_by``, the whole key unless given, so that a lookup reads only the buckets it needs.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    bucket_by: Sequence[str] | None = None
     snapshot_every: int = 32
+    _written: dict[int, Draft] = field(default_factory=dict, init=False, compare=False)
 
     def versions(self) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", path)[1]) for path in markers)
+        folders = matching_paths(self.spark, f"{self.path}/version=*")
+        return sorted(int(path.rpartition("=")[2]) for path in folders)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those current ``before`` a version.
 
-        ``matching`` holds wanted values of some key columns. It is applied before versions are
-        merged, so that the rest of the table is not shuffled.
+        ``matching`` holds wanted values of the ``bucket_by`` columns. It is applied before versions
+        are merged, so that the rest of the table is neither read nor shuffled.
         """
-        log = self._log(before)
-        if matching is not None:
+        versions = self._in_use(before)
+        log = self._read_versions(versions)
+        if versions and matching is not None:
             log = self._having(log, matching).select(*log.columns)
-        return self._merged(log).where("live").drop("live", "version")
+        return self._merged(log).where("live").drop("live", "bucket", "version")
 
     def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
         """The current rows that meet a condition, merging only the keys that have ever met it."""
-        candidates = self._log(before).where(condition).select(*self.key)
+        candidates = self._read_versions(self._in_use(before)).where(condition).select(*self.key)
         return self.read(before, matching=candidates).where(condition)
 
-    def changed_keys(self, version: int) -> DataFrame:
-        """The keys that a completed version wrote or removed; a snapshot lists all keys."""
-        return self._read_versions([version]).select(*self.key)
-
     def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> None:
         """Write ``rows``, and remove the keys of ``replacing`` that are not among them."""
-        if exists(self.spark, f"{self.path}/version={version}/_SUCCESS"):
+        if exists(self.spark, folder := f"{self.path}/version={version}"):
             return
         changes = rows.withColumn("live", F.lit(True))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(False).alias("live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if version and version % self.snapshot_every == 0:
-            whole = self._merged(self._log(version)).where("live")
-            changes = changes.withColumn("version", F.lit(version))
-            changes = self._merged(whole.unionByName(changes)).drop("version")
-        _appender(changes).parquet(f"{self.path}/version={version}")
+        changes = changes.withColumn("bucket", self._bucket())
+        first = self._first_held_by(version)
+        if first < version:
+            in_use = self._in_use(version)
+            self._expire(in_use)
+            earlier = self._read_versions([number for number in in_use if number >= first])
+            changes = earlier.unionByName(changes.withColumn("version", F.lit(version)))
+            changes = self._merged(changes).where(F.col("live") | F.lit(first > 0)).drop("version")
+        if first < version or not version:
+            changes = changes.repartitionByRange("bucket", *self.key).sortWithinPartitions("bucket")
+        with Draft(self.spark, self.path) as draft:
+            changes.write.parquet(draft.path)
+            if draft.publish(folder):
+                self._written[version] = draft
+
+    def _expire(self, in_use: Sequence[int]) -> None:
+        """Delete what this object wrote and an earlier merge took in, a whole cycle ago."""
+        for version in self._written.keys() - set(in_use):
+            self._written.pop(version).delete()
+
+    def _bucket(self) -> Column:
+        columns = self.key if self.bucket_by is None else self.bucket_by
+        types = dict(empty_table(self.spark, self.schema).dtypes)
+        return F.pmod(F.hash(F.lit(0), *(F.col(c).cast(types[c]) for c in columns)), _BUCKETS)
 
     def _having(self, log: DataFrame, wanted: DataFrame) -> DataFrame:
-        if len(wanted.columns) == len(self.key):
-            return log.join(wanted, wanted.columns, "left_semi")
+        count, buckets = wanted.agg(F.count("*"), F.collect_set(self._bucket())).first()
+        if 2 * len(buckets) < _BUCKETS:
+            log = log.where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        if count <= MAX_BROADCAST_ROWS:
+            return log.join(F.broadcast(wanted), wanted.columns, "left_semi")
         # Any number of rows can share a part of the key.
         return salted_join(log, wanted, wanted.columns, "left_semi")
 
-    def _log(self, before: int | None) -> DataFrame:
-        versions = [v for v in self.versions() if before is None or v < before]
-        snapshot = max((v for v in versions if v % self.snapshot_every == 0), default=0)
-        return self._read_versions([v for v in versions if v >= snapshot])
+    def _first_held_by(self, version: int) -> int:
+        span = 1
+        while version and version % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        return 0 if version == span > 1 else version - span + 1
+
+    def _in_use(self, before: int | None) -> list[int]:
+        in_use = []
+        for version in reversed(self.versions()):
+            if before is None or version < before:
+                in_use.append(version)
+                before = self._first_held_by(version)
+        return in_use
 
     def _read_versions(self, versions: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, live boolean, version bigint"
+        schema = f"{self.schema}, live boolean, bucket int, version bigint"
         if not versions:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)

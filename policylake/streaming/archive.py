@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import work_folder
 from policylake.sources.messages import MessageArchive
-from policylake.streaming.feeds import deliveries
+from policylake.streaming.feeds import message_stream
 from policylake.streaming.runtime import start_batches
 
 
@@ -36,7 +36,6 @@ def archive_manifest(archive: MessageArchive) -> DataFrame:
 def run_archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every message, unparsed, into folders by topic and day, and give the manifest."""
     archive = MessageArchive(spark, work_folder(spark, "archive"))
-    progress = work_folder(spark, "progress")
-    for stream in deliveries(Dataset(spark, data_dir).messages(), F.unix_seconds("sent_at")):
-        start_archive(stream, archive, progress).awaitTermination()
+    messages = message_stream(Dataset(spark, data_dir))
+    start_archive(messages, archive, work_folder(spark, "progress")).awaitTermination()
     return archive_manifest(archive)

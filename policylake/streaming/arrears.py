@@ -1,38 +1,36 @@
 """Streaming help for the collections team: payments matched to bills, and episodes of arrears."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from policylake import codes
+from policylake.concurrency import side_by_side
 from policylake.events import PREMIUM
 from policylake.functions.insurance import is_lapse_risk, is_type
 from policylake.functions.utc import plus_days, time_bucket
+from policylake.operators.skew import salted_join
 from policylake.plans.premiums.instalments import INSTALMENT
 from policylake.sources.dataset import Dataset
-from policylake.sources.folders import work_folder
+from policylake.sources.folders import cached
 from policylake.streaming.feeds import event_stream
 from policylake.streaming.maintained import MaintainedTable
-from policylake.streaming.runtime import start_stream
 
 # A payment belongs to a bill from this many days before it to this many days after it.
 PAID_EARLY_DAYS, PAID_LATE_DAYS = 10, 60
 EPISODE_GAP_DAYS = 30
 
-MATCHES = (
-    "due_event_id string, paid_event_id string, policy_number string, due_date date,"
-    " billed bigint, paid bigint"
-)
-
 
-def due_paid_matches(premiums: DataFrame) -> DataFrame:
-    """Every bill with every payment of its instalment in the allowed time, for a table or stream.
+def due_paid_matches(billing: DataFrame, paying: DataFrame, more_bills: bool = False) -> DataFrame:
+    """Every bill among some events with every payment, among others, that belongs to it.
 
-    The join key includes a span of time, so a bill meets only payments that are near it.
+    The join key includes a span of time, so a bill meets only payments that are near it. A hot
+    instalment's payments are salted over many tasks, or its bills where there are ``more_bills``.
     """
     span_days = PAID_EARLY_DAYS + PAID_LATE_DAYS
     bills = (
-        premiums.where(is_type(codes.PREMIUM_DUE))
+        billing.where(is_type(codes.PREMIUM_DUE))
         .select(
             *INSTALMENT,
             F.col("event_id").alias("due_event_id"),
@@ -43,27 +41,59 @@ def due_paid_matches(premiums: DataFrame) -> DataFrame:
         .withColumn("span", time_bucket(span_days, "opens"))
         .withColumn("span", F.expr("explode(array(span, span + 1))"))
     )
-    payments = premiums.where(is_type(codes.PREMIUM_PAID)).select(
+    payments = paying.where(is_type(codes.PREMIUM_PAID)).select(
         *INSTALMENT,
         time_bucket(span_days).alias("span"),
         F.col("event_id").alias("paid_event_id"),
         F.col("amount").alias("paid"),
         F.col("event_timestamp").alias("paid_at"),
     )
+    sides = (bills, payments) if more_bills else (payments, bills)
     return (
-        bills.join(payments, [*INSTALMENT, "span"])
+        salted_join(*sides, [*INSTALMENT, "span"])
         .where("paid_at BETWEEN opens AND closes")
         .select("due_event_id", "paid_event_id", *INSTALMENT, "billed", "paid")
     )
 
 
-def start_due_paid_matches(
-    premiums: DataFrame, table: str, progress: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each match to a Parquet table, exactly once, when its second side arrives."""
-    matches = due_paid_matches(premiums.where("due_date IS NOT NULL"))
-    writer = matches.writeStream.format("parquet").option("path", table)
-    return start_stream(premiums.sparkSession, writer, progress, interval)
+class DuePaidMatches(MaintainedTable):
+    """Each bill with each of its payments, added in the batch that brings the second of the two.
+
+    Bills and payments wait in a table that is laid out by instalment, so a batch reads only those
+    of the instalments that it names.
+    """
+
+    schema = (
+        "due_event_id string, paid_event_id string, policy_number string, due_date date,"
+        " billed bigint, paid bigint"
+    )
+    key = ("due_event_id", "paid_event_id")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._events = self._own_table(
+            "events",
+            "policy_number string, due_date date, event_id string, event_type string,"
+            " event_timestamp timestamp, amount bigint",
+            key=(*INSTALMENT, "event_id"),
+            bucket_by=INSTALMENT,
+        )
+
+    def changes(self, premiums: DataFrame) -> DataFrame:
+        wanted = is_type(codes.PREMIUM_DUE, codes.PREMIUM_PAID) & F.col("due_date").isNotNull()
+        return premiums.where(wanted).select(
+            *INSTALMENT, "event_id", "event_type", "event_timestamp", "amount"
+        )
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        with cached(self._events.read(number, batch.select(*INSTALMENT).distinct())) as earlier:
+            of_new_bills = due_paid_matches(batch, earlier.unionByName(batch))
+            matches = of_new_bills.union(due_paid_matches(earlier, batch, more_bills=True))
+            writes = [
+                partial(self.table.upsert, matches, number),
+                partial(self._events.upsert, batch, number),
+            ]
+            side_by_side(self.spark, writes)
 
 
 def merge_episodes(pieces: DataFrame) -> DataFrame:
@@ -106,6 +136,7 @@ class ArrearsEpisodes(MaintainedTable):
         " worst_days_overdue int, lapse_risk boolean"
     )
     key = ("customer_id", "started_at")
+    bucket_by = ("customer_id",)
 
     def changes(self, premiums: DataFrame) -> DataFrame:
         return premiums.where("days_overdue > 0").select(
@@ -125,9 +156,7 @@ class ArrearsEpisodes(MaintainedTable):
 
 def run_stream_due_paid_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium bills matched with their payments as both stream in, whichever comes first."""
-    premiums, table = event_stream(Dataset(spark, data_dir), PREMIUM), work_folder(spark, "matches")
-    start_due_paid_matches(premiums, table, work_folder(spark, "progress")).awaitTermination()
-    return spark.read.schema(MATCHES).parquet(table)
+    return DuePaidMatches.built_from(event_stream(Dataset(spark, data_dir), PREMIUM))
 
 
 def run_stream_arrears_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from policylake.functions.insurance import is_type
 from policylake.functions.utc import plus_days
 from policylake.operators.keyed import earliest_event
 from policylake.sources.dataset import Dataset
-from policylake.sources.tables import UpsertTable
 from policylake.streaming.feeds import event_stream
 from policylake.streaming.maintained import MaintainedTable
 
@@ -32,8 +31,8 @@ class OverdueClaimAlerts(MaintainedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._watched = UpsertTable(spark, f"{folder}/watched", self.schema, self.key)
-        self._clock = UpsertTable(spark, f"{folder}/clock", "micros bigint", key=())
+        self._watched = self._own_table("watched", self.schema, self.key)
+        self._clock = self._own_table("clock", "micros bigint", key=())
 
     def changes(self, claims: DataFrame) -> DataFrame:
         decision_time = F.when(is_type(*codes.CLAIM_DECISIONS), F.col("event_timestamp"))

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.events import EventType
+from policylake.operators.percentiles import quantile_band
 from policylake.sources import schemas
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import make_folder, matching_paths, move_folder, work_folder
+from policylake.sources.journal import is_journal
+from policylake.sources.store import EventStore
 
 BATCHES = 3
 
@@ -43,6 +46,8 @@ def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def event_stream(data: Dataset, kind: EventType) -> DataFrame:
+    if is_journal(data.spark, data.path(kind.table)):
+        return EventStore(data.spark, data.root).follow_events(kind)
     return stream_table(data.spark, data.path(kind.table), schemas.raw_events(kind))
 
 
@@ -50,20 +55,32 @@ def message_stream(data: Dataset) -> DataFrame:
     return stream_table(data.spark, data.messages_path, schemas.MESSAGES)
 
 
-def deliveries(rows: DataFrame, position: Column, batches: int = BATCHES) -> Iterator[DataFrame]:
-    """Deliver ``rows`` to one stream by rising ``position``, yielding it after each delivery."""
-    spark = rows.sparkSession
-    shares = [number / batches for number in range(1, batches)]
-    row_count, bounds = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
-    delivery = sum(((position > bound).cast("int") for bound in bounds or ()), F.lit(0))
-    folder = work_folder(spark, "feed")
-    numbered = _split_writer(rows.withColumn("delivery", delivery), row_count, batches)
-    numbered.partitionBy("delivery").parquet(f"{folder}/waiting")
-
-    make_folder(spark, f"{folder}/inbox")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    stream = reader.parquet(f"{folder}/inbox")
-    for number in range(batches):
-        for waiting in matching_paths(spark, f"{folder}/waiting/delivery={number}"):
-            move_folder(spark, waiting, f"{folder}/inbox/{number}")
-        yield stream
+class Inbox:
+    """A source, under ``path``, that receives the rows of one ``delivery`` number at a time.
+
+    It costs a copy of the rows, so it is only for jobs whose result depends on their order.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column) -> None:
+        self._spark, self._folder = rows.sparkSession, work_folder(rows.sparkSession, "feed")
+        numbered = _split_writer(rows.withColumn("delivery", delivery), rows.count(), BATCHES)
+        numbered.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        make_folder(self._spark, f"{self._folder}/inbox")
+        self.path = f"{self._folder}/inbox/*"
+
+    def deliver(self, number: int) -> None:
+        for waiting in matching_paths(self._spark, f"{self._folder}/waiting/delivery={number}"):
+            move_folder(self._spark, waiting, f"{self._folder}/inbox/{number}")
+
+
+def filling_inbox(rows: DataFrame, delivery: Column) -> Iterator[str]:
+    """The path of an inbox, after each of ``BATCHES`` deliveries."""
+    inbox = Inbox(rows, delivery)
+    for number in range(BATCHES):
+        inbox.deliver(number)
+        yield inbox.path
+
+
+def topic_order_band(messages: DataFrame) -> Column:
+    """Delivery numbers that rise with the partition, and within it with the offset."""
+    return quantile_band(messages, F.expr("msg_partition * pow(2, 64) + msg_offset"), BATCHES)

@@ -4,13 +4,16 @@ Events are unique because the store refuses ids that it holds, not because the s
 them. So there is no state to expire, and losing the saved progress only costs time.
 """
 
-from collections.abc import Callable
+import logging
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from policylake.events import PREMIUM
+from policylake.events import EVENT_TYPES, PREMIUM, EventType
 from policylake.operators.validation import on_topic
 from policylake.plans.dashboards.views import expose_view
 from policylake.plans.ingestion.dead_letters import letter_messages
@@ -20,25 +23,69 @@ from policylake.sources.folders import work_folder
 from policylake.sources.messages import read_messages, write_messages
 from policylake.sources.schemas import MESSAGES
 from policylake.sources.store import EventStore
-from policylake.streaming.feeds import deliveries, in_batches
+from policylake.streaming.feeds import filling_inbox, in_batches, topic_order_band
 from policylake.streaming.runtime import start_batches
 
+_log = logging.getLogger(__name__)
+
+# It gets a checked batch once that is stored, its number, and the seconds that the work took.
+AfterBatch = Callable[[DataFrame, int, float], object]
+
+
+@dataclass(frozen=True)
+class Retry:
+    """How often a batch's write is attempted, without end unless given, and the pause between."""
+
+    attempts: int | None = None
+    pause_seconds: float = 2.0
+
+
+# For jobs that someone is waiting for.
+FEW_ATTEMPTS = Retry(attempts=3)
+
 
 def start_ingest(
     messages: DataFrame,
     store: EventStore,
     progress: str,
     interval: str | None = None,
-    after_batch: Callable[[DataFrame, int], object] | None = None,
+    after_batch: AfterBatch | None = None,
+    retry: Retry = Retry(attempts=1),
 ) -> StreamingQuery:
-    """Ingest a stream of messages. ``after_batch`` sees each checked batch once it is stored."""
+    """Ingest a stream of messages. Each failed attempt is noted in the store's ``write_failures``."""
+    query = None
+
+    def is_stopped() -> bool:
+        return query is not None and not query.isActive
 
     def write(checked: DataFrame, number: int) -> None:
-        write_checked(checked, store)
+        started = time.monotonic()
+        for attempt in count(1):
+            try:
+                write_checked(checked, store)
+                break
+            except Exception as error:
+                if is_stopped():
+                    raise
+                _note_failure(store, number, attempt, error)
+                if attempt == retry.attempts:
+                    raise
+                time.sleep(retry.pause_seconds)
+                if is_stopped():
+                    raise
         if after_batch:
-            after_batch(checked, number)
+            after_batch(checked, number, time.monotonic() - started)
+
+    query = start_batches(check_for_store(messages, store), write, progress, interval)
+    return query
+
 
-    return start_batches(check_for_store(messages, store), write, progress, interval)
+def _note_failure(store: EventStore, number: int, attempt: int, error: Exception) -> None:
+    _log.warning("attempt %d to write batch %d failed: %s", attempt, number, error)
+    try:
+        store.add_write_failure(number, attempt, error)
+    except Exception:
+        _log.exception("the store could not take a note of the failure either")
 
 
 def ingest_continuously(
@@ -47,12 +94,14 @@ def ingest_continuously(
     store_root: str,
     progress: str,
     interval: str | None = None,
+    event_types: Sequence[EventType] = EVENT_TYPES,
+    retry: Retry = Retry(),
     **source_options: str | int,
 ) -> StreamingQuery:
     """Follow a folder of messages, or Kafka, from the saved progress or else from its start."""
-    store = EventStore(spark, store_root)
+    store = EventStore(spark, store_root, event_types)
     messages = read_messages(spark, source, store.topics, streaming=True, **source_options)
-    return start_ingest(messages, store, progress, interval)
+    return start_ingest(messages, store, progress, interval, retry=retry)
 
 
 def start_letter_topic(
@@ -90,8 +139,9 @@ def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all topics into an empty store, and list what it holds at the end."""
     store, progress = new_store(spark), work_folder(spark, "progress")
     source, files = in_batches(spark, Dataset(spark, data_dir).messages_path, MESSAGES)
-    query = ingest_continuously(spark, source, store.root, progress, maxFilesPerTrigger=files)
-    query.awaitTermination()
+    ingest_continuously(
+        spark, source, store.root, progress, retry=FEW_ATTEMPTS, maxFilesPerTrigger=files
+    ).awaitTermination()
     return store_contents(store)
 
 
@@ -101,9 +151,9 @@ def run_stream_late_events_fresh_views(spark: SparkSession, data_dir: str) -> Da
     store, progress = new_store(spark, [PREMIUM], history=data), work_folder(spark, "progress")
     expose_view(store, view)
     messages = data.messages().where(on_topic(PREMIUM))
-    partition_by_partition = F.expr("msg_partition * pow(2, 64) + msg_offset")
-    for stream in deliveries(messages, partition_by_partition):
+    for inbox in filling_inbox(messages, topic_order_band(messages)):
+        stream = read_messages(spark, inbox, streaming=True)
         start_ingest(
-            stream, store, progress, after_batch=lambda checked, number: expose_view(store, view)
+            stream, store, progress, after_batch=lambda *batch: expose_view(store, view)
         ).awaitTermination()
     return spark.table(view)

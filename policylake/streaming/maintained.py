@@ -19,11 +19,19 @@ class MaintainedTable:
 
     schema: str
     key: Sequence[str]
+    bucket_by: Sequence[str] | None = None
+    snapshot_every = 32
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.table = UpsertTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = self._own_table("table", self.schema, self.key, self.bucket_by)
+
+    def _own_table(
+        self, name: str, schema: str, key: Sequence[str], bucket_by: Sequence[str] | None = None
+    ) -> UpsertTable:
+        path = f"{self.folder}/{name}"
+        return UpsertTable(self.spark, path, schema, key, bucket_by, self.snapshot_every)
 
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches ``apply`` receives."""

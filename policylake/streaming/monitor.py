@@ -1,10 +1,7 @@
 """Watching ingestion while it runs: its pace, its lag and bursts of bad messages."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from policylake.events import EVENT_TYPES
 from policylake.operators.validation import check_messages, on_topic
@@ -12,9 +9,8 @@ from policylake.plans.ingestion.ingest import new_store
 from policylake.plans.monitoring.topics import PARTITION
 from policylake.sources.dataset import Dataset
 from policylake.sources.folders import work_folder
-from policylake.sources.store import EventStore
 from policylake.sources.tables import UpsertTable
-from policylake.streaming.feeds import deliveries, message_stream
+from policylake.streaming.feeds import message_stream
 from policylake.streaming.ingest import start_ingest
 from policylake.streaming.maintained import MaintainedTable
 
@@ -48,7 +44,7 @@ class RejectRates(MaintainedTable):
 
 
 class IngestMonitor:
-    """Ingestion that logs each batch to a table, which any session can report on meanwhile."""
+    """A table that logs each batch of ingestion, which any session can report on meanwhile."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._log = UpsertTable(
@@ -59,32 +55,26 @@ class IngestMonitor:
             key=("batch_id", *PARTITION),
         )
 
-    def start_ingest(
-        self, messages: DataFrame, store: EventStore, progress: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """A batch's seconds run from the end of the one before, so they include idle time."""
-        since = time.monotonic()
-
-        def record(checked: DataFrame, number: int) -> None:
-            nonlocal since
-            started, since = since, time.monotonic()
-            counts = checked.groupBy(F.lit(number).alias("batch_id"), *PARTITION).agg(
-                F.count("*").alias("deliveries"),
-                F.count("stage").alias("errors"),
-                F.max("msg_offset").alias("last_offset"),
-                F.lit(since - started).alias("batch_seconds"),
-            )
-            self._log.upsert(counts, number)
-
-        return start_ingest(messages, store, progress, interval, after_batch=record)
+    def record(self, checked: DataFrame, number: int, seconds: float) -> None:
+        """Log one batch. Give this to ingestion as its ``after_batch``."""
+        counts = checked.groupBy(F.lit(number).alias("batch_id"), *PARTITION).agg(
+            F.count("*").alias("deliveries"),
+            F.count("stage").alias("errors"),
+            F.max("msg_offset").alias("last_offset"),
+            F.lit(seconds).alias("batch_seconds"),
+        )
+        self._log.upsert(counts, number)
 
     def report(self, topics: DataFrame) -> DataFrame:
         """A row for each batch and partition, idle ones too, with its lag behind ``topics`` now.
 
         ``offset_lag`` is the distance from ``next_offset``, where reading would resume, to the
-        partition's end. Where offsets have gaps, ``deliveries_behind`` is the truer figure.
+        partition's end. Where offsets have gaps, ``deliveries_behind`` is the truer figure. A
+        batch's seconds are those spent reading, checking and writing it, without idle time.
         """
-        batches = F.lit(self._log.versions()).cast("array<int>")
+        log = self._log.read()
+        first, last = log.agg(F.min("batch_id"), F.max("batch_id")).first()
+        batches = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
         extents = topics.groupBy(*PARTITION).agg(
             F.min("msg_offset").alias("start_offset"),
             (F.max("msg_offset") + 1).alias("end_offset"),
@@ -92,7 +82,7 @@ class IngestMonitor:
         )
         grid = (
             extents.withColumn("batch_id", F.explode(batches))
-            .join(self._log.read(), ["batch_id", *PARTITION], "left")
+            .join(log, ["batch_id", *PARTITION], "left")
             .fillna(0, ["deliveries", "errors"])
         )
         so_far = Window.partitionBy(*PARTITION).orderBy("batch_id")
@@ -120,9 +110,7 @@ def run_stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topics into a store, and give rows, errors, pace and lag for every batch."""
-    messages = Dataset(spark, data_dir).messages()
-    store, progress = new_store(spark), work_folder(spark, "progress")
+    data, store, progress = Dataset(spark, data_dir), new_store(spark), work_folder(spark, "progress")
     monitor = IngestMonitor(spark, work_folder(spark, "monitor"))
-    for stream in deliveries(messages, F.col("msg_offset")):
-        monitor.start_ingest(stream, store, progress).awaitTermination()
-    return monitor.report(messages)
+    start_ingest(message_stream(data), store, progress, None, monitor.record).awaitTermination()
+    return monitor.report(data.messages())

@@ -1,19 +1,26 @@
-"""Drills that show, on real messages, that ingestion survives stops, failures and lost progress."""
+"""Drills that show, on real messages, that ingestion survives stops, failures and rival writers."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.concurrency import side_by_side
+from policylake.events import PREMIUM, EventType
 from policylake.functions.utc import before
+from policylake.plans.ingestion.backfill import backfill
+from policylake.plans.ingestion.dead_letters import replay
 from policylake.plans.ingestion.ingest import ingest_messages, new_store
 from policylake.sources.dataset import Dataset, over_event_types
 from policylake.sources.folders import staged, work_folder
 from policylake.sources.store import EventStore
-from policylake.streaming.feeds import deliveries, message_stream
+from policylake.streaming.feeds import message_stream
 from policylake.streaming.ingest import start_ingest
+from policylake.streaming.runtime import stop_when_idle
 
 PROGRESS_LOST_ON = date(2025, 7, 1)
 
@@ -23,23 +30,29 @@ class DrillFailure(OSError):
 
 
 class FailingStore(EventStore):
-    """A store that lets one table be written and then fails."""
+    """A store whose first attempt at a batch writes one table and then fails."""
 
     def __init__(self, store: EventStore) -> None:
         super().__init__(store.spark, store.root, store.event_types)
         self._writes = count()
+        self.has_failed = False
 
-    def add_events(self, *arguments) -> None:
-        self._fail_after_first_write()
-        super().add_events(*arguments)
+    def add_events(self, *arguments) -> int | None:
+        return self._attempt(super().add_events, *arguments)
 
     def add_dead_letters(self, *arguments) -> None:
-        self._fail_after_first_write()
-        super().add_dead_letters(*arguments)
+        self._attempt(super().add_dead_letters, *arguments)
 
-    def _fail_after_first_write(self) -> None:
-        if next(self._writes):
-            raise DrillFailure("the recovery drill stopped this write")
+    def add_write_failure(self, *arguments) -> None:
+        self.has_failed = True
+        super().add_write_failure(*arguments)
+
+    def _attempt(self, write: Callable, *arguments) -> int | None:
+        if self.has_failed:
+            return write(*arguments)
+        if not next(self._writes):
+            write(*arguments)
+        raise DrillFailure("the recovery drill stopped this write")
 
 
 def topic_counts(store: EventStore) -> DataFrame:
@@ -60,19 +73,55 @@ def topic_counts(store: EventStore) -> DataFrame:
 
 
 def run_stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest through an orderly shutdown and a half-written batch, and count what was stored."""
-    store, progress = new_store(spark), work_folder(spark, "progress")
-    arrivals = deliveries(Dataset(spark, data_dir).messages(), F.col("msg_offset"), batches=3)
-    start_ingest(next(arrivals), store, progress).awaitTermination()
+    """Ingest through a half-written batch and an orderly shutdown, and count what was stored."""
+    data, store, progress = Dataset(spark, data_dir), new_store(spark), work_folder(spark, "progress")
+    messages = message_stream(data)
     try:
-        start_ingest(next(arrivals), FailingStore(store), progress).awaitTermination()
+        start_ingest(messages, FailingStore(store), progress).awaitTermination()
     except StreamingQueryException as error:
         if DrillFailure.__name__ not in str(error):
             raise
-    start_ingest(next(arrivals), store, progress).awaitTermination()
+    else:
+        if not data.messages().isEmpty():
+            raise RuntimeError("the drill's failure did not happen")
+
+    # The long interval lets the restarted stream write just the unfinished batch.
+    stop_when_idle(start_ingest(messages, store, progress, interval="1 hour"))
+    start_ingest(messages, store, progress).awaitTermination()
     return topic_counts(store)
 
 
+def run_ingest_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run two consumers, a backfill and a replay on one store at once, and count each id's rows."""
+    data = Dataset(spark, data_dir)
+    root, messages = new_store(spark, history=data).root, message_stream(data)
+
+    def store() -> EventStore:
+        return EventStore(spark, root)
+
+    consumers = [start_ingest(messages, store(), work_folder(spark, "progress")) for _ in range(2)]
+    loaders = [
+        partial(backfill, data.outbox(PREMIUM), PREMIUM, store()),
+        partial(replay, data.dead_letters(), store()),
+    ]
+    side_by_side(spark, [*loaders, *(consumer.awaitTermination for consumer in consumers)])
+
+    def rows(kind: EventType) -> DataFrame:
+        columns = f"'{kind.topic}' AS topic", "event_id", "event_timestamp", "customer_id"
+        final = store().events(kind).selectExpr(*columns, "1 AS added")
+        return final.union(data.events(kind).selectExpr(*columns, "-1"))
+
+    return (
+        over_event_types(rows)
+        .groupBy("topic", "event_id")
+        .agg(
+            F.sum("added").alias("rows_added"),
+            F.expr("IF(sum(added) > 0, max(event_timestamp), NULL) AS event_timestamp"),
+            F.expr("IF(sum(added) > 0, max(customer_id), NULL) AS customer_id"),
+        )
+    )
+
+
 def run_replay_topics_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topics from their start into a store that holds the earlier messages already."""
     data, store = Dataset(spark, data_dir), new_store(spark)

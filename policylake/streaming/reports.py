@@ -1,14 +1,17 @@
 """Standing reports kept as tables, from the same definitions as their batch forms."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.concurrency import side_by_side
 from policylake.events import EVENT_TYPES, POLICY
 from policylake.functions.insurance import is_active
 from policylake.operators.keyed import EVENT_ORDER, latest_event
 from policylake.plans.dashboards import reports
 from policylake.sources.dataset import Dataset
-from policylake.sources.tables import UpsertTable
+from policylake.sources.folders import cached
 from policylake.streaming.feeds import event_stream
 from policylake.streaming.maintained import MaintainedTable
 
@@ -46,7 +49,8 @@ class CustomerOverview(MaintainedTable):
 
     First and latest dates cannot be taken back by subtraction when a policy ends or changes owner.
     So a ledger holds each customer's active policies, plus one row without a policy for the two
-    counts, and the customers that a batch touches are summed again from it.
+    counts, and the customers that a batch touches are summed again from it. A second table, laid
+    out by policy, says whom a changed policy is to be taken from.
     """
 
     schema = (
@@ -58,13 +62,16 @@ class CustomerOverview(MaintainedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._ledger = UpsertTable(
-            spark,
-            f"{folder}/ledger",
+        self._ledger = self._own_table(
+            "ledger",
             "customer_id string, policy_number string, event_timestamp timestamp,"
             " coverage_amount bigint, annual_premium bigint,"
             " claim_count bigint, lapse_risk_count bigint",
             key=("customer_id", "policy_number"),
+            bucket_by=("customer_id",),
+        )
+        self._owners = self._own_table(
+            "owners", "policy_number string, customer_id string", key=("policy_number",)
         )
 
     def changes(self, policies: DataFrame, claims: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -89,14 +96,17 @@ class CustomerOverview(MaintainedTable):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changed_policies = batch.select("policy_number").dropna()
-        held_before = self._ledger.read(before=number, matching=changed_policies)
+        owners = batch.where("policy_number IS NOT NULL").select("policy_number", "customer_id")
         entries = batch.where(F.isnull("policy_number") | is_active()).drop("event_type")
-        self._ledger.upsert(entries, number, replacing=held_before)
-
-        touched = self._ledger.changed_keys(number).select("customer_id").distinct()
-        overview = reports.customer_overview(self._ledger.read(number + 1, matching=touched))
-        self.table.upsert(overview, number, replacing=touched)
+        with cached(self._owners.read(number, matching=owners.select("policy_number"))) as earlier:
+            writes = [
+                partial(self._owners.upsert, owners, number),
+                partial(self._ledger.upsert, entries, number, replacing=earlier),
+            ]
+            side_by_side(self.spark, writes)
+            touched = batch.select("customer_id").union(earlier.select("customer_id")).distinct()
+            overview = reports.customer_overview(self._ledger.read(number + 1, matching=touched))
+            self.table.upsert(overview, number, replacing=touched)
 
 
 def run_stream_policy_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,20 @@ def start_batches(
     return start_stream(stream.sparkSession, writer, progress, interval)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has written all that its source holds now."""
+    # The first answer can come from a look at the source that began before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def stop_when_idle(query: StreamingQuery) -> None:
+    """Stop a stream that runs at an interval as soon as it waits for its next turn."""
+    while not query.awaitTermination(0.1):
+        if query.status["message"].startswith("Waiting"):
+            query.stop()
+
+
 def shut_down(query: StreamingQuery) -> None:
     """Stop a running stream once the batch under way has been written."""
 

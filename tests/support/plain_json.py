@@ -14,7 +14,8 @@ def _refuse(constant: str):
 def json_object(value: bytes | None) -> dict | None:
     """The one standard JSON object that the bytes spell in UTF-8, if they do."""
     try:
-        parsed = json.loads((value or b"").decode(), parse_float=Decimal, parse_constant=_refuse)
+        text = (value or b"").decode()
+        parsed = json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse)
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -22,10 +23,10 @@ def json_object(value: bytes | None) -> dict | None:
 
 def _is_of_type(value, field: Field) -> bool:
     if field.sent_as == "string":
-        return isinstance(value, str)
+        return isinstance(value, str) and not re.search("[\ud800-\udfff]", value)
     if isinstance(value, str):
         return re.fullmatch(r"[+-]?[0-9]+", value) is not None
-    return isinstance(value, int | Decimal) and value == int(value)
+    return isinstance(value, bool | Decimal) and value == Decimal(value).to_integral_value()
 
 
 def problems(members: dict, kind: EventType) -> dict[str, str]:

@@ -6,6 +6,7 @@ import pytest
 
 from policylake.catalog import jobs
 from policylake.cli import main
+from policylake.plans.ingestion.commissions import COMMISSION
 from policylake.sources.messages import read_messages
 from policylake.sources.store import EventStore
 from tests.support.tables import as_sent, message, policy, premium, write_rows, write_tables
@@ -65,6 +66,7 @@ def test_from_outbox_to_report_in_streams(spark, command, outboxes, tmp_path):
     command("announce", store, letters, tmp_path / "announcing")
     command("maintain", "policy_status", store, status)
     assert "P1" in command("sql", store, "SELECT * FROM v_policy_status_snapshot")
+    assert "LIFE-WHOLE" in command("sql", store, "SELECT * FROM v_daily_new_policies")
     assert b"unknown channel: direct" in read_messages(spark, str(letters)).first().msg_value
     assert "P1" in command("show", "policy_status", status)
 
@@ -76,14 +78,24 @@ def test_matching_payments_and_watching_lag_and_rejects(spark, command, tmp_path
     write_rows(topics / "first.parquet", "topic_messages", messages)
     command("stream", topics, store, tmp_path / "ingesting", "--log", tmp_path / "log")
     assert "premium_events" in command("lag", topics, tmp_path / "log")
-    command("match", store, matches, tmp_path / "matching")
+    command("maintain", "due_paid_matches", store, tmp_path / "matching")
+    command("show", "due_paid_matches", tmp_path / "matching", "--output", matches)
     assert spark.read.parquet(str(matches)).count() == 1
     assert "premium_events" in command("watch", topics, tmp_path / "rates")
 
 
+def test_a_declared_event_type_streams_from_the_command_line(spark, command, tmp_path):
+    sent = as_sent(policy()) | {"premium_amount": 9, "commission_amount": 2, "memo": None}
+    write_rows(tmp_path / "topics/1.parquet", "topic_messages", [message(COMMISSION.topic, sent)])
+    folders = (tmp_path / name for name in ("topics", "store", "progress"))
+    command("stream", *folders, "--event-type", "policylake.plans.ingestion.commissions:COMMISSION")
+    assert EventStore(spark, tmp_path / "store").events(COMMISSION).first().net_premium == 7
+
+
 def test_screening_backfilling_and_copying(spark, command, outboxes, tmp_path):
     assert "unknown channel: direct" in command("screen", outboxes, tmp_path / "screened")
     assert "raw_policy_events: 1 added" in command("backfill", outboxes, tmp_path / "first")
-    command("compact", tmp_path / "first", tmp_path / "second")
+    assert "files_after" in command("compact", tmp_path / "first")
+    command("copy", tmp_path / "first", tmp_path / "second")
     command("init", tmp_path / "third", "--history", tmp_path / "second")
     assert EventStore(spark, tmp_path / "third").policies().count() == 1

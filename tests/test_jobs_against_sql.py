@@ -42,4 +42,5 @@ def test_job_matches_its_sql(results, folders, tables, name):
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
 def test_other_jobs_give_no_rows(results, tables, name):
-    assert len(results[tables, name].result()) == 0
+    totals_per_table = 3 * (name == "compact_store")
+    assert len(results[tables, name].result()) == totals_per_table

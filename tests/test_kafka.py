@@ -2,6 +2,7 @@
 
 import json
 import pickle
+import re
 import uuid
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
@@ -19,6 +21,8 @@ from policylake.plans.ingestion.publish import encode_events, publish
 from policylake.sources import messages
 from policylake.sources.dataset import Dataset
 from policylake.sources.store import EventStore
+from policylake.streaming.ingest import Retry, ingest_continuously
+from policylake.streaming.runtime import stop_when_idle
 from tests.support.compare import rows_of
 from tests.support.tables import EPOCH, as_sent, claim, write_tables
 
@@ -28,7 +32,8 @@ def broker(spark, tmp_path_factory, monkeypatch) -> str:
     class Log(DataSourceReader, DataSourceWriter):
         def __init__(self, options) -> None:
             self.folder = Path(options["kafka.bootstrap.servers"])
-            self.topics = options.get("subscribe", "").split(",")
+            listed = options.get("subscribe", "").replace(",", "|")
+            self.topics = options.get("subscribePattern", listed)
 
         def write(self, records):
             sent = [(r.key, r.value, r.topic, r.partition) for r in records]
@@ -38,9 +43,23 @@ def broker(spark, tmp_path_factory, monkeypatch) -> str:
         def read(self, partition):
             sent = [r for file in self.folder.iterdir() for r in pickle.loads(file.read_bytes())]
             for offset, record in enumerate(sent):
-                if record[2] in self.topics:
+                if re.fullmatch(self.topics, record[2]):
                     yield *record, offset, EPOCH, 0
 
+    class Consumer(SimpleDataSourceStreamReader):
+        def __init__(self, log: Log) -> None:
+            self.log = log
+
+        def initialOffset(self):
+            return {"records": 0}
+
+        def read(self, start):
+            records = list(self.log.read(None))
+            return iter(records[start["records"] :]), {"records": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.log.read(None))[start["records"] : end["records"]])
+
     class FolderBroker(DataSource):
         def schema(self):
             return (
@@ -51,6 +70,9 @@ def broker(spark, tmp_path_factory, monkeypatch) -> str:
         def reader(self, schema):
             return Log(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Consumer(Log(self.options))
+
         def writer(self, schema, overwrite):
             return Log(self.options)
 
@@ -74,6 +96,15 @@ def test_events_travel_through_a_broker_into_the_store(spark, broker, outboxes,
     assert sorted(rows_of(store.claims().select("claim_amount"))) == [(n,) for n in range(1, 60)]
 
 
+def test_a_stream_reads_its_topics_and_an_archive_all_of_them(spark, broker, outboxes, tmp_path):
+    sent = encode_events(Dataset(spark, outboxes).outbox(CLAIM), CLAIM)
+    messages.write_messages(sent.union(sent.replace(CLAIM.topic, "misspelt")), broker)
+    store, progress = EventStore(spark, tmp_path / "store"), str(tmp_path / "progress")
+    stop_when_idle(ingest_continuously(spark, broker, store.root, progress, "1 hour", retry=Retry(1)))
+    assert (store.claims().count(), store.dead_letters().count()) == (59, 1)
+    assert messages.read_messages(spark, broker).count() == 120
+
+
 def test_one_task_sends_a_keys_records_in_outbox_order(spark, outboxes):
     outbox = Dataset(spark, outboxes).outbox(CLAIM).repartition(4)
     records = messages.to_kafka_records(encode_events(outbox, CLAIM))

@@ -10,14 +10,23 @@ from policylake.operators import overlap
 from policylake.plans.dashboards.search import search_events
 from policylake.plans.ingestion.backfill import backfill
 from policylake.plans.ingestion.commissions import COMMISSION
-from policylake.plans.ingestion.dead_letters import replay, tidy_channel_and_dates
+from policylake.plans.ingestion.dead_letters import replay, route_dead_letters, tidy_channel_and_dates
 from policylake.plans.ingestion.ingest import ingest
 from policylake.plans.ingestion.products import set_up_store, standard_products
 from policylake.plans.ingestion.publish import quarantine_table
 from policylake.sources.dataset import Dataset
-from policylake.sources.store import REPLAY_PARTITION, EventStore
+from policylake.sources.store import EventStore
 from tests.support.compare import rows_of
-from tests.support.tables import at, claim, message, policy, premium, write_rows
+from tests.support.tables import (
+    as_sent,
+    at,
+    claim,
+    message,
+    policy,
+    premium,
+    write_rows,
+    write_tables,
+)
 
 
 def contents(store: EventStore) -> list[list[tuple]]:
@@ -64,7 +73,9 @@ def test_history_stays_and_new_rows_get_their_own_ids(spark, awkward_dir, filled
 
 
 def test_every_file_is_sorted_by_time(filled):
-    for file in Path(filled.path(PREMIUM.table)).glob("event_year=*/*.parquet"):
+    files = list(Path(filled.path(PREMIUM.table)).glob("*/*/event_year=*/*.parquet"))
+    assert files
+    for file in files:
         times = pq.read_table(file)["event_timestamp"].to_pylist()
         assert times == sorted(times)
 
@@ -104,8 +115,8 @@ def test_the_first_valid_copy_wins_in_each_table(store, deliver, monkeypatch, br
 def test_files_that_a_crashed_writer_left_pending_are_never_published(store, deliver):
     deliver(message(POLICY.topic, policy()))
     table = Path(store.path(POLICY.table))
-    (written,) = table.glob("event_year=*/*.parquet")
-    pending = table / "_temporary/0/task_0_0000_m_000000/event_year=2024/part-crashed.parquet"
+    (written,) = table.glob("*/*/event_year=*/*.parquet")
+    pending = table / ".draft-crashed/origin=added/event_year=2024/part-crashed.parquet"
     pending.parent.mkdir(parents=True)
     pending.write_bytes(written.read_bytes())
     deliver(message(POLICY.topic, policy()))
@@ -130,7 +141,7 @@ def test_replay_recovers_what_the_repair_mends_and_only_once(store, deliver):
     recovered = replay(store.dead_letters(), store, tidy_channel_and_dates)
     assert rows_of(recovered.select("event_id", "repaired")) == [("mendable", True)]
     assert store.policies().first().channel == "AGENT"
-    still_failing = store.dead_letters().where(f"msg_partition = {REPLAY_PARTITION}")
+    still_failing = store.replay_outcomes().where("stage IS NOT NULL")
     assert rows_of(still_failing.select("detail")) == [("annual_premium must be positive",)]
 
     before = contents(store)
@@ -138,6 +149,31 @@ def test_replay_recovers_what_the_repair_mends_and_only_once(store, deliver):
     assert contents(store) == before
 
 
+def test_a_letter_that_fails_again_has_the_reason_of_its_latest_replay(store, deliver):
+    sent = as_sent(policy(channel="agent")) | {"policy_start_date": "2024-02-30"}
+    deliver(message(POLICY.topic, sent))
+    for repair, reason in (
+        (None, "business_validation: unknown channel: agent"),
+        (tidy_channel_and_dates, "storage_validation: policy_start_date"),
+    ):
+        replay(store.dead_letters(), store, repair)
+        assert rows_of(store.replay_outcomes().select("reason")) == [(reason,)]
+    assert store.dead_letters().count() == 1
+
+
+def test_routing_offers_a_destination_only_the_new_letters(spark, store, tmp_path, monkeypatch):
+    offered = []
+    monkeypatch.setattr(
+        "policylake.plans.ingestion.dead_letters.write_messages",
+        lambda messages, destination: offered.append(messages.count()),
+    )
+    rejects = [message(CLAIM.topic, b"made-up garbage") for _ in range(5)]
+    for count in (2, 5):
+        tables = write_tables(tmp_path / str(count), topic_messages=rejects[:count])
+        route_dead_letters(Dataset(spark, tables).messages(), store, "kafka://brokers")
+    assert offered == [2, 3]
+
+
 def test_replay_without_a_repair_changes_no_value(store, deliver):
     deliver(message(POLICY.topic, policy(channel=" agent")))
     assert replay(store.dead_letters(), store).isEmpty()

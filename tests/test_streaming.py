@@ -12,7 +12,7 @@ from policylake.plans.dashboards.views import expose_view
 from policylake.plans.ingestion.ingest import ingest
 from policylake.plans.ingestion.publish import publish
 from policylake.sources.dataset import Dataset
-from policylake.sources.messages import MessageArchive
+from policylake.sources.messages import MessageArchive, read_messages
 from policylake.sources.store import EventStore
 from policylake.streaming import arrears, feeds, monitor, recovery, reports
 from policylake.streaming.archive import start_archive
@@ -20,7 +20,18 @@ from policylake.streaming.claim_alerts import OverdueClaimAlerts
 from policylake.streaming.ingest import ingest_continuously, run_stream_ingest, start_ingest
 from policylake.streaming.runtime import STATE_ON_DISK, shut_down, start_batches
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
-from tests.support.tables import TABLES, at, claim, message, policy, premium, read_rows, write_rows
+from tests.support.tables import (
+    AS_IF_LARGE,
+    TABLES,
+    at,
+    claim,
+    message,
+    policy,
+    premium,
+    read_rows,
+    write_rows,
+    write_tables,
+)
 
 MESSAGES = "topic_messages"
 
@@ -57,6 +68,7 @@ MAINTAINED = {
     "stream_customer_360": (reports.CustomerOverview, [kind.table for kind in EVENT_TYPES]),
     "stream_overdue_claim_alerts": (OverdueClaimAlerts, [CLAIM.table]),
     "stream_arrears_episodes": (arrears.ArrearsEpisodes, [PREMIUM.table]),
+    "stream_due_paid_match": (arrears.DuePaidMatches, [PREMIUM.table]),
     "stream_reject_rate": (monitor.RejectRates, [MESSAGES]),
 }
 
@@ -81,14 +93,28 @@ def test_maintained_table_resumes_and_a_repeated_batch_changes_nothing(
     assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
 
 
-def test_each_match_is_appended_once_across_a_crash(spark, awkward_dir, tmp_path):
-    inbox, table = Inbox(spark, tmp_path, PREMIUM.table), str(tmp_path / "matches")
-    progress = tmp_path / "progress"
-    for rows in shuffled_halves(awkward_dir, PREMIUM.table):
-        inbox.add(*rows)
-        arrears.start_due_paid_matches(inbox.stream, table, str(progress)).awaitTermination()
-        forget_last_commit(progress)
-    assert_matches_sql(spark.read.parquet(table).toArrow(), "stream_due_paid_match", awkward_dir)
+@pytest.mark.parametrize("name", ["stream_customer_360", "stream_overdue_claim_alerts"])
+def test_maintained_table_stays_right_across_a_snapshot(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    table_type, tables = MAINTAINED[name]
+    monkeypatch.setattr(table_type, "snapshot_every", 2)
+    inboxes, maintained = [Inbox(spark, tmp_path, t) for t in tables], table_type(spark, str(tmp_path))
+    for quarter in range(4):
+        for inbox in inboxes:
+            inbox.add(*shuffled_halves(awkward_dir, inbox.table)[quarter % 2][quarter // 2 :: 2])
+        maintained.start(*(inbox.stream for inbox in inboxes)).awaitTermination()
+    assert_matches_sql(maintained.read().toArrow(), name, awkward_dir)
+
+
+def test_a_hot_instalment_is_matched_in_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    for setting in (AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}).items():
+        session.conf.set(*setting)
+    events = [premium(), *(premium("PREMIUM_PAID") for _ in range(200))]
+    premiums = Dataset(session, write_tables(tmp_path, raw_premium_events=events)).premiums()
+    tasks = arrears.due_paid_matches(premiums, premiums).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 200 and len(set(tasks)) > 3
 
 
 def test_the_clock_raises_an_alert_and_a_late_timely_decision_withdraws_it(spark, tmp_path):
@@ -136,16 +162,24 @@ def test_a_single_file_is_played_back_whole_in_several_batches(spark, awkward_di
     assert len(sizes) == feeds.BATCHES and sum(sizes) == data.policies().count()
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, POLICY.table)
+    for _ in range(6):
+        inbox.add(policy())
+    assert feeds.in_batches(spark, str(inbox.folder), TABLES[POLICY.table]) == (str(inbox.folder), 2)
+
+
 def test_deliveries_come_whole_and_in_order(spark, awkward_dir, tmp_path):
     messages, batches = Dataset(spark, awkward_dir).messages(), []
 
     def note(batch, number):
-        batches.append(sorted(row.msg_offset for row in batch.collect()))
+        batches.append(sorted(batch.select("msg_partition", "msg_offset").collect()))
 
-    for stream in feeds.deliveries(messages, messages.msg_offset):
+    for inbox in feeds.filling_inbox(messages, feeds.topic_order_band(messages)):
+        stream = read_messages(spark, inbox, streaming=True)
         start_batches(stream, note, str(tmp_path)).awaitTermination()
     assert len(batches) == feeds.BATCHES
-    assert sum(batches, []) == sorted(row.msg_offset for row in messages.collect())
+    assert sum(batches, []) == sorted(messages.select("msg_partition", "msg_offset").collect())
 
 
 def test_only_the_half_written_batch_is_read_again(spark, tmp_path):
@@ -157,7 +191,7 @@ def test_only_the_half_written_batch_is_read_again(spark, tmp_path):
             inbox.stream,
             target,
             str(tmp_path / "progress"),
-            after_batch=lambda checked, number: finished.append(number),
+            after_batch=lambda checked, number, seconds: finished.append(number),
         ).awaitTermination()
 
     inbox.add(message(POLICY.topic, policy()))
@@ -181,7 +215,7 @@ def test_a_late_event_corrects_its_month_in_the_next_query(spark, tmp_path):
             inbox.stream,
             store,
             str(tmp_path / "progress"),
-            after_batch=lambda checked, number: expose_view(store, view),
+            after_batch=lambda *batch: expose_view(store, view),
         ).awaitTermination()
         return dict(rows_of(spark.sql(f"SELECT report_month, total_due FROM {view}")))
 

@@ -1,18 +1,23 @@
 """The upsert table, the report that is refreshed through it, and the shared work folder."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
 
 from policylake.functions.utc import before
 from policylake.plans.dashboards.refresh import StoredClaimAnalysis
 from policylake.plans.dashboards.reports import monthly_claim_analysis
 from policylake.sources.dataset import Dataset
-from policylake.sources.folders import staged, work_folder
+from policylake.sources.folders import release, staged, work_folder, work_scope
 from policylake.sources.tables import UpsertTable
 from tests.support.compare import rows_of
+from tests.support.tables import at, claim, write_tables
+from tests.test_plans import plan_of, scan_details
 
 
 @pytest.fixture
@@ -39,14 +44,57 @@ def test_upserts_replace_and_remove_rows_across_a_snapshot(table, values):
 
 def test_a_version_counts_only_once_it_is_complete(table, values):
     table.upsert(values("('a', 1)"), 0)
-    table.upsert(values("('a', 2)"), 1)
-    (Path(table.path) / "version=1/_SUCCESS").unlink()
+    with pytest.raises(ArithmeticException):
+        table.upsert(values("('a', 1), ('b', 0)").selectExpr("name", "int(2 / size) AS size"), 1)
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(values("('a', 2), ('b', 2)"), 1)
     table.upsert(values("('a', 9)"), 1)
     assert rows_of(table.read()) == [("a", 2), ("b", 2)]
 
 
+def test_versions_are_merged_in_tiers_and_expire_a_cycle_later(spark, tmp_path, values):
+    table = UpsertTable(spark, str(tmp_path), "name string, size int", ["name"], snapshot_every=2)
+    for version in range(7):
+        removed = values("('k0', 0)") if version == 5 else None
+        table.upsert(values(f"('k{version}', {version}), ('all', {version})"), version, removed)
+    assert dict(rows_of(table.read())) == {"all": 6} | {f"k{n}": n for n in range(1, 7)}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=4", "version=6"}
+    assert table.versions() == [4, 5, 6]
+
+
+def test_looking_up_one_key_reads_only_its_bucket(spark, table, values):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.upsert(session.range(5_000).selectExpr("string(id) AS name", "int(id) AS size"), 0)
+    found = table.read(matching=values("('77', 0)").select("name"))
+    (bucket,) = map(int, re.findall(r"EqualTo\(bucket,(\d+)", scan_details(found, "PushedFilters")))
+    files = [pq.read_table(file)["bucket"].to_pylist() for file in Path(table.path).glob("*/*.parquet")]
+    assert len(files) == 8 and sum(own[0] <= bucket <= own[-1] for own in files) <= 2
+    assert "BroadcastHashJoin" in plan_of(found) and rows_of(found) == [("77", 77)]
+
+
+def test_a_refresh_in_the_middle_of_a_batch_loses_nothing(spark, tmp_path):
+    events = [claim(time=f"2024-0{1 + n % 3}-01", ingested_at=at("2024-05-01")) for n in range(9)]
+    tables = write_tables(tmp_path / "tables", raw_claim_events=[claim(time="2023-01-01"), *events])
+    claims, report = Dataset(spark, tables).claims(), StoredClaimAnalysis(spark, f"{tmp_path}/report")
+    report.refresh(claims.where(f"id <= {events[1]['id']} OR year(ingested_at) < 2024"))
+    report.refresh(claims)
+    assert rows_of(report.read().drop("refresh_action")) == rows_of(monthly_claim_analysis(claims))
+    assert [row[-1] for row in rows_of(report.read())] == ["kept", "updated", "updated", "inserted"]
+
+
+def test_a_job_can_give_back_its_own_intermediate_tables(spark):
+    def exists(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file:")).exists()
+
+    outside = staged(spark.range(3))
+    with work_scope(spark):
+        inside = staged(spark.range(3))
+    assert exists(outside.inputFiles()) and not exists(inside.inputFiles())
+    release(outside)
+    assert not exists(outside.inputFiles())
+
+
 def test_refreshing_in_steps_and_again_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
     claims = Dataset(spark, awkward_dir).claims()
     report = StoredClaimAnalysis(spark, str(tmp_path))

@@ -9,8 +9,19 @@ import pytest
 from policylake.events import CLAIM, ENVELOPE, EVENT_TYPES, EventType, Field
 from policylake.operators.validation import check_messages, field_problems
 from policylake.sources.dataset import Dataset
+from policylake.sources.store import EventStore
+from policylake.streaming.ingest import Retry, ingest_continuously
 from tests.support import plain_json
-from tests.support.tables import as_sent, claim, message, payload, policy, premium, write_tables
+from tests.support.tables import (
+    as_sent,
+    claim,
+    message,
+    payload,
+    policy,
+    premium,
+    write_rows,
+    write_tables,
+)
 
 NOT_JSON = ("json_parse_error", None)
 VALID = (None, None)
@@ -117,6 +128,44 @@ CASES = {
         unfit("event_timestamp", "amount", "days_overdue"),
     ),
     "loss ratio of 100": ("claim", sent(claim(), approved_amount=32_000_000), unfit("loss_ratio")),
+    "keys of half characters": ("claim", rb'{"x":{"\ud800":1,"\ud801":2}}', schema(11)),
+    "ignored half characters": ("claim", claim_with(r'"\ud800":"\udc00","\ud801":2'), VALID),
+    "half a character in a field": ("claim", claim_with(r'"event_id":"e\ud800"'), schema(1)),
+    "half characters where null may be": (
+        "claim",
+        claim_with(r'"rejection_reason":{"\ud800":1,"\ud801":2}'),
+        schema(1),
+    ),
+    "repeated keys where null may be": (
+        "claim",
+        claim_with('"rejection_reason":{"a":1,"a":2},"rejection_reason":null'),
+        VALID,
+    ),
+    "ignored long number": ("claim", claim_with(f'"x":{"9" * 1_001}'), VALID),
+    "ignored deep nesting": ("claim", claim_with(f'"x":{"[" * 9_001}{"]" * 9_001}'), VALID),
+    "deep nesting closed wrongly": ("claim", claim_with(f'"x":{"[" * 1_001}{"]" * 1_000}}}'), NOT_JSON),
+    "ignored long key": ("claim", claim_with(f'"{"k" * 60_000}":1'), VALID),
+    "fraction far behind the point": ("claim", claim_with(f'"claim_amount":12.{1:041}'), schema(1)),
+    "fractions with exponents": (
+        "claim",
+        claim_with('"claim_amount":1.00000000000000000001e1,"days_to_process":1e-400'),
+        schema(2),
+    ),
+    "amount of a thousand digits": (
+        "claim",
+        claim_with(f'"claim_amount":{"7" * 1_001}'),
+        unfit("claim_amount"),
+    ),
+    "huge amounts with a ratio of 99": (
+        "claim",
+        claim_with('"claim_amount":1e60,"approved_amount":99e60,"days_to_process":1e99999999999'),
+        unfit("claim_amount", "approved_amount", "days_to_process"),
+    ),
+    "huge amounts with a ratio of 101": (
+        "claim",
+        claim_with('"claim_amount":1e60,"approved_amount":101e60'),
+        unfit("claim_amount", "approved_amount", "loss_ratio"),
+    ),
 }
 
 
@@ -139,6 +188,31 @@ def test_verdict(verdicts, case):
     assert verdicts[case] == CASES[case][2]
 
 
+def test_values_are_stored_exactly_however_they_are_spelt(spark, tmp_path):
+    amounts = {
+        "9007199254740993e0": 9_007_199_254_740_993,
+        "9.223372036854775807e18": 2**63 - 1,
+        f"12.{0:041}": 12,
+        f"0.{12:060}E+61": 120,
+        "1200e-2": 12,
+        r'"+0012"': 12,
+    }
+    values = [claim_with(rf'"claim_id":"😀\\ud800","claim_amount":{a}') for a in amounts]
+    checked = check_messages(messages_of(spark, tmp_path, [message(CLAIM.topic, v) for v in values]))
+    stored = checked.orderBy("msg_offset").select("claim.claim_id", "claim.claim_amount").collect()
+    assert stored == [("😀\\ud800", amount) for amount in amounts.values()]
+
+
+def test_a_stream_gets_past_every_case(spark, tmp_path):
+    rows = [message(f"{name}_events", value) for name, value, _ in CASES.values()]
+    write_rows(tmp_path / "topics/cases.parquet", "topic_messages", rows)
+    folders = [str(tmp_path / name) for name in ("topics", "store", "progress")]
+    ingest_continuously(spark, *folders, retry=Retry(attempts=1)).awaitTermination()
+    letters = EventStore(spark, folders[1]).dead_letters().orderBy("msg_offset")
+    rejected = [verdict for _, _, verdict in CASES.values() if verdict != VALID]
+    assert letters.select("stage", "detail").collect() == rejected
+
+
 def test_a_supplied_loss_ratio_is_ignored(spark, tmp_path):
     value = sent(claim("CLAIM_PAID"), approved_amount=10_000, loss_ratio=0.9)
     (row,) = check_messages(messages_of(spark, tmp_path, [message(CLAIM.topic, value)])).collect()
@@ -169,15 +243,17 @@ def test_an_event_type_must_start_with_the_envelope():
 def mangled_messages(count: int) -> list[dict]:
     chance = random.Random(7)
     values = [None, True, 0, -3, 2.0, 2.5, 10**25, "", "1", "true", "[1]", "é\n", [], {"a": None}]
+    values += ["\ud800", "😀", {"\ud800": 1, "\ud801": [2, {"a": [[]]}]}, 10**1_001]
+    spellings = [*map(json.dumps, values), "12e1", "1.5E+1", "15e-1", "9007199254740993e0", "-0.0"]
     scraps = [b"", *(bytes([byte]) for byte in b'"\\,:{}[] \n0.\xff')]
     rows = []
     for _ in range(count):
         kind, make = chance.choice(list(zip(EVENT_TYPES, (policy, claim, premium))))
-        members = list(as_sent(make()).items())
+        members = [(name, json.dumps(value)) for name, value in as_sent(make()).items()]
         for _ in range(chance.randrange(3)):
-            members.append((chance.choice([*kind.field_names, "extra"]), chance.choice(values)))
+            members.append((chance.choice([*kind.field_names, "extra"]), chance.choice(spellings)))
         chance.shuffle(members)
-        pairs = (f"{json.dumps(name)}:{json.dumps(value)}" for name, value in members)
+        pairs = (f"{json.dumps(name)}:{value}" for name, value in members)
         text = f"{{{','.join(pairs)}}}".encode()
         for _ in range(chance.choice([0, 0, 1, 2])):
             place = chance.randrange(len(text) + 1)
