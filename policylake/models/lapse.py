@@ -16,7 +16,6 @@ from policylake.sources.dataset import Dataset
 from policylake.sources.folders import staged, work_folder
 
 HORIZON_MONTHS = 6
-_TRAINING_SNAPSHOTS = 4
 # About how long an instalment can stay unpaid before its policy lapses.
 _UNPAID_DAYS = 65
 
@@ -92,10 +91,18 @@ def _payment_habits(premiums: DataFrame) -> DataFrame:
 
 
 def lapse_prediction(
-    policies: DataFrame, premiums: DataFrame, folder: str, cut_off: date = MID_YEAR
+    policies: DataFrame,
+    premiums: DataFrame,
+    folder: str,
+    cut_off: date = MID_YEAR,
+    training_half_years: int = 4,
 ) -> DataFrame:
-    """Score the policies active at ``cut_off`` with a model of half-years that ended by then."""
-    days = [month_start(cut_off, -HORIZON_MONTHS * (n + 1)) for n in range(_TRAINING_SNAPSHOTS)]
+    """Score the policies active at ``cut_off`` with a model of half-years that ended by then.
+
+    ``training_half_years`` bounds the labelled rows: one per active policy for each of so many
+    half-years, counted back from the cut-off. The features always cover the whole history.
+    """
+    days = [month_start(cut_off, -HORIZON_MONTHS * (n + 1)) for n in range(training_half_years)]
     snapshots = staged(policy_snapshots(policies, premiums, [*days, cut_off]))
     past = snapshots.where(F.col("day") < cut_off).withColumnRenamed("lapsed", "label")
     training.fit_and_save(past, list(_FEATURES), training.classifier(penalty=0.002), folder)
@@ -108,8 +115,12 @@ def lapse_prediction(
 
 
 def run_lapse_prediction(
-    spark: SparkSession, data_dir: str, cut_off: date = MID_YEAR, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = MID_YEAR,
+    model_dir: str | None = None,
+    training_half_years: int = 4,
 ) -> DataFrame:
     """The chance that each policy active at a cut-off lapses within six months."""
     data, folder = Dataset(spark, data_dir), model_dir or work_folder(spark, "lapse-model")
-    return lapse_prediction(data.policies(), data.premiums(), folder, cut_off)
+    return lapse_prediction(data.policies(), data.premiums(), folder, cut_off, training_half_years)

@@ -3,66 +3,76 @@
 MLlib's generalised linear model needs a finite optimum, which a sparse rating table often lacks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.sources.folders import staged
 
-_MAX_CELLS = 100_000
 _MAX_STEPS = 200
 _TOLERANCE = 1e-13
 
 
-def fit_factors(counts: np.ndarray, exposure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column factors whose products, times ``exposure``, have the margins of ``counts``.
+def _row_factors(
+    totals: np.ndarray, start: np.ndarray, overlaps: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Newton's method on the logarithms of the row factors, which also approaches a mere limit.
 
-    Given the row factors the column factors follow directly, so Newton's method runs on the
-    logarithms of the row factors alone. Where the optimum is only a limit, it approaches that.
+    For given factors, ``overlaps`` sums over the columns each pair of rows' fitted counts, divided
+    by the column's count. That holds both the rows' fitted totals and their derivatives.
     """
-    row_totals, column_totals = counts.sum(axis=1), counts.sum(axis=0)
-    rows = row_totals / exposure.sum(axis=1)
-
-    def per_column(values: np.ndarray, divisor: np.ndarray) -> np.ndarray:
-        return np.divide(values, divisor, out=np.zeros_like(values), where=column_totals > 0)
-
-    def expected(factors: np.ndarray) -> np.ndarray:
-        return factors[:, None] * exposure * per_column(column_totals, factors @ exposure)
-
-    def miss(factors: np.ndarray) -> np.ndarray:
-        return row_totals - expected(factors).sum(axis=1)
-
+    factors, matrix = start, overlaps(start)
     for _ in range(_MAX_STEPS):
-        error = np.linalg.norm(miss(rows))
-        if error <= _TOLERANCE * counts.sum():
+        miss = totals - matrix.sum(axis=1)
+        if (error := np.linalg.norm(miss)) <= _TOLERANCE * totals.sum():
             break
-        fitted = expected(rows)
-        curvature = np.diag(fitted.sum(axis=1)) - per_column(fitted, column_totals) @ fitted.T
-        step = np.linalg.lstsq(curvature, miss(rows), rcond=_TOLERANCE)[0]
+        step = np.linalg.lstsq(np.diag(matrix.sum(axis=1)) - matrix, miss, rcond=_TOLERANCE)[0]
         step /= max(1.0, np.abs(step).max())
-        while np.linalg.norm(miss(rows * np.exp(step))) > error:
+        while np.linalg.norm(totals - (matrix := overlaps(factors * np.exp(step))).sum(1)) > error:
             step /= 2
-        rows = rows * np.exp(step)
-    return rows, per_column(column_totals, rows @ exposure)
+            if np.abs(step).max() < _TOLERANCE:
+                return factors
+        factors = factors * np.exp(step)
+    return factors
 
 
 def with_fitted_rate(
     cells: DataFrame, factors: tuple[str, str], count: str, exposure: str, rate: str
 ) -> DataFrame:
-    """Add the fitted ``rate`` to a table with one row per pair of factor levels with exposure."""
+    """Add the fitted ``rate`` to a table with one row per pair of factor levels with exposure.
+
+    The first factor's levels must be few, like those of a code list. The second's may be any number:
+    given the first factor they follow directly, and they never leave Spark.
+    """
+    few, many = factors
     cells = staged(cells)
-    totals = cells.select(*factors, count, exposure).take(_MAX_CELLS + 1)
-    if len(totals) > _MAX_CELLS:
-        raise ValueError(f"{factors} make over {_MAX_CELLS} cells, too many for rating factors")
-    levels = [sorted({cell[name] for cell in totals}) for name in factors]
-    places = [{level: place for place, level in enumerate(names)} for names in levels]
-    tables = np.zeros((2, *map(len, levels)))
-    for row_level, column_level, *figures in totals:
-        tables[:, places[0][row_level], places[1][column_level]] = figures
-
-    def factor(name: str, names: list[str], values: np.ndarray) -> Column:
-        keys = F.lit(names).cast("array<string>")
-        return F.map_from_arrays(keys, F.lit(values.tolist()).cast("array<double>"))[F.col(name)]
-
-    row_factor, column_factor = map(factor, factors, levels, fit_factors(*tables))
-    return cells.withColumn(rate, row_factor * column_factor)
+    margins = cells.groupBy(few).agg(F.sum(count), F.sum(exposure)).orderBy(few).collect()
+    levels = F.lit([margin[0] for margin in margins]).cast("array<string>")
+    totals, exposures = np.array([margin[1:] for margin in margins], float).reshape(-1, 2).T
+    columns = staged(
+        cells.withColumn("row", (F.array_position(levels, F.col(few)) - 1).cast("int"))
+        .groupBy(F.col(many).alias("column"))
+        .agg(F.sum(count).alias("total"), F.collect_list(F.struct("*")).alias("cells"))
+    )
+
+    def weight(values: np.ndarray, cell: Column) -> Column:
+        return F.lit(values.tolist()).cast("array<double>")[cell["row"]] * cell[exposure]
+
+    def share(values: np.ndarray, cell: str) -> Column:
+        whole = F.aggregate("cells", F.lit(0.0), lambda so_far, one: so_far + weight(values, one))
+        return F.coalesce(F.try_divide(weight(values, F.col(cell)), whole), F.lit(0))
+
+    each = columns.withColumn("cell", F.explode("cells"))
+
+    def overlaps(values: np.ndarray) -> np.ndarray:
+        both = F.sum(F.col("total") * share(values, "cell") * share(values, "other"))
+        pairs = each.withColumn("other", F.explode("cells")).groupBy("cell.row", "other.row")
+        matrix = np.zeros((len(values), len(values)))
+        for row, other, value in pairs.agg(both).collect():
+            matrix[row, other] = value
+        return matrix
+
+    fitted = F.col("total") * share(_row_factors(totals, totals / exposures, overlaps), "cell")
+    return each.select("cell.*", (fitted / F.col(f"cell.{exposure}")).alias(rate)).drop("row")

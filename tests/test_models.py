@@ -10,7 +10,7 @@ import pytest
 
 from policylake.functions.utc import before
 from policylake.models import anomalies, claim_decisions, lapse, segments
-from policylake.models.poisson import fit_factors
+from policylake.models.poisson import with_fitted_rate
 from policylake.periods import MID_YEAR
 from policylake.plans.claims.pricing import run_claim_frequency_rating
 from policylake.plans.dashboards.reports import customer_360
@@ -154,6 +154,18 @@ def test_fitted_frequencies_give_back_the_claims_of_each_type_and_channel(spark,
     ],
     ids=["full", "level without claims", "unconnected", "only a limit", "no claims"],
 )
-def test_poisson_fit(counts, exposure, fitted_counts):
-    rows, columns = fit_factors(np.array(counts, float), np.array(exposure, float))
-    assert np.allclose(np.outer(rows, columns) * exposure, fitted_counts, atol=1e-9)
+def test_poisson_fit(spark, counts, exposure, fitted_counts):
+    places = [(a, b) for a, b in np.ndindex(2, 2) if exposure[a][b]]
+    values = ", ".join(f"('{a}', '{b}', {counts[a][b]}, {exposure[a][b]}D)" for a, b in places)
+    cells = spark.sql(f"FROM VALUES {values} cells(a, b, n, years)").coalesce(1)
+    fitted = with_fitted_rate(cells, ("a", "b"), "n", "years", "rate").collect()
+    found = [cell.rate * cell.years for cell in sorted(fitted)]
+    assert np.allclose(found, [fitted_counts[a][b] for a, b in places], atol=1e-9)
+
+
+def test_the_second_factor_may_have_any_number_of_levels(spark):
+    cells = spark.range(120_000).selectExpr(
+        "string(id % 2) AS a", "string(id div 2) AS b", "1 + id % 2 AS n", "2D AS years"
+    )
+    fitted = with_fitted_rate(cells, ("a", "b"), "n", "years", "rate")
+    assert fitted.where("abs(rate * years - n) < 1e-9").count() == 120_000
