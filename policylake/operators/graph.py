@@ -5,8 +5,10 @@ neighbours. Neighbours are never listed pair by pair, so a hub may have any numb
 Every pass is written to the shared work folder, which cuts the lineage and outlives executors.
 """
 
-from itertools import count
+from collections import defaultdict
+from itertools import chain, count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from policylake.sources.folders import release, staged, work_folder
 _MANY_LINKS = 1_000_000
 # The last passes have only a handful of edges, and should not write a file for every partition.
 _MIN_EDGES_PER_TASK = 5_000
+_SHALLOW_HOPS = 8
+_TASK_LINKS = 500_000
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -88,7 +92,9 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """``member``, ``hops`` and ``origin`` for all who can reach a member listed in ``origins``.
 
     A breadth-first search from all origins at once, with no limit on depth. Of equally near
-    origins the smallest is named.
+    origins the smallest is named. It takes a pass for each hop, which suits the short paths of
+    large groups. If a few passes do not end it, each component that fits a task is searched to its
+    end there, however deep it is, and the passes go on only over the links of larger ones.
     """
     spark = memberships.sparkSession
     links = staged(salted_join(memberships, _shared_hubs(memberships), ["hub"]))
@@ -99,13 +105,17 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     folder = work_folder(spark, "search")
     reached = origins.select("member").distinct().withColumn("origin", F.col("member"))
     reader = spark.read.schema(reached.schema)
-    rings = []
+    rings, deep = [], None
     for hops in count():
         rings.append(f"{folder}/hops={hops}")
         reached.write.parquet(rings[-1])
         frontier = reader.parquet(rings[-1])
         if frontier.isEmpty():
-            return reader.parquet(folder).select("member", F.col("hops").cast("int"), "origin")
+            near = reader.parquet(folder).select("member", F.col("hops").cast("int"), "origin")
+            return near if deep is None else near.union(deep)
+        if hops == _SHALLOW_HOPS:
+            deep, links = _search_small_components(links, reader.parquet(rings[0]))
+            deep = deep.where(F.col("hops") > hops)
         nearest = F.min("origin").alias("origin")
         hubs = hot_members.join(links, frontier).groupBy("hub").agg(nearest)
         if size >= _MANY_LINKS:
@@ -114,3 +124,41 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         neighbours = hot_hubs.join(links, hubs).groupBy("member").agg(nearest)
         # Links run both ways, so a neighbour that is not new lies in one of the last two rings.
         reached = neighbours.join(reader.parquet(*rings[-2:]), "member", "left_anti")
+
+
+def _search_small_components(links: DataFrame, origins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The result for components of ``_TASK_LINKS`` at most, and the links of the larger ones.
+
+    Components without an origin drop out of both.
+    """
+    labelled = components(links).join(origins, "member", "left")
+    led = staged(salted_join(links, labelled, ["member"]))
+    sizes = led.groupBy("leader").agg(F.count("*").alias("size"), F.count("origin").alias("seeds"))
+    sized = salted_join(led, sizes.where("seeds > 0"), ["leader"])
+
+    def search(component: pa.Table) -> pa.Table:
+        hubs, members, found = defaultdict(list), defaultdict(list), {}
+        for link in component.to_pylist():
+            hubs[link["member"]].append(link["hub"])
+            members[link["hub"]].append(link["member"])
+            if link["origin"] is not None:
+                found[link["member"]] = 0, link["origin"]
+        # The queue stays sorted by hops and then by origin, so the first visit is the best.
+        queue = sorted(found)
+        for member in queue:
+            hops, origin = found[member]
+            for other in chain.from_iterable(members.pop(hub, ()) for hub in hubs[member]):
+                if other not in found:
+                    found[other] = hops + 1, origin
+                    queue.append(other)
+        hops, nearest = zip(*found.values())
+        kind = component["member"].type
+        columns = pa.array(list(found), kind), pa.array(hops, pa.int32()), pa.array(nearest, kind)
+        return pa.table(list(columns), ["member", "hops", "origin"])
+
+    schema = origins.selectExpr("member", "0 AS hops", "origin").schema.toNullable()
+    small = F.col("size") <= _TASK_LINKS
+    return (
+        sized.where(small).groupBy("leader").applyInArrow(search, schema),
+        staged(sized.where(~small).select(*links.columns)),
+    )

@@ -51,6 +51,8 @@ def folder(request, monkeypatch) -> str:
     if request.param == "awkward_dir":
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr("policylake.operators.graph._MANY_LINKS", 0)
+        monkeypatch.setattr("policylake.operators.graph._SHALLOW_HOPS", 0)
+        monkeypatch.setattr("policylake.operators.graph._TASK_LINKS", 6)
     return request.getfixturevalue(request.param)
 
 
@@ -70,6 +72,15 @@ def test_a_chain_of_a_thousand_customers_is_one_group(spark, tmp_path):
     assert rows_of(groups) == [(name, "C0000", 1000, 999) for name in names]
 
 
+def test_a_chain_of_a_thousand_customers_has_exact_hops_and_suspects(spark, tmp_path):
+    names = [f"C{number:04}" for number in range(1001)]
+    events = [premium(policy_number=a, customer_id=c) for a, b in pairwise(names) for c in (a, b)]
+    claims = [claim(**FRAUD, policy_number=name, customer_id=name) for name in names[::1000]]
+    tables = write_tables(tmp_path, raw_premium_events=events, raw_claim_events=claims)
+    expected = [(name, *min((n, "C0000"), (1000 - n, "C1000"))) for n, name in enumerate(names)]
+    assert rows_of(run_fraud_link_distance(spark, tables)) == expected
+
+
 def test_distances_to_suspects(spark, folder):
     links, paths = Links(folder), defaultdict(list)
     for event in read_rows(folder, CLAIM.table):
