@@ -80,7 +80,8 @@ class Prose:
         cues = np.array([*_CUES.values(), 0.0])[listed.fill_null(-1).to_numpy()]
         steps = np.r_[-_WINDOW_WORDS:0, 1 : _WINDOW_WORDS + 1]
         places = hits[:, None] + steps
-        inside = (places >= words.offsets[owners, None]) & (places < words.offsets[owners + 1, None])
+        firsts, ends = words.offsets[owners, None], words.offsets[owners + 1, None]
+        inside = (firsts <= places) & (places < ends)
         return (cues[words.codes.take(places, mode="clip")] * inside) @ _FADING ** (abs(steps) - 1)
 
     def _quoted(self, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ class FuzzyLexicon:
         self._forget_states()
 
     def nearest(self, word: str) -> tuple[int, int] | None:
-        """The edits to the nearest term within reach, and that term's number. The first wins ties."""
+        """The edits to the nearest term within reach, and its number. The first term wins ties."""
         if len(self._states) > _MAX_STATES:
             self._forget_states()
         state, moves = _START, self._moves
@@ -86,7 +86,7 @@ class FuzzyLexicon:
             self._numbers[state] = len(self._states)
             self._states.append(state)
             self._moves.append({})
-            ends = ((positions[node], *self._endings[node]) for node in self._endings.keys() & nodes)
+            ends = ((positions[end], *self._endings[end]) for end in nodes if end in self._endings)
             matches = ((edits, term) for edits, term, allowed in ends if edits <= allowed)
             self._matches.append(min(matches, default=None))
         return self._numbers[state]

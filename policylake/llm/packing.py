@@ -105,7 +105,9 @@ def sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame
     )
 
 
-def _cut(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(
+    doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     tokens = np.diff(offsets)
     pieces = -(-tokens // capacity)
     owners = np.repeat(np.arange(len(tokens)), pieces)

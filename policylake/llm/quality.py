@@ -151,7 +151,7 @@ def common_words(docs: DataFrame, limit: int) -> DataFrame:
     return (
         texts(docs, or_empty("lang"))
         .where("lang != ''")
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)).alias("word"))
+        .withColumn("word", F.explode(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)))
         .groupBy("lang", "word")
         .count()
         .withColumn("place", F.row_number().over(by_frequency))

@@ -42,7 +42,7 @@ def _matches(kind: str, text: str) -> Iterator[re.Match]:
 
 
 def fit_secret_tagger(docs: DataFrame, max_examples: int = 3_000) -> ChainTagger:
-    """Train on ``max_examples`` short passages of as many documents, or of all if they are fewer."""
+    """Train on ``max_examples`` short passages, from as many documents at most."""
     start = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1)))
     passage = F.substring("text", start + 1, F.lit(_PASSAGE_CHARACTERS))
     sample = bounded_sample(valid_texts(docs).withColumn("text", passage), max_examples)

@@ -21,7 +21,9 @@ from policylake.sources.folders import release, staged, work_folder
 
 _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
     {
@@ -53,7 +55,8 @@ def write_warc(
     rows = identified(pages, "page_id", url, or_empty("html").cast("binary").alias("payload"))
     # SHA-1, which the records carry, has known collisions.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    contents = staged(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content"))
+    large_enough = F.length("payload") >= min_revisit_bytes
+    contents = staged(rows.where(large_enough).select("page_id", "content"))
     originals = (
         contents.groupBy("content")
         .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
@@ -148,7 +151,8 @@ def page_inventory(records: DataFrame) -> DataFrame:
         "response", "page_id AS original", "payload_bytes", "payload_digest"
     )
     own = pages.select("page_id", "record_type", "response")
-    return salted_join(own, responses.dropDuplicates(["response"]), ["response"], "left").selectExpr(
+    resolved = salted_join(own, responses.dropDuplicates(["response"]), ["response"], "left")
+    return resolved.selectExpr(
         "page_id",
         "payload_bytes",
         "payload_digest",

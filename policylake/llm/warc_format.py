@@ -26,7 +26,7 @@ _READ_BYTES = 1 << 11
 
 
 class Record(NamedTuple):
-    """What was read at ``offset``: header ``fields`` by lower-case name and a payload, or an error."""
+    """What lies at ``offset``: header ``fields`` by lower-case name and a payload, or an error."""
 
     offset: int
     fields: Mapping[str, str] = {}
@@ -51,7 +51,8 @@ def write_archive(file: BinaryIO, records: Iterable[bytes], level: int) -> int:
         first.append(record)
         size += len(record)
     try:
-        dictionary = zstandard.train_dictionary(min(_DICTIONARY_BYTES, size // 8), first, k=256, d=8)
+        room = min(_DICTIONARY_BYTES, size // 8)
+        dictionary = zstandard.train_dictionary(room, first, k=256, d=8)
     except zstandard.ZstdError:
         # Too few records to learn from. The format allows a file without a dictionary.
         dictionary = None

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from policylake.llm import exact_dedup
-from tests.llm.support import IDENTIFIED, ODD_DOCUMENTS, document, frame, prose, records, sql_records
+from tests.llm.support import (
+    IDENTIFIED,
+    ODD_DOCUMENTS,
+    document,
+    frame,
+    prose,
+    records,
+    sql_records,
+)
 
 
 def test_the_sample_matches_plain_sql(spark, sample_dir):

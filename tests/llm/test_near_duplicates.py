@@ -94,7 +94,7 @@ def test_the_posterior_is_that_of_a_beta_distribution():
 
 
 @pytest.mark.parametrize(("kept_words", "jaccard", "survivors"), [(84, 0.8, 500), (44, 0.4, 0)])
-def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(kept_words, jaccard, survivors):
+def test_pruning_keeps_pairs_at_the_threshold_but_not_distant_ones(kept_words, jaccard, survivors):
     similarity, whole = Similarity(), [prose(seed, 104) for seed in range(500)]
     texts = pa.array(whole + [" ".join(words(text)[:kept_words]) for text in whole])
     signatures = similarity.signature_rows(sketches(texts, similarity)["signature"])

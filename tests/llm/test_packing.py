@@ -1,4 +1,4 @@
-"""Differencing against its textbook form, and packed sequences by putting documents together again."""
+"""Differencing against its textbook form, and sequences by putting the documents together again."""
 
 import random
 import zlib
@@ -46,7 +46,8 @@ def sequence_lengths(pieces: list[dict], capacity: int) -> list[int]:
 
 def test_every_id_of_the_sample_lies_in_one_piece_with_little_padding(spark, sample_dir):
     rows = read_rows(sample_dir, "documents")
-    pieces, by_document = records(packing.run_packing(spark, sample_dir), "start"), defaultdict(list)
+    pieces = records(packing.run_packing(spark, sample_dir), "start")
+    by_document = defaultdict(list)
     for piece in pieces:
         by_document[piece["doc_id"]].append(piece)
     for row, ids in zip(rows, plain_ids([row["text"] for row in rows], 1)):

@@ -7,7 +7,7 @@ from policylake.llm.corpus import read_table
 from tests.llm.support import ODD_DOCUMENTS, document, plain_ids, prose, records, write_corpus
 
 CLEAN = [document(100 + n, prose(n, 150), source=f"source {n % 3}") for n in range(90)]
-TOXIC = [document(200 + n, f"{prose(-n, 60)} nitwit {prose(n + 0.5, 60)} nitwit") for n in range(30)]
+TOXIC = [document(n, f"{prose(n, 60)} nitwit {prose(-n, 60)} nitwit") for n in range(200, 230)]
 EXACT_COPY = document(300, CLEAN[0]["text"])
 NEAR_COPY = document(301, CLEAN[1]["text"] + " and more")
 

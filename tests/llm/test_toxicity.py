@@ -1,4 +1,4 @@
-"""The automaton against plain edit distances, and the model on held-out texts. Insults are made up."""
+"""The automaton against edit distances, and the model on held-out texts. Insults are made up."""
 
 import random
 import zlib
@@ -80,7 +80,8 @@ def test_a_learnt_lexicon_catches_misspellings_but_not_quotations(model):
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     docs = frame(spark, [*ODD_DOCUMENTS, document(9, prose("late", 20_000) + " nitwit" * 40)])
     scores = records(toxicity.toxicity_scores(docs, model), "doc_id")
-    assert all(0 <= row["score"] <= 1 for row in scores) and scores[0]["score"] == scores[1]["score"]
+    null, empty, *others = (row["score"] for row in scores)
+    assert null == empty and all(0 <= score <= 1 for score in (empty, *others))
     kept = toxicity.without_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
     assert records(kept, "doc_id") == records(frame(spark, IDENTIFIED), "doc_id")
@@ -92,7 +93,8 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, large_dir):
     learnt_from = {row.doc_id for row in toxicity.training_labels(spark, large_dir).collect()}
     assert learnt_from == labels.keys() - held_out
 
-    rows = [row for row in toxicity.run_toxicity(spark, large_dir).collect() if row.doc_id in labels]
+    scored = toxicity.run_toxicity(spark, large_dir).collect()
+    rows = [row for row in scored if row.doc_id in labels]
     assert {row.doc_id for row in rows if row.held_out} == held_out
     flagged = {row.doc_id for row in rows if row.held_out and row.predicted}
     toxic = {key for key in held_out if labels[key]}

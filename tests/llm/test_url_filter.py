@@ -1,4 +1,4 @@
-"""Rules against plain SQL, and reputations against PageRank solved directly. All hosts are made up."""
+"""Rules against plain SQL, and reputations against PageRank solved directly. Hosts are made up."""
 
 import random
 

@@ -42,7 +42,7 @@ def test_odd_pages_and_a_dominant_payload_come_back(spark, as_if_large, tmp_path
 
     stored = warc.read_warc(spark, str(folder))
     by_id = {int(row.fields["page-id"]): row for row in stored.collect()}
-    assert [by_id[n].payload for n in (0, 2, 3, 14)] == [b"", long.encode(), b"", b"<p>the same</p>"]
+    assert [by_id[n].payload.decode() for n in (0, 2, 3, 14)] == ["", long, "", htmls[-1]]
     assert by_id[0].fields["warc-target-uri"] == "about:blank" and "x" not in by_id[1].fields
     listed = warc.page_inventory(stored).select("page_id", "payload_bytes", "refers_to").collect()
     copies = [(number, 15, 14) for number in range(3, 14)] + [(14, 15, None)] * 2
