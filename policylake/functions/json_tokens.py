@@ -18,7 +18,8 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _SCALAR = rf"{_STRING}|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|true|false|null"
 _TOKEN = rf"{_SCALAR}|[\[\]{{}}:,]|[^ \t\r\n](?s:.*+)"
-_FLAT_MEMBER = rf"\G(?:\A{_SPACE}\{{|(?!\A),){_SPACE}({_STRING}){_SPACE}:{_SPACE}({_SCALAR}){_SPACE}"
+_MEMBER = rf"{_SPACE}({_STRING}){_SPACE}:{_SPACE}({_SCALAR}){_SPACE}"
+_FLAT_MEMBER = rf"\G(?:\A{_SPACE}\{{|(?!\A),){_MEMBER}"
 _WHOLE_CHARACTERS = r"\A(?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]|\\(?!u[dD][89a-fA-F]).)*+\z"
 
 # The grammar, as what replaces the top of a stack of expectations when a token comes: O an object,
@@ -52,12 +53,12 @@ def _first(text: Column) -> Column:
 
 
 def has_half_character(text: Column) -> Column:
-    """Whether JSON text holds an escaped surrogate without its partner, which UTF-8 cannot spell."""
+    """Whether JSON text holds an escaped surrogate without its partner, which is no character."""
     return text.contains("\\u") & ~text.rlike(_WHOLE_CHARACTERS)
 
 
 def parse_object(text: Column) -> Column:
-    """The ``keys`` and ``tokens``, last first, if the text is one JSON object in UTF-8; else null."""
+    """The ``keys`` and ``tokens``, last first, of exactly one JSON object in UTF-8; else null."""
 
     def members(keys: Column, tokens: Column) -> Column:
         names = F.transform(F.reverse(keys), _unquoted)
@@ -71,7 +72,8 @@ def parse_object(text: Column) -> Column:
 
         return let(_outer_colons(tokens), at)
 
-    is_flat = F.regexp_replace(text, _FLAT_MEMBER, "").rlike(rf"\A\}}{_SPACE}\z") & text.contains("{")
+    unmatched = F.regexp_replace(text, _FLAT_MEMBER, "")
+    is_flat = text.contains("{") & unmatched.rlike(rf"\A\}}{_SPACE}\z")
     flat = members(*(F.regexp_extract_all(text, F.lit(_FLAT_MEMBER), part) for part in (1, 2)))
     return (
         F.when(~F.is_valid_utf8(text) | ~text.contains("}"), None)
@@ -101,7 +103,10 @@ def _outer_colons(tokens: Column) -> Column:
 
     start = state(F.lit(b"O"), F.expr("CAST(array() AS ARRAY<INT>)"))
     return F.aggregate(
-        F.transform(tokens, symbol), start, step, lambda end: F.when(end["stack"] == b"", end["colons"])
+        F.transform(tokens, symbol),
+        start,
+        step,
+        lambda end: F.when(end["stack"] == b"", end["colons"]),
     )
 
 
@@ -128,17 +133,19 @@ def string_value(token: Column) -> Column:
 def integer_value(token: Column) -> Column:
     """A whole number, a string of digits or a boolean as text; null for any other token.
 
-    The text is plain digits if they are few. Else it has the form ``-123e40``: the sign, the leading
+    The text is plain digits if they are few. Else it has the form ``-123e40``: the sign, the first
     digits and the number of all digits, which ``whole_numbers`` reads.
     """
 
     def exact(number: Column) -> Column:
         pattern = r"\A\+?(-?)(\d++)\.?(\d*+)[eE]?(.*)"
-        sign, whole, fraction, exponent = (F.regexp_extract(number, pattern, n) for n in range(1, 5))
+        parts = (F.regexp_extract(number, pattern, group) for group in range(1, 5))
+        sign, whole, fraction, exponent = parts
         digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
         shift = F.coalesce(exponent.try_cast("double"), F.lit(0)) - F.length(fraction)
         length = F.least(F.length(digits) + shift, F.lit(2.0**53))
-        written = F.concat(sign, F.substring(digits, 1, _MAX_DIGITS), F.lit("e"), length.try_cast("long"))
+        head = F.concat(sign, F.substring(digits, 1, _MAX_DIGITS))
+        written = F.concat_ws("e", head, length.try_cast("long"))
         is_whole = F.length(F.rtrim(digits, F.lit("0"))) <= length
         return F.when(digits == "", "0").when(is_whole, written)
 
@@ -166,12 +173,13 @@ def whole_numbers(values: Column) -> Column:
 
     def read(lengths: Column) -> Column:
         def shortened(length: Column) -> Column:
-            leading = F.flatten(F.transform(lengths, lambda other: F.array(other, other - 1, other - 2)))
+            leading = F.flatten(F.transform(lengths, lambda top: F.array(top, top - 1, top - 2)))
             kept = F.filter(leading, lambda place: place.between(_STORABLE_DIGITS + 1, length))
             return F.least(length, _STORABLE_DIGITS + F.size(F.array_distinct(kept)))
 
         def digits(value: Column, length: Column) -> Column:
-            fitting = F.when(F.array_max(lengths) > _MAX_DIGITS, shortened(length)).otherwise(length)
+            too_long = F.array_max(lengths) > _MAX_DIGITS
+            fitting = F.when(too_long, shortened(length)).otherwise(length)
             width = (fitting + value.startswith("-").cast("int")).cast("int")
             padded = F.rpad(F.substring_index(value, "e", 1), width, "0")
             return F.when(length.isNull(), value).otherwise(padded).cast(WHOLE_NUMBER)

@@ -21,7 +21,7 @@ _NOT_A_STRING = r'\A(?:[\[{"]|(?:true|false|-?[.0-9]++(?:[eE][-+]?[0-9]++)?)\z)'
 
 
 def seal_object(text: Column) -> Column:
-    """The text with its hash as a last member; null unless it is Unicode and ends like an object."""
+    """The text with its hash as a last member; null unless it is Unicode that ends in a brace."""
     closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
     # Cutting bytes saves counting the characters.
     opened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")

@@ -43,7 +43,7 @@ def with_fitted_rate(
 ) -> DataFrame:
     """Add the fitted ``rate`` to a table with one row per pair of factor levels with exposure.
 
-    The first factor's levels must be few, like those of a code list. The second's may be any number:
+    The first factor's levels must be few, like those of a code list. The second's have no bound:
     given the first factor they follow directly, and they never leave Spark.
     """
     few, many = factors

@@ -23,7 +23,7 @@ def _events(code: str) -> str:
     return f"count_if(event_type = '{code}')"
 
 
-_TIER = " ".join(f"WHEN sum(annual_premium) >= {floor} THEN '{tier}'" for tier, floor in codes.TIERS)
+_TIER = " ".join(f"WHEN sum(annual_premium) >= {low} THEN '{tier}'" for tier, low in codes.TIERS)
 _APPROVED, _DUE, _PAID = map(_events, (codes.CLAIM_APPROVED, codes.PREMIUM_DUE, codes.PREMIUM_PAID))
 _MEAN_RATIO_POINTS = _quotient(
     "10000 * sum(loss_ratio) FILTER (WHERE loss_ratio > 0)", "count_if(loss_ratio > 0)", 6, 0

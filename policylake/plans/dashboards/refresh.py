@@ -69,7 +69,7 @@ class StoredClaimAnalysis:
             self._table.upsert(merged, number)
 
     def refresh_from(self, store: EventStore) -> None:
-        """Refresh by a store's batch numbers, which keep their order under any number of writers."""
+        """Refresh by a store's batch numbers, which keep their order under several writers."""
         self.refresh(store.table(CLAIM).added(), clock="timestamp_micros(batch)")
 
     def read(self) -> DataFrame:

@@ -173,7 +173,7 @@ class JournalTable:
         return {path: size for path, size in self._files().items() if _folder(path) not in replaced}
 
     def replaced_folders(self) -> list[str]:
-        """Folders that compaction has made redundant. Only older readers and new streams use them."""
+        """Folders that compaction has made redundant. Only older readers and streams use them."""
         return [f"{self.path}/{folder}" for folder in self._replaced(self._state())]
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -216,7 +216,9 @@ class JournalTable:
         return {f"{self.path}/{folder}": size for folder, size in segments.items()}
 
     def _without(self, rows: DataFrame, keys: BatchKeys | None, segments: Segments) -> DataFrame:
-        return rows.join(keys.stored_in(segments), list(self.key), "left_anti") if segments else rows
+        if not segments:
+            return rows
+        return rows.join(keys.stored_in(segments), list(self.key), "left_anti")
 
     def _write(self, rows: DataFrame, draft: Draft, first_serial: int, tasks: int) -> None:
         if self.sort_by:
@@ -272,7 +274,8 @@ class JournalTable:
                 count = min(max(round(sum(files) / target_bytes), 1), len(files) - 1)
                 order = self.sort_by or self._columns[:1]
                 rows = self._scan([f"{self.path}/{folder}" for folder in small])
-                merged = rows.repartitionByRange(count, *order, *self.key).sortWithinPartitions(*order)
+                ranges = rows.repartitionByRange(count, *order, *self.key)
+                merged = ranges.sortWithinPartitions(*order)
                 merges.append(partial(self._replace_folders, small, merged, place))
         return merges
 

@@ -185,7 +185,7 @@ class EventStore(Dataset):
 
     def add_write_failure(self, batch: int, attempt: int, error: Exception) -> None:
         now = datetime.now(UTC).isoformat()
-        line = json.dumps({"failed_at": now, "batch": batch, "attempt": attempt, "error": str(error)})
+        line = json.dumps(dict(failed_at=now, batch=batch, attempt=attempt, error=str(error)))
         write_file(self.spark, f"{self.root}/write_failures/{uuid.uuid4().hex}.json", line.encode())
 
     def add_products(self, products: DataFrame, first_by: Sequence[str] | None = None) -> None:

@@ -18,7 +18,7 @@ from policylake.streaming.ingest import FEW_ATTEMPTS, ingest_continuously
 
 
 def commission_clawbacks(commissions: DataFrame, policies: DataFrame, days: int = 365) -> DataFrame:
-    """Each agent's booked commissions, less those on policies that ended within ``days`` of issue."""
+    """Each agent's booked commissions, less those on policies ended within ``days`` of issue."""
     issue_time = F.when(is_type(codes.POLICY_ISSUED), F.col("event_timestamp"))
     ended_early = (
         policies.groupBy("policy_number")

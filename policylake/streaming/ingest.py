@@ -52,7 +52,7 @@ def start_ingest(
     after_batch: AfterBatch | None = None,
     retry: Retry = Retry(attempts=1),
 ) -> StreamingQuery:
-    """Ingest a stream of messages. Each failed attempt is noted in the store's ``write_failures``."""
+    """Ingest a stream of messages, noting each failed attempt in the store's ``write_failures``."""
     query = None
 
     def is_stopped() -> bool:

@@ -74,7 +74,8 @@ def test_a_failure_between_rows_and_keys_leaves_neither(table, names, monkeypatc
 
 
 def test_a_writer_that_is_overtaken_stores_only_what_is_still_new(table, names, monkeypatch):
-    rivals, publish = [names(30, 32), None, names(4, 6), None, None, names(2)], folders.Draft.publish
+    rivals = [names(30, 32), None, names(4, 6), None, None, names(2)]
+    publish = folders.Draft.publish
 
     def overtaken(draft, target):
         if rivals and (rows := rivals.pop()):

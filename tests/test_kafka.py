@@ -100,7 +100,8 @@ def test_a_stream_reads_its_topics_and_an_archive_all_of_them(spark, broker, out
     sent = encode_events(Dataset(spark, outboxes).outbox(CLAIM), CLAIM)
     messages.write_messages(sent.union(sent.replace(CLAIM.topic, "misspelt")), broker)
     store, progress = EventStore(spark, tmp_path / "store"), str(tmp_path / "progress")
-    stop_when_idle(ingest_continuously(spark, broker, store.root, progress, "1 hour", retry=Retry(1)))
+    query = ingest_continuously(spark, broker, store.root, progress, "1 hour", retry=Retry(1))
+    stop_when_idle(query)
     assert (store.claims().count(), store.dead_letters().count()) == (59, 1)
     assert messages.read_messages(spark, broker).count() == 120
 

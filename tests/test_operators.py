@@ -61,6 +61,14 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
+@pytest.mark.parametrize("types", [("bigint", "int"), ("int", "bigint"), ("string", "int")])
+def test_salted_join_loses_no_rows_when_the_key_types_differ(spark, types):
+    rows = spark.range(30_000).selectExpr(f"{types[0]}(IF(id % 4 = 0, '2', '01')) AS key", "id")
+    other = spark.range(3).selectExpr(f"{types[1]}(id) AS key")
+    salted = salted_join(rows, other, ["key"])
+    assert salted.count() == 30_000 and salted.dtypes == rows.join(other, "key").dtypes
+
+
 def test_percentiles_are_exact(skewed):
     values = skewed.selectExpr("key", "pmod(hash(id), 700) - 350 AS value")
     found = distribution(values, ["key"], "value").groupBy("key").agg(percentile("value", 95))

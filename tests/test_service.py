@@ -17,7 +17,7 @@ from tests.support.tables import message, policy
 from tests.test_streaming import MESSAGES, Inbox
 
 
-def test_lasting_views_and_a_stored_report_follow_batches_in_any_order(spark, awkward_dir, tmp_path):
+def test_lasting_views_and_a_stored_report_follow_every_batch(spark, awkward_dir, tmp_path):
     data, store = Dataset(spark, awkward_dir), EventStore(spark, tmp_path / "store")
     dashboard, report = spark.newSession(), StoredClaimAnalysis(spark, f"{tmp_path}/report")
     open_store(dashboard, store.root)
@@ -53,7 +53,7 @@ def test_a_stream_that_keeps_failing_can_still_be_stopped(spark, tmp_path, monke
     inbox, store = Inbox(spark, tmp_path, MESSAGES), EventStore(spark, tmp_path / "store")
     inbox.add(message(POLICY.topic, policy()))
     monkeypatch.setattr(store, "add_events", lambda *arguments: 1 / 0)
-    query = start_ingest(inbox.stream, store, f"{tmp_path}/progress", retry=Retry(pause_seconds=0.1))
+    query = start_ingest(inbox.stream, store, f"{tmp_path}/progress", retry=Retry(None, 0.1))
     while store.write_failures().count() < 3:
         assert not query.awaitTermination(0.2)
     query.stop()

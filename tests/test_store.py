@@ -10,7 +10,11 @@ from policylake.operators import overlap
 from policylake.plans.dashboards.search import search_events
 from policylake.plans.ingestion.backfill import backfill
 from policylake.plans.ingestion.commissions import COMMISSION
-from policylake.plans.ingestion.dead_letters import replay, route_dead_letters, tidy_channel_and_dates
+from policylake.plans.ingestion.dead_letters import (
+    replay,
+    route_dead_letters,
+    tidy_channel_and_dates,
+)
 from policylake.plans.ingestion.ingest import ingest
 from policylake.plans.ingestion.products import set_up_store, standard_products
 from policylake.plans.ingestion.publish import quarantine_table

@@ -99,7 +99,8 @@ def test_maintained_table_stays_right_across_a_snapshot(
 ):
     table_type, tables = MAINTAINED[name]
     monkeypatch.setattr(table_type, "snapshot_every", 2)
-    inboxes, maintained = [Inbox(spark, tmp_path, t) for t in tables], table_type(spark, str(tmp_path))
+    inboxes = [Inbox(spark, tmp_path, table) for table in tables]
+    maintained = table_type(spark, str(tmp_path))
     for quarter in range(4):
         for inbox in inboxes:
             inbox.add(*shuffled_halves(awkward_dir, inbox.table)[quarter % 2][quarter // 2 :: 2])
@@ -113,7 +114,7 @@ def test_a_hot_instalment_is_matched_in_several_tasks(spark, tmp_path):
         session.conf.set(*setting)
     events = [premium(), *(premium("PREMIUM_PAID") for _ in range(200))]
     premiums = Dataset(session, write_tables(tmp_path, raw_premium_events=events)).premiums()
-    tasks = arrears.due_paid_matches(premiums, premiums).selectExpr("spark_partition_id()").collect()
+    tasks = rows_of(arrears.due_paid_matches(premiums, premiums).selectExpr("spark_partition_id()"))
     assert len(tasks) == 200 and len(set(tasks)) > 3
 
 
@@ -166,7 +167,8 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, POLICY.table)
     for _ in range(6):
         inbox.add(policy())
-    assert feeds.in_batches(spark, str(inbox.folder), TABLES[POLICY.table]) == (str(inbox.folder), 2)
+    folder = str(inbox.folder)
+    assert feeds.in_batches(spark, folder, TABLES[POLICY.table]) == (folder, 2)
 
 
 def test_deliveries_come_whole_and_in_order(spark, awkward_dir, tmp_path):

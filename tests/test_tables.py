@@ -58,7 +58,8 @@ def test_versions_are_merged_in_tiers_and_expire_a_cycle_later(spark, tmp_path,
         removed = values("('k0', 0)") if version == 5 else None
         table.upsert(values(f"('k{version}', {version}), ('all', {version})"), version, removed)
     assert dict(rows_of(table.read())) == {"all": 6} | {f"k{n}": n for n in range(1, 7)}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=4", "version=6"}
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"version=4", "version=6"}
     assert table.versions() == [4, 5, 6]
 
 
@@ -68,7 +69,7 @@ def test_looking_up_one_key_reads_only_its_bucket(spark, table, values):
     table.upsert(session.range(5_000).selectExpr("string(id) AS name", "int(id) AS size"), 0)
     found = table.read(matching=values("('77', 0)").select("name"))
     (bucket,) = map(int, re.findall(r"EqualTo\(bucket,(\d+)", scan_details(found, "PushedFilters")))
-    files = [pq.read_table(file)["bucket"].to_pylist() for file in Path(table.path).glob("*/*.parquet")]
+    files = [pq.read_table(f)["bucket"].to_pylist() for f in Path(table.path).glob("*/*.parquet")]
     assert len(files) == 8 and sum(own[0] <= bucket <= own[-1] for own in files) <= 2
     assert "BroadcastHashJoin" in plan_of(found) and rows_of(found) == [("77", 77)]
 
@@ -76,7 +77,8 @@ def test_looking_up_one_key_reads_only_its_bucket(spark, table, values):
 def test_a_refresh_in_the_middle_of_a_batch_loses_nothing(spark, tmp_path):
     events = [claim(time=f"2024-0{1 + n % 3}-01", ingested_at=at("2024-05-01")) for n in range(9)]
     tables = write_tables(tmp_path / "tables", raw_claim_events=[claim(time="2023-01-01"), *events])
-    claims, report = Dataset(spark, tables).claims(), StoredClaimAnalysis(spark, f"{tmp_path}/report")
+    claims = Dataset(spark, tables).claims()
+    report = StoredClaimAnalysis(spark, f"{tmp_path}/report")
     report.refresh(claims.where(f"id <= {events[1]['id']} OR year(ingested_at) < 2024"))
     report.refresh(claims)
     assert rows_of(report.read().drop("refresh_action")) == rows_of(monthly_claim_analysis(claims))

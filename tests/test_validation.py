@@ -143,7 +143,11 @@ CASES = {
     ),
     "ignored long number": ("claim", claim_with(f'"x":{"9" * 1_001}'), VALID),
     "ignored deep nesting": ("claim", claim_with(f'"x":{"[" * 9_001}{"]" * 9_001}'), VALID),
-    "deep nesting closed wrongly": ("claim", claim_with(f'"x":{"[" * 1_001}{"]" * 1_000}}}'), NOT_JSON),
+    "deep nesting closed wrongly": (
+        "claim",
+        claim_with(f'"x":{"[" * 1_001}{"]" * 1_000}}}'),
+        NOT_JSON,
+    ),
     "ignored long key": ("claim", claim_with(f'"{"k" * 60_000}":1'), VALID),
     "fraction far behind the point": ("claim", claim_with(f'"claim_amount":12.{1:041}'), schema(1)),
     "fractions with exponents": (
@@ -198,7 +202,8 @@ def test_values_are_stored_exactly_however_they_are_spelt(spark, tmp_path):
         r'"+0012"': 12,
     }
     values = [claim_with(rf'"claim_id":"😀\\ud800","claim_amount":{a}') for a in amounts]
-    checked = check_messages(messages_of(spark, tmp_path, [message(CLAIM.topic, v) for v in values]))
+    rows = [message(CLAIM.topic, value) for value in values]
+    checked = check_messages(messages_of(spark, tmp_path, rows))
     stored = checked.orderBy("msg_offset").select("claim.claim_id", "claim.claim_amount").collect()
     assert stored == [("😀\\ud800", amount) for amount in amounts.values()]
 
