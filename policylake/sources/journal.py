@@ -18,7 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,7 +192,7 @@ class JournalTable:
     def _columns(self) -> list[str]:
         return [name for name in self._layout.names if name not in ("batch", "origin")]
 
-    @property
+    @cached_property
     def _layout(self) -> StructType:
         """The schema with the columns that name folders at its end, where Spark puts them."""
         fields = StructType.fromDDL(f"{self.schema}, batch bigint, origin string")

@@ -44,7 +44,7 @@ def run_serve_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     data, readings = Dataset(spark, data_dir), work_folder(spark, "readings")
     inbox = Inbox(data.messages(), (~before(SECOND_WAVE_FROM, "sent_at")).cast("int"))
     store, progress = FailingStore(new_store(spark)), work_folder(spark, "progress")
-    service = serve(inbox.path, store, progress, "0 seconds", data.products(), FEW_ATTEMPTS)
+    service = serve(inbox.path, store, progress, "200 milliseconds", data.products(), FEW_ATTEMPTS)
     try:
         dashboard = spark.newSession()
         open_store(dashboard, store.root)
