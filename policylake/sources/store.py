@@ -149,6 +149,7 @@ class EventStore(Dataset):
     def copy_to(self, root: str) -> "EventStore":
         """Copy events, products and letters into another store, as one batch each."""
         target = EventStore(self.spark, root, self.event_types)
+        target.create()
         target.import_history(self)
         target._products.append_new(self.products())
         target.letter_table.append_new(self.dead_letters())
