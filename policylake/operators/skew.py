@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType
 
 # Session setting: a key is never cut into slices that are smaller than this many rows.
 MIN_SLICE_ROWS = "spark.policylake.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 10_000
+_DEFAULT_MIN_SLICE_ROWS = 250
+# Unless that is set, a table of fewer rows than this is not worth probing.
+_SMALL_TABLE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
 MAX_SLICES = 16_384
@@ -51,12 +53,13 @@ class HotKeys:
         uncut = cls(tuple(key), _common_types(key, rows), tuple(order))
         conf = rows.sparkSession.conf
         row_count = rows.count() if row_count is None else row_count
+        min_slice_rows = conf.get(MIN_SLICE_ROWS, None)
         slices = min(
-            row_count // int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
+            row_count // int(min_slice_rows or _DEFAULT_MIN_SLICE_ROWS),
             int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
             MAX_SLICES,
         )
-        if slices < 2:
+        if slices < 2 or (row_count < _SMALL_TABLE_ROWS and not min_slice_rows):
             return uncut
         # Draw ``step`` probes per slice and sort them. Every ``step``-th probe becomes a cut if its
         # key also holds the ``step`` probes before it, and so more than a slice's worth of rows.
