@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(Dataset(spark, data_dir).path(name))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal a table that is a single file, and may be a single row group, over all cores."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores, "doc_id") if len(docs.inputFiles()) == 1 else docs
+
+
 def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 

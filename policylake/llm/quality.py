@@ -8,12 +8,13 @@ that the junk in it does not bend them.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylake.functions.binding import let
-from policylake.llm.corpus import WORD, or_empty, read_table, texts, words_of
+from policylake.llm.corpus import WORD, or_empty, read_table, spread, texts, words_of
 from policylake.operators.skew import lookup_join
 from policylake.sources.folders import staged
 
@@ -22,7 +23,8 @@ _MAX_REPEATED_PERCENT = 30
 _WINDOW_WORDS = 8
 _SYMBOLS = "#*$%&|<>"
 _PLAIN_WORD = r"(?<!\S)\p{IsAlphabetic}++(?!\S)"
-_SMALL_LETTERS_AND_SPACE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]++"
+# A class that lists its members is a table lookup, so the commonest come first in such a one.
+_SMALL_LETTERS_AND_SPACE = f"(?:[{ascii_lowercase} ]++|" r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}])++"
 # Capitals, digits, sentence punctuation and symbols. Small letters, word breaks and all other
 # characters make three more classes.
 _COUNTED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:。、，", _SYMBOLS)
@@ -64,9 +66,16 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def _repeats(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    def of_worded(lines: Column) -> Column:
+        worded = F.filter(lines, lambda line: line.rlike(WORD))
+        return F.when(_repeats(lines) > 0, let(worded, _repeats)).otherwise(0)
+
+    return let(F.split(text, "\n"), of_worded)
 
 
 def _window_hashes(words: Column) -> Column:
@@ -83,17 +92,18 @@ def _window_hashes(words: Column) -> Column:
     return hashes
 
 
-def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their key with another. Entries must sort by their keys."""
-
-    def neighbouring(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
-            return (key(entry) == before) | (key(entry) == after)
+def _alike(
+    entries: Column, same: Callable[[Column, Column], Column], name: Callable[[Column], Column]
+) -> Column:
+    """The ``name`` of each two entries that are neighbours once sorted and count as ``same``."""
 
-        return F.filter(ordered, has_twin)
+    def pairs(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        return F.zip_with(
+            ordered, following, lambda a, b: F.when(same(a, b), F.array(name(a), name(b)))
+        )
 
-    return let(F.sort_array(entries), neighbouring)
+    return F.array_compact(let(F.sort_array(entries), pairs))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -108,17 +118,25 @@ def _repeated_words(words: Column) -> Column:
 
         return _total(F.transform(starts, new_words))
 
-    def spelt_out(suspect: Column) -> Column:
-        start = suspect.bitwiseAND(2**31 - 1).cast("int")
-        window = F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS))
-        return F.struct(window.alias("window"), start.alias("start"))
+    def start_of(entry: Column) -> Column:
+        return entry.bitwiseAND(2**31 - 1).cast("int")
+
+    def window(start: Column) -> Column:
+        return F.slice(words, start + 1, _WINDOW_WORDS)
+
+    def verified(pairs: Column) -> Column:
+        spelt_out = F.transform(
+            F.array_distinct(F.flatten(pairs)),
+            lambda start: F.struct(window(start).alias("words"), start.alias("start")),
+        )
+        by_words = _alike(spelt_out, lambda a, b: a["words"] == b["words"], lambda a: a["start"])
+        no_clash = F.forall(pairs, lambda pair: window(pair[0]) == window(pair[1]))
+        return F.sort_array(F.flatten(F.when(no_clash, pairs).otherwise(by_words)))
 
     def count(hashes: Column) -> Column:
         placed = F.transform(hashes, lambda value, start: F.shiftleft(value, 31) + start)
-        suspects = _twins(placed, lambda entry: F.shiftright(entry, 31))
-        repeats = _twins(F.transform(suspects, spelt_out), lambda entry: entry["window"])
-        any_suspect = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(any_suspect, let(F.sort_array(repeats["start"]), covered))
+        pairs = _alike(placed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0, start_of)
+        return F.when(_repeats(hashes) > 0, let(let(pairs, verified), covered))
 
     found = F.when(F.size(words) > _WINDOW_WORDS, let(_window_hashes(words), count))
     return F.coalesce(found, F.lit(0))
@@ -139,10 +157,13 @@ def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, then how many other words there are."""
 
     def count(hits: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+        each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
         return F.array_append(each, F.size(words) - F.size(hits))
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), count)
+    def places(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
+
+    return let(let(F.array_join(common, ","), places), count)
 
 
 def common_words(docs: DataFrame, limit: int) -> DataFrame:
@@ -256,4 +277,4 @@ def quality_verdicts(docs: DataFrame, rules: DivergenceRules = DivergenceRules()
 
 def run_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like prose in their language, with the counts behind each verdict."""
-    return quality_verdicts(read_table(spark, data_dir, "documents"))
+    return quality_verdicts(spread(read_table(spark, data_dir, "documents")))

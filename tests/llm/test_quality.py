@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from policylake.llm import quality
 from policylake.llm.quality import js_distance, quality_verdicts, run_quality_verdicts
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -68,6 +69,16 @@ def test_junk_boundaries_and_odd_rows(spark, tmp_path):
     assert by_id[300]["kept"] and by_id[300]["character_distance"] is None
 
 
+def test_windows_with_clashing_hashes_are_told_apart_by_their_words(spark, monkeypatch):
+    def all_alike(found):
+        return F.array_repeat(F.lit(7).cast("long"), F.size(found) - 7)
+
+    monkeypatch.setattr(quality, "_window_hashes", all_alike)
+    texts = [f"{EIGHT} i j k", f"x {EIGHT} y z {EIGHT} y"]
+    counts = (quality._repeated_words(F.lit(words(text))) for text in texts)
+    assert spark.range(1).select(*counts).first() == (0, 18)
+
+
 def test_the_distance_has_its_known_values(spark):
     pairs = [([1, 3], [2, 6]), ([1, 0], [0, 5]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     found = spark.range(1).select(*(js_distance(F.lit(a), F.lit(b)) for a, b in pairs)).first()
