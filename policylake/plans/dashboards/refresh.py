@@ -45,8 +45,7 @@ class StoredClaimAnalysis:
         of their batch, so their share of each sum stays open and is counted again next time.
         """
         number = self._last_refresh() + 1
-        (opened,) = self._table.read().agg(F.max("open_micros")).first()
-        if opened is not None:
+        if (opened := self._open_micros()) is not None:
             claims = claims.where(f"{clock} >= timestamp_micros({opened})")
         micros = F.expr(f"unix_micros({clock})")
         (latest,) = claims.agg(F.max(micros)).first()
@@ -70,7 +69,8 @@ class StoredClaimAnalysis:
 
     def refresh_from(self, store: EventStore) -> None:
         """Refresh by a store's batch numbers, which keep their order under several writers."""
-        self.refresh(store.table(CLAIM).added(), clock="timestamp_micros(batch)")
+        batches = store.table(CLAIM).added(first=self._open_micros() or 0)
+        self.refresh(batches, clock="timestamp_micros(batch)")
 
     def read(self) -> DataFrame:
         """The report, with what the last refresh did to each row."""
@@ -79,6 +79,9 @@ class StoredClaimAnalysis:
         tallies = self._table.read().withColumn("refresh_action", action.otherwise("updated"))
         return claim_figures(tallies, "refresh_action")
 
+    def _open_micros(self) -> int | None:
+        return self._table.read().agg(F.max("open_micros")).first()[0]
+
     def _last_refresh(self) -> int:
         return max(self._table.versions(), default=-1)
 

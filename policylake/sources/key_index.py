@@ -58,7 +58,7 @@ class BatchKeys:
         if taken_in:
             keys = keys.union(self._read([f"{other}/ids" for other in taken_in]))
         if _buckets(size) == 1:
-            keys.coalesce(1).distinct().write.parquet(f"{folder}/ids")
+            keys.distinct().coalesce(1).write.parquet(f"{folder}/ids")
         else:
             located = keys.distinct().withColumn("bucket", self._bucket(size))
             located.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/ids")
