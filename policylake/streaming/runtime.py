@@ -71,14 +71,20 @@ def stop_when_idle(query: StreamingQuery) -> None:
             query.stop()
 
 
-def shut_down(query: StreamingQuery) -> None:
-    """Stop a running stream once the batch under way has been written."""
+def shut_down(query: StreamingQuery, patience_seconds: float = 300) -> None:
+    """Stop a running stream once the batch under way has been written.
+
+    A batch that takes longer, perhaps because it keeps failing, is left for the next start.
+    """
 
     def last_batch() -> int | None:
         progress = query.lastProgress
         return progress.batchId if progress else None
 
-    finished = last_batch()
-    while query.isActive and query.status["isDataAvailable"] and last_batch() == finished:
+    def is_writing() -> bool:
+        return query.isActive and query.status["isDataAvailable"] and last_batch() == finished
+
+    finished, deadline = last_batch(), time.monotonic() + patience_seconds
+    while is_writing() and time.monotonic() < deadline:
         time.sleep(0.1)
     query.stop()
