@@ -1,7 +1,7 @@
 """How much abuse a text holds: hits in a fuzzy lexicon, each weighed by the words around it."""
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,21 +37,23 @@ class Lexicon:
     weights: tuple[tuple[float, float, float], ...] = ()
     innocent: frozenset[str] = frozenset()
 
+    def __reduce__(self) -> tuple:
+        """Leave the automaton behind: each task builds the states that it needs."""
+        return Lexicon, (self.terms, self.weights, self.innocent)
+
+    @cached_property
+    def _automaton(self) -> FuzzyLexicon:
+        return FuzzyLexicon(self.terms)
+
     def weights_of(self, words: list[str]) -> np.ndarray:
         weights = np.zeros(len(words))
-        for place, match in enumerate(map(automaton(self.terms).nearest, words)):
+        for place, match in enumerate(map(self._automaton.nearest, words)):
             if match and words[place] not in self.innocent:
                 edits, term = match
                 weights[place] = self.weights[term][edits]
         return weights
 
 
-@lru_cache(maxsize=1)
-def automaton(terms: tuple[str, ...]) -> FuzzyLexicon:
-    """The worker process's automaton, whose states outlast a task."""
-    return FuzzyLexicon(terms)
-
-
 class Prose:
     """A batch of texts as ``words`` in lower case, without their punctuation."""
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 MAX_EDITS = 2
 
-_MAX_STATES = 100_000
+_MAX_STATES = 50_000
 _DEAD, _START = 0, 1
 
 # Trie nodes, each with the fewest edits by which the characters read so far can reach it.

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from policylake.llm.corpus import read_table
 from policylake.llm.tasks import Batches, map_batches, offsets_of, ranges, text_slices, valid_texts
-from policylake.llm.tokenizing import SLICE_BYTES, TOKEN_ID, text_encoder, tokenizer_definition
+from policylake.llm.tokenizing import TOKEN_ID, text_encoder, tokenizer_definition
 from policylake.llm.words import cut_bytes
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long,"
     " sequence_id long, offset long"
 )
-_POOL_TOKENS = 6_000_000
+_WORD_MEMORY_BYTES = 24 << 20
+_POOL_TOKENS = 3_000_000
 _POOL_PIECES = 50_000
 
 
@@ -139,11 +140,11 @@ def _pools(batches: Batches) -> Iterator[pa.Table]:
 
 def _pack(definition: str, end_id: int, capacity: int, batches: Batches) -> Batches:
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = text_encoder(definition).encode(batch["text"], end_id)
+        ids, offsets = text_encoder(definition, _WORD_MEMORY_BYTES).encode(batch["text"], end_id)
         return _cut(batch["doc_id"].to_numpy(), ids, offsets, capacity)
 
     next_id = TaskContext.get().partitionId() << 32
-    for pool in _pools(map(pieces_of, text_slices(batches, SLICE_BYTES))):
+    for pool in _pools(map(pieces_of, text_slices(batches))):
         lengths = pool["length"].to_numpy()
         full = lengths == capacity
         homes = np.cumsum(full) - 1

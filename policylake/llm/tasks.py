@@ -3,6 +3,7 @@
 import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -27,7 +28,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow``, on executors that need not have this library installed."""
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_in_task, function), schema)
+
+
+def _in_task(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    yield from function(batches)
+    # The worker process lives on, and its next task may be of a quite different kind.
+    pa.default_memory_pool().release_unused()
 
 
 def _supply_library(spark: SparkSession) -> None:

@@ -25,7 +25,7 @@ from policylake.llm.corpus import read_table
 from policylake.llm.files import new_folder, open_file, published_file, task_file_name
 from policylake.llm.huffman import HuffmanCode, code_lengths
 from policylake.llm.tasks import Batches, map_batches, offsets_of, text_slices, valid_texts
-from policylake.llm.tokenizing import SLICE_BYTES, TOKEN_ID, text_encoder, tokenizer_definition
+from policylake.llm.tokenizing import TOKEN_ID, text_encoder, tokenizer_definition
 from policylake.llm.words import cut_bytes
 from policylake.operators.ordered import running_sum, scan
 from policylake.sources.folders import matching_paths, work_folder
@@ -35,6 +35,8 @@ _FILE_HEAD = struct.Struct("<8sI")
 _BLOCK_HEAD = struct.Struct("<IIII")
 _BLOCK_PARTS = tuple(map(np.dtype, ("<i8", "<u4", "<u8", "<u4")))
 _INDEX = "file string, first_doc_id long, documents long, tokens long, bytes long"
+# Every text is encoded twice, to count and to write, so speed is worth some memory here.
+_SLICE_BYTES, _WORD_MEMORY_BYTES = 3 << 20, 80 << 20
 
 
 def write_token_files(
@@ -84,8 +86,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encoded(definition: str, end_id: int, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
     """For a few documents at a time: their ``doc_id``, their ids and the offsets among these."""
-    for batch in text_slices(batches, SLICE_BYTES):
-        yield batch["doc_id"].to_numpy(), *text_encoder(definition).encode(batch["text"], end_id)
+    for batch in text_slices(batches, _SLICE_BYTES):
+        encoder = text_encoder(definition, _WORD_MEMORY_BYTES)
+        yield batch["doc_id"].to_numpy(), *encoder.encode(batch["text"], end_id)
 
 
 def _count_ids(encode: partial, batches: Batches) -> Batches:

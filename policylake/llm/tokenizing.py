@@ -14,11 +14,9 @@ from policylake.llm.tasks import offsets_of, stretches
 from policylake.llm.words import cut_bytes, flat_bytes, is_ascii_letter, is_space
 
 TOKEN_ID = np.dtype("<u4")
-SLICE_BYTES = 3 << 20
 
 _STANDARD_FILE = "byte_bpe_50k.json"
 _KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.binary()})
-_MEMORY_BYTES = 80 << 20
 _MAX_REMEMBERED_BYTES = 32
 _PIECES_PER_RUN = 200
 _BYTES_PER_CALL = 1 << 16
@@ -33,11 +31,12 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens.
 
     The string of a special token inside a text is ordinary text. A plain byte-level tokenizer
-    never merges across certain places, so texts are cut there and the pieces' ids are remembered.
-    Any other tokenizer is handed whole texts.
+    never merges across certain places, so texts are cut there and the pieces' ids are remembered,
+    in ``memory_bytes``. Any other tokenizer is handed whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int) -> None:
+        self._memory_bytes = memory_bytes
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -89,7 +88,7 @@ class TextEncoder:
 
     def _remember(self, entries: pa.Table) -> None:
         known = self._known.to_batches()
-        if self._known.nbytes > _MEMORY_BYTES:
+        if self._known.nbytes > self._memory_bytes:
             # Frequent words are met early, so the later half is the one to forget.
             known = known[: len(known) // 2]
         short = pc.less_equal(pc.binary_length(entries["piece"]), _MAX_REMEMBERED_BYTES)
@@ -109,11 +108,11 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str, memory_bytes: int) -> TextEncoder:
     """The worker process's encoder, whose memory of words outlasts a task."""
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
+    return TextEncoder(definition, memory_bytes)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

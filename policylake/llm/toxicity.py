@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policylake.llm.abuse import Lexicon, Prose, automaton
+from policylake.llm.abuse import Lexicon, Prose
 from policylake.llm.corpus import bounded_sample, columns_of, read_table
+from policylake.llm.fuzzy_lexicon import FuzzyLexicon
 from policylake.llm.tasks import Batches, map_batches, text_slices, valid_texts
 from policylake.sources.folders import release, staged
 
@@ -197,8 +198,9 @@ def _list_words(batches: Batches) -> Batches:
 
 
 def _near(terms: tuple[str, ...], batches: Batches) -> Batches:
+    automaton = FuzzyLexicon(terms)
     for batch in batches:
-        matches = map(automaton(terms).nearest, batch["word"].to_numpy(zero_copy_only=False))
+        matches = map(automaton.nearest, batch["word"].to_numpy(zero_copy_only=False))
         edits, term = np.array([match or (0, 0) for match in matches], np.int64).reshape(-1, 2).T
         yield batch.append_column("edits", edits).append_column("term", term).filter(edits > 0)
 
@@ -210,7 +212,7 @@ def _measure(lexicon: Lexicon, batches: Batches) -> Batches:
 
 
 def _score(model: ToxicityModel, batches: Batches) -> Batches:
-    for batch in text_slices(batches, 4 << 20):
+    for batch in text_slices(batches, 2 << 20):
         yield batch.drop_columns("text").append_column("score", model.scores(batch["text"]))
 
 

@@ -27,7 +27,7 @@ def encoded(encoder: tokenizing.TextEncoder, texts: list[str]) -> list[list[int]
 @pytest.fixture(scope="module")
 def encoders() -> tuple[tokenizing.TextEncoder, Tokenizer]:
     definition = tokenizing.tokenizer_definition()
-    return tokenizing.TextEncoder(definition), Tokenizer.from_str(definition)
+    return tokenizing.TextEncoder(definition, 1 << 20), Tokenizer.from_str(definition)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -39,10 +39,9 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(encoders, texts):
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_neither_a_full_memory_nor_another_tokenizer_changes_the_ids(monkeypatch, file):
-    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 5_000)
+def test_neither_a_full_memory_nor_another_tokenizer_changes_the_ids(file):
     path, texts = f"{os.environ['TOKENIZER_DIR']}/{file}", [prose(n, 200) for n in range(6)]
-    encoder = tokenizing.TextEncoder(tokenizing.tokenizer_definition(path))
+    encoder = tokenizing.TextEncoder(tokenizing.tokenizer_definition(path), memory_bytes=5_000)
     assert [encoded(encoder, [text])[0] for text in texts] == plain_ids(texts, 2, path)
 
 
