@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor costs one stage's tasks at most.
+
+Every stage leaves out rows without a ``doc_id``, takes a null text as empty, reads texts of any
+length whole and gives no rows for none. All but packing pass further columns on untouched. Of
+repeated rows or equal texts, the deduplicating stages keep one; the others treat each row alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession

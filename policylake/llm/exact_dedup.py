@@ -89,7 +89,8 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
     Gives ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``n_rows``. Texts
     of any length are compared unchanged; null and empty texts form one group. A repeated row is
-    reported once, but counts in ``group_size`` and ``n_rows`` each time. No rows give no rows.
+    reported once, but counts in ``group_size`` and ``n_rows`` each time. No rows give no rows. Rows
+    without an id and further columns are ignored.
     """
     recipes = staged(chunk_recipes(docs, fingerprint_bits))
     groups = recipes.groupBy("recipe").agg(

@@ -50,7 +50,8 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     ``taken``, and ``source``, ``copies`` and the ``inclusion`` probability of the sampled copy.
     Null is a source like any other. A null or empty text has size 0 and is never sampled. Equal
     ranks go to the lower id. Rows with one ``doc_id`` are one document, with their sizes added up.
-    No rows give no rows.
+    No rows give no rows. A very long text is taken whole or not at all. Rows without an id and
+    further columns are ignored.
     """
     # A key that joins, which null does not, and that sorts null last.
     stratum = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))

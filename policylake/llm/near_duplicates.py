@@ -38,7 +38,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     which is the one ``kept``. ``n_links`` counts every other document at or above the threshold,
     exact copies included. Words are compared as they are, in texts of any length. A text shorter
     than a shingle is linked only to texts of the same words, so null and empty ones form one class.
-    A row that stands ``n_rows`` times is one document, and no rows give no rows.
+    A row that stands ``n_rows`` times is one document, and no rows give no rows. Rows without an id
+    and further columns are ignored.
     """
     members, representatives = _representatives(docs, similarity)
     tallies = staged(

@@ -84,7 +84,9 @@ def packed_pieces(
     Gives ``doc_id``, the piece's ``start`` and ``length`` in its document, its ``ids`` as u32, the
     ``doc_tokens``, and its ``sequence_id`` and ``offset`` there. Sequence ids are distinct but not
     consecutive. A null or empty text is just the end id. A repeated row is packed each time, as a
-    mix intends. Equal lengths are placed in the order of the rows, and no rows give no rows.
+    mix intends. Equal lengths are placed in the order of the rows, and no rows give no rows. A very
+    long text fills as many sequences as it needs. Rows without an id and further columns are
+    ignored.
     """
     pack = partial(_pack, tokenizer_definition(tokenizer_path), end_id, capacity)
     return map_batches(valid_texts(docs), pack, _PIECES)

@@ -244,11 +244,12 @@ def _too_far(kind: str, limit: float, min_length: int) -> Column:
 def quality_verdicts(docs: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
     """Each row's counts, its distances from its language, and whether it is ``kept``.
 
-    ``base_failed`` marks a text of under 20 words, such as a null or empty one, or with over 30%
-    of its words in repeated 8-word windows. ``reason`` names the first rule that a row fails. A
+    ``base_failed`` marks a text of under 20 words, such as a null or empty one, or with over 30% of
+    its words in repeated 8-word windows. ``reason`` names the first rule that a row fails. A
     distance is null where there is no reference. Rows without a language are compared with each
-    other by characters only. Of equally frequent words the first in code point order is common.
-    A repeated row is judged each time, and no rows give no rows.
+    other by characters only. Of equally frequent words the first in code point order is common. A
+    repeated row is judged each time, and no rows give no rows. Texts of any length are read whole.
+    Rows without an id and further columns are ignored.
     """
     profiles = staged(_profiles(docs, staged(common_words(docs, rules.common_words))))
     odd_characters = _too_far("character", rules.max_character_distance, rules.min_characters)

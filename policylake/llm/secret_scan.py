@@ -115,7 +115,8 @@ def secret_spans(docs: DataFrame, tagger: ChainTagger) -> DataFrame:
 
     A pattern's span is its whole match. Spans are ordered by start and then by kind, as listed in
     ``PATTERNS`` with ``tagged`` last. Texts of any length are read whole; a null or empty one has
-    no spans. A repeated row is scanned each time, and no rows give no rows.
+    no spans. A repeated row is scanned each time, and no rows give no rows. Rows without an id and
+    further columns are ignored.
     """
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
     return map_batches(valid_texts(docs), partial(_scan, tagger), schema)

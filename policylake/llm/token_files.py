@@ -50,7 +50,7 @@ def write_token_files(
 
     A null or empty text is just the end id, and a very long one makes a block of its own. A
     repeated row is written each time; rows with one ``doc_id`` follow the order of their texts. No
-    rows give an empty index.
+    rows give an empty index. Rows without an id and further columns are ignored.
     """
     folder = new_folder(docs.sparkSession, folder)
     encode = partial(_encoded, tokenizer_definition(tokenizer_path), end_id)

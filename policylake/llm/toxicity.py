@@ -226,7 +226,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and the ``score`` of its whole text, from 0 to 1.
 
     A null or empty text scores as one without abuse. Equal texts get equal scores, a repeated row
-    is scored each time, and no rows give no rows.
+    is scored each time, and no rows give no rows. Rows without an id and further columns are
+    ignored.
     """
     return _scored(valid_texts(docs), model)
 

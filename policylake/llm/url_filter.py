@@ -151,7 +151,8 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, how: Propagation = Propagat
     path starts with the rule's. The longest wins; of equally long ones, one that blocks. A URL that
     is null or lacks ``://`` has an empty host and path and is allowed, as is a host whose trust
     equals its distrust. Null HTML has no links. A repeated row is judged each time, and no rows
-    give no rows.
+    give no rows. URLs and pages of any length are read whole. A row without an id gets no verdict,
+    and further columns are ignored.
     """
     path = F.regexp_extract(or_empty("url"), _URL, 2).alias("path")
     ruled = staged(_with_rules(identified(pages, "page_id", _host(), path), rules))

@@ -48,7 +48,8 @@ def write_warc(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest
     ``page_id`` is the response and the others revisit it. Null HTML is an empty payload, and a null
     or empty URL is written as ``about:blank``. A repeated row is written each time, and no rows
-    give no files.
+    give no files. A payload of any length is one frame. Rows without an id and further columns are
+    ignored.
     """
     folder = new_folder(pages.sparkSession, folder)
     url = F.make_valid_utf8(or_empty("url")).alias("url")
