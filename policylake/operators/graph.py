@@ -19,7 +19,8 @@ from policylake.sources.folders import release, staged, work_folder
 _MANY_LINKS = 1_000_000
 # The last passes have only a handful of edges, and should not write a file for every partition.
 _MIN_EDGES_PER_TASK = 5_000
-_SHALLOW_HOPS = 8
+# Finding the components costs about as much as so many passes of a search.
+_SHALLOW_HOPS = 16
 _TASK_LINKS = 500_000
 
 
