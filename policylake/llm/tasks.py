@@ -19,6 +19,7 @@ from policylake.sources.folders import shared_folder, write_file
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 
@@ -26,8 +27,15 @@ _supplied_applications: set[str] = set()
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow``, on executors that need not have this library installed."""
-    _supply_library(rows.sparkSession)
+    """``mapInArrow``, on executors that need not have this library installed.
+
+    Unless the session sets a size for Arrow batches, it is given a small one, since a batch of
+    texts is held several times over on its way from the JVM to Python.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8MB")
+    _supply_library(spark)
     return rows.mapInArrow(partial(_in_task, function), schema)
 
 
