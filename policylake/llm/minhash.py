@@ -1,5 +1,6 @@
 """Word shingles, their MinHash signatures, and Bayesian pruning of pairs by those signatures."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -87,9 +88,9 @@ def _shingles(texts: pa.Array, width: int) -> tuple[pa.Array, list[np.ndarray],
     return words.vocabulary, columns, offsets_of(filled - width + 1)
 
 
-def sketches(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
-    """For each text, a digest of its ``shingle_set``, its length in shingles and its signature."""
-    vocabulary, columns, offsets = _shingles(texts, similarity.shingle_words)
+def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each shingle, and the offsets that part the texts."""
+    vocabulary, columns, offsets = _shingles(texts, width)
     words = [*vocabulary.view(pa.large_binary()).to_numpy(zero_copy_only=False), b""]
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     hashes = np.zeros(offsets[-1], np.uint64)
@@ -97,10 +98,25 @@ def sketches(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
         hashes ^= word_hashes[codes]
         hashes *= _GOLDEN_RATIO
         hashes ^= hashes >> 32
+    return hashes, offsets
+
 
-    digests = []
+def _distinct(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     for own in map(np.sort, np.split(hashes, offsets[1:-1])):
-        digests.append(xxhash.xxh3_128_digest(own[np.append(True, own[1:] != own[:-1])].tobytes()))
+        yield own[np.append(True, own[1:] != own[:-1])]
+
+
+def hashed_sets(texts: pa.Array, width: int) -> pa.Array:
+    """For each text, the list of its distinct shingles' hashes."""
+    sets = list(_distinct(*_hashed_shingles(texts, width)))
+    offsets = offsets_of(list(map(len, sets))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
+
+def sketches(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
+    """For each text, a digest of its ``shingle_set``, its length in shingles and its signature."""
+    hashes, offsets = _hashed_shingles(texts, similarity.shingle_words)
+    digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in _distinct(hashes, offsets)]
 
     # Multiplying by an odd number permutes the odd 32-bit values.
     values = hashes.astype(np.uint32) | 1

@@ -6,8 +6,9 @@
 3. The texts of each neighbourhood are brought together, and its hopeful pairs are verified exactly.
 4. Classes are the connected components of the verified links.
 
-Buckets and neighbourhoods have no cap: large ones are spread over tasks as tiles. A task hands on
-one row per document, not per pair, so only the comparing grows with the square of a group.
+Buckets and neighbourhoods have no cap: large ones are spread over tasks as tiles, and a text goes
+only to tiles in which it has a candidate. A task hands on one row per document, not per pair. Tight
+crowds, such as the pages of one template, are proven to be cliques and are not compared in pairs.
 """
 
 from collections.abc import Iterator
@@ -15,13 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.llm.cliques import proven_cliques
 from policylake.llm.corpus import MAX_BROADCAST_IDS, kept_documents, read_table
 from policylake.llm.minhash import HASH_VALUE, ShingleSets, Similarity, sketches
 from policylake.llm.tasks import Batches, map_batches, text_slices, valid_texts
-from policylake.llm.tiles import Tiles, in_tiles
+from policylake.llm.tiles import Tiles, facing_all, facing_mates, in_tiles, layouts
 from policylake.operators.graph import pair_components
 from policylake.operators.skew import lookup_join, salted_join
 from policylake.sources.folders import release, staged
@@ -38,16 +40,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     which is the one ``kept``. ``n_links`` counts every other document at or above the threshold,
     exact copies included. Words are compared as they are, in texts of any length. A text shorter
     than a shingle is linked only to texts of the same words, so null and empty ones form one class.
-    A row that stands ``n_rows`` times is one document, and no rows give no rows. Rows without an id
-    and further columns are ignored.
+    The ``n_rows`` rows of one id are one document, always judged by the same one of their texts. No
+    rows give no rows. Rows without an id and further columns are ignored.
     """
     members, representatives = _representatives(docs, similarity)
+    buckets = _shared_buckets(representatives, similarity)
+    marked = _with_cliques(docs, representatives, buckets, similarity)
     tallies = staged(
         in_tiles(
-            _neighbourhoods(docs, representatives, similarity),
+            _neighbourhoods(docs, marked, buckets, similarity),
             partial(_tally_links, similarity),
             "member long, other long, links long",
-        )
+        ).union(_clique_tallies(marked))
     )
     leaders = staged(pair_components(tallies))
     names = leaders.groupBy("leader").agg(F.min("member").alias("least"))
@@ -61,7 +65,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             "coalesce(links, 0) + copies - 1 AS n_links",
         )
     )
-    release(representatives, tallies, leaders)
+    release(representatives, buckets, tallies, leaders)
     return salted_join(members, verdicts, ["shingle_set"]).selectExpr(
         "doc_id", "class_id", "n_links", "doc_id = class_id AS kept", "n_rows"
     )
@@ -77,8 +81,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     copies = salted_join(
         members.selectExpr("shingle_set", "doc_id AS other_id"), representatives, ["shingle_set"]
     )
+    buckets = _shared_buckets(representatives, similarity)
     return in_tiles(
-        _neighbourhoods(docs, representatives, similarity),
+        _neighbourhoods(docs, _without_cliques(representatives), buckets, similarity),
         partial(_list_links, similarity),
         "doc_id long, other_id long, jaccard double",
     ).union(copies.where("doc_id < other_id").select("doc_id", "other_id", F.lit(1.0)))
@@ -89,22 +94,29 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return kept_documents(docs, near_duplicates(docs, similarity))
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    """The texts with a ``text_key``, which tells apart different ones under one id."""
+    return valid_texts(docs).withColumn("text_key", F.xxhash64("text"))
+
+
 def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each document's shingle set; and each set's first document, ``copies`` and signature."""
     sketched = staged(
         map_batches(
-            valid_texts(docs),
+            _keyed_texts(docs),
             partial(_sketch, similarity),
-            "doc_id long, shingle_set binary, shingles long, signature binary",
+            "doc_id long, text_key long, shingle_set binary, shingles long, signature binary",
         )
     )
     members = staged(
-        sketched.groupBy("doc_id").agg(
-            F.min("shingle_set").alias("shingle_set"), F.count("*").alias("n_rows")
-        )
+        sketched.groupBy("doc_id")
+        .agg(F.min(F.struct("shingle_set", "text_key")).alias("text"), F.count("*").alias("n_rows"))
+        .select("doc_id", "text.*", "n_rows")
     )
-    sets = members.groupBy("shingle_set").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    sets = (
+        members.groupBy("shingle_set")
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"))
+        .select("shingle_set", "first.*", "copies")
     )
     signatures = sketched.groupBy("shingle_set").agg(
         F.first("signature").alias("signature"), F.max("shingles").alias("shingles")
@@ -114,58 +126,111 @@ def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
     return members, representatives
 
 
-def _shared_buckets(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """The representatives in each bucket that holds more than one, ready for tiling."""
+def _with_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of some representatives."""
+    key = ["doc_id", "text_key"]
+    wanted = chosen.select(*key)
+    found = lookup_join(_keyed_texts(docs), wanted, key, "left_semi", MAX_BROADCAST_IDS // 2)
+    return found.select("doc_id", "text")
+
+
+def _buckets(similarity: Similarity) -> Column:
+    """The bucket of each band of a signature."""
     width = similarity.band_hashes * HASH_VALUE.itemsize
     keys = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     )
-    entries = representatives.select("doc_id", F.explode(F.array(*keys)).alias("group"))
-    shared = staged(
-        entries.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("company"))
-        .where("size > 1")
+    return F.array(*keys)
+
+
+def _entries(representatives: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
+    group = F.explode(_buckets(similarity)).alias("group")
+    return representatives.select("doc_id", *columns, group)
+
+
+def _shared_buckets(representatives: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each bucket that holds several representatives, as a ``group`` and their number, ``load``."""
+    return staged(
+        _entries(representatives, similarity)
+        .groupBy("group")
+        .agg(F.count("*").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("company"))
+        .where("load > 1")
         # Near copies share many buckets. One of those with the same members is enough.
-        .groupBy("size", "company")
+        .groupBy("load", "company")
         .agg(F.min("group").alias("group"))
-        .select("group", F.ceil(F.col("size") / _BUCKET_BLOCK_DOCUMENTS).alias("blocks"))
+        .drop("company")
+    )
+
+
+def _without_cliques(representatives: DataFrame) -> DataFrame:
+    return representatives.withColumn("clique", F.lit(None).cast("long"))
+
+
+def _with_cliques(
+    docs: DataFrame, representatives: DataFrame, buckets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Add the ``clique``, if any, that each representative has in its most crowded bucket."""
+    crowded = buckets.where(F.col("load") > _BUCKET_BLOCK_DOCUMENTS)
+    if crowded.isEmpty():
+        return _without_cliques(representatives)
+    crowds = staged(
+        lookup_join(_entries(representatives, similarity, "text_key"), crowded, ["group"])
+        .groupBy("doc_id", "text_key")
+        .agg(F.max(F.struct("load", "group"))["group"].alias("crowd"))
+    )
+    cliques = proven_cliques(_with_texts(docs, crowds).join(crowds, "doc_id"), similarity)
+    return staged(representatives.join(cliques, "doc_id", "left"))
+
+
+def _clique_tallies(representatives: DataFrame) -> DataFrame:
+    """For each member of a clique, its links to all documents that the others stand for."""
+    members = representatives.where("clique IS NOT NULL").select("doc_id", "clique", "copies")
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
+    return salted_join(members, totals, ["clique"]).selectExpr(
+        "doc_id AS member", "clique AS other", "total - copies AS links"
     )
+
+
+def _ties(representatives: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of the hopeful candidate pairs to connect whom all of them connect."""
+    entries = _entries(representatives, similarity, "clique")
+    plans = staged(layouts(buckets, entries.withColumn("load", F.lit(1)), _BUCKET_BLOCK_DOCUMENTS))
     signatures = representatives.selectExpr("doc_id", "signature", "length(signature) AS bytes")
-    return lookup_join(entries, shared, ["group"], max_rows=MAX_BROADCAST_IDS).join(
-        signatures, "doc_id"
+    seated = lookup_join(entries, plans, ["group"], max_rows=MAX_BROADCAST_IDS // 2)
+    return in_tiles(
+        facing_all(seated.join(signatures, "doc_id")),
+        partial(_tie_candidates, similarity),
+        "member long, other long",
     )
 
 
 def _neighbourhoods(
-    docs: DataFrame, representatives: DataFrame, similarity: Similarity
+    docs: DataFrame, representatives: DataFrame, buckets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The texts that chains of hopeful candidate pairs connect, ready for tiling."""
-    ties = in_tiles(
-        _shared_buckets(representatives, similarity),
-        partial(_tie_candidates, similarity),
-        "member long, other long",
-    )
+    load = F.greatest("shingles", F.lit(_TEXT_BLOCK_SHINGLES // _TEXT_BLOCK_DOCUMENTS))
     neighbours = staged(
-        pair_components(ties).toDF("doc_id", "group").join(representatives, "doc_id")
-    )
-    blocks = F.greatest(
-        F.count("*") / _TEXT_BLOCK_DOCUMENTS, F.sum("shingles") / _TEXT_BLOCK_SHINGLES
-    )
-    sized = salted_join(
-        neighbours, neighbours.groupBy("group").agg(F.ceil(blocks).alias("blocks")), ["group"]
-    )
-    wanted = lookup_join(
-        valid_texts(docs), neighbours.select("doc_id"), ["doc_id"], "left_semi", MAX_BROADCAST_IDS
+        pair_components(_ties(representatives, buckets, similarity))
+        .toDF("doc_id", "group")
+        .join(representatives, "doc_id")
+        .select("doc_id", "text_key", "group", "clique", "copies", "signature", load.alias("load"))
     )
-    return wanted.join(sized, "doc_id").selectExpr(
-        "doc_id", "group", "blocks", "copies", "signature", "text", "octet_length(text) AS bytes"
+    loads = neighbours.groupBy("group").agg(F.sum("load").alias("load"))
+    plans = layouts(loads, neighbours, _TEXT_BLOCK_SHINGLES)
+    seated = staged(salted_join(neighbours.drop("load"), plans, ["group"]))
+    release(neighbours)
+    return (
+        _with_texts(docs, seated)
+        .join(facing_mates(seated.drop("text_key"), _buckets(similarity)), "doc_id")
+        .withColumn("bytes", F.octet_length("text"))
     )
 
 
 def _sketch(similarity: Similarity, batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        yield pa.record_batch({"doc_id": batch["doc_id"], **sketches(batch["text"], similarity)})
+        keys = {name: batch[name] for name in ("doc_id", "text_key")}
+        yield pa.record_batch(keys | sketches(batch["text"], similarity))
 
 
 def _tie_candidates(similarity: Similarity, tiles: Tiles) -> Batches:

@@ -1,7 +1,10 @@
 """Comparing the documents of a group with each other, whatever the size of the group.
 
 A group is dealt into blocks of bounded size. A tile is one block, or a pair of blocks, and is
-handled by one task. Any two documents meet in exactly one tile, and the pairs are never shuffled.
+handled by one task. Two documents meet in one tile at most, and the pairs are never shuffled.
+
+Members of one ``clique`` need no comparing. A group's largest clique therefore gets closed blocks,
+numbered below zero, which face only the open blocks that hold all other members.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,10 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.llm.tasks import Batches, map_batches, ranges, stretches
+from policylake.operators.skew import salted_join
 
 _TILE = ("group", "low", "high")
 _PAIRS_AT_ONCE = 1 << 16
@@ -32,10 +36,12 @@ class Tiles:
         block, low, high = (self.rows[name].to_numpy() for name in ("block", "low", "high"))
         tile_ends, block_ends = (_run_ends(self.rows, key) for key in (_TILE, (*_TILE, "block")))
         firsts = np.where(low == high, np.arange(len(block)) + 1, block_ends)
-        partners = tile_ends - firsts
+        partners, cliques = tile_ends - firsts, self.rows["clique"].to_numpy()
         for rows in stretches(partners, _PAIRS_AT_ONCE):
             left = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
-            yield left, ranges(firsts[rows], partners[rows])
+            right = ranges(firsts[rows], partners[rows])
+            unsettled = cliques[left] != cliques[right]
+            yield left[unsettled], right[unsettled]
 
     def apart(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the pairs that are not joined up yet."""
@@ -57,18 +63,83 @@ class Tiles:
         return least[self._roots]
 
 
+def layouts(groups: DataFrame, members: DataFrame, capacity: int) -> DataFrame:
+    """The ``layout`` in blocks of each ``group`` that is more than one clique.
+
+    Both tables give a ``load``, of which a block takes about ``capacity``.
+    """
+    cliques = (
+        members.where("clique IS NOT NULL")
+        .groupBy("group", "clique")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(F.max(F.struct("load", "clique")).alias("largest"))
+    )
+    load, closed = F.col("load"), F.coalesce("largest.load", F.lit(0))
+    layout = F.struct(
+        "largest.clique",
+        F.ceil(closed / capacity).alias("closed"),
+        F.ceil((load - closed) / capacity).alias("open"),
+    )
+    unsettled = groups.join(cliques, "group", "left").where(load > closed)
+    return unsettled.select("group", layout.alias("layout"))
+
+
+def _block() -> Column:
+    lot, closed = F.xxhash64("doc_id"), F.expr("clique = layout.clique")
+    return F.when(closed, -1 - F.pmod(lot, "layout.closed")).otherwise(F.pmod(lot, "layout.open"))
+
+
+def _blocks_in_reach() -> Column:
+    return F.expr("sequence(if(clique = layout.clique, 0, -layout.closed), layout.open - 1)")
+
+
+def facing_all(members: DataFrame) -> DataFrame:
+    """Add the blocks that each member is ``facing``, so that it meets its whole group."""
+    return members.withColumn("facing", _blocks_in_reach())
+
+
+def facing_mates(members: DataFrame, buckets: Column) -> DataFrame:
+    """Like ``facing_all``, but only the blocks in which a member shares one of its ``buckets``.
+
+    A long chain then costs as much as its candidate pairs, not the square of its length. Each
+    member must be listed once.
+    """
+    split = members.where("layout.open + layout.closed > 2")
+    if split.isEmpty():
+        return facing_all(members)
+    key, is_open = ["group", "bucket", "is_open"], F.col("block") >= 0
+    seats = split.select(
+        "doc_id", "group", _block().alias("block"), F.explode(buckets).alias("bucket")
+    )
+    # An open block is offered to both kinds of seat, a closed one only to the open kind.
+    offers = (
+        seats.withColumn("is_open", F.explode(F.array_distinct(F.array(F.lit(True), ~is_open))))
+        .groupBy(*key)
+        .agg(F.collect_set("block").alias("blocks"))
+    )
+    faced = (
+        salted_join(seats.withColumn("is_open", is_open), offers, key)
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("facing"))
+    )
+    facing = F.coalesce("facing", _blocks_in_reach())
+    return members.join(faced, "doc_id", "left").withColumn("facing", facing)
+
+
 def in_tiles(members: DataFrame, compare: Callable[[Tiles], Batches], schema: str) -> DataFrame:
     """Apply ``compare`` to the tiles of ``members``.
 
-    A member has a ``doc_id``, a ``group``, the number of ``blocks`` to deal that group into, and
-    its own size in ``bytes``. A member that is listed twice counts once.
+    A member has a ``doc_id``, a ``clique`` or null, a ``group`` with its ``layout``, the blocks
+    that it is ``facing``, and its own size in ``bytes``. One that is listed twice counts once.
     """
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (
-        members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("block", _block())
+        .withColumn("clique", F.coalesce("clique", "doc_id"))
+        .withColumn("facing", F.explode("facing"))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("blocks", "facing")
+        .drop("layout", "facing")
         # A fixed number of tasks: tiles are small but slow, so they must not be merged by size.
         .repartition(tasks, *_TILE)
         .sortWithinPartitions(*_TILE, "block", "doc_id")

@@ -65,6 +65,52 @@ def test_odd_rows_and_a_crowd_that_needs_many_tiles(spark, monkeypatch):
     assert [row.doc_id for row in found if row.n_rows > 1] == [5]
 
 
+@pytest.fixture
+def dealt_rows(monkeypatch) -> list[int]:
+    """With tiny blocks, the number of signatures and then of texts that are sent to tiles."""
+    counts, in_tiles = [], near_duplicates.in_tiles
+
+    def counted(members, compare, schema):
+        counts.append(members.selectExpr("explode(facing)").count())
+        return in_tiles(members, compare, schema)
+
+    monkeypatch.setattr(near_duplicates, "in_tiles", counted)
+    monkeypatch.setattr(near_duplicates, "_BUCKET_BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "_TEXT_BLOCK_DOCUMENTS", 4)
+    return counts
+
+
+def test_the_pages_of_one_template_are_linked_without_meeting_each_other(spark, dealt_rows):
+    template = words(prose("template", 150))
+    texts = [[*template, f"visit{number}"] for number in range(500)]
+    texts += [texts[0], template[:125], template[:118]]
+    rows = [document(number, " ".join(text)) for number, text in enumerate(texts)]
+    found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert sorted(row[:3] for row in found) == plain_classes(rows)
+    # Meeting in pairs would send each signature to about 1,000 tiles, and each text to 125.
+    signatures, sent_texts = dealt_rows
+    assert signatures < 50 * len(rows) and sent_texts < 10 * len(rows)
+
+
+def test_a_text_in_a_long_chain_goes_only_to_the_tiles_of_its_candidates(spark, dealt_rows):
+    long = words(prose("chain", 5_100))
+    rows = [document(start, " ".join(long[start : start + 104])) for start in range(0, 5_000, 10)]
+    found = near_duplicates.similar_pairs(frame(spark, rows)).collect()
+    assert sorted(found) == sorted((*pair, jaccard) for pair, jaccard in plain_links(rows).items())
+    assert len(found) == len(rows) - 1 and dealt_rows[1] < 10 * len(rows)
+
+
+def test_different_texts_under_one_id_are_judged_by_one_of_them_in_any_order(spark):
+    first, second = prose("first", 100), prose("second", 100)
+    rows = [document(1, first), document(1, second)]
+    rows += [document(2, f"{first} more"), document(3, f"{second} more")]
+    forwards, backwards = (
+        near_duplicates.similar_pairs(frame(spark, ordered)).collect()
+        for ordered in (rows, rows[::-1])
+    )
+    assert forwards == backwards and [row.doc_id for row in forwards] == [1]
+
+
 def test_pairs_lose_no_link_between_different_texts(spark):
     rows, first = crowd(), {}
     standing_for = {
