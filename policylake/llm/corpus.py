@@ -52,23 +52,22 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_documents(docs: DataFrame, verdicts: DataFrame, text_key: Column) -> DataFrame:
     """The rows of ``docs`` whose verdict is ``kept``; of a row that stands ``n_rows`` times, one.
 
+    A verdict names its rows by ``doc_id`` and ``text_key``, as one id may hold different texts.
     Only the exceptions are looked up, so the texts stay where they are while those are few.
     """
-    exceptions = staged(
-        verdicts.groupBy("doc_id")
-        .agg(F.max("kept").alias("kept"), F.max("n_rows").alias("n_rows"))
-        .where("NOT kept OR n_rows > 1")
-    )
-
-    def matching(ids: DataFrame, how: str) -> DataFrame:
-        rows = docs.where("doc_id IS NOT NULL")
-        return lookup_join(rows, ids.select("doc_id"), ["doc_id"], how, MAX_BROADCAST_IDS)
-
-    repeated = matching(exceptions.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return matching(exceptions, "left_anti").unionByName(repeated).select(*columns_of(docs))
+    key = ["doc_id", "text_key"]
+    exceptions = staged(verdicts.where("NOT kept OR n_rows > 1").select(*key, "kept"))
+    whole_row = F.struct(*columns_of(docs)).alias("row")
+    rows = identified(docs, "doc_id", text_key.alias("text_key"), whole_row)
+
+    def matching(named: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, named.select(*key), key, how, MAX_BROADCAST_IDS // 2)
+
+    repeated = matching(exceptions.where("kept"), "left_semi").dropDuplicates(key)
+    return matching(exceptions, "left_anti").unionByName(repeated).select("row.*")
 
 
 def columns_of(rows: DataFrame) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.functions.binding import let
-from policylake.llm.corpus import kept_documents, read_table, texts
+from policylake.llm.corpus import kept_documents, or_empty, read_table, texts
 from policylake.operators.skew import lookup_join, salted_join
 from policylake.sources.folders import staged
 
@@ -89,8 +89,8 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
     Gives ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``n_rows``. Texts
     of any length are compared unchanged; null and empty texts form one group. A repeated row is
-    reported once, but counts in ``group_size`` and ``n_rows`` each time. No rows give no rows. Rows
-    without an id and further columns are ignored.
+    reported once, but counts in ``group_size`` and ``n_rows`` each time. Different texts under one
+    id are judged apart. No rows give no rows. Rows without an id and further columns are ignored.
     """
     recipes = staged(chunk_recipes(docs, fingerprint_bits))
     groups = recipes.groupBy("recipe").agg(
@@ -103,7 +103,8 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each distinct text, with all its columns."""
-    return kept_documents(docs, exact_duplicates(docs))
+    verdicts = exact_duplicates(docs).withColumn("text_key", F.xxhash64("text_sha256"))
+    return kept_documents(docs, verdicts, F.xxhash64(F.sha2(or_empty("text"), 256)))
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.llm.cliques import proven_cliques
-from policylake.llm.corpus import MAX_BROADCAST_IDS, kept_documents, read_table
+from policylake.llm.corpus import MAX_BROADCAST_IDS, kept_documents, or_empty, read_table
 from policylake.llm.minhash import HASH_VALUE, ShingleSets, Similarity, sketches
 from policylake.llm.tasks import Batches, map_batches, text_slices, valid_texts
 from policylake.llm.tiles import Tiles, facing_all, facing_mates, in_tiles, layouts
@@ -40,8 +40,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     which is the one ``kept``. ``n_links`` counts every other document at or above the threshold,
     exact copies included. Words are compared as they are, in texts of any length. A text shorter
     than a shingle is linked only to texts of the same words, so null and empty ones form one class.
-    The ``n_rows`` rows of one id are one document, always judged by the same one of their texts. No
-    rows give no rows. Rows without an id and further columns are ignored.
+    The ``n_rows`` rows of one id are one document, always judged by the same one of their texts,
+    whose hash is ``text_key``. No rows give no rows. Rows without an id and further columns are
+    ignored.
     """
     members, representatives = _representatives(docs, similarity)
     buckets = _shared_buckets(representatives, similarity)
@@ -67,7 +68,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
     release(representatives, buckets, tallies, leaders)
     return salted_join(members, verdicts, ["shingle_set"]).selectExpr(
-        "doc_id", "class_id", "n_links", "doc_id = class_id AS kept", "n_rows"
+        "doc_id", "class_id", "n_links", "doc_id = class_id AS kept", "n_rows", "text_key"
     )
 
 
@@ -90,20 +91,20 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, with all its columns."""
-    return kept_documents(docs, near_duplicates(docs, similarity))
+    """One row of each class, with all its columns. Further texts under an id are left alone."""
+    return kept_documents(docs, near_duplicates(docs, similarity), _text_key())
 
 
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    """The texts with a ``text_key``, which tells apart different ones under one id."""
-    return valid_texts(docs).withColumn("text_key", F.xxhash64("text"))
+def _text_key() -> Column:
+    """A hash that tells apart different texts under one id."""
+    return F.xxhash64(or_empty("text")).alias("text_key")
 
 
 def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each document's shingle set; and each set's first document, ``copies`` and signature."""
     sketched = staged(
         map_batches(
-            _keyed_texts(docs),
+            valid_texts(docs, _text_key()),
             partial(_sketch, similarity),
             "doc_id long, text_key long, shingle_set binary, shingles long, signature binary",
         )
@@ -128,9 +129,8 @@ def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
 
 def _with_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of some representatives."""
-    key = ["doc_id", "text_key"]
-    wanted = chosen.select(*key)
-    found = lookup_join(_keyed_texts(docs), wanted, key, "left_semi", MAX_BROADCAST_IDS // 2)
+    rows, key = valid_texts(docs, _text_key()), ["doc_id", "text_key"]
+    found = lookup_join(rows, chosen.select(*key), key, "left_semi", MAX_BROADCAST_IDS // 2)
     return found.select("doc_id", "text")
 
 
@@ -272,4 +272,4 @@ def _list_links(similarity: Similarity, tiles: Tiles) -> Batches:
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and how many documents it is linked to."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).drop("n_rows")
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("n_rows", "text_key")

@@ -65,5 +65,12 @@ def test_one_whole_row_of_each_text_stays(spark):
     ]
 
 
+def test_different_texts_under_one_id_stay_or_go_on_their_own(spark):
+    rows = [(1, "copied"), (1, "own"), (1, "own"), (2, "copied"), (3, None), (3, "")]
+    kept = exact_dedup.without_exact_duplicates(frame(spark, [document(*row) for row in rows]))
+    found = [(row["doc_id"], row["text"] or "") for row in records(kept, "doc_id")]
+    assert found == [(1, "own"), (2, "copied"), (3, "")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_dedup.exact_duplicates(frame(spark, [])).isEmpty()
