@@ -18,11 +18,11 @@ from policylake.sources.folders import release, staged
 _VOTERS = 15
 
 
-def proven_cliques(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+def proven_cliques(crowded: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``doc_id`` of each text near a core, and its ``clique``: the least id near that core.
 
-    ``crowded`` has ``doc_id``, ``text`` and one ``crowd`` for each document. Crowds that vote for
-    the same core give one clique.
+    ``crowded`` has each ``doc_id``, its ``text`` and the one ``crowd`` whose core it is held to.
+    ``seats`` lists every ``crowd`` that it may vote in. Crowds with the same core give one clique.
     """
     schema = "doc_id long, crowd long, shingles array<long>"
     rows = crowded.select("doc_id", "crowd", "text")
@@ -30,7 +30,7 @@ def proven_cliques(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     shared = F.size(F.array_intersect("shingles", "core"))
     jaccard = shared / (F.size("shingles") + F.size("core") - shared)
     near = staged(
-        salted_join(sets, _cores(sets), ["crowd"])
+        salted_join(sets, _cores(sets, seats), ["crowd"])
         .where(jaccard > (1 + similarity.threshold) / 2)
         .select("doc_id", "digest")
         .distinct()
@@ -40,12 +40,14 @@ def proven_cliques(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     return salted_join(near, names, ["digest"]).select("doc_id", "clique")
 
 
-def _cores(sets: DataFrame) -> DataFrame:
+def _cores(sets: DataFrame, seats: DataFrame) -> DataFrame:
     """For each crowd, the shingles that most of its voters hold, and a ``digest`` of them."""
     by_lot = Window.partitionBy("crowd").orderBy(F.xxhash64("doc_id"))
     return (
-        sets.withColumn("place", F.row_number().over(by_lot))
+        seats.withColumn("place", F.row_number().over(by_lot))
         .where(F.col("place") <= _VOTERS)
+        .join(sets.select("crowd").distinct(), "crowd")
+        .join(sets.drop("crowd"), "doc_id")
         .select("crowd", F.explode("shingles").alias("shingle"))
         .groupBy("crowd", "shingle")
         .count()

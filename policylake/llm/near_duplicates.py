@@ -174,12 +174,11 @@ def _with_cliques(
     crowded = buckets.where(F.col("load") > _BUCKET_BLOCK_DOCUMENTS)
     if crowded.isEmpty():
         return _without_cliques(representatives)
-    crowds = staged(
-        lookup_join(_entries(representatives, similarity, "text_key"), crowded, ["group"])
-        .groupBy("doc_id", "text_key")
-        .agg(F.max(F.struct("load", "group"))["group"].alias("crowd"))
-    )
-    cliques = proven_cliques(_with_texts(docs, crowds).join(crowds, "doc_id"), similarity)
+    entries = _entries(representatives, similarity, "text_key")
+    seats = lookup_join(entries, crowded, ["group"]).withColumnRenamed("group", "crowd")
+    largest = F.max(F.struct("load", "crowd"))["crowd"].alias("crowd")
+    crowds = staged(seats.groupBy("doc_id", "text_key").agg(largest))
+    cliques = proven_cliques(_with_texts(docs, crowds).join(crowds, "doc_id"), seats, similarity)
     return staged(representatives.join(cliques, "doc_id", "left"))
 
 
