@@ -1,6 +1,6 @@
 """Reports on a few made-up rows each, with results and boundaries worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -223,3 +223,282 @@ def test_a_commission_is_repaid_if_its_policy_ends_in_under_a_year_for_good(spar
     history = Dataset(spark, write_tables(tmp_path, raw_policy_events=policies))
     found = rows_of(commission_clawbacks(commissions, history.policies()))
     assert found == [("A", 3, 7, 1, 3, 4), ("B", 2, 24, 0, 0, 24)]
+
+
+def test_debts_are_aged_with_their_bounds_and_overpayments_offset_nothing(run):
+    due = {age: date(2024, 12, 31) - timedelta(age) for age in (29, 30, 59, 60, 89, 90, -1)}
+    events = [premium(due_date=day, amount=2**place) for place, day in enumerate(due.values())]
+    events += [
+        premium("PREMIUM_PAID", due_date=due[89], amount=10, customer_id="C2"),
+        premium("PREMIUM_PAID", "2025-01-01", due_date=due[90]),
+        premium(),
+        premium("PREMIUM_PAID", amount=2_000),
+    ]
+    assert run("arrears_aging", raw_premium_events=events) == [("C1", 6, due[90], 1, 6, 14, 32)]
+
+
+def test_a_streak_takes_two_late_instalments_in_a_row(run):
+    lateness = [(1, 3), (2, 9), (3, 0), (4, 1), (5, 0), (6, 2), (6, 0), (12, 5)]
+    events = [premium(due_date=date(2024, month, 1), days_overdue=days) for month, days in lateness]
+    assert run("late_payment_streaks", raw_premium_events=events) == [
+        ("P1", date(2024, 1, 1), date(2024, 2, 1), 2, 9, False),
+        ("P1", date(2024, 6, 1), date(2024, 12, 1), 2, 5, True),
+    ]
+
+
+def test_an_instalment_has_its_first_bill_and_all_its_payments(run):
+    events = [
+        premium(policy_number="A", event_id="b", amount=900),
+        premium(policy_number="A", event_id="a"),
+        *(premium(policy_number=number) for number in "BCD"),
+        *(premium("PREMIUM_PAID", policy_number=number) for number in "ACC"),
+        premium("PREMIUM_PAID", policy_number="B", amount=999, payment_date=date(2024, 1, 30)),
+        premium("PREMIUM_PAID", policy_number="E", payment_date=None),
+        premium(policy_number="F", due_date=None),
+    ]
+    due = date(2024, 2, 1)
+    assert run("instalment_reconciliation", raw_premium_events=events) == [
+        ("A", due, 1_000, 1, 1_000, "settled", 1),
+        ("B", due, 1_000, 1, 999, "underpaid", -2),
+        ("C", due, 1_000, 2, 2_000, "overpaid", 1),
+        ("D", due, 1_000, 0, 0, "unpaid", None),
+        ("E", due, None, 1, 1_000, "unbilled", None),
+    ]
+
+
+def test_the_worklist_skips_paid_ended_unknown_and_barely_late_policies(run):
+    policies = [policy(policy_number=number) for number in "ABCD"]
+    policies.append(policy("POLICY_RENEWED", "2024-05-01", policy_number="A", agent_id=None))
+    policies.append(policy("POLICY_LAPSED", "2024-05-01", policy_number="C"))
+    events = [premium(policy_number=number, days_overdue=30) for number in "ABCE"] + [
+        premium(policy_number="A", due_date=date(2024, 3, 1), days_overdue=45),
+        premium("PREMIUM_PAID", policy_number="B", amount=1),
+        premium(policy_number="D", days_overdue=29),
+    ]
+    found = run("lapse_risk_worklist", raw_policy_events=policies, raw_premium_events=events)
+    assert found == [("A", "C1", None, 12_000, 2, date(2024, 2, 1), 45)]
+
+
+def test_a_version_opens_on_a_change_of_terms_even_for_no_time(run):
+    events = [
+        policy(time="2024-01-01"),
+        policy(time="2024-02-01", agent_id="A2"),
+        policy("POLICY_LAPSED", "2024-03-01", event_id="z"),
+        policy(time="2024-03-01", event_id="y", annual_premium=1),
+    ]
+    found = run("policy_status_history", raw_policy_events=events)
+    assert [(*row[1:3], *row[6:]) for row in found] == [
+        (1, "POLICY_ISSUED", 12_000, at("2024-01-01"), at("2024-03-01"), 2),
+        (2, "POLICY_ISSUED", 1, at("2024-03-01"), at("2024-03-01"), 1),
+        (3, "POLICY_LAPSED", 12_000, at("2024-03-01"), None, 1),
+    ]
+
+
+def test_every_two_neighbouring_events_are_a_move(run):
+    events = [policy(time=time) for time in ("2024-01-01", "2024-01-01", "2024-01-04")]
+    events += [policy("POLICY_LAPSED", "2024-01-04T06:00"), policy(policy_number="P2")]
+    assert_same_rows(
+        run("policy_status_transitions", raw_policy_events=events),
+        [
+            ("POLICY_ISSUED", "POLICY_ISSUED", 2, 1, 2 / 3, 1.5),
+            ("POLICY_ISSUED", "POLICY_LAPSED", 1, 1, 1 / 3, 0.25),
+        ],
+    )
+
+
+def test_a_policy_persists_if_it_is_active_just_before_the_check(run):
+    events = [
+        policy(time="2024-07-31", annual_premium=100),
+        policy("POLICY_LAPSED", "2024-10-01"),
+        policy(time="2024-07-01", policy_number="P2", annual_premium=300),
+        policy("POLICY_LAPSED", "2024-09-30T23:59:59.999", policy_number="P2"),
+        policy("POLICY_REINSTATED", "2024-12-31", policy_number="P2"),
+    ]
+    assert run("persistency_cohorts", raw_policy_events=events) == [
+        (date(2024, 7, 1), 3, 2, 1, 0.5, 0.25),
+        (date(2024, 7, 1), 6, 2, 1, 0.5, 0.75),
+    ]
+
+
+def test_a_running_policy_is_at_risk_only_for_as_long_as_it_has_run(run):
+    events = [policy(time="2024-12-01", policy_number=number) for number in "ABC"] + [
+        policy(time="2024-12-27", policy_number="D"),
+        policy("POLICY_LAPSED", "2024-12-03", policy_number="A"),
+        policy("POLICY_REINSTATED", "2024-12-04", policy_number="A"),
+        policy("POLICY_CANCELLED", "2024-12-11", policy_number="B"),
+        policy("POLICY_LAPSED", "2024-11-30", policy_number="C"),
+    ]
+    assert_same_rows(
+        run("policy_survival_curve", raw_policy_events=events),
+        [("AGENT", 2, 1, 4, 0.75), ("AGENT", 10, 1, 2, 0.375)],
+    )
+
+
+def test_late_events_restate_which_policies_were_active(run):
+    late = {"ingested_at": at("2024-07-01")}
+    events = [policy(policy_number=number) for number in "ACD"] + [
+        policy("POLICY_LAPSED", "2024-06-30", policy_number="A", **late),
+        policy(policy_number="B", **late),
+        policy("POLICY_LAPSED", "2024-07-01", policy_number="C"),
+        policy("POLICY_LAPSED", "2024-06-30", policy_number="D"),
+    ]
+    found = run("active_policies_as_of", raw_policy_events=events)
+    assert [(*row[:3], row[-1]) for row in found] == [
+        ("A", "POLICY_ISSUED", "POLICY_LAPSED", True),
+        ("B", None, "POLICY_ISSUED", True),
+        ("C", "POLICY_ISSUED", "POLICY_ISSUED", False),
+    ]
+
+
+def test_the_tenth_place_goes_to_the_lesser_of_two_equal_agents(run):
+    events = [policy(policy_number=name, agent_id=name) for name in "ABCDEFGHIJK"]
+    events += [policy(policy_number="K2", agent_id="K"), policy(agent_id=None)]
+    events.append(policy("POLICY_LAPSED", "2024-09-01", policy_number="K2", agent_id="A"))
+    assert_same_rows(
+        [row[1:] for row in run("agent_leaderboard", raw_policy_events=events)],
+        [(1, "K", 2, 24_000, 1)] + [(*rank, 1, 12_000, 0) for rank in enumerate("ABCDEFGHI", 2)],
+    )
+
+
+def test_a_claim_keeps_its_first_decision_and_counts_calendar_days(run):
+    events = [
+        claim(time="2024-03-01T23:59"),
+        claim("CLAIM_REJECTED", "2024-03-02", claim_amount=1),
+        claim("CLAIM_APPROVED", "2024-03-05", approved_amount=70),
+        *(claim("CLAIM_PAID", "2024-03-06", approved_amount=part) for part in (30, 40)),
+        claim("CLAIM_APPROVED", claim_id="K2", approved_amount=5),
+    ]
+    submitted, decided = at("2024-03-01T23:59"), at("2024-03-02")
+    assert [row[3:] for row in run("claim_lifecycle", raw_claim_events=events)] == [
+        (320_000, "CLAIM_PAID", 5, submitted, "CLAIM_REJECTED", decided, 1, 70),
+        (320_000, "CLAIM_APPROVED", 1, None, "CLAIM_APPROVED", at("2024-03-01"), None, 0),
+    ]
+
+
+def test_only_a_strictly_later_approval_overturns_a_rejection(run):
+    reasons = {"A": " fraud_suspected ", "B": "\tFRAUD_SUSPECTED", "C": " ", "D": None}
+    events = [
+        claim("CLAIM_REJECTED", claim_id=name, rejection_reason=reason, claim_amount=10)
+        for name, reason in reasons.items()
+    ]
+    events += [claim("CLAIM_APPROVED", "2024-03-02", claim_id=name) for name in "AAC"]
+    events.append(claim("CLAIM_APPROVED", claim_id="B"))
+    assert run("rejection_reason_mix", raw_claim_events=events) == [
+        ("DEATH", "FRAUD_SUSPECTED", 1, 10, 1, 0.25),
+        ("DEATH", "MISSING", 2, 20, 1, 0.5),
+        ("DEATH", "OTHER", 1, 10, 0, 0.25),
+    ]
+
+
+def test_an_outlier_lies_strictly_beyond_three_quartile_ranges(run):
+    # The quartiles are the third and seventh of nine, so the limit is 30 + 3 * 10.
+    amounts = [1, 20, 20, 25, 25, 25, 30, 60, 61]
+    events = [claim(claim_id=f"K{n}", claim_amount=amount) for n, amount in enumerate(amounts)]
+    assert run("claim_amount_outliers", raw_claim_events=events) == [("K8", "DEATH", 61, 20, 30, 1)]
+
+
+def test_the_triangle_shows_quiet_quarters_and_puts_early_payments_first(run):
+    payments = {"2024-03-31": 1, "2024-06-30": 2, "2024-12-31": 4, "2025-01-01": 8}
+    events = [claim("CLAIM_PAID", time, approved_amount=paid) for time, paid in payments.items()]
+    events += [claim(time="2024-04-01"), claim(time="2024-06-30", claim_id="K2")]
+    assert run("claim_development_triangle", raw_claim_events=events) == [
+        ("DEATH", date(2024, 4, 1), 0, 2, 3, 3),
+        ("DEATH", date(2024, 4, 1), 1, 2, 0, 3),
+        ("DEATH", date(2024, 4, 1), 2, 2, 4, 7),
+    ]
+
+
+def test_money_belongs_to_its_own_year_and_to_the_latest_product(run):
+    found = run(
+        "product_loss_ratio",
+        raw_policy_events=[policy(), policy("POLICY_LAPSED", "2024-12-01", product_code="NEW")],
+        raw_premium_events=[premium(), premium("PREMIUM_PAID", "2024-01-01")],
+        raw_claim_events=[
+            claim("CLAIM_PAID", approved_amount=250),
+            claim("CLAIM_PAID", "2023-12-31T23:59", policy_number="P9", approved_amount=7),
+        ],
+    )
+    assert found == [(2023, None, 0, 7, None), (2024, "NEW", 1_000, 250, 0.25)]
+
+
+def test_a_timeline_orders_tied_events_by_source(run):
+    time = "2024-03-01"
+    found = run(
+        "customer_timeline",
+        raw_policy_events=[policy(time=time, event_id="b")],
+        raw_claim_events=[claim("CLAIM_PAID", time, event_id="c", approved_amount=300)],
+        raw_premium_events=[premium("PREMIUM_PAID", time, event_id="a"), premium(event_id="d")],
+    )
+    assert [(row[1], *row[5:]) for row in found] == [
+        ("c", 2, -300, -300, at("2024-02-01")),
+        ("b", 3, 0, -300, at(time)),
+        ("a", 4, 1_000, 700, at(time)),
+        ("d", 1, 0, 0, None),
+    ]
+
+
+def test_a_transferred_policy_moves_both_customers_between_tiers(run):
+    events = [
+        policy(time="2023-12-31", annual_premium=50_000),
+        policy("POLICY_RENEWED", "2024-01-01", customer_id="C2", annual_premium=150_001),
+        policy(time="2023-01-01", policy_number="P2", customer_id="C2", annual_premium=49_999),
+        policy(time="2025-01-01", policy_number="P3", customer_id="C3"),
+    ]
+    assert run("tier_migration", raw_policy_events=events) == [
+        ("SILVER", "NONE", 1, -50_000),
+        ("STANDARD", "GOLD", 1, 150_001),
+    ]
+
+
+def test_a_product_is_held_once_however_many_policies_have_it(run):
+    events = [
+        policy(policy_number=str(number), customer_id=customer, product_code=code)
+        for number, (customer, code) in enumerate(["1a", "1a", "1B", "2a", "3c"])
+    ]
+    events.append(policy("POLICY_LAPSED", customer_id="2", product_code="B"))
+    assert run("product_cross_holdings", raw_policy_events=events) == [("B", "a", 1, 2, 1, 1.5)]
+
+
+def test_a_gap_lies_between_two_offsets_of_one_partition(run):
+    sent = [(0, 5, 1), (0, 6, 3), (0, 6, 3), (0, 2**33, 2), (1, 7, 1)]
+    messages = [
+        message("any", None, msg_partition=number, msg_offset=offset, sent_at=at(f"2025-03-0{day}"))
+        for number, offset, day in sent
+    ]
+    assert run("offset_gaps", topic_messages=messages) == [
+        ("any", 0, 7, 2**33 - 1, 2**33 - 7, at("2025-03-03"), at("2025-03-02"))
+    ]
+
+
+def test_the_top_key_of_a_tie_is_the_least_in_unsigned_bytes(run):
+    again = message("any", b"abc", msg_key=b"\xff")
+    messages = [again, message("any", None, msg_key=b"a"), message("any", b"d", msg_key=None)]
+    messages += [again, message("any", b"", msg_key=None, msg_partition=1)]
+    assert run("partition_load", topic_messages=messages) == [
+        ("any", 0, 3, 4, 2, b"a", 1, 1.5),
+        ("any", 1, 1, 0, 0, None, 0, 0.5),
+    ]
+
+
+def test_a_reference_that_differs_in_case_or_padding_is_an_orphan(run):
+    found = run(
+        "orphan_references",
+        dim_product=[product(is_active=False)],
+        raw_policy_events=[policy(), policy(product_code="term")],
+        raw_claim_events=[claim(), claim(policy_number="P1 ")],
+        raw_premium_events=[premium(time=f"2024-0{n}-01", policy_number="p1") for n in (2, 4)],
+    )
+    assert found == [
+        ("claim", "P1 ", 1, 1, at("2024-03-01"), at("2024-03-01")),
+        ("policy", "term", 1, 1, at("2024-01-15"), at("2024-01-15")),
+        ("premium", "p1", 2, 1, at("2024-02-01"), at("2024-04-01")),
+    ]
+
+
+def test_delays_are_rounded_down_and_their_percentiles_are_real_ones(run):
+    stored = at("2024-03-01")
+    times = (stored - timedelta(microseconds=delay) for delay in (-1, 0, 2_999, 7_000))
+    events = [claim(event_timestamp=time, ingested_at=stored) for time in times]
+    assert run("ingestion_delay_profile", raw_claim_events=events) == [
+        ("claim", date(2024, 3, 1), 4, 1, 2, 0, 7, 7, 7)
+    ]
