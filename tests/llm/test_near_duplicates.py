@@ -82,7 +82,7 @@ def dealt_rows(monkeypatch) -> list[int]:
 
 def test_the_pages_of_one_template_are_linked_without_meeting_each_other(spark, dealt_rows):
     template = words(prose("template", 150))
-    texts = [[*template, f"visit{number}"] for number in range(500)]
+    texts = [[*template[: n % 150], f"visit{n}", *template[n % 150 + 1 :]] for n in range(500)]
     texts += [texts[0], template[:125], template[:118]]
     rows = [document(number, " ".join(text)) for number, text in enumerate(texts)]
     found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
