@@ -29,6 +29,10 @@ _SMALL_LETTERS_AND_SPACE = f"(?:[{ascii_lowercase} ]++|" r"[\s\p{Ll}\p{Lo}\p{Lm}
 # characters make three more classes.
 _COUNTED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:。、，", _SYMBOLS)
 _SHARE_STEPS = 1_000
+# Chance gives a squared distance of about 0.18 * bins / length, where 0.18 is 1 / (8 ln 2). Over
+# the few character classes that varies widely, so thrice as much is allowed. Over the many word
+# bins it varies little, and thrice as much would excuse a short text without any common word.
+_CHANCE_PER_BIN = {"character": 0.54, "word": 0.18}
 
 
 @dataclass(frozen=True)
@@ -38,10 +42,13 @@ class DivergenceRules:
     Distances run from 0 to 1. A limit is widened by the distance that chance alone gives a text of
     that length. A histogram is judged only if the document has ``min_characters`` or ``min_words``,
     and its language has ``min_reference_documents`` to build a reference from.
+
+    ``max_word_distance`` must stay well below the distance of a text without any common word. That
+    is only about the root of half the common words' share: 0.35 where they are 23% of all words.
     """
 
     max_character_distance: float = 0.2
-    max_word_distance: float = 0.36
+    max_word_distance: float = 0.2
     common_words: int = 24
     min_characters: int = 80
     min_words: int = 50
@@ -235,8 +242,7 @@ def _compared(
 
 def _too_far(kind: str, limit: float, min_length: int) -> Column:
     counts = F.col(f"{kind}_counts")
-    # Chance gives a squared distance of about bins / (8 ln 2 * length); allow thrice that.
-    by_chance = F.try_divide(0.54 * F.size(counts), _total(counts))
+    by_chance = F.try_divide(_CHANCE_PER_BIN[kind] * F.size(counts), _total(counts))
     beyond = F.col(f"{kind}_distance") ** 2 > limit**2 + by_chance
     return F.coalesce(beyond & (_total(counts) >= min_length), F.lit(False))
 

@@ -1,6 +1,7 @@
 """The counts against plain SQL, and the divergence rules against junk of known kinds."""
 
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,23 @@ def test_the_sample_has_its_counts_and_keeps_what_the_labels_call_good(spark, sa
     assert sum(kept[0]) / len(kept[0]) < 0.15 and sum(kept[1]) / len(kept[1]) > 0.98
 
 
+def test_the_word_rule_rejects_junk_of_the_sample_and_keyword_lists(spark, sample_dir):
+    sample = read_rows(sample_dir, "documents")
+    # Keyword lists made up for the test: the characters of prose, but no common word.
+    keywords = [word for word in words(prose("keywords", 9_000)) if len(word) > 5]
+    shapes = product({row["lang"] for row in sample}, (60, 300, 3_000))
+    lists = [
+        document(-1 - n, " ".join(keywords[:length]), lang=lang)
+        for n, (lang, length) in enumerate(shapes)
+    ]
+    verdicts = quality_verdicts(frame(spark, sample + lists))
+    rejected = {row.doc_id for row in verdicts.where("reason = 'words'").collect()}
+    assert rejected >= {row["doc_id"] for row in lists}
+
+    labels = read_rows(sample_dir, "labels")
+    assert {row["quality"] for row in labels if row["doc_id"] in rejected} == {0}
+
+
 def test_junk_boundaries_and_odd_rows(spark, tmp_path):
     clean = [document(200 + n, prose(n, 150)) for n in range(20)]
     others = [
