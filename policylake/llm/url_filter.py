@@ -2,7 +2,9 @@
 
 A rule decides the URLs that it fits. The others are decided by their host's reputation. Trust
 spreads from trusted hosts along their links by personalised PageRank (Gyöngyi et al., 2004).
-Distrust spreads from blocked hosts against the links, to whoever points at them.
+Distrust spreads from blocked hosts against the links, to whoever points at them. It is shared
+out among those, so it thins out around a much linked host. Exposure does not: it is the chance
+that a walk along a host's own links reaches a blocked seed, however many others link there too.
 """
 
 import math
@@ -38,7 +40,8 @@ class Propagation:
     A host is a blocked seed if its name holds one of ``blocked_words`` or the rules block most of
     its pages. Failing that it is a trusted seed if they allow most. Scores are scaled to one unit
     per seed, and spreading ends when no more than ``tolerance`` of them can still be under way.
-    A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    A host is blocked if its distrust or its exposure reaches ``min_distrust`` and outweighs its
+    trust. Trust counts a visit as ``1 - damping``, so exposure is weighed against it at that rate.
     """
 
     blocked_words: Sequence[str] = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
@@ -77,37 +80,48 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def reputations(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation()) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that ``seeds`` (host, trusted) reach.
+    """The ``trust``, ``distrust`` and ``exposure`` of each ``host`` that ``seeds`` reach.
 
-    Both walks advance in the same join, one link a pass. A walk that meets a dead end starts
-    again at a seed, which only rescales the scores and so is done once, at the end.
+    ``seeds`` has ``host`` and ``trusted``. All walks advance in the same join, one link a pass.
+    Trust or distrust that meets a dead end starts again at a seed, which only rescales the scores
+    and so is done once, at the end. Exposure is 1 for a blocked seed; for any other host it is
+    ``damping`` times the mean exposure of the hosts that it links to.
     """
-    key = ["trusted", "host"]
-    steps = links.selectExpr("true AS trusted", "host", "target").union(
-        links.selectExpr("false", "target", "host")
+    key = ["walk", "host"]
+    walks = "explode(if(trusted, array('trust'), array('distrust', 'exposure'))) AS walk"
+    waves = [staged(seeds.select(F.expr(walks), "host", F.lit(1.0).alias("mass")))]
+
+    steps = links.selectExpr("'trust' AS walk", "host", "target").union(
+        links.selectExpr("'distrust'", "target", "host")
     )
     ways = steps.groupBy(*key).agg((how.damping / F.count("*")).alias("share"))
-    steps = staged(salted_join(steps, ways, key))
+    shared = staged(salted_join(steps, ways, key))
+    # Exposure goes against a link with the share that trust has along it, but never into a seed.
+    blocked = waves[0].where("walk = 'exposure'").select("host")
+    onward = salted_join(shared.where("walk = 'trust'"), blocked, ["host"], "left_anti")
+    back = staged(
+        onward.selectExpr("'exposure' AS walk", "target AS host", "host AS target", "share")
+    )
+    steps = shared.unionByName(back)
     hubs = HotKeys.of(steps, key)
 
-    waves = [staged(seeds.select(*key, F.lit(1.0).alias("mass")))]
     for _ in range(math.ceil(math.log(how.tolerance, how.damping))):
-        moved = hubs.join(steps, waves[-1]).groupBy("trusted", F.col("target").alias("host"))
+        moved = hubs.join(steps, waves[-1]).groupBy("walk", F.col("target").alias("host"))
         waves.append(staged(moved.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
         if waves[-1].isEmpty():
             break
 
+    def mass(walk: str, scale: float = 1.0) -> Column:
+        return (F.expr(f"coalesce(sum(if(walk = '{walk}', mass, 0)), 0)") * scale).alias(walk)
+
     def masses(trust_scale: float = 1.0, distrust_scale: float = 1.0) -> list[Column]:
-        return [
-            (F.expr("coalesce(sum(if(trusted, mass, 0)), 0)") * trust_scale).alias("trust"),
-            (F.expr("coalesce(sum(if(trusted, 0, mass)), 0)") * distrust_scale).alias("distrust"),
-        ]
+        return [mass("trust", trust_scale), mass("distrust", distrust_scale)]
 
     visits = reduce(lambda left, right: left.union(right), waves)
     seeded, spread = waves[0].agg(*masses()).first(), visits.agg(*masses()).first()
     scales = (start / (total or 1) for start, total in zip(seeded, spread))
-    scores = staged(visits.groupBy("host").agg(*masses(*scales)))
-    release(steps, *waves)
+    scores = staged(visits.groupBy("host").agg(*masses(*scales), mass("exposure")))
+    release(shared, back, *waves)
     return scores
 
 
@@ -144,23 +158,30 @@ def _seeds(ruled: DataFrame, how: Propagation) -> DataFrame:
     return hosts.agg(trusted.alias("trusted")).where("trusted IS NOT NULL")
 
 
+def _distrusted(how: Propagation) -> Column:
+    def by(score: str, weight: float) -> Column:
+        return (F.col(score) >= how.min_distrust) & (weight * F.col(score) > F.col("trust"))
+
+    return by("distrust", 1.0) | by("exposure", 1 - how.damping)
+
+
 def url_verdicts(pages: DataFrame, rules: DataFrame, how: Propagation = Propagation()) -> DataFrame:
     """Each page's ``host``, ``path``, ``rule`` and ``verdict``, and its host's reputation.
 
     ``rules`` has the columns of ``rule_table``. A rule fits its host and all subdomains where the
     path starts with the rule's. The longest wins; of equally long ones, one that blocks. A URL that
     is null or lacks ``://`` has an empty host and path and is allowed, as is a host whose trust
-    equals its distrust. Null HTML has no links. A repeated row is judged each time, and no rows
-    give no rows. URLs and pages of any length are read whole. A row without an id gets no verdict,
-    and further columns are ignored.
+    equals what weighs against it. Null HTML has no links. A repeated row is judged each time, and
+    no rows give no rows. URLs and pages of any length are read whole. A row without an id gets no
+    verdict, and further columns are ignored.
     """
     path = F.regexp_extract(or_empty("url"), _URL, 2).alias("path")
     ruled = staged(_with_rules(identified(pages, "page_id", _host(), path), rules))
     scores = reputations(staged(host_links(pages)), _seeds(ruled, how), how)
-    distrusted = (F.col("distrust") >= how.min_distrust) & (F.col("distrust") > F.col("trust"))
+    distrusted = _distrusted(how)
     return (
         lookup_join(ruled, scores, ["host"], "left")
-        .fillna(0.0, ["trust", "distrust"])
+        .fillna(0.0, ["trust", "distrust", "exposure"])
         .withColumn("verdict", F.coalesce("verdict", F.when(distrusted, "block"), F.lit("allow")))
         .select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
     )

@@ -67,6 +67,32 @@ def test_linking_to_a_blocked_host_costs_a_host_its_place_unless_it_is_trusted(s
     assert blocked == {"casino.net", "tout.net", "feeder.net"}
 
 
+def test_thousands_of_hosts_cannot_hide_behind_each_other(spark):
+    touts = {f"tout{n}.net": ["casino.net"] for n in range(3_000)}
+    readers = [f"reader{n}.net" for n in range(100)]
+    hosts = touts | {
+        "casino.net": [],
+        "feeder.net": ["tout0.net"],
+        "library.org": ["paper.net", "directory.net"],
+        "paper.net": ["casino.net"],
+        "directory.net": ["tout1.net", *readers],
+        "portal.net": ["casino.net", *readers],
+    }
+    pages = [page(n, f"http://{host}/", *links) for n, (host, links) in enumerate(hosts.items())]
+    found = url_verdicts(frame(spark, pages, "pages"), rule_table(spark, STANDARD_RULES))
+    blocked = {row.host for row in found.where("verdict = 'block'").collect()}
+    assert blocked == {"casino.net", "feeder.net", *touts}
+
+
+def test_exposure_is_the_chance_of_reaching_a_first_blocked_seed(spark):
+    found = url_filter.reputations(
+        spark.sql("FROM VALUES (1, 0), (2, 1), (3, 2), (3, 0), (3, 4) links(host, target)"),
+        spark.sql("FROM VALUES (0, false), (1, false) seeds(host, trusted)"),
+    ).collect()
+    expected = {0: 1, 1: 1, 2: 0.85, 3: 0.85 * (0.85 + 1 + 0) / 3}
+    assert {row.host: row.exposure for row in found} == pytest.approx(expected)
+
+
 def test_reputations_are_personalised_page_rank_in_both_directions(spark):
     chance, how = random.Random(3), Propagation(damping=0.3, tolerance=0.001)
     edges = {tuple(chance.sample(range(12), 2)) for _ in range(25)} | {(n, 0) for n in range(1, 9)}
