@@ -14,7 +14,7 @@ from policylake.llm.corpus import read_table
 from policylake.llm.exact_dedup import without_exact_duplicates
 from policylake.llm.mixing import mixed
 from policylake.llm.near_duplicates import without_near_duplicates
-from policylake.llm.packing import piece_digests
+from policylake.llm.packing import checksummed_pieces
 from policylake.llm.toxicity import fit_toxicity, training_labels, without_toxic
 from policylake.sources.folders import work_folder, work_scope
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row in sequences of 2,048."""
-    return piece_digests(docs)
+    """Place the token ids of every row in sequences of 2,048: each piece with its ``ids``."""
+    return checksummed_pieces(docs)
 
 
 STAGES = [

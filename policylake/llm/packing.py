@@ -161,6 +161,11 @@ def _pack(definition: str, end_id: int, capacity: int, batches: Batches) -> Batc
         next_id += homes.max() + 1
 
 
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The packing into sequences of 2,048, with a checksum beside each piece's ids."""
+    return packed_pieces(docs, end_id=1).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def piece_digests(docs: DataFrame) -> DataFrame:
     """The packing into sequences of 2,048, with a checksum in place of each piece's ids."""
     pieces = packed_pieces(docs, end_id=1)

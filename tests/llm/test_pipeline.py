@@ -1,9 +1,13 @@
 """The stages in a row, on a made-up corpus with planted insults and copies."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from policylake.llm.corpus import read_table
+from policylake.llm.packing import sequences
 from tests.llm.support import ODD_DOCUMENTS, document, plain_ids, prose, records, write_corpus
 
 CLEAN = [document(100 + n, prose(n, 150), source=f"source {n % 3}") for n in range(90)]
@@ -42,5 +46,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert packed == {doc_id: mix[doc_id] * len(own) for doc_id, own in zip(mix, ids)}
 
 
+def test_the_last_stage_gives_every_token_id_ready_to_be_assembled(spark, tmp_path):
+    rows = [*CLEAN[:20], document(400, prose("several sequences", 3_000))]
+    folder, (_, stage) = write_corpus(tmp_path, documents=rows), corpus_pipeline.STAGES[-1]
+    packed = stage(spark, read_table(spark, folder, "documents"), folder)
+
+    pieces = records(packed, "doc_id", "start")
+    expected = np.concatenate(plain_ids([row["text"] for row in rows], 1)).astype("<u4")
+    assert b"".join(piece["ids"] for piece in pieces) == expected.tobytes()
+    assembled = {row["sequence_id"]: row["ids"] for row in records(sequences(packed, pad_id=0))}
+    for piece in pieces:
+        assert piece["ids_crc32"] == zlib.crc32(piece["ids"])
+        assert assembled[piece["sequence_id"]].startswith(piece["ids"], 4 * piece["offset"])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
