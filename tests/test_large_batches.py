@@ -85,6 +85,7 @@ def test_a_large_batch_that_is_overtaken_stores_only_what_is_still_new(
         "replay_topics_from_start",
         "ingest_progress_monitor",
         "stream_ingest",
+        "stream_commission_clawbacks",
     ],
 )
 def test_a_job_broadcasts_no_keys_of_large_batches(
