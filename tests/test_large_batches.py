@@ -86,6 +86,7 @@ def test_a_large_batch_that_is_overtaken_stores_only_what_is_still_new(
         "ingest_progress_monitor",
         "stream_ingest",
         "stream_commission_clawbacks",
+        "stream_ingest_restart",
     ],
 )
 def test_a_job_broadcasts_no_keys_of_large_batches(
