@@ -87,6 +87,7 @@ def test_a_large_batch_that_is_overtaken_stores_only_what_is_still_new(
         "stream_ingest",
         "stream_commission_clawbacks",
         "stream_ingest_restart",
+        "stream_late_events_fresh_views",
     ],
 )
 def test_a_job_broadcasts_no_keys_of_large_batches(
