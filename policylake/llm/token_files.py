@@ -28,14 +28,16 @@ from policylake.llm.tasks import Batches, map_batches, offsets_of, text_slices,
 from policylake.llm.tokenizing import TOKEN_ID, text_encoder, tokenizer_definition
 from policylake.llm.words import cut_bytes
 from policylake.operators.ordered import running_sum, scan
-from policylake.sources.folders import matching_paths, work_folder
+from policylake.sources.folders import Draft, make_folder, matching_paths, work_folder
 
 _MAGIC = b"PLTOKH01"
 _FILE_HEAD = struct.Struct("<8sI")
 _BLOCK_HEAD = struct.Struct("<IIII")
 _BLOCK_PARTS = tuple(map(np.dtype, ("<i8", "<u4", "<u8", "<u4")))
 _INDEX = "file string, first_doc_id long, documents long, tokens long, bytes long"
-# Every text is encoded twice, to count and to write, so speed is worth some memory here.
+_TALLIES = "file string, id long, count long"
+_PLAIN_BLOCK = pa.schema({"doc_id": pa.int64(), "ids": pa.large_list(pa.uint32())})
+# Tokenizing takes most of the time, so speed is worth some memory here.
 _SLICE_BYTES, _WORD_MEMORY_BYTES = 3 << 20, 80 << 20
 
 
@@ -51,22 +53,25 @@ def write_token_files(
     A null or empty text is just the end id, and a very long one makes a block of its own. A
     repeated row is written each time; rows with one ``doc_id`` follow the order of their texts. No
     rows give an empty index. Rows without an id and further columns are ignored.
+
+    Each text is tokenized once. Until all ids are counted and the code is known, they wait in a
+    hidden subfolder, which takes about as much space as the files.
     """
-    folder = new_folder(docs.sparkSession, folder)
+    spark = docs.sparkSession
+    folder = new_folder(spark, folder)
     encode = partial(_encoded, tokenizer_definition(tokenizer_path), end_id)
-    rows = valid_texts(docs)
-    # At most one row for each id of the vocabulary.
-    totals = (
-        map_batches(rows, partial(_count_ids, encode), "id long, count long")
-        .groupBy("id")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
-    counts = np.zeros(totals["id"].to_numpy().max(initial=end_id) + 1, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
-    write = partial(_write_file, encode, code_lengths(counts, max_code_bits), folder)
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    map_batches(ordered, write, _INDEX).write.parquet(f"{folder}/index.parquet")
+    ordered = valid_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    with Draft(spark, folder) as draft:
+        make_folder(spark, draft.path)
+        stage = partial(_stage_ids, encode, draft.path)
+        map_batches(ordered, stage, _TALLIES).write.parquet(f"{draft.path}/tallies.parquet")
+        tallies = spark.read.schema(_TALLIES).parquet(f"{draft.path}/tallies.parquet")
+        lengths = code_lengths(_total_counts(tallies, end_id), max_code_bits)
+        # Every file holds the end id, so its tallies name each file once.
+        names = tallies.where(F.col("id") == end_id).select("file")
+        files = names.repartition(max(names.count(), 1))
+        write = partial(_write_files, lengths, draft.path, folder)
+        map_batches(files, write, _INDEX).write.parquet(f"{folder}/index.parquet")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,23 +96,55 @@ def _encoded(definition: str, end_id: int, batches: Batches) -> Iterator[tuple[n
         yield batch["doc_id"].to_numpy(), *encoder.encode(batch["text"], end_id)
 
 
-def _count_ids(encode: partial, batches: Batches) -> Batches:
-    counts = np.zeros(0, np.int64)
-    for _, ids, _ in encode(batches):
-        found = np.bincount(ids, minlength=len(counts))
-        found[: len(counts)] += counts
-        counts = found
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"id": used, "count": counts[used]})
-
-
-def _write_file(encode: partial, lengths: np.ndarray, folder: str, batches: Batches) -> Batches:
+def _stage_ids(encode: partial, staging: str, batches: Batches) -> Batches:
+    """Write a partition's blocks as an Arrow stream, and tally the ids that occur in it."""
     blocks = encode(batches)
     if (first := next(blocks, None)) is None:
         return
-    code, name = HuffmanCode(lengths), task_file_name(".tokens")
-    entry = {"file": name, "first_doc_id": int(first[0][0]), "documents": 0, "tokens": 0}
-    with published_file(f"{folder}/{name}") as file:
+    name, counts = task_file_name(".tokens"), np.zeros(0, np.int64)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with (
+        published_file(f"{staging}/{name}.arrows") as file,
+        pa.ipc.new_stream(file, _PLAIN_BLOCK, options=options) as stream,
+    ):
+        for doc_ids, ids, offsets in chain([first], blocks):
+            parted = pa.LargeListArray.from_arrays(offsets, ids)
+            stream.write_batch(pa.record_batch([doc_ids, parted], _PLAIN_BLOCK))
+            found = np.bincount(ids, minlength=len(counts))
+            found[: len(counts)] += counts
+            counts = found
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"file": pa.repeat(name, len(used)), "id": used, "count": counts[used]})
+
+
+def _staged_blocks(address: str) -> Iterator[tuple[np.ndarray, ...]]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    with open_file(address) as file:
+        for block in pa.ipc.open_stream(file, options=options):
+            parts = block["doc_id"], block["ids"].values, block["ids"].offsets
+            yield tuple(part.to_numpy() for part in parts)
+
+
+def _total_counts(tallies: DataFrame, end_id: int) -> np.ndarray:
+    # At most one row for each id of the vocabulary.
+    totals = tallies.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(totals["id"].to_numpy().max(initial=end_id) + 1, np.int64)
+    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
+    return counts
+
+
+def _write_files(lengths: np.ndarray, staging: str, folder: str, batches: Batches) -> Batches:
+    for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+        entry = _write_file(lengths, f"{folder}/{name}", _staged_blocks(f"{staging}/{name}.arrows"))
+        yield pa.RecordBatch.from_pylist([{"file": name, **entry}])
+
+
+def _write_file(
+    lengths: np.ndarray, address: str, blocks: Iterator[tuple[np.ndarray, ...]]
+) -> dict[str, int]:
+    code, first = HuffmanCode(lengths), next(blocks)
+    entry = {"first_doc_id": int(first[0][0]), "documents": 0, "tokens": 0}
+    with published_file(address) as file:
         file.write(_FILE_HEAD.pack(_MAGIC, len(lengths)) + lengths.tobytes())
         for doc_ids, ids, offsets in chain([first], blocks):
             words, checkpoints = code.encode(ids)
@@ -118,7 +155,7 @@ def _write_file(encode: partial, lengths: np.ndarray, folder: str, batches: Batc
             entry["documents"] += len(doc_ids)
             entry["tokens"] += len(ids)
         entry["bytes"] = file.tell()
-    yield pa.RecordBatch.from_pylist([entry])
+    return entry
 
 
 def read_blocks(address: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

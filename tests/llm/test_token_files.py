@@ -102,6 +102,36 @@ def test_odd_rows_come_back_in_order_from_several_files_and_damage_is_noticed(sp
         token_files.write_token_files(frame(spark, []), str(folder), end_id=9)
 
 
+def test_each_text_is_tokenized_once(spark, tmp_path, monkeypatch):
+    tokenized, encode = spark.sparkContext.accumulator(0), token_files._encoded
+
+    def counting(*arguments):
+        for block in encode(*arguments):
+            tokenized.add(len(block[0]))
+            yield block
+
+    monkeypatch.setattr(token_files, "_encoded", counting)
+    token_files.write_token_files(frame(spark, ODD_DOCUMENTS), f"{tmp_path}/once", end_id=2)
+    assert tokenized.value == len(IDENTIFIED)
+
+
+def test_all_files_have_the_code_of_the_whole_corpus_and_nothing_else_is_left(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "files"
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    token_files.write_token_files(frame(session, ODD_DOCUMENTS), str(folder), end_id=2)
+    ids = np.concatenate(plain_ids([row["text"] for row in IDENTIFIED], 2))
+    lengths, files = code_lengths(np.bincount(ids), 18).tobytes(), set(folder.glob("*.tokens"))
+    assert len(files) > 1 and set(folder.iterdir()) == {*files, folder / "index.parquet"}
+    assert all(file.read_bytes().startswith(lengths, token_files._FILE_HEAD.size) for file in files)
+
+
+def test_a_failed_write_leaves_no_ids_behind(spark, tmp_path):
+    docs, folder = frame(spark, ODD_DOCUMENTS), tmp_path / "files"
+    with pytest.raises(ValueError, match="at most 2 bits"):
+        token_files.write_token_files(docs, str(folder), end_id=2, max_code_bits=2)
+    assert not list(folder.iterdir())
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     token_files.write_token_files(frame(spark, []), f"{tmp_path}/none", end_id=2)
     assert token_files.read_token_files(spark, f"{tmp_path}/none").isEmpty()
